@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.calendar import epoch_day
 from starcast.functions.statistics import comparable, double, rating_sums, standard_error_of_sums
-from starcast.operators.lookup import lookup, narrow_to
+from starcast.operators.lookup import fits_broadcast, lookup, narrow_to
 from starcast.settings import SHRINKAGE
 from starcast.sources.model_folder import load_model, save_model
 from starcast.sources.tables import Table, store
@@ -88,9 +88,9 @@ class BiasModel:
 
 
 def fit_bias(rows: DataFrame, lam: float = SHRINKAGE, through: str = "genres") -> BiasModel:
-    """Fit the terms up to and including ``through`` in one ordered pass."""
-    if through not in TERM_KEYS:
-        raise ValueError(f"Unknown term {through!r}; the terms are {', '.join(TERM_KEYS)}")
+    """Fit the terms in order, stopping after ``through``: ``item``, ``user`` or ``genres``."""
+    if through not in ("item", "user", "genres"):
+        raise ValueError(f"A fit stops after item, user or genres, not after {through!r}")
     sums = rows.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     items = store(sums, "item_id", mu=F.expr("sum(total) / sum(n)"))
     mu = items.metrics["mu"]
@@ -99,7 +99,7 @@ def fit_bias(rows: DataFrame, lam: float = SHRINKAGE, through: str = "genres") -
     if through == "item":
         return model
     model = _refit_entities(model, rows, "user")
-    return model if through == "user" else _refit_context(model, rows, through == "genres")
+    return model if through == "user" else _refit_context(model, rows)
 
 
 def refit_bias(model: BiasModel, rows: DataFrame) -> BiasModel:
@@ -107,7 +107,7 @@ def refit_bias(model: BiasModel, rows: DataFrame) -> BiasModel:
     rows = with_day(rows)
     for term in ("item", "user"):
         model = _refit_entities(model, rows, term)
-    return _refit_context(model, rows, with_genres=True)
+    return _refit_context(model, rows)
 
 
 def pair_residuals(rows: DataFrame, lam: float = SHRINKAGE) -> DataFrame:
@@ -133,41 +133,51 @@ def attach_effects(rows: DataFrame, effects: Effects) -> DataFrame:
 
 def _refit_entities(model: BiasModel, rows: DataFrame, term: str) -> BiasModel:
     others = {other: table for other, table in model.effects.items() if other != term}
-    residuals = _residuals(rows, model.mu, others).withColumn("n", F.lit(1))
-    return _with_effect(model, term, residuals)
+    return _with_effect(model, term, _residuals(rows, model.mu, others))
 
 
-def _refit_context(model: BiasModel, rows: DataFrame, with_genres: bool) -> BiasModel:
-    """Fit days and labels from sums per day and label, which takes one pass over the ratings."""
+def _refit_context(model: BiasModel, rows: DataFrame) -> BiasModel:
+    """Fit days and then labels.
+
+    Where looking up movies and users needs a shuffle, that is done once for both, by keeping the
+    residuals summed per day and label.
+    """
     entities = {term: model.effects[term] for term in ("item", "user")}
-    grouped = with_day(_residuals(rows, model.mu, entities)).groupBy("day", "genres")
-    cells = grouped.agg(*rating_sums(), F.sum("residual").alias("residual"))
-    if not with_genres:
-        return _with_effect(model, "day", cells)
-    cells = store(cells).df
-    model = _with_effect(model, "day", _net_of(cells, model, "genres"))
-    return _with_effect(model, "genres", _net_of(cells, model, "day"))
+    residuals = with_day(_residuals(rows, model.mu, entities))
+    if not all(map(fits_broadcast, entities.values())):
+        residuals = store(_sum_by(residuals, "day", "genres")).df
+    model = _with_effect(model, "day", _net_of(residuals, model, "genres"))
+    return _with_effect(model, "genres", _net_of(residuals, model, "day"))
 
 
 def _residuals(rows: DataFrame, mu: float | None, effects: Effects) -> DataFrame:
+    """Turn each rating into a group of one, with the sums that :func:`_sum_by` adds up."""
     parts = ["rating", double(mu), *[f"{term}_effect" for term in effects]]
-    return attach_effects(rows, effects).withColumn("residual", F.expr(" - ".join(parts)))
+    return attach_effects(rows, effects).selectExpr(
+        "*",
+        "1 AS n",
+        f"{' - '.join(parts)} AS residual",
+        "rating AS rating_sum",
+        "rating * rating AS rating_squares",
+    )
+
+
+def _sum_by(groups: DataFrame, *key: str) -> DataFrame:
+    names = ("n", "residual", "rating_sum", "rating_squares")
+    return groups.groupBy(*key).agg(*[F.expr(f"sum({name}) AS {name}") for name in names])
 
 
-def _net_of(cells: DataFrame, model: BiasModel, term: str) -> DataFrame:
+def _net_of(groups: DataFrame, model: BiasModel, term: str) -> DataFrame:
     if term not in model.effects:
-        return cells
-    attached = attach_effects(cells, {term: model.effects[term]})
+        return groups
+    attached = attach_effects(groups, {term: model.effects[term]})
     return attached.withColumn("residual", F.expr(f"residual - n * {term}_effect"))
 
 
-def _with_effect(model: BiasModel, term: str, residuals: DataFrame) -> BiasModel:
-    """Fit one term from rows that each hold the summed ``residual`` of ``n`` ratings."""
+def _with_effect(model: BiasModel, term: str, groups: DataFrame) -> BiasModel:
     key = TERM_KEYS[term]
-    summed = ["n", "residual"]
     values = ["n", F.expr(f"residual / (n + {double(model.lam)}) AS effect")]
     if term == "genres":
-        summed += ["rating_sum", "rating_squares"]
         values.append(standard_error_of_sums().alias("se"))
-    sums = residuals.groupBy(key).agg(*[F.sum(name).alias(name) for name in summed])
-    return replace(model, effects=model.effects | {term: store(sums.select(key, *values), key)})
+    table = store(_sum_by(groups, key).select(key, *values), key)
+    return replace(model, effects=model.effects | {term: table})

@@ -1,47 +1,54 @@
 """Many bias models fitted and scored at once.
 
-Sweeps compare models that differ in their shrinkage, their terms or the rows they are fitted on.
-All of them share one pass over the ratings per key. A key's table holds one array with the residual
-sums and row counts that the models need, and a model's effect is an expression over that array. So
-ratings are never multiplied by the size of the grid, and sums that models have in common are taken
-once: 101 shrinkages need only two numbers per movie.
-
-The expressions are SQL text, which Spark parses in one call where column objects would take
-thousands.
+Sweeps compare variants that differ in their shrinkage, their terms or the rows they are fitted on.
+All of them share one pass over the ratings per term. A term's table holds, per key, one array with
+the row counts and residual sums that the variants need, and an effect is a sum over a count. Ratings
+are therefore joined once however large the grid is, and what variants have in common is summed once:
+101 shrinkages need only two numbers per movie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from typing import Any
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.statistics import double, rmse
+from starcast.functions.statistics import double
 from starcast.functions.vectors import vector_of
 from starcast.models.bias import TERM_KEYS, with_day
 from starcast.operators.lookup import lookup
-from starcast.operators.reports import summaries
+from starcast.operators.reports import constant_rows
 from starcast.settings import SHRINKAGE
 from starcast.sources.tables import Table, store
 
-# Turns the SQL of a key's residual sum and row count into the SQL of its effect.
-Rule = Callable[[str, str], str]
+# One aggregation takes at most this many sums side by side; more are taken in bands of that width.
+# Much wider generated code is slow to compile and warm up, and much narrower bands multiply groups.
+MAX_LANES = 16
+# Whether a row belongs to each fitting subset is held in the bits of one integer.
+MAX_SUBSETS = 63
 
+_LABEL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
-def ridge(lam: float = SHRINKAGE, terms: Sequence[str] = tuple(TERM_KEYS)) -> dict[str, Rule]:
+
+class Penalty(NamedTuple):
+    """How an effect is shrunk: ``l1`` is taken off its residual sum and ``lam`` added to its rows."""
+
+    lam: float = 0.0
+    l1: float = 0.0
+
+
+def ridge(lam: float = SHRINKAGE, terms: Sequence[str] = tuple(TERM_KEYS)) -> dict[str, Penalty]:
     """Shrink the effects of ``terms`` as if every key had ``lam`` more rows without residual."""
-    return dict.fromkeys(terms, lambda total, n: f"{total} / ({n} + {double(lam)})")
+    return dict.fromkeys(terms, Penalty(lam=lam))
 
 
-def lasso(penalty: float, terms: Sequence[str]) -> dict[str, Rule]:
-    """Move each residual sum of ``terms`` towards zero by ``penalty``, so weak effects vanish."""
-    return dict.fromkeys(
-        terms,
-        lambda total, n: f"sign({total}) * greatest(abs({total}) - {double(penalty)}, 0D) / {n}",
-    )
+def lasso(l1: float, terms: Sequence[str]) -> dict[str, Penalty]:
+    """Move each residual sum of ``terms`` towards zero by ``l1``, so that weak effects vanish."""
+    return dict.fromkeys(terms, Penalty(l1=l1))
 
 
 @dataclass(frozen=True)
@@ -49,63 +56,64 @@ class Variant:
     """One model of a grid.
 
     Attributes:
-        labels: The columns that name it in a result table.
-        rules: The terms it uses, and how each is shrunk.
-        fits_on: SQL for the rows it is fitted on.
+        labels: The columns that name it in a report.
+        terms: The terms it uses, and how each is shrunk.
+        fits_on: A SQL condition for the rows it is fitted on.
     """
 
     labels: Mapping[str, Any]
-    rules: Mapping[str, Rule]
+    terms: Mapping[str, Penalty]
     fits_on: str = "true"
 
 
-@dataclass(frozen=True)
-class Fit:
-    """A fitted variant. Its SQL is valid on the rows returned by :meth:`BiasGrid.score`.
+class _Effect(NamedTuple):
+    """Where a variant finds its row count and residual sum in a term's array; -1 reads as null."""
 
-    Attributes:
-        variant: What was fitted.
-        n_rows: The number of fitting rows.
-        mu: Their mean rating.
-        effects: SQL for each term's effect, which is null for a key that the variant never saw.
-        counts: SQL for the number of fitting rows behind each term's effect.
-    """
+    n_at: int
+    sum_at: int
+    penalty: Penalty
 
-    variant: Variant
-    n_rows: int
-    mu: float | None
-    effects: dict[str, str] = field(default_factory=dict)
-    counts: dict[str, str] = field(default_factory=dict)
 
-    @property
-    def size(self) -> Column:
-        """The number of fitting rows, as a column for reports."""
-        return F.expr(f"{self.n_rows}L")
+class _Fit(NamedTuple):
+    """A variant as far as it is fitted. Variants with equal fits have equal residuals."""
 
-    @property
-    def prediction(self) -> str:
-        """SQL for the mean plus all known effects."""
-        known = [f"coalesce({effect}, 0D)" for effect in self.effects.values()]
-        return " + ".join([double(self.mu), *known])
-
-    @property
-    def is_warm(self) -> str:
-        """SQL for whether this variant saw both the movie and the user."""
-        return f"isnotnull({self.effects['item']} + {self.effects['user']})"
+    subset: int
+    mu: float | None
+    effects: tuple[_Effect, ...] = ()
 
 
 @dataclass(frozen=True)
 class BiasGrid:
-    """Fitted variants, and per term the table of sums that they share."""
+    """Fitted variants, and per term the table of counts and sums that they share."""
 
-    fits: Sequence[Fit]
+    variants: Sequence[Variant]
+    subset_sizes: Mapping[str, int]
+    fits: Sequence[_Fit]
     sums: Mapping[str, Table]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Attach the sums. A row ``is_cold`` if no fitting row at all has its movie or its user."""
-        unseen = [f"{term}_sums IS NULL" for term in ("item", "user")]
+        """One row per input row and ``variant``, to be aggregated by :meth:`report`.
+
+        Adds ``prediction``, ``is_cold`` if the variant saw no row of the user or of the movie, and
+        ``is_fitted`` if the row meets the variant's ``fits_on``.
+        """
         attached = lookup(with_day(rows), *self.sums.values())
-        return attached.withColumn("is_cold", F.expr(" OR ".join(unseen)))
+        unseen = [f"{_count(self.fits, 'variant', term)} IS NULL" for term in ("item", "user")]
+        return self._per_variant(_with_subsets(attached, list(self.subset_sizes))).selectExpr(
+            "*",
+            f"{_is_fitted(self.fits, 'variant')} AS is_fitted",
+            f"{' OR '.join(unseen)} AS is_cold",
+            f"{_prediction(self.fits, 'variant')} AS prediction",
+        )
+
+    def effects(self, term: str) -> DataFrame:
+        """One row per key of a term and ``variant``, with its ``n`` rows and its ``effect``."""
+        return self._per_variant(self.sums[term].df).selectExpr(
+            TERM_KEYS[term],
+            "variant",
+            f"bigint({_count(self.fits, 'variant', term)}) AS n",
+            f"{_effect(self.fits, 'variant', term)} AS effect",
+        )
 
     def only_labels(self, labels: Table) -> BiasGrid:
         """The same grid without the genre effects of any other labels."""
@@ -113,52 +121,115 @@ class BiasGrid:
         kept = replace(genres, df=lookup(genres.df, labels.select(), how="semi"))
         return replace(self, sums={**self.sums, "genres": kept})
 
-    def report(self, scored: DataFrame, measures: Callable[[Fit], dict[str, Any]]) -> DataFrame:
-        """One row per variant with its labels and its ``measures``, which aggregate ``scored``."""
-        return summaries(scored, [{**fit.variant.labels, **measures(fit)} for fit in self.fits])
+    def report(self, rows: DataFrame, **measures: Column) -> DataFrame:
+        """One row per variant: its labels, ``n_train``, and aggregates of its ``rows``.
+
+        A variant without rows is kept, with counts of 0.
+        """
+        columns = [f"{name} {_LABEL_TYPES[type(v)]}" for name, v in self.variants[0].labels.items()]
+        described = constant_rows(
+            rows.sparkSession,
+            [
+                (number, *variant.labels.values(), self.subset_sizes[variant.fits_on])
+                for number, variant in enumerate(self.variants)
+            ],
+            ", ".join(["variant int", *columns, "n_train bigint"]),
+        )
+        measured = rows.groupBy("variant").agg(*[m.alias(name) for name, m in measures.items()])
+        counts = [name for name, kind in measured.dtypes if kind == "bigint"]
+        return described.join(measured, "variant", "left").fillna(0, counts).drop("variant")
 
-    def errors(self, scored: DataFrame) -> DataFrame:
-        """One row per variant with its labels and its ``rmse`` on ``scored``."""
-        return self.report(scored, lambda fit: {"rmse": rmse(fit.prediction)})
+    def _per_variant(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("variant", F.expr(f"explode(sequence(0, {len(self.fits) - 1}))"))
 
 
 def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
     """Fit all variants, each with its terms in the order movie, user, day, genres."""
-    rows = with_day(rows)
-    fits = _fit_means(rows, variants)
-    used = {"item", "user"}.union(*[variant.rules for variant in variants])
+    subsets = list(dict.fromkeys(variant.fits_on for variant in variants))
+    if len(subsets) > MAX_SUBSETS:
+        raise ValueError(f"A grid can be fitted on at most {MAX_SUBSETS} different sets of rows")
+    measured = rows.selectExpr(
+        *[f"struct(count_if({rule}) AS n, avg(rating) FILTER (WHERE {rule}) AS mu)" for rule in subsets]
+    ).first()
+    numbers = [subsets.index(variant.fits_on) for variant in variants]
+    fits = [_Fit(number, measured[number].mu) for number in numbers]
+
+    rows = _with_subsets(with_day(rows), subsets)
+    wanted = {"item", "user"}.union(*[variant.terms for variant in variants])
     sums: dict[str, Table] = {}
     for term, key in TERM_KEYS.items():
-        if term in used:
-            fits, aggregates = _add_term(fits, term)
-            packed = vector_of(aggregates or ["sum(1D)"]).alias(f"{term}_sums")
-            sums[term] = store(lookup(rows, *sums.values()).groupBy(key).agg(packed), key)
-    return BiasGrid(fits, sums)
+        if wanted <= sums.keys():
+            break
+        penalties = [variant.terms.get(term) for variant in variants]
+        summed = list(dict.fromkeys(fit for fit, used in zip(fits, penalties, strict=True) if used))
+        counted = [fits[numbers.index(number)] for number in range(len(subsets))]
+        sums[term] = store(_count_and_sum(lookup(rows, *sums.values()), key, counted, summed), key)
+        for at, (fit, penalty) in enumerate(zip(fits, penalties, strict=True)):
+            sum_at = len(counted) + summed.index(fit) if penalty else -1
+            effect = _Effect(fit.subset, sum_at, penalty or Penalty())
+            fits[at] = fit._replace(effects=(*fit.effects, effect))
+    sizes = {rule: subset.n for rule, subset in zip(subsets, measured, strict=True)}
+    return BiasGrid(variants, sizes, fits, sums)
 
 
-def _fit_means(rows: DataFrame, variants: Sequence[Variant]) -> list[Fit]:
-    subsets = list(dict.fromkeys(variant.fits_on for variant in variants))
-    measured = rows.selectExpr(
-        *[f"struct(count_if({subset}), avg(rating) FILTER (WHERE {subset}))" for subset in subsets]
-    )
-    size_and_mean = dict(zip(subsets, measured.first(), strict=True))
-    return [Fit(variant, *size_and_mean[variant.fits_on]) for variant in variants]
+def _count_and_sum(rows: DataFrame, key: str, counted: list[_Fit], summed: list[_Fit]) -> DataFrame:
+    """Per key, one array of the row counts of some fits and then the residual sums of others."""
+    entries = [(fit, "true") for fit in counted] + [(fit, "false") for fit in summed]
+    n_bands = math.ceil(len(entries) / MAX_LANES)
+    n_lanes = math.ceil(len(entries) / n_bands)
+    entries += entries[-1:] * (n_bands * n_lanes - len(entries))
+
+    def lane(number: int) -> str:
+        fits, is_count = zip(*entries[number::n_lanes], strict=True)
+        value = f"if({_pick(is_count, 'band')}, 1D, rating - ({_prediction(fits, 'band')}))"
+        return f"sum(if({_is_fitted(fits, 'band')}, {value}, NULL))"
+
+    name = f"{key}_sums"
+    lanes = vector_of(map(lane, range(n_lanes))).alias(name)
+    if n_bands == 1:
+        return rows.groupBy(key).agg(lanes)
+    banded = rows.withColumn("band", F.expr(f"explode(sequence(0, {n_bands - 1}))"))
+    joined_up = F.expr(f"flatten(sort_array(collect_list(struct(band, {name}))).{name})")
+    return banded.groupBy(key, "band").agg(lanes).groupBy(key).agg(joined_up.alias(name))
+
+
+def _with_subsets(rows: DataFrame, subsets: Sequence[str]) -> DataFrame:
+    bits = [f"if({rule}, {1 << number}L, 0L)" for number, rule in enumerate(subsets)]
+    return rows.withColumn("subsets", F.expr(" + ".join(bits)))
+
+
+# The helpers below give SQL for whichever of several fits the integer column ``by`` points to. Spark
+# parses such text in one call, where column objects would take thousands.
+
+
+def _pick(constants: Sequence[Any], by: str) -> str:
+    literals = [str(constant) for constant in constants]
+    return literals[0] if len(set(literals)) == 1 else f"get(array({', '.join(literals)}), {by})"
+
+
+def _is_fitted(fits: Sequence[_Fit], by: str) -> str:
+    return f"(subsets & {_pick([f'{1 << fit.subset}L' for fit in fits], by)}) != 0"
+
+
+def _effects_of(fits: Sequence[_Fit], term: str) -> list[_Effect]:
+    return [fit.effects[list(TERM_KEYS).index(term)] for fit in fits]
+
 
+def _count(fits: Sequence[_Fit], by: str, term: str) -> str:
+    return f"get({TERM_KEYS[term]}_sums, {_pick([e.n_at for e in _effects_of(fits, term)], by)})"
 
-def _add_term(fits: Sequence[Fit], term: str) -> tuple[list[Fit], list[str]]:
-    """Extend the fits that use ``term``, and list the distinct aggregates they need for it."""
-    positions: dict[str, int] = {}
 
-    def summed(value: str, subset: str) -> str:
-        aggregate = f"sum({value}) FILTER (WHERE {subset})"
-        return f"get({term}_sums, {positions.setdefault(aggregate, len(positions))})"
+def _effect(fits: Sequence[_Fit], by: str, term: str) -> str:
+    effects = _effects_of(fits, term)
+    total = f"get({TERM_KEYS[term]}_sums, {_pick([effect.sum_at for effect in effects], by)})"
+    if any(effect.penalty.l1 for effect in effects):
+        l1 = _pick([double(effect.penalty.l1) for effect in effects], by)
+        total = f"sign({total}) * greatest(abs({total}) - {l1}, 0D)"
+    lam = _pick([double(effect.penalty.lam) for effect in effects], by)
+    return f"{total} / ({_count(fits, by, term)} + {lam})"
 
-    def extended(fit: Fit) -> Fit:
-        if term not in fit.variant.rules:
-            return fit
-        total = summed(f"rating - ({fit.prediction})", fit.variant.fits_on)
-        n = summed("1D", fit.variant.fits_on)
-        effect = fit.variant.rules[term](total, n)
-        return replace(fit, effects=fit.effects | {term: effect}, counts=fit.counts | {term: n})
 
-    return [extended(fit) for fit in fits], list(positions)
+def _prediction(fits: Sequence[_Fit], by: str) -> str:
+    terms = list(TERM_KEYS)[: len(fits[0].effects)]
+    known = [f"coalesce({_effect(fits, by, term)}, 0D)" for term in terms]
+    return " + ".join([_pick([double(fit.mu) for fit in fits], by), *known])

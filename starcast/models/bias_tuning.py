@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.statistics import comparable, double, rmse
 from starcast.models.bias import BiasModel, fit_bias
-from starcast.models.bias_grid import Variant, fit_grid, ridge
+from starcast.models.bias_grid import BiasGrid, Variant, fit_grid, ridge
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import mark_best, summaries
 from starcast.operators.selection import label_statistics
@@ -30,12 +30,15 @@ LADDER = {
 }
 
 
+def grid_errors(grid: BiasGrid, split: Split) -> DataFrame:
+    """The labels and the test ``rmse`` of each variant of a grid fitted on the split's train rows."""
+    return grid.report(split.score_test(grid), rmse=rmse()).drop("n_train")
+
+
 def ladder_errors(split: Split, models: Sequence[str] = tuple(LADDER)) -> DataFrame:
     """The number of test rows and the test error of the named models of the ladder."""
     grid = fit_grid(split.train, [Variant({"model": name}, ridge(0, LADDER[name])) for name in models])
-    return grid.report(
-        split.score_test(grid), lambda fit: {"n": F.count("*"), "rmse": rmse(fit.prediction)}
-    )
+    return grid.report(split.score_test(grid), n=F.count("*"), rmse=rmse()).drop("n_train")
 
 
 def se_limit_curve(split: Split, limits: Sequence[float] = SE_LIMIT_GRID) -> DataFrame:
@@ -72,7 +75,7 @@ def shrinkage_curve(
         lambda: label_statistics(split.train),
     )
     grid = grid.only_labels(labels.where(comparable("se") <= max_se))
-    return mark_best(grid.errors(split.score_test(grid)), "step")
+    return mark_best(grid_errors(grid, split), "step")
 
 
 def best_point(curve: DataFrame) -> Row:

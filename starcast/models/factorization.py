@@ -119,12 +119,14 @@ class RatingMatrix:
     Attributes:
         triples: ``row_id``, the 32-bit ``user`` and ``item`` of the row's pieces, and ``rating``.
         pieces: Per kind, each piece's ``index`` with its id and that id's ``n`` ratings.
+        split_kinds: The kinds that have an id with several pieces.
         n_rows: The number of ratings.
         mu: Their mean.
     """
 
     triples: DataFrame
     pieces: dict[str, Table]
+    split_kinds: set[str]
     n_rows: int
     mu: float | None
 
@@ -140,10 +142,14 @@ def fit_factors(rows: DataFrame, settings: FactorSettings = FactorSettings()) ->
         learned = dict.fromkeys(KINDS, nothing)
 
     def merge_pieces(kind: str) -> Table:
+        key = f"{kind}_id"
+        pieces = matrix.pieces[kind].df.join(learned[kind].withColumnRenamed("id", "index"), "index")
+        if kind in matrix.split_kinds:
+            mean = vector_of(f"avg(features[{k}])" for k in range(settings.dims))
+            pieces = pieces.groupBy(key, "n").agg(mean.alias("features"))
         stretch = double(math.sqrt(settings.balanced().l2(kind) / settings.l2(kind)))
-        mean = vector_of(f"float({stretch} * avg(features[{k}]))" for k in range(settings.dims))
-        pieces = lookup(learned[kind].withColumnRenamed("id", "index"), matrix.pieces[kind])
-        return store(pieces.groupBy(f"{kind}_id", "n").agg(mean.alias("factors")), f"{kind}_id")
+        factors = vector_of(f"float({stretch} * features[{k}])" for k in range(settings.dims))
+        return store(pieces.select(key, "n", factors.alias("factors")), key)
 
     vectors = concurrently(rows.sparkSession, *[partial(merge_pieces, kind) for kind in KINDS])
     return FactorModel(settings, matrix.mu, dict(zip(KINDS, vectors, strict=True)))
@@ -152,18 +158,20 @@ def fit_factors(rows: DataFrame, settings: FactorSettings = FactorSettings()) ->
 def rating_matrix(rows: DataFrame) -> RatingMatrix:
     """Number the users and movies of ``rows``, giving a large one several consecutive numbers."""
 
-    def number_pieces(kind: str) -> Table:
-        sizes = rows.groupBy(f"{kind}_id").agg(F.count("*").alias("n"))
-        counted = sizes.withColumn("n_pieces", F.ceil(F.col("n") / RATINGS_PER_PIECE))
+    def number_pieces(kind: str) -> tuple[Table, Table]:
+        key = f"{kind}_id"
+        ids = store(
+            rows.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
+            key,
+            n_rows=F.sum("n"),
+            mu=F.expr("sum(total) / sum(n)"),
+        )
+        counted = ids.df.selectExpr(key, "n", f"ceil(n / {RATINGS_PER_PIECE}) AS n_pieces")
         split = counted.withColumn("piece", F.expr("explode(sequence(0L, n_pieces - 1))"))
-        return dense_index(split, [f"{kind}_id", "piece"], "index").keyed_by("index")
+        return dense_index(split, [key, "piece"], "index"), ids
 
-    *numbered, (n_rows, mu) = concurrently(
-        rows.sparkSession,
-        *[partial(number_pieces, kind) for kind in KINDS],
-        rows.agg(F.count("*"), F.avg("rating")).first,
-    )
-    pieces = dict(zip(KINDS, numbered, strict=True))
+    numbered = concurrently(rows.sparkSession, *[partial(number_pieces, kind) for kind in KINDS])
+    pieces, ids = (dict(zip(KINDS, tables, strict=True)) for tables in zip(*numbered, strict=True))
     first_pieces = [
         table.where("piece = 0")
         .keyed_by(f"{kind}_id")
@@ -175,7 +183,9 @@ def rating_matrix(rows: DataFrame) -> RatingMatrix:
         for kind in KINDS
     ]
     triples = lookup(rows, *first_pieces).selectExpr("row_id", *chosen, "rating")
-    return RatingMatrix(triples, pieces, n_rows, mu)
+    split_kinds = {kind for kind in KINDS if pieces[kind].n_rows > ids[kind].n_rows}
+    totals = ids["item"].metrics
+    return RatingMatrix(triples, pieces, split_kinds, totals["n_rows"] or 0, totals["mu"])
 
 
 def run_als(triples: DataFrame, n_rows: int, settings: FactorSettings, share: float = 1) -> ALSModel:

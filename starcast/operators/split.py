@@ -8,7 +8,7 @@ than sorting a stratum, the split finds its last sampled ticket and compares eve
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -32,6 +32,8 @@ SIDES = ("train", "test", "dropped")
 # position. The band holds on the order of sqrt(n) rows and misses once in 500 million splits.
 BAND_DEVIATIONS = 6.0
 
+_DRAWS = 2**32
+
 
 class Model(Protocol):
     """Anything that scores rows and flags those with an unknown user or movie as ``is_cold``."""
@@ -92,28 +94,37 @@ class Split:
 
 def stratified_split(rows: DataFrame, percent: int = TEST_PERCENT, seed: int = SPLIT_SEED) -> Split:
     """Sample exactly ``percent`` of each rating quartile, rounded up, for testing."""
-    stratum, (is_sampled,) = stratified_samples(rows, [percent], seed)
-    return Split(fitting_rows(rows, stratum=stratum, is_sampled=is_sampled))
+    return Split(stratified_samples(rows, {"is_sampled": percent}, seed))
 
 
 def stratified_samples(
-    rows: DataFrame, percents: Sequence[int], seed: int = SPLIT_SEED
-) -> tuple[Column, list[Column]]:
-    """Expressions for a row's stratum and for whether it is in the sample of each size."""
-    if not all(0 < percent < 100 for percent in percents):
+    rows: DataFrame, percents: Mapping[str, int], seed: int = SPLIT_SEED
+) -> DataFrame:
+    """:func:`fitting_rows` with their ``stratum``, and a flag per named sample size.
+
+    Smaller samples are contained in larger ones.
+    """
+    if not all(0 < percent < 100 for percent in percents.values()):
         raise ValueError("A sample must take between 1 and 99 percent of the rows")
-    stratum, sizes = _strata(rows)
-    last = _last_tickets(rows, stratum, sizes, percents, seed)
-    samples = []
-    for percent in percents:
-        tickets = ", ".join(f"'{last.get((percent, index), '')}'" for index in range(len(sizes)))
-        samples.append(F.expr(f"{_ticket(seed)} <= array({tickets})[{stratum}]"))
-    return F.expr(stratum), samples
+    drawn, (stratum, sizes) = concurrently(
+        rows.sparkSession, partial(fitting_rows, rows, draw=_draw(seed)), partial(_strata, rows)
+    )
+    drawn = drawn.withColumn("stratum", stratum)
+    last = _last_tickets(drawn, sizes, set(percents.values()), seed)
+
+    def is_sampled(percent: int) -> Column:
+        ends = [last.get((percent, index), (0, 0)) for index in range(len(sizes))]
+        draw, row_id = (F.get(F.lit(list(part)), "stratum") for part in zip(*ends, strict=True))
+        in_full = _ticket(F.col("row_id"), seed) <= _ticket(row_id.cast("bigint"), seed)
+        return F.when(F.col("draw") == draw, in_full).otherwise(F.col("draw") < draw)
+
+    flags = {name: is_sampled(percent) for name, percent in percents.items()}
+    return drawn.withColumns(flags).drop("draw")
 
 
 def fold(folds: int = FOLDS, seed: int = SPLIT_SEED) -> Column:
     """A row's cross-validation fold, from 0."""
-    return F.expr(f"int(bigint(conv(left({_digest(seed)}, 8), 16, 10)) % {folds})")
+    return (_draw(seed) % folds).cast("int")
 
 
 def fitting_rows(rows: DataFrame, **extra: Column) -> DataFrame:
@@ -126,55 +137,58 @@ def fitting_rows(rows: DataFrame, **extra: Column) -> DataFrame:
     return store(rows.hint("rebalance", "user_id").select(*MODEL_COLUMNS, *added)).df
 
 
-def _digest(seed: int) -> str:
-    return f"md5(concat('{seed}:', row_id))"
+def _digest(row_id: Column, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), row_id))
 
 
-def _ticket(seed: int) -> str:
-    """The digest, then the ``row_id`` in a form that sorts as text, so that no two rows tie."""
-    return f"concat({_digest(seed)}, int(row_id >= 0), lpad(hex(row_id), 16, '0'))"
+def _ticket(row_id: Column, seed: int) -> Column:
+    return F.struct(_digest(row_id, seed).alias("digest"), row_id.alias("row_id"))
 
 
-def _strata(rows: DataFrame) -> tuple[str, list[int]]:
-    """SQL for the number of quartile breaks below a row's rating, and the size of each stratum."""
+def _draw(seed: int) -> Column:
+    """The first 32 bits of a row's ticket, which are cheap to keep and decide nearly every comparison."""
+    return F.conv(F.substring(_digest(F.col("row_id"), seed), 1, 8), 16, 10).cast("bigint")
+
+
+def _strata(rows: DataFrame) -> tuple[Column, list[int]]:
+    """The number of quartile breaks below a row's rating, and the size of each such stratum."""
     counts = store(rating_counts(rows), lowest=F.min("rating"))
     if counts.n_rows == 0:
-        return "0", [0]
+        return F.lit(0), [0]
     found = rating_quartiles(counts.df).first()
     lowest = counts.metrics["lowest"]
     rows_up_to = {found[name]: found[f"{name}_rows"] for name in QUARTILES if found[name] > lowest}
-    stratum = " + ".join(f"int(rating > {double(value)})" for value in rows_up_to) or "0"
+    stratum = F.expr(" + ".join(f"int(rating > {double(value)})" for value in rows_up_to) or "0")
     return stratum, [high - low for low, high in pairwise([0, *rows_up_to.values(), found["n"]])]
 
 
 def _last_tickets(
-    rows: DataFrame, stratum: str, sizes: list[int], percents: Sequence[int], seed: int
-) -> dict[tuple[int, int], str]:
-    """The highest sampled ticket for each percent and non-empty stratum.
+    drawn: DataFrame, sizes: list[int], percents: set[int], seed: int
+) -> dict[tuple[int, int], tuple[int, int]]:
+    """The draw and ``row_id`` of the last sampled row, for each percent and non-empty stratum.
 
-    Tickets are uniform, so it lies in a narrow band. Rows below the band are only counted and rows
-    in it are ranked. Should the band miss, it is widened until it covers the stratum.
+    Draws are uniform, so that row lies in a narrow band. Rows below the band are only counted and
+    rows in it are ranked. Should the band miss, it is widened until it covers the stratum.
     """
-    n_wanted = len(set(percents)) * sum(size > 0 for size in sizes)
-    tickets = rows.selectExpr(f"{stratum} AS stratum", f"{_ticket(seed)} AS ticket")
-    so_far = F.sum("count").over(Window.partitionBy("percent", "stratum").orderBy("candidate"))
-    found: dict[tuple[int, int], str] = {}
+    n_wanted = len(percents) * sum(size > 0 for size in sizes)
+    by_ticket = Window.partitionBy("percent", "stratum").orderBy(_ticket(F.col("row_id"), seed))
+    found = {}
     deviations = BAND_DEVIATIONS
     while len(found) < n_wanted:
         bands = ", ".join(
-            f"array({', '.join(_band(size, percent, deviations) for percent in set(percents))})"
+            f"array({', '.join(_band(size, percent, deviations) for percent in percents)})"
             for size in sizes
         )
         hits = (
-            tickets.selectExpr("*", f"inline(array({bands})[stratum])")
-            .where("ticket < high")
-            .withColumn("candidate", F.expr("if(ticket >= low, ticket, NULL)"))
-            .groupBy("percent", "stratum", "sample_size", "candidate")
-            .count()
-            .withColumn("so_far", so_far)
-            .where("so_far = sample_size AND candidate IS NOT NULL")
+            drawn.selectExpr("*", f"inline(array({bands})[stratum])")
+            .where("draw <= high")
+            .withColumn("row_id", F.expr("if(draw >= low, row_id, NULL)"))
+            .groupBy("percent", "stratum", "sample_size", "row_id")
+            .agg(F.count("*").alias("n"), F.max("draw").alias("draw"))
+            .withColumn("so_far", F.sum("n").over(by_ticket))
+            .where("sample_size BETWEEN so_far - n + 1 AND so_far AND row_id IS NOT NULL")
         )
-        found = {(hit.percent, hit.stratum): hit.candidate for hit in hits.collect()}
+        found = {(hit.percent, hit.stratum): (hit.draw, hit.row_id) for hit in hits.collect()}
         deviations *= 4
     return found
 
@@ -182,11 +196,10 @@ def _last_tickets(
 def _band(size: int, percent: int, deviations: float) -> str:
     share = percent / 100
     reach = deviations * (math.sqrt(share * (1 - share) * size) + 1) / max(size, 1)
-    low, high = _ticket_at(share - reach), _ticket_at(share + reach)
-    sample_size = -(-size * percent // 100)
-    return f"struct({percent} AS percent, {sample_size}L AS sample_size, '{low}' AS low, '{high}' AS high)"
-
-
-def _ticket_at(share: float) -> str:
-    """The text that this share of all possible tickets sorts below."""
-    return "g" if share >= 1 else f"{int(max(share, 0) * 16**12):012x}"
+    fields = {
+        "percent": percent,
+        "sample_size": -(-size * percent // 100),
+        "low": int((share - reach) * _DRAWS),
+        "high": int((share + reach) * _DRAWS),
+    }
+    return f"struct({', '.join(f'{value}L AS {name}' for name, value in fields.items())})"

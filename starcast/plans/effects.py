@@ -9,12 +9,11 @@ from starcast.models.bias import TERM_KEYS, BiasModel, fit_bias
 from starcast.models.bias_grid import Variant, fit_grid, ridge
 from starcast.models.bias_tuning import fit_tuned_bias
 from starcast.models.joint_ridge import fit_joint_ridge
-from starcast.operators.lookup import lookup
 from starcast.operators.reports import by_kind, stack
 from starcast.operators.split import fitting_rows
 from starcast.plans.prepare import PreparedRatings
 from starcast.settings import SHRINKAGE
-from starcast.sources.inputs import catalogue, valid_ratings
+from starcast.sources.inputs import read_table, valid_ratings
 from starcast.sources.workspace import output_folder
 
 # The standard error up to which a label counts as well measured in the published genre effects.
@@ -36,9 +35,14 @@ def fit_bias_model(
 
 def item_effect_table(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE) -> DataFrame:
     """Show how far each movie lies from the overall mean, before and after shrinkage."""
-    effects = _raw_and_shrunk(valid_ratings(spark, data_dir), ["item"], lam)
-    titled = lookup(effects, catalogue(spark, data_dir, "title"))
-    return titled.select("item_id", "title", "n", "raw_effect", "shrunk_effect")
+    effects = fit_bias(valid_ratings(spark, data_dir), lam=0, through="item").effects["item"].df
+    return effects.join(read_table(spark, data_dir, "movies"), "item_id", "left").selectExpr(
+        "item_id",
+        "title",
+        "n",
+        "effect AS raw_effect",
+        f"effect * n / (n + {double(lam)}) AS shrunk_effect",
+    )
 
 
 def user_effect_table(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE) -> DataFrame:
@@ -76,13 +80,11 @@ def joint_ridge_effects(
 def _raw_and_shrunk(rows: DataFrame, terms: list[str], lam: float) -> DataFrame:
     """The effects of the last of ``terms``, from one fit without shrinkage and one with it."""
     grid = fit_grid(rows, [Variant({}, ridge(0, terms)), Variant({}, ridge(lam, terms))])
-    raw, shrunk = grid.fits
-    term = terms[-1]
-    return grid.sums[term].df.selectExpr(
-        TERM_KEYS[term],
-        f"bigint({raw.counts[term]}) AS n",
-        f"{raw.effects[term]} AS raw_effect",
-        f"{shrunk.effects[term]} AS shrunk_effect",
+    effects = grid.effects(terms[-1])
+    return effects.groupBy(TERM_KEYS[terms[-1]]).agg(
+        F.max("n").alias("n"),
+        F.min_by("effect", "variant").alias("raw_effect"),
+        F.max_by("effect", "variant").alias("shrunk_effect"),
     )
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starcast.functions.calendar import utc_date, utc_year, year_start
 from starcast.functions.statistics import double, rmse
 from starcast.models.bias import TERM_KEYS, fit_bias
-from starcast.models.bias_grid import Fit, Variant, fit_grid, ridge
+from starcast.models.bias_grid import MAX_SUBSETS, Variant, fit_grid, ridge
+from starcast.models.bias_tuning import grid_errors
 from starcast.operators.lookup import lookup
-from starcast.operators.reports import constant_rows, summaries, union_all
+from starcast.operators.reports import summaries, union_all
 from starcast.operators.selection import after_year, label_statistics
 from starcast.operators.split import fitting_rows, stratified_samples
 from starcast.plans.prepare import PreparedRatings
@@ -20,35 +21,32 @@ from starcast.sources.inputs import RATING_FILES, valid_ratings
 TEST_PERCENTS = (10, 20, 30)
 CUTOFF_YEARS = range(1994, 2003)
 LABEL_LIMITS = (0, 100, 1_000, 10_000, 100_000)
-TIME_GRAINS = ("day", "week", "month", "year")
-
-# The data decides how many years a backtest has, so they are fitted in grids of limited width.
-_YEARS_PER_GRID = 32
+# The first day of the period that a day falls in. Weeks start on Monday.
+TIME_GRAINS = {
+    "day": "day",
+    "week": "trunc(day, 'week')",
+    "month": "trunc(day, 'month')",
+    "year": "trunc(day, 'year')",
+}
 
 
 def split_ratio_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare training and test error at several split ratios, to look for overfitting."""
-    dev = PreparedRatings(spark, data_dir).dev
-    _, samples = stratified_samples(dev, TEST_PERCENTS)
-    flags = [f"sampled_at_{percent}" for percent in TEST_PERCENTS]
-    rows = fitting_rows(dev, **dict(zip(flags, samples, strict=True)))
+    samples = {f"sampled_at_{percent}": percent for percent in TEST_PERCENTS}
+    rows = stratified_samples(PreparedRatings(spark, data_dir).dev, samples)
     variants = [
-        Variant({"test_percent": percent}, ridge(), fits_on=f"NOT {flag}")
-        for percent, flag in zip(TEST_PERCENTS, flags, strict=True)
+        Variant({"test_percent": percent}, ridge(), fits_on=f"NOT {is_sampled}")
+        for is_sampled, percent in samples.items()
     ]
-
-    def measures(fit: Fit) -> dict:
-        sampled = f"NOT ({fit.variant.fits_on})"
-        return {
-            "n_train": fit.size,
-            "n_test": F.expr(f"count_if({sampled} AND {fit.is_warm})"),
-            "n_dropped": F.expr(f"count_if({sampled} AND NOT {fit.is_warm})"),
-            "train_rmse": rmse(fit.prediction, where=fit.variant.fits_on),
-            "test_rmse": rmse(fit.prediction, where=f"{sampled} AND {fit.is_warm}"),
-        }
-
     grid = fit_grid(rows, variants)
-    return grid.report(grid.score(rows), measures)
+    is_test = "NOT is_fitted AND NOT is_cold"
+    return grid.report(
+        grid.score(rows),
+        n_test=F.count_if(F.expr(is_test)),
+        n_dropped=F.count_if("is_cold"),
+        train_rmse=rmse(where="is_fitted"),
+        test_rmse=rmse(where=is_test),
+    )
 
 
 def year_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +61,7 @@ def year_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         for year in CUTOFF_YEARS
     ]
     grid = fit_grid(rows, variants)
-    return grid.report(
-        grid.score(holdout),
-        lambda fit: {"n_train": fit.size, "n_scored": F.count("*"), "rmse": rmse(fit.prediction)},
-    )
+    return grid.report(grid.score(holdout), n_scored=F.count("*"), rmse=rmse())
 
 
 def genre_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,44 +73,22 @@ def genre_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         Variant({"min_count": limit}, ridge(), fits_on=f"label_rows > {limit}")
         for limit in LABEL_LIMITS
     ]
-
-    def kept(fit: Fit):
-        return F.expr(f"count_if({fit.variant.fits_on})")
-
-    def measures(fit: Fit) -> dict:
-        error = rmse(fit.prediction, where=fit.variant.fits_on)
-        return {"n_train": fit.size, "n_scored": kept(fit), "rmse": error}
-
     grid = fit_grid(rows, variants)
-    label_counts = grid.report(labels.df, lambda fit: {"n_labels": kept(fit)})
-    return label_counts.join(grid.report(grid.score(lookup(holdout, labels)), measures), "min_count")
+    scored = grid.score(lookup(holdout, labels)).where("is_fitted")
+    kept = [{"min_count": n, "n_labels": F.count_if(F.col("label_rows") > n)} for n in LABEL_LIMITS]
+    errors = grid.report(scored, n_scored=F.count("*"), rmse=rmse())
+    return summaries(labels.df, kept).join(errors, "min_count")
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the movie and user model on all earlier years and score the next, for each recent year."""
     rows = fitting_rows(valid_ratings(spark, data_dir), rating_year=utc_year("ts"))
     later = rows.where(f"rating_year > {CUTOFF_YEAR}").select("rating_year").distinct()
-    variants = [
-        Variant({"test_year": year}, ridge(terms=["item", "user"]), fits_on=f"rating_year < {year}")
-        for year in sorted(row.rating_year for row in later.collect())
-    ]
-
-    def measures(fit: Fit) -> dict:
-        tested = f"rating_year = {fit.variant.labels['test_year']}"
-        return {
-            "n_train": fit.size,
-            "n_test": F.expr(f"count_if({tested})"),
-            "n_cold": F.expr(f"count_if({tested} AND NOT {fit.is_warm})"),
-            "rmse": rmse(fit.prediction, where=tested),
-            "warm_rmse": rmse(fit.prediction, where=f"{tested} AND {fit.is_warm}"),
-        }
-
-    schema = "test_year int, n_train long, n_test long, n_cold long, rmse double, warm_rmse double"
-    reports = [constant_rows(spark, [], schema)]
-    for start in range(0, len(variants), _YEARS_PER_GRID):
-        grid = fit_grid(rows, variants[start : start + _YEARS_PER_GRID])
-        reports.append(grid.report(grid.score(rows), measures))
-    return union_all(reports).where("n_train > 0")
+    # Without any recent year, the cutoff year stands in so that the empty result has its columns.
+    years = sorted(row.rating_year for row in later.collect()) or [CUTOFF_YEAR]
+    grids = [years[start : start + MAX_SUBSETS] for start in range(0, len(years), MAX_SUBSETS)]
+    errors = union_all(_backtest(rows, test_years) for test_years in grids)
+    return errors.where(f"test_year > {CUTOFF_YEAR} AND n_train > 0")
 
 
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +100,7 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         for used in product([False, True], repeat=len(TERM_KEYS))
     ]
     grid = fit_grid(split.train, variants)
-    return grid.errors(split.score_test(grid))
+    return grid_errors(grid, split)
 
 
 def time_grain_sweep(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE) -> DataFrame:
@@ -148,7 +121,7 @@ def time_grain_sweep(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE)
     days = scored.groupBy(utc_date("ts").alias("day")).agg(
         *[F.expr(f"sum({value}) AS {name}") for name, value in sums.items()]
     )
-    starts = [f"'{grain}', {'day' if grain == 'day' else f'trunc(day, {grain!r})'}" for grain in TIME_GRAINS]
+    starts = [f"'{grain}', {start}" for grain, start in TIME_GRAINS.items()]
     periods = (
         days.selectExpr(*sums, f"stack({len(starts)}, {', '.join(starts)}) AS (grain, period)")
         .groupBy("grain", "period")
@@ -169,3 +142,18 @@ def time_grain_sweep(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE)
         }
 
     return summaries(periods, map(summary, TIME_GRAINS))
+
+
+def _backtest(rows: DataFrame, years: list[int]) -> DataFrame:
+    variants = [
+        Variant({"test_year": year}, ridge(terms=["item", "user"]), fits_on=f"rating_year < {year}")
+        for year in years
+    ]
+    grid = fit_grid(rows, variants)
+    return grid.report(
+        grid.score(rows).where(F.col("rating_year") == F.get(F.lit(years), "variant")),
+        n_test=F.count("*"),
+        n_cold=F.count_if("is_cold"),
+        rmse=rmse(),
+        warm_rmse=rmse(where="NOT is_cold"),
+    )

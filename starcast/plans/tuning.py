@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.statistics import double, rmse
 from starcast.models.bias import BiasModel, fit_bias, refit_bias
-from starcast.models.bias_grid import Fit, Variant, fit_grid, lasso, ridge
+from starcast.models.bias_grid import Variant, fit_grid, lasso, ridge
 from starcast.models.bias_tuning import (
+    grid_errors,
     ladder_errors,
     leave_one_out_curve,
     se_limit_curve,
@@ -52,7 +53,7 @@ def separate_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         for item, user in product(WHOLE_SHRINKAGES, repeat=2)
     ]
     grid = fit_grid(split.train, variants)
-    return mark_best(grid.errors(split.score_test(grid)), "item_lam", "user_lam")
+    return mark_best(grid_errors(grid, split), "item_lam", "user_lam")
 
 
 def lasso_effect_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +64,11 @@ def lasso_effect_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         for step, penalty in enumerate(LASSO_PENALTIES)
     ]
     grid = fit_grid(split.train, variants)
-
-    def effects_left(term: str) -> DataFrame:
-        def count(fit: Fit) -> dict:
-            kept = F.expr(f"count_if(abs({fit.effects[term]}) > {double(_NEGLIGIBLE_EFFECT)})")
-            return {f"n_{term}_effects": kept}
-
-        return grid.report(grid.sums[term].df, count)
-
+    kept = F.count_if(F.abs("effect") > _NEGLIGIBLE_EFFECT)
+    items = grid.report(grid.effects("item"), n_item_effects=kept)
+    users = grid.report(grid.effects("user"), n_user_effects=kept)
     setting = ["step", "penalty"]
-    sizes = effects_left("item").join(effects_left("user"), setting)
-    return sizes.join(grid.errors(split.score_test(grid)), setting)
+    return items.join(users, setting).join(grid_errors(grid, split), setting).drop("n_train")
 
 
 def kfold_lambda_cv(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
@@ -84,12 +79,8 @@ def kfold_lambda_cv(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> D
         for lam, number in product(WHOLE_SHRINKAGES, range(folds))
     ]
     grid = fit_grid(rows, variants)
-
-    def held_out(fit: Fit) -> dict:
-        own = f"NOT ({fit.variant.fits_on})"
-        return {"n": F.expr(f"count_if({own})"), "rmse": rmse(fit.prediction, where=own)}
-
-    errors = grid.report(grid.score(rows), held_out).where("n > 0")
+    held_out = grid.score(rows).where("NOT is_fitted")
+    errors = grid.report(held_out, n=F.count("*"), rmse=rmse()).where("n > 0").drop("n_train")
     return errors.withColumn("cv_rmse", F.avg("rmse").over(Window.partitionBy("lam")))
 
 

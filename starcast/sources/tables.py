@@ -75,7 +75,9 @@ def store(df: DataFrame, key: Key = (), **metrics: Column) -> Table:
     path = scratch_path(spark)
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in metrics.items()]
-    df.observe(observation, *_size_aggregates(df.schema), *named).write.parquet(path)
+    writer = df.observe(observation, *_size_aggregates(df.schema), *named).write
+    # The values of a keyed table rarely repeat, so building dictionaries for them is wasted work.
+    writer.option("parquet.enable.dictionary", not key).parquet(path)
     seen = observation.get
     stored = spark.read.schema(df.schema).parquet(path)
     return Table(stored, _as_tuple(key), seen.pop("_rows"), seen.pop("_bytes"), seen)

@@ -1,12 +1,16 @@
 """Helpers for building small input tables and comparing results."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.inputs import SCHEMAS
 
@@ -39,6 +43,34 @@ def write_inputs(folder: Path, **tables: pa.Table | Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def ratings_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows of user, movie, rating, time and label, numbered in order and without titles."""
+    numbered = [(number, *row[:4], None, row[4]) for number, row in enumerate(rows)]
+    return spark.createDataFrame(as_table("ratings", numbered))
+
+
+def to_pandas(df: DataFrame) -> pd.DataFrame:
+    """Collect a result."""
+    return df.toArrow().to_pandas()
+
+
+def sql_frame(definitions: str, table: str, data_dir: str) -> pd.DataFrame:
+    """One of the tables that DuckDB common table expressions define."""
+    return run_sql(f"WITH {definitions} SELECT * FROM {table}", data_dir).to_pandas()
+
+
+def root_mean_square(errors: Iterable[float]) -> float:
+    """The root mean square of plain numbers."""
+    return float(np.sqrt(np.mean(np.square(errors))))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables."""
     with duckdb.connect() as connection:
