@@ -38,7 +38,7 @@ COMMITS_PER_BATCH = {
 def deliver(tmp_path):
     """Adds one third of each streamed table to the data folder, in no order and with copies apart."""
     tables = awkward_tables()
-    for name in ("ratings", "movies"):
+    for name in tables.keys() - STREAMED:
         add_file(tmp_path / "in", name, tables[name])
 
     def deliver_third(third):
