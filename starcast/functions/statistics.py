@@ -7,11 +7,13 @@ from starcast.settings import TARGET_RMSE, TIE_DECIMALS
 
 
 def rmse(prediction: str = "prediction", where: str = "true") -> Column:
-    """Aggregate: the root mean squared error of a prediction of ``rating``; null without rows.
+    """Aggregate: the root mean squared error of a prediction of ``rating``, on some of the rows.
 
-    Both arguments are SQL expressions.
+    It is null without rows, and also if any row lacks a prediction: skipping those would flatter
+    the model. Both arguments are SQL expressions.
     """
-    return F.expr(f"sqrt(avg(pow(rating - ({prediction}), 2)) FILTER (WHERE {where}))")
+    square = f"coalesce(pow(rating - ({prediction}), 2), double('NaN'))"
+    return F.expr(f"nanvl(sqrt(avg({square}) FILTER (WHERE {where})), NULL)")
 
 
 def meets_target() -> Column:
@@ -24,12 +26,15 @@ def count_and_mean() -> list[Column]:
     return [F.count("*").alias("n"), F.avg("rating").alias("mean_rating")]
 
 
-def rating_sums() -> list[Column]:
-    """Aggregates: ``n``, ``rating_sum`` and ``rating_squares``, which add up over any batches."""
+def rating_sums(weight: str = "1") -> list[Column]:
+    """Aggregates: ``n``, ``rating_sum`` and ``rating_squares``, which add up over any batches.
+
+    ``weight`` is SQL for the number of equal ratings that a row stands for.
+    """
     return [
-        F.count("rating").alias("n"),
-        F.sum("rating").alias("rating_sum"),
-        F.expr("sum(rating * rating)").alias("rating_squares"),
+        F.expr(f"sum({weight}) AS n"),
+        F.expr(f"sum({weight} * rating) AS rating_sum"),
+        F.expr(f"sum({weight} * rating * rating) AS rating_squares"),
     ]
 
 

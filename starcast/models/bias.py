@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import epoch_day
-from starcast.functions.statistics import comparable, double, rating_sums, standard_error_of_sums
+from starcast.functions.statistics import comparable, double, standard_error_of_sums
 from starcast.operators.lookup import fits_broadcast, lookup, narrow_to
 from starcast.settings import SHRINKAGE
 from starcast.sources.model_folder import load_model, save_model
@@ -24,6 +24,9 @@ TERM_KEYS = {"item": "item_id", "user": "user_id", "day": "day", "genres": "genr
 
 Effects = dict[str, Table]
 
+# Fitting works on groups of ratings, described by these sums.
+_SUMS = ("n", "residual", "rating_sum", "rating_squares")
+
 
 @dataclass(frozen=True)
 class BiasModel:
@@ -98,16 +101,16 @@ def fit_bias(rows: DataFrame, lam: float = SHRINKAGE, through: str = "genres") -
     model = BiasModel(mu, lam, {"item": items.select("n", effect)})
     if through == "item":
         return model
-    model = _refit_entities(model, rows, "user")
-    return model if through == "user" else _refit_context(model, rows)
+    if through == "user":
+        return _with_effect(model, "user", _net_of(_centred(rows, mu), model, "item"))
+    return _fit_after_items(model, _centred(with_day(rows), mu))
 
 
 def refit_bias(model: BiasModel, rows: DataFrame) -> BiasModel:
     """Replace each of the four effects in turn, given the newest values of the other three."""
-    rows = with_day(rows)
-    for term in ("item", "user"):
-        model = _refit_entities(model, rows, term)
-    return _refit_context(model, rows)
+    groups = _centred(with_day(rows), model.mu)
+    model = _with_effect(model, "item", _net_of(groups, model, "user", "day", "genres"))
+    return _fit_after_items(model, groups)
 
 
 def pair_residuals(rows: DataFrame, lam: float = SHRINKAGE) -> DataFrame:
@@ -131,47 +134,35 @@ def attach_effects(rows: DataFrame, effects: Effects) -> DataFrame:
     return lookup(rows, *named)
 
 
-def _refit_entities(model: BiasModel, rows: DataFrame, term: str) -> BiasModel:
-    others = {other: table for other, table in model.effects.items() if other != term}
-    return _with_effect(model, term, _residuals(rows, model.mu, others))
+def _fit_after_items(model: BiasModel, groups: DataFrame) -> BiasModel:
+    """Fit users, days and labels. A lookup that needs a shuffle is done once and its result kept."""
+    groups = _net_of(groups, model, "item").select("row_id", "user_id", "day", "genres", *_SUMS)
+    if not fits_broadcast(model.effects["item"]):
+        groups = store(groups).df
+    model = _with_effect(model, "user", _net_of(groups, model, "day", "genres"))
 
+    groups = _net_of(groups, model, "user")
+    if not fits_broadcast(model.effects["user"]):
+        groups = store(_sum_by(groups, "day", "genres")).df
+    model = _with_effect(model, "day", _net_of(groups, model, "genres"))
+    return _with_effect(model, "genres", _net_of(groups, model, "day"))
 
-def _refit_context(model: BiasModel, rows: DataFrame) -> BiasModel:
-    """Fit days and then labels.
 
-    Where looking up movies and users needs a shuffle, that is done once for both, by keeping the
-    residuals summed per day and label.
-    """
-    entities = {term: model.effects[term] for term in ("item", "user")}
-    residuals = with_day(_residuals(rows, model.mu, entities))
-    if not all(map(fits_broadcast, entities.values())):
-        residuals = store(_sum_by(residuals, "day", "genres")).df
-    model = _with_effect(model, "day", _net_of(residuals, model, "genres"))
-    return _with_effect(model, "genres", _net_of(residuals, model, "day"))
-
-
-def _residuals(rows: DataFrame, mu: float | None, effects: Effects) -> DataFrame:
-    """Turn each rating into a group of one, with the sums that :func:`_sum_by` adds up."""
-    parts = ["rating", double(mu), *[f"{term}_effect" for term in effects]]
-    return attach_effects(rows, effects).selectExpr(
-        "*",
-        "1 AS n",
-        f"{' - '.join(parts)} AS residual",
-        "rating AS rating_sum",
-        "rating * rating AS rating_squares",
-    )
+def _centred(rows: DataFrame, mu: float | None) -> DataFrame:
+    """Turn each rating into a group of one, whose residual is its distance from the mean."""
+    values = ("1", f"rating - {double(mu)}", "rating", "rating * rating")
+    return rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in zip(_SUMS, values, strict=True)])
 
 
 def _sum_by(groups: DataFrame, *key: str) -> DataFrame:
-    names = ("n", "residual", "rating_sum", "rating_squares")
-    return groups.groupBy(*key).agg(*[F.expr(f"sum({name}) AS {name}") for name in names])
+    return groups.groupBy(*key).agg(*[F.expr(f"sum({name}) AS {name}") for name in _SUMS])
 
 
-def _net_of(groups: DataFrame, model: BiasModel, term: str) -> DataFrame:
-    if term not in model.effects:
-        return groups
-    attached = attach_effects(groups, {term: model.effects[term]})
-    return attached.withColumn("residual", F.expr(f"residual - n * {term}_effect"))
+def _net_of(groups: DataFrame, model: BiasModel, *terms: str) -> DataFrame:
+    """Take those of ``terms`` that are fitted already off the residuals."""
+    fitted = {term: model.effects[term] for term in terms if term in model.effects}
+    residual = " - ".join(["residual", *[f"n * {term}_effect" for term in fitted]])
+    return attach_effects(groups, fitted).withColumn("residual", F.expr(residual)) if fitted else groups
 
 
 def _with_effect(model: BiasModel, term: str, groups: DataFrame) -> BiasModel:

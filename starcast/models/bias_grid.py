@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from starcast.functions.statistics import double
 from starcast.functions.vectors import vector_of
 from starcast.models.bias import TERM_KEYS, with_day
-from starcast.operators.lookup import lookup
+from starcast.operators.lookup import fits_broadcast, lookup
 from starcast.operators.reports import constant_rows
+from starcast.operators.skew import cluster_by
 from starcast.settings import SHRINKAGE
 from starcast.sources.tables import Table, store
 
@@ -154,7 +155,7 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
     numbers = [subsets.index(variant.fits_on) for variant in variants]
     fits = [_Fit(number, measured[number].mu) for number in numbers]
 
-    rows = _with_subsets(with_day(rows), subsets)
+    rows = _with_subsets(with_day(rows), subsets).select("row_id", *TERM_KEYS.values(), "rating", "subsets")
     wanted = {"item", "user"}.union(*[variant.terms for variant in variants])
     sums: dict[str, Table] = {}
     for term, key in TERM_KEYS.items():
@@ -163,7 +164,10 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
         penalties = [variant.terms.get(term) for variant in variants]
         summed = list(dict.fromkeys(fit for fit, used in zip(fits, penalties, strict=True) if used))
         counted = [fits[numbers.index(number)] for number in range(len(subsets))]
-        sums[term] = store(_count_and_sum(lookup(rows, *sums.values()), key, counted, summed), key)
+        if term == "user":
+            rows = _with_item_sums(rows, sums["item"], is_wide=len(counted + summed) > 2 * MAX_LANES)
+        attached = lookup(rows, *[table for name, table in sums.items() if name != "item"])
+        sums[term] = store(_count_and_sum(attached, key, counted, summed), key)
         for at, (fit, penalty) in enumerate(zip(fits, penalties, strict=True)):
             sum_at = len(counted) + summed.index(fit) if penalty else -1
             effect = _Effect(fit.subset, sum_at, penalty or Penalty())
@@ -172,6 +176,18 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
     return BiasGrid(variants, sizes, fits, sums)
 
 
+def _with_item_sums(rows: DataFrame, items: Table, is_wide: bool) -> DataFrame:
+    """Attach the movies' sums for all later passes, storing the result if it took a shuffle.
+
+    A wide grid also brings each user's rows together. That is cheaper than shuffling a long array of
+    partial sums for every task that a user appears in.
+    """
+    attached = lookup(rows, items)
+    if not fits_broadcast(items):
+        attached = store(attached).df
+    return store(cluster_by(attached, "user_id")).df if is_wide else attached
+
+
 def _count_and_sum(rows: DataFrame, key: str, counted: list[_Fit], summed: list[_Fit]) -> DataFrame:
     """Per key, one array of the row counts of some fits and then the residual sums of others."""
     entries = [(fit, "true") for fit in counted] + [(fit, "false") for fit in summed]

@@ -62,20 +62,21 @@ def se_limit_curve(split: Split, limits: Sequence[float] = SE_LIMIT_GRID) -> Dat
 
 
 def shrinkage_curve(
-    split: Split, max_se: float, lams: Sequence[float] = SHRINKAGE_GRID
+    split: Split, max_se: float | None = None, lams: Sequence[float] = SHRINKAGE_GRID
 ) -> DataFrame:
-    """The test error of the four-effect model refitted at each shrinkage."""
-    variants = [
-        Variant({"step": step, "lam": float(lam), "max_se": float(max_se)}, ridge(lam))
-        for step, lam in enumerate(lams)
-    ]
-    grid, labels = concurrently(
+    """The test error of the four-effect model refitted at each shrinkage.
+
+    Unless the standard-error limit ``max_se`` is given, it is tuned while the grid is fitted.
+    """
+    variants = [Variant({"step": step, "lam": float(lam)}, ridge(lam)) for step, lam in enumerate(lams)]
+    grid, labels, limit = concurrently(
         split.rows.sparkSession,
         lambda: fit_grid(split.train, variants),
         lambda: label_statistics(split.train),
+        lambda: tuned_se_limit(split) if max_se is None else max_se,
     )
-    grid = grid.only_labels(labels.where(comparable("se") <= max_se))
-    return mark_best(grid_errors(grid, split), "step")
+    errors = grid_errors(grid.only_labels(labels.where(comparable("se") <= limit)), split)
+    return mark_best(errors.selectExpr("step", "lam", f"{double(limit)} AS max_se", "rmse"), "step")
 
 
 def best_point(curve: DataFrame) -> Row:

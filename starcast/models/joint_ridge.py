@@ -26,6 +26,7 @@ def fit_joint_ridge(
         NotConvergedError: If after ``max_steps`` some effect is still more than ``tolerance`` from
             its best value given the other effects.
     """
+    rows = store(rows.select("row_id", "user_id", "item_id", "rating")).df
     start = fit_bias(rows, lam, through="user")
     divisor = f"(n + {double(lam)})"
     # A movie's ``gap`` is the residual sum that its effect has yet to absorb.

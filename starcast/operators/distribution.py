@@ -27,10 +27,10 @@ def rating_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def rating_quartiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quartiles per group of :func:`rating_counts`.
 
-    Unlike ``percentile``, this holds no group's values in memory. Besides ``n`` and the quartiles
-    it returns ``<quartile>_rows``, the number of ratings at or below each.
+    Unlike ``percentile``, this holds no group's values in memory. Besides the quartiles it returns
+    ``n``, the ``lowest`` rating, and ``<quartile>_rows``, the number of ratings at or below each.
     """
-    aggregates = [F.sum("n").alias("n")]
+    aggregates = [F.sum("n").alias("n"), F.min("rating").alias("lowest")]
     for name, share in QUARTILES.items():
         position = f"(n_total - 1) * {share}D"
         reaches = f"FILTER (WHERE n_so_far > floor({position}))"
@@ -43,9 +43,8 @@ def rating_quartiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return accumulate_by_rating(counts, by, "n").groupBy(*by).agg(*aggregates)
 
 
-def box_statistics(rows: DataFrame, key: str) -> DataFrame:
-    """Quartiles, whiskers and the number of outliers of the ratings of each ``key``."""
-    counts = store(rating_counts(rows, [key])).df
+def box_statistics(counts: DataFrame, key: str) -> DataFrame:
+    """Quartiles, whiskers and the number of outliers per ``key`` of stored :func:`rating_counts`."""
     boxes = store(rating_quartiles(counts, [key]).select(key, *QUARTILES), key)
     reach = f"{FENCE_REACH}D * (q3 - q1)"
     inside = f"rating BETWEEN q1 - {reach} AND q3 + {reach}"
@@ -69,11 +68,9 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     closed on the right, and empty bins between the extremes are included. Values that are all equal
     give a single bin without width.
     """
-    if bins < 2:
-        raise ValueError("A histogram needs at least two bins")
     values = store(df.select(column).dropna(), low=F.min(column), high=F.max(column))
     low, high = values.metrics["low"], values.metrics["high"]
-    if low == high:
+    if low == high or bins == 1:
         return values.df.groupBy(F.lit(0).cast("bigint").alias("bin")).agg(
             F.min(column).alias("lower_edge"),
             F.max(column).alias("upper_edge"),

@@ -1,28 +1,23 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import re
-from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.skew import HotKeys, find_hot_keys
 from starcast.sources.tables import Table, store
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_PIECE = 100_000
-# Hot keys are found in a sample. Only the largest are listed, which bounds the list's broadcast; a
-# key that misses the list holds under 1/MAX_HOT_KEYS of the rows and is joined unsplit.
-SAMPLE_FRACTION = 0.001
-MAX_HOT_KEYS = 10_000
-MAX_PIECES = 100_000
+# Spark applies its broadcast limit to compressed files, while tables are measured uncompressed.
+_COMPRESSION_RATIO = 4
 
 
 def lookup(rows: DataFrame, *tables: Table, how: str = "left") -> DataFrame:
     """Join each table to ``rows`` on the table's key.
 
-    A table whose measured size is within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast.
-    Any other is joined by shuffle, with the rows of hot keys, null included, salted over many
-    tasks. Finding those keys reads ``rows`` once more, so it should be a scan or a stored table.
+    A table is broadcast if its measured size allows it. Any other is joined by shuffle, with the
+    rows of hot keys salted over many tasks. Finding those keys reads ``rows`` once more, so it should
+    be a scan or a stored table.
 
     Args:
         rows: The many side.
@@ -34,7 +29,7 @@ def lookup(rows: DataFrame, *tables: Table, how: str = "left") -> DataFrame:
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table.df), list(table.key), how)
         else:
-            joined = _salted_join(joined, table, _hot_keys(rows, table.key), how)
+            joined = _shuffle_join(joined, table, find_hot_keys(rows, table.key), how)
     return joined
 
 
@@ -47,46 +42,21 @@ def narrow_to(table: Table, rows: DataFrame) -> Table:
 
 
 def fits_broadcast(table: Table) -> bool:
-    """Whether a table's measured size is within the session's broadcast limit."""
-    return table.n_bytes <= _broadcast_limit(table.df.sparkSession)
+    """Whether a table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return table.n_bytes <= _hash_table_limit(table)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+def _hash_table_limit(table: Table) -> int:
+    setting = table.df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return _COMPRESSION_RATIO * int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-@lru_cache(maxsize=16)
-def _hot_keys(rows: DataFrame, key: tuple[str, ...]) -> Table:
-    """The keys worth splitting, remembered per DataFrame because fits join the same rows often.
-
-    The sample only decides how work is spread. It has no influence on the result.
-    """
-    pieces = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_PIECE))
-    return store(
-        rows.select(*key)
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy(*key)
-        .agg(F.least(pieces, F.lit(MAX_PIECES)).alias("_pieces"))
-        .where("_pieces > 1")
-        .orderBy(F.desc("_pieces"))
-        .limit(MAX_HOT_KEYS)
-        .select(F.struct(*key).alias("_hot"), "_pieces")
-    )
-
-
-def _salted_join(rows: DataFrame, table: Table, hot: Table, how: str) -> DataFrame:
-    key = list(table.key)
-    if hot.n_rows == 0:
-        return rows.join(table.df, key, how)
-
-    def with_pieces(df: DataFrame) -> DataFrame:
-        same_key = [F.col(name).eqNullSafe(F.col(f"_hot.{name}")) for name in key]
-        return df.join(F.broadcast(hot.df), same_key, "left").drop("_hot").fillna(1, "_pieces")
-
-    # The salt is a hash of the row's ids, never a random number, so a retried task repeats it.
-    ids = [name for name in rows.columns if name.endswith("_id")] or rows.columns
-    salted = with_pieces(rows).withColumn("_salt", F.pmod(F.xxhash64(*ids), "_pieces"))
-    copied = with_pieces(table.df).withColumn("_salt", F.expr("explode(sequence(0L, _pieces - 1))"))
-    return salted.drop("_pieces").join(copied.drop("_pieces"), [*key, "_salt"], how).drop("_salt")
+def _shuffle_join(rows: DataFrame, table: Table, hot: HotKeys | None, how: str) -> DataFrame:
+    # Hashing the table spares sorting the rows, but only sorting can spill to disk.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if table.n_bytes <= partitions * _hash_table_limit(table) else "merge"
+    if hot is None:
+        return rows.join(table.df.hint(strategy), list(table.key), how)
+    copies = hot.copy(table.df).hint(strategy)
+    return hot.salt(rows).join(copies, [*table.key, "_salt"], how).drop("_salt")

@@ -21,13 +21,15 @@ def label_statistics(
     rows: DataFrame,
     min_rows: int = FREQUENT_LABEL_ROWS,
     min_percent: int = FREQUENT_LABEL_PERCENT,
+    weight: str = "1",
 ) -> Table:
     """Each genre label's ``n``, ``mean_rating``, standard error ``se`` and ``is_frequent``.
 
     A label is frequent if it has more than ``min_rows`` ratings or more than ``min_percent`` of
-    them all. The share keeps the rule useful on small inputs.
+    them all. The share keeps the rule useful on small inputs. If equal ratings are counted
+    already, ``weight`` names the count.
     """
-    sums = rows.groupBy("genres").agg(*rating_sums())
+    sums = rows.groupBy("genres").agg(*rating_sums(weight))
     labels = store(sums, "genres", total=F.sum("n"))
     total = labels.metrics["total"] or 0
     return labels.select(

@@ -2,7 +2,8 @@
 
 Every row draws a ticket, a seeded hash of its ``row_id``, so the outcome does not depend on how the
 input is ordered or partitioned. The sample of a stratum is its rows with the lowest tickets. Rather
-than sorting a stratum, the split finds its last sampled ticket and compares every row with that.
+than sorting a stratum, the split finds its last sampled ticket and compares every row with that,
+so the ratings are never shuffled.
 """
 
 from __future__ import annotations
@@ -106,9 +107,8 @@ def stratified_samples(
     """
     if not all(0 < percent < 100 for percent in percents.values()):
         raise ValueError("A sample must take between 1 and 99 percent of the rows")
-    drawn, (stratum, sizes) = concurrently(
-        rows.sparkSession, partial(fitting_rows, rows, draw=_draw(seed)), partial(_strata, rows)
-    )
+    drawn = fitting_rows(rows, draw=_draw(seed))
+    stratum, sizes = _strata(drawn)
     drawn = drawn.withColumn("stratum", stratum)
     last = _last_tickets(drawn, sizes, set(percents.values()), seed)
 
@@ -128,13 +128,9 @@ def fold(folds: int = FOLDS, seed: int = SPLIT_SEED) -> Column:
 
 
 def fitting_rows(rows: DataFrame, **extra: Column) -> DataFrame:
-    """Store the columns that models read, plus ``extra``, for the several passes of a fit.
-
-    Each user's rows are brought together, so sums per user are complete before they are shuffled.
-    Rebalancing splits the partition of a very active user.
-    """
+    """Store the columns that models read, so that ``extra`` is not recomputed in each pass of a fit."""
     added = [column.alias(name) for name, column in extra.items()]
-    return store(rows.hint("rebalance", "user_id").select(*MODEL_COLUMNS, *added)).df
+    return store(rows.select(*MODEL_COLUMNS, *added)).df
 
 
 def _digest(row_id: Column, seed: int) -> Column:
@@ -152,14 +148,12 @@ def _draw(seed: int) -> Column:
 
 def _strata(rows: DataFrame) -> tuple[Column, list[int]]:
     """The number of quartile breaks below a row's rating, and the size of each such stratum."""
-    counts = store(rating_counts(rows), lowest=F.min("rating"))
-    if counts.n_rows == 0:
+    found = rating_quartiles(rating_counts(rows)).first()
+    if not found.n:
         return F.lit(0), [0]
-    found = rating_quartiles(counts.df).first()
-    lowest = counts.metrics["lowest"]
-    rows_up_to = {found[name]: found[f"{name}_rows"] for name in QUARTILES if found[name] > lowest}
+    rows_up_to = {found[name]: found[f"{name}_rows"] for name in QUARTILES if found[name] > found.lowest}
     stratum = F.expr(" + ".join(f"int(rating > {double(value)})" for value in rows_up_to) or "0")
-    return stratum, [high - low for low, high in pairwise([0, *rows_up_to.values(), found["n"]])]
+    return stratum, [high - low for low, high in pairwise([0, *rows_up_to.values(), found.n])]
 
 
 def _last_tickets(

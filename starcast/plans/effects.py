@@ -10,7 +10,6 @@ from starcast.models.bias_grid import Variant, fit_grid, ridge
 from starcast.models.bias_tuning import fit_tuned_bias
 from starcast.models.joint_ridge import fit_joint_ridge
 from starcast.operators.reports import by_kind, stack
-from starcast.operators.split import fitting_rows
 from starcast.plans.prepare import PreparedRatings
 from starcast.settings import SHRINKAGE
 from starcast.sources.inputs import read_table, valid_ratings
@@ -72,7 +71,7 @@ def joint_ridge_effects(
 
     Writes them as a bias model to ``model``.
     """
-    model = fit_joint_ridge(fitting_rows(valid_ratings(spark, data_dir)), lam)
+    model = fit_joint_ridge(valid_ratings(spark, data_dir), lam)
     stored = model.save(f"{output_folder(spark, out_dir, 'joint_ridge_effects')}/model")
     return by_kind({kind: table.df for kind, table in stored.effects.items()})
 

@@ -13,7 +13,7 @@ from starcast.models.bias_tuning import grid_errors
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import summaries, union_all
 from starcast.operators.selection import after_year, label_statistics
-from starcast.operators.split import fitting_rows, stratified_samples
+from starcast.operators.split import stratified_samples
 from starcast.plans.prepare import PreparedRatings
 from starcast.settings import CUTOFF_YEAR, SHRINKAGE
 from starcast.sources.inputs import RATING_FILES, valid_ratings
@@ -54,7 +54,7 @@ def year_cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every fit scores the same holdout rows, those after the last cutoff, so the errors compare.
     """
-    rows = fitting_rows(valid_ratings(spark, data_dir).where(after_year(min(CUTOFF_YEARS))))
+    rows = valid_ratings(spark, data_dir).where(after_year(min(CUTOFF_YEARS)))
     holdout = valid_ratings(spark, data_dir, "holdout").where(after_year(max(CUTOFF_YEARS)))
     variants = [
         Variant({"after_year": year}, ridge(), fits_on=f"ts >= {year_start(year + 1)}")
@@ -68,7 +68,7 @@ def genre_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much data the frequent-label filter keeps at several limits, and the error then."""
     dev, holdout = (valid_ratings(spark, data_dir, name).where(after_year()) for name in RATING_FILES)
     labels = label_statistics(dev).select(F.col("n").alias("label_rows"))
-    rows = fitting_rows(lookup(dev, labels), label_rows=F.col("label_rows"))
+    rows = lookup(dev, labels)
     variants = [
         Variant({"min_count": limit}, ridge(), fits_on=f"label_rows > {limit}")
         for limit in LABEL_LIMITS
@@ -82,7 +82,7 @@ def genre_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the movie and user model on all earlier years and score the next, for each recent year."""
-    rows = fitting_rows(valid_ratings(spark, data_dir), rating_year=utc_year("ts"))
+    rows = valid_ratings(spark, data_dir).withColumn("rating_year", utc_year("ts"))
     later = rows.where(f"rating_year > {CUTOFF_YEAR}").select("rating_year").distinct()
     # Without any recent year, the cutoff year stands in so that the empty result has its columns.
     years = sorted(row.rating_year for row in later.collect()) or [CUTOFF_YEAR]

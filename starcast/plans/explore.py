@@ -1,7 +1,7 @@
 """Exploring the development ratings: by movie, by user, over time and by genre."""
 
-from collections.abc import Callable
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from starcast.functions.calendar import month_label, utc_month, utc_year
 from starcast.functions.statistics import count_and_mean
 from starcast.functions.text import release_year, single_genres
-from starcast.operators.distribution import box_statistics, histogram
+from starcast.operators.distribution import box_statistics, histogram, rating_counts
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import column_profile, stack
-from starcast.operators.selection import after_year
+from starcast.operators.selection import after_year, label_statistics, with_frequent_label
 from starcast.operators.smoothing import smooth_monthly
-from starcast.plans.prepare import PreparedRatings
 from starcast.session import concurrently
 from starcast.settings import ITEM_HISTOGRAM_BINS, SHRINKAGE, USER_HISTOGRAM_BINS
 from starcast.sources.inputs import read_table, valid_ratings
-from starcast.sources.tables import publish, publish_all, store
+from starcast.sources.tables import publish, store
 from starcast.sources.workspace import output_folder
 
 
@@ -70,12 +69,13 @@ def distinct_genre_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each recent genre label's count, mean and standard error, and mark the frequent ones."""
-    return PreparedRatings(spark, data_dir).labels.df
+    return label_statistics(valid_ratings(spark, data_dir).where(after_year())).df
 
 
 def genre_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles, whiskers and outlier count of each frequent label's ratings."""
-    return box_statistics(PreparedRatings(spark, data_dir).dev, "genres")
+    counts = store(rating_counts(valid_ratings(spark, data_dir).where(after_year()), ["genres"])).df
+    return box_statistics(with_frequent_label(counts, label_statistics(counts, weight="n")), "genres")
 
 
 def rating_scale_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +93,9 @@ def genre_alone_or_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     recent = valid_ratings(spark, data_dir).where(after_year())
     singles = _sums_per_movie(recent, "genres").withColumn("singles", single_genres("genres"))
-    genres = singles.selectExpr("*", "explode(singles) AS genre", "size(singles) = 1 AS is_alone")
-    return _summarise_movies(genres, "genre", "is_alone")
+    # From a plain explode Spark would derive a filter on the singles and evaluate it for every rating.
+    genres = singles.selectExpr("*", "explode_outer(singles) AS genre", "size(singles) = 1 AS is_alone")
+    return _summarise_movies(genres.where("genre IS NOT NULL"), "genre", "is_alone")
 
 
 def release_year_effect(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE) -> DataFrame:
@@ -113,41 +114,46 @@ def release_year_effect(spark: SparkSession, data_dir: str, lam: float = SHRINKA
 def explore_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the numbers behind all exploration charts, and return the group means among them.
 
-    Writes ``column_profile``, ``movie_means``, ``movie_histogram``, ``user_means``,
+    One scan groups the valid ratings in all four ways. Writes ``column_profile``, ``movie_histogram``,
     ``user_histogram``, ``monthly_trend``, ``label_count``, ``label_statistics`` and ``label_boxes``.
     """
     folder = output_folder(spark, out_dir, "explore_ratings")
-    prepared = PreparedRatings(spark, data_dir)
+    movies, users, months, counts = _group_four_ways(valid_ratings(spark, data_dir))
+    labels = label_statistics(counts, weight="n")
     tables = {
-        "movie_means": item_mean_rating(spark, data_dir),
-        "user_means": user_mean_rating(spark, data_dir),
-        "label_statistics": prepared.labels.df,
+        "column_profile": lambda: column_profile(read_table(spark, data_dir, "ratings")),
+        "movie_histogram": lambda: histogram(movies, "mean_rating", ITEM_HISTOGRAM_BINS),
+        "user_histogram": lambda: histogram(users, "mean_rating", USER_HISTOGRAM_BINS),
+        "monthly_trend": lambda: smooth_monthly(months, "month_start", "mean_rating"),
+        "label_count": lambda: distinct_genre_count(spark, data_dir),
+        "label_statistics": lambda: labels.df,
+        "label_boxes": lambda: box_statistics(with_frequent_label(counts, labels), "genres"),
     }
-    movies, users, labels = publish_all(tables, folder).values()
-
-    def write(name: str, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
-        return publish(build(*arguments), f"{folder}/{name}")
-
-    months = monthly_mean_rating(spark, data_dir)
-    trend, *_ = concurrently(
-        spark,
-        partial(write, "monthly_trend", smooth_monthly, months, "month_start", "mean_rating"),
-        partial(write, "movie_histogram", histogram, movies, "mean_rating", ITEM_HISTOGRAM_BINS),
-        partial(write, "user_histogram", histogram, users, "mean_rating", USER_HISTOGRAM_BINS),
-        partial(write, "column_profile", column_profile, read_table(spark, data_dir, "ratings")),
-        partial(write, "label_count", distinct_genre_count, spark, data_dir),
-        partial(write, "label_boxes", box_statistics, prepared.dev, "genres"),
-    )
+
+    def write(name: str) -> None:
+        publish(tables[name](), f"{folder}/{name}")
+
+    concurrently(spark, *[partial(write, name) for name in tables])
+    named = labels.df.withColumnRenamed("genres", "label")
     charts = {
         "movie": movies.withColumn("label", F.expr("string(item_id)")),
         "user": users.withColumn("label", F.expr("string(user_id)")),
-        "month": trend.withColumn("label", month_label("month_start")),
-        "genres": labels.withColumnRenamed("genres", "label"),
-        "frequent_genres": labels.where("is_frequent").withColumnRenamed("genres", "label"),
+        "month": months.withColumn("label", month_label("month_start")),
+        "genres": named,
+        "frequent_genres": named.where("is_frequent"),
     }
     return stack("chart", {name: df.select("label", "n", "mean_rating") for name, df in charts.items()})
 
 
+def _group_four_ways(rows: DataFrame) -> list[DataFrame]:
+    """``n`` and ``mean_rating`` per movie, per user, per month, and per recent label and rating."""
+    ways = [["item_id"], ["user_id"], ["month_start"], ["genres", "rating"]]
+    keys = {"month_start": utc_month("ts"), "genres": F.when(after_year(), F.col("genres"))}
+    grouped = rows.withColumns(keys).groupingSets(ways, *chain(*ways))
+    groups = store(grouped.agg(*count_and_mean())).df
+    return [groups.where(F.isnotnull(way[0])).select(*way, "n", "mean_rating") for way in ways]
+
+
 def _sums_per_movie(rows: DataFrame, text: str) -> DataFrame:
     return rows.groupBy("item_id", text).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 

@@ -15,17 +15,16 @@ from starcast.functions.statistics import double
 from starcast.operators.selection import PAIR
 from starcast.settings import SHRINKAGE
 from starcast.sources.incremental import IncrementalTable, add_up
-from starcast.sources.inputs import valid_events, valid_ratings
+from starcast.sources.inputs import declared_schema, valid_events, valid_ratings
 from starcast.sources.tables import publish, store
 from starcast.sources.workspace import output_folder
 
 _FILE_BATCH = "ratings"
-_FEED_BATCH = "received-until-"
 
 
 @dataclass(frozen=True)
 class FeedBatch:
-    """The events of one UTC month of arrival, named after the last arrival among them."""
+    """The events of one UTC month of arrival that one run saw first."""
 
     name: str
     month: date
@@ -38,9 +37,10 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     The latest ``ts`` wins, whenever it arrives; on a tie an event beats a row of the file, and then
     the greater id wins. ``status`` says whether the feed inserted or updated a pair, or left it.
     """
+    folder = output_folder(spark, out_dir, "merge_rating_feed")
     table = IncrementalTable(
         spark,
-        f"{output_folder(spark, out_dir, 'merge_rating_feed')}/current_ratings",
+        f"{folder}/current_ratings",
         "user_id bigint, item_id bigint, ts bigint, is_event boolean, version_id bigint, "
         "rating double, is_in_file boolean",
         _standing_versions,
@@ -52,7 +52,7 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
         return _standing_versions(rated)
 
     table.merge(_FILE_BATCH, versions(valid_ratings(spark, data_dir), "row_id", is_event=False))
-    for batch in pending_batches(valid_events(spark, data_dir), table):
+    for batch in pending_batches(valid_events(spark, data_dir), table, folder):
         table.merge(batch.name, versions(batch.events, "event_id", is_event=True))
     table.compact()
     status = "CASE WHEN NOT is_in_file THEN 'inserted' WHEN is_event THEN 'updated' ELSE 'kept' END"
@@ -84,7 +84,7 @@ def refresh_item_effects(
         return movies.df.selectExpr("* EXCEPT (total)", f"{mu} AS mu", effect)
 
     state.merge(_FILE_BATCH, _count_and_sum(valid_ratings(spark, data_dir), "item_id"))
-    for batch in pending_batches(valid_events(spark, data_dir), state):
+    for batch in pending_batches(valid_events(spark, data_dir), state, folder):
         added = _count_and_sum(batch.events, "item_id")
         before = state.read().selectExpr("item_id", "0L AS n_added", "n", "total")
         after = add_up("item_id")(before.union(added.select("item_id", "n", "n", "total")))
@@ -103,9 +103,10 @@ def backfill_monthly_summary(
 
     Returns every month's count and mean before and after the feed.
     """
+    folder = output_folder(spark, out_dir, "backfill_monthly_summary")
     table = IncrementalTable(
         spark,
-        f"{output_folder(spark, out_dir, 'backfill_monthly_summary')}/monthly_summary",
+        f"{folder}/monthly_summary",
         "month_start date, n bigint, total double, file_n bigint, file_total double",
         add_up("month_start"),
     )
@@ -115,7 +116,7 @@ def backfill_monthly_summary(
 
     from_file = months(valid_ratings(spark, data_dir))
     table.merge(_FILE_BATCH, from_file.selectExpr("*", "n AS file_n", "total AS file_total"))
-    for batch in pending_batches(valid_events(spark, data_dir), table):
+    for batch in pending_batches(valid_events(spark, data_dir), table, folder):
         table.merge(batch.name, months(batch.events).selectExpr("*", "0L AS file_n", "0D AS file_total"))
     return table.read().selectExpr(
         "month_start",
@@ -127,22 +128,29 @@ def backfill_monthly_summary(
     )
 
 
-def pending_batches(events: DataFrame, table: IncrementalTable) -> list[FeedBatch]:
-    """Cut the events that arrived after a table's last batch into monthly batches, oldest first.
+def pending_batches(events: DataFrame, table: IncrementalTable, folder: str) -> list[FeedBatch]:
+    """The batches of the feed that a table has yet to take, oldest first.
 
-    ``received_at`` is the service's own clock at an event's first delivery. A redelivery keeps it,
-    so it falls behind the table's progress and cannot count twice, and a month that was only partly
-    there last time is continued where it stopped.
+    Events that no earlier run has seen are first added to ``feed_journal``, which fixes their batch
+    for good. An event therefore counts once, however often, late or out of order it is delivered,
+    and wherever a run stops.
     """
-    applied = [int(name.removeprefix(_FEED_BATCH)) for name in table.batches() - {_FILE_BATCH}]
-    if applied:
-        events = events.where(F.col("received_at") > F.timestamp_micros(F.lit(max(applied))))
-    fresh = store(events.withColumn("batch_month", utc_month(F.unix_seconds("received_at")))).df
-    months = fresh.groupBy("batch_month").agg(F.max(F.unix_micros("received_at"))).collect()
-    return [
-        FeedBatch(f"{_FEED_BATCH}{last}", month, fresh.where(f"batch_month = DATE '{month}'"))
-        for month, last in sorted(months)
+    journal = IncrementalTable(
+        events.sparkSession,
+        f"{folder}/feed_journal",
+        f"{declared_schema('rating_feed')}, run int, batch_month date",
+    )
+    run = len(journal.batches())
+    fresh = events.join(journal.read(), "event_id", "anti") if run else events
+    month = utc_month(F.unix_seconds("received_at"))
+    journal.merge(f"run-{run}", fresh.withColumns({"run": F.lit(run), "batch_month": month}))
+
+    listed, applied = journal.read(), table.batches()
+    batches = [
+        FeedBatch(f"run-{run}-{month}", month, listed.where(f"run = {run} AND batch_month = '{month}'"))
+        for run, month in sorted(listed.select("run", "batch_month").distinct().collect())
     ]
+    return [batch for batch in batches if batch.name not in applied]
 
 
 def _standing_versions(versions: DataFrame) -> DataFrame:

@@ -1,13 +1,6 @@
 """The results of :mod:`starcast.plans.quality` in DuckDB SQL."""
 
-from starcast.plans.shared_sql import (
-    BOTH_FILES,
-    DEV,
-    HOLDOUT,
-    PREPARED,
-    PREPARED_HOLDOUT,
-    SPLIT,
-)
+from starcast.plans.shared_sql import DEV, HOLDOUT, PREPARED, PREPARED_HOLDOUT, SPLIT
 
 _NUMBER_PROFILE = """
 SELECT '{source}' AS source, '{column}' AS column_name, lower(typeof(min({column}))) AS data_type,

@@ -1,11 +1,12 @@
 """Comparing bias models and choosing how strongly to regularise them."""
 
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.statistics import double, rmse
+from starcast.functions.statistics import rmse
 from starcast.models.bias import BiasModel, fit_bias, refit_bias
 from starcast.models.bias_grid import Variant, fit_grid, lasso, ridge
 from starcast.models.bias_tuning import (
@@ -14,12 +15,13 @@ from starcast.models.bias_tuning import (
     leave_one_out_curve,
     se_limit_curve,
     shrinkage_curve,
-    tuned_se_limit,
 )
 from starcast.operators.reports import mark_best, stack, union_all
 from starcast.operators.split import Split, fitting_rows, fold
 from starcast.plans.prepare import PreparedRatings
+from starcast.session import concurrently
 from starcast.settings import FOLDS, SHRINKAGE
+from starcast.sources.tables import store
 
 WHOLE_SHRINKAGES = range(11)
 LASSO_PENALTIES = tuple(step / 4 for step in range(21))
@@ -41,8 +43,7 @@ def se_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the four-effect model at 101 shrinkages and mark the one with the lowest test error."""
-    split = PreparedRatings(spark, data_dir).split
-    return shrinkage_curve(split, tuned_se_limit(split))
+    return shrinkage_curve(PreparedRatings(spark, data_dir).split)
 
 
 def separate_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,23 +99,21 @@ def backfit_bias_curve(
     rises from one pass to the next.
     """
     split = PreparedRatings(spark, data_dir).split
-    train = split.train
-    models = [fit_bias(train, lam)]
-    while len(models) < passes:
-        models.append(refit_bias(models[-1], train))
-    squares = stack("round_no", {no: _squares(model, split) for no, model in enumerate(models, 1)})
-    return squares.groupBy("round_no").agg(
-        F.expr("sqrt(avg(square) FILTER (WHERE part = 'train')) AS train_rmse"),
-        F.expr("sqrt(avg(square) FILTER (WHERE part = 'test')) AS test_rmse"),
-        F.expr("sum(square) FILTER (WHERE part != 'test') AS objective"),
-    )
-
-
-def _squares(model: BiasModel, split: Split) -> DataFrame:
-    """The squared errors on train and test, and one row with the model's penalty."""
-    errors = model.score(split.rows).where("NOT is_cold")
+    model = fit_bias(split.train, lam)
+    scores = {}
+    for number in range(1, passes):
+        measure, refit = partial(_fit_quality, model, split), partial(refit_bias, model, split.train)
+        scores[number], model = concurrently(spark, measure, refit)
+    return stack("round_no", scores | {passes: _fit_quality(model, split)})
+
+
+def _fit_quality(model: BiasModel, split: Split) -> DataFrame:
     effects = union_all(table.df.select("effect") for table in model.effects.values())
-    penalty = f"{double(model.lam)} * coalesce(sum(effect * effect), 0)"
-    return errors.selectExpr(
-        "if(is_sampled, 'test', 'train') AS part", "pow(rating - prediction, 2) AS square"
-    ).union(effects.selectExpr("'penalty'", penalty))
+    squared_effects = effects.selectExpr("sum(effect * effect)").first()[0] or 0
+    squared_errors = F.expr("coalesce(sum(pow(rating - prediction, 2)) FILTER (WHERE NOT is_sampled), 0)")
+    measures = [
+        rmse(where="NOT is_sampled").alias("train_rmse"),
+        rmse(where="is_sampled AND NOT is_cold").alias("test_rmse"),
+        (squared_errors + model.lam * squared_effects).alias("objective"),
+    ]
+    return store(model.score(split.rows).agg(*measures)).df

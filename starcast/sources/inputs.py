@@ -49,16 +49,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the declared columns of an input table.
+def declared_schema(name: str) -> str:
+    """The columns of an input table as a DDL string."""
+    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
 
-    The files' own schema is checked, because imposing one would turn a missing column into nulls.
 
-    Raises:
-        SchemaError: Naming every missing or mistyped column.
-    """
-    path = table_path(data_dir, name)
-    df = spark.read.parquet(path)
+def check_schema(df: DataFrame, name: str) -> None:
+    """Raise a :class:`SchemaError` that names every declared column that is missing or mistyped."""
     found = dict(df.dtypes)
     faults = [
         f"{column} should be {declared} but is {found.get(column, 'missing')}"
@@ -66,7 +63,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if found.get(column) != declared
     ]
     if faults:
-        raise SchemaError(f"{path}: {'; '.join(faults)}")
+        raise SchemaError(f"Table {name}: {'; '.join(faults)}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the declared columns of an input table.
+
+    The files' own schema is checked, because imposing one would turn a missing column into nulls.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    check_schema(df, name)
     return df.selectExpr(*SCHEMAS[name])
 
 

@@ -1,15 +1,20 @@
 """Where jobs put their scratch tables and, unless told otherwise, their output."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from starcast.sources import files
+from starcast.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach and that outlives any one of them.
@@ -34,18 +39,32 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """``out_dir`` if it is given, or else a new folder named after the job."""
+    return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path for an intermediate table, which lasts until the application ends."""
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path for an intermediate table.
 
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    folder = _scope.get() or _session_scratch(spark, shared_folder(spark))
+    return f"{folder.path}/{uuid4().hex}"
 
-def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
-    """``out_dir`` if it is given, or else a new folder named after the job."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 @lru_cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/scratch-{uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder
+def _session_scratch(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)

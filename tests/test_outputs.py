@@ -1,7 +1,5 @@
 """What the jobs write, and how they behave when they are run again."""
 
-from datetime import UTC, datetime
-
 import pytest
 
 from starcast import cli
@@ -107,8 +105,7 @@ def test_a_stored_model_answers_requests_in_a_later_run(spark, awkward_dir, tmp_
 @pytest.mark.parametrize("job", [maintenance.merge_rating_feed, maintenance.backfill_monthly_summary])
 def test_a_rerun_applies_only_what_has_arrived_since(spark, tmp_path, job):
     tables = awkward_tables()
-    early = [event for event in tables["rating_feed"] if event[-1] < datetime(2009, 2, 14, tzinfo=UTC)]
-    data_dir = write_inputs(tmp_path / "in", ratings=tables["ratings"], rating_feed=early)
+    data_dir = write_inputs(tmp_path / "in", ratings=tables["ratings"], rating_feed=tables["rating_feed"][::3])
     job(spark, data_dir, str(tmp_path))
     add_file(tmp_path / "in", "rating_feed", tables["rating_feed"])
     for _ in range(2):
