@@ -1,13 +1,16 @@
 """Exact quartiles, box statistics and histograms."""
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.statistics import double
 from starcast.operators.lookup import lookup
 from starcast.operators.ordering import accumulate_by_rating
+from starcast.settings import MAX_RATING, MIN_RATING
 from starcast.sources.tables import store
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -18,35 +21,74 @@ FENCE_REACH = 1.5
 # Keeps a value that sits on a bin's upper edge in that bin despite rounding.
 _EDGE_SLACK = 1e-9
 
+_SLICES = 4096
 
-def rating_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def rating_counts(rows: DataFrame, group: str) -> DataFrame:
     """The number ``n`` of rows per group and rating value."""
-    return rows.groupBy(*by, "rating").agg(F.count("*").alias("n"))
+    return rows.groupBy(group, "rating").agg(F.count("*").alias("n"))
 
 
-def rating_quartiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def group_quartiles(counts: DataFrame, group: str) -> DataFrame:
     """Exact, linearly interpolated quartiles per group of :func:`rating_counts`.
 
-    Unlike ``percentile``, this holds no group's values in memory. Besides the quartiles it returns
-    ``n``, the ``lowest`` rating, and ``<quartile>_rows``, the number of ratings at or below each.
+    Unlike ``percentile``, this holds no group's values in memory.
     """
-    aggregates = [F.sum("n").alias("n"), F.min("rating").alias("lowest")]
+    quartiles = []
     for name, share in QUARTILES.items():
-        position = f"(n_total - 1) * {share}D"
-        reaches = f"FILTER (WHERE n_so_far > floor({position}))"
-        below = f"min(rating) {reaches}"
+        position = f"(n_total - 1) * {double(share)}"
+        below = f"min(rating) FILTER (WHERE n_so_far > floor({position}))"
         above = f"min(rating) FILTER (WHERE n_so_far > ceil({position}))"
-        aggregates += [
-            F.expr(f"{below} + max({position} % 1) * ({above} - {below}) AS {name}"),
-            F.expr(f"min(n_so_far) {reaches} AS {name}_rows"),
-        ]
-    return accumulate_by_rating(counts, by, "n").groupBy(*by).agg(*aggregates)
+        quartiles.append(F.expr(f"{below} + max({position} % 1) * ({above} - {below}) AS {name}"))
+    return accumulate_by_rating(counts, group).groupBy(group).agg(*quartiles)
+
+
+class SortedRatings:
+    """Looks up positions in the sorted ratings of a table without sorting it.
+
+    One pass counts the ratings in a fixed number of slices of the scale. A slice that holds a single
+    value answers at once, as all do for half stars; any other is sliced again.
+    """
+
+    def __init__(self, rows: DataFrame, low: float = MIN_RATING, high: float = MAX_RATING):
+        self._rows = rows
+        inside = rows.where(F.col("rating").between(low, high))
+        slices = inside.groupBy(F.floor((F.col("rating") - low) / (high - low) * _SLICES))
+        found = sorted(slices.agg(F.min("rating"), F.max("rating"), F.count("*")).collect())
+        self._ranges = [(lowest, highest) for _, lowest, highest, _ in found]
+        self._starts = list(accumulate((n for *_, n in found), initial=0))
+        self._finer: dict[int, SortedRatings] = {}
+
+    def __len__(self) -> int:
+        return self._starts[-1]
+
+    def quantile(self, share: float) -> float:
+        """The linearly interpolated quantile."""
+        position = (len(self) - 1) * share
+        below, above = self._at(math.floor(position)), self._at(math.ceil(position))
+        return below + position % 1 * (above - below)
+
+    def count_up_to(self, rating: float) -> int:
+        """The number of ratings at or below a value."""
+        index = bisect_right(self._ranges, rating, key=lambda extremes: extremes[1])
+        is_cut = index < len(self._ranges) and self._ranges[index][0] <= rating
+        return self._starts[index] + (self._inside(index).count_up_to(rating) if is_cut else 0)
+
+    def _at(self, position: int) -> float:
+        index = bisect_right(self._starts, position) - 1
+        lowest, highest = self._ranges[index]
+        return lowest if lowest == highest else self._inside(index)._at(position - self._starts[index])
+
+    def _inside(self, index: int) -> "SortedRatings":
+        if index not in self._finer:
+            self._finer[index] = SortedRatings(self._rows, *self._ranges[index])
+        return self._finer[index]
 
 
 def box_statistics(counts: DataFrame, key: str) -> DataFrame:
     """Quartiles, whiskers and the number of outliers per ``key`` of stored :func:`rating_counts`."""
-    boxes = store(rating_quartiles(counts, [key]).select(key, *QUARTILES), key)
-    reach = f"{FENCE_REACH}D * (q3 - q1)"
+    boxes = store(group_quartiles(counts, key), key)
+    reach = f"{double(FENCE_REACH)} * (q3 - q1)"
     inside = f"rating BETWEEN q1 - {reach} AND q3 + {reach}"
     return (
         lookup(counts, boxes)

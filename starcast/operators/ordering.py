@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.operators.reports import constant_rows
 from starcast.sources.tables import Table, store
 
 # Running totals along the star scale are taken in this many slices per star.
@@ -33,35 +35,32 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Tabl
     if not placed.metrics["last_range"]:
         return replace(placed, df=placed.df.drop("_range"))
 
-    # One row per shuffle partition.
-    ranges = placed.df.groupBy("_range").agg(F.count("*").alias("n"), F.min(name).alias("first"))
-    shifts = store(ranges.selectExpr("_range", "sum(n) OVER (ORDER BY _range) - n - first AS _shift"))
-    shifted = placed.df.join(F.broadcast(shifts.df), "_range")
+    # There is one range per shuffle partition, however many rows there are.
+    ranges = sorted(placed.df.groupBy("_range").agg(F.count("*"), F.min(name)).collect())
+    ends = accumulate(n for _, n, _ in ranges)
+    offsets = [(number, end - n - first) for (number, n, first), end in zip(ranges, ends, strict=True)]
+    shifts = constant_rows(df.sparkSession, offsets, "_range int, _shift bigint")
+    shifted = placed.df.join(F.broadcast(shifts), "_range")
     numbered = shifted.withColumn(name, F.expr(f"{name} + _shift")).drop("_range", "_shift")
     return replace(placed, df=numbered)
 
 
-def accumulate_by_rating(counts: DataFrame, by: Sequence[str], *columns: str) -> DataFrame:
-    """Add ``<column>_so_far`` and ``<column>_total`` to a table with a row per group and rating.
+def accumulate_by_rating(counts: DataFrame, group: str) -> DataFrame:
+    """Add ``n_so_far`` and ``n_total`` to a table with a count ``n`` per group and rating.
 
     Ratings need not be half steps, so a group may have any number of rows. Totals run within thin
     slices of the scale, and only the few thousand slice totals are summed across the group.
     """
-    keys = [*by, "_slice"]
-    sliced = counts.withColumn("_slice", F.expr(f"floor(rating * {_SLICES_PER_STAR})"))
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    within_slice = f"PARTITION BY {', '.join(keys)} ORDER BY rating"
+    sliced = counts.withColumn("_slice", F.floor(F.col("rating") * _SLICES_PER_STAR))
     slices = (
-        sliced.groupBy(*keys)
-        .agg(*[F.sum(name).alias(name) for name in columns])
+        sliced.groupBy(group, "_slice")
+        .agg(F.sum("n").alias("n"))
         .selectExpr(
-            *keys,
-            *[f"sum({c}) OVER ({group} ORDER BY _slice) - {c} AS _{c}_before" for c in columns],
-            *[f"sum({c}) OVER ({group}) AS {c}_total" for c in columns],
+            group,
+            "_slice",
+            f"sum(n) OVER (PARTITION BY {group} ORDER BY _slice) - n AS _before",
+            f"sum(n) OVER (PARTITION BY {group}) AS n_total",
         )
     )
-    return sliced.join(slices, keys).selectExpr(
-        *counts.columns,
-        *[f"_{c}_before + sum({c}) OVER ({within_slice}) AS {c}_so_far" for c in columns],
-        *[f"{c}_total" for c in columns],
-    )
+    so_far = f"_before + sum(n) OVER (PARTITION BY {group}, _slice ORDER BY rating) AS n_so_far"
+    return sliced.join(slices, [group, "_slice"]).selectExpr(*counts.columns, so_far, "n_total")

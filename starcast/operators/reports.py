@@ -5,10 +5,11 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
+from starcast.functions.statistics import double
 from starcast.settings import TIE_DECIMALS
 
 
@@ -55,13 +56,14 @@ def mark_best(
     It marks the lowest score. Ties within ``tolerance``, and a curve without any score, are decided
     by the lowest ``preference`` columns.
     """
-    lowest = F.min(score).over(Window.partitionBy())
-    by_merit = Window.orderBy(F.desc_nulls_last("_is_lowest"), *preference)
+    ordered = [*preference, *[name for name in curve.columns if name not in preference]]
+    points = F.sort_array(F.collect_list(F.struct(*ordered))).alias("points")
+    is_lowest = f"transform(points.{score}, x -> x <= lowest + {double(tolerance)})"
     return (
-        curve.withColumn("_is_lowest", F.col(score) <= lowest + tolerance)
-        .withColumn("is_best", F.row_number().over(by_merit) == 1)
-        .drop("_is_lowest")
-        .sortWithinPartitions(*preference)
+        curve.agg(points, F.min(score).alias("lowest"))
+        .selectExpr("points", f"greatest(array_position({is_lowest}, true) - 1, 0) AS best")
+        .selectExpr("best", "posexplode(points) AS (at, point)")
+        .selectExpr(*[f"point.{name}" for name in curve.columns], "at = best AS is_best")
     )
 
 

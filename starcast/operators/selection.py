@@ -49,21 +49,26 @@ def with_frequent_label(rows: DataFrame, labels: Table) -> DataFrame:
 def dense_core(rows: DataFrame, min_pairs: int) -> tuple[Table, Table]:
     """The users and movies of the largest block in which each has ``min_pairs`` partners.
 
-    Sparse users and sparse movies are pruned in turn until none is left, however long that takes.
-    Each pass works only on the pairs that survived the one before. Both tables hold ``n_pairs``.
+    Sparse users and sparse movies are pruned in turn until none is left, however long that takes. A
+    step only takes the pairs of the newly pruned off their partners' counts, so the table of pairs is
+    never rewritten. Both tables hold ``n_pairs``.
     """
+    is_sparse = F.col("n_pairs") < min_pairs
+    pairs = store(rows.select(*PAIR).distinct()).df
 
-    def degrees(pairs: DataFrame, key: str) -> Table:
-        counted = pairs.groupBy(key).agg(F.count("*").alias("n_pairs"))
-        table = store(counted, key, n_sparse=F.count_if(F.col("n_pairs") < min_pairs))
-        return table.where(f"n_pairs >= {min_pairs}")
+    def tally(counts: DataFrame, key: str) -> Table:
+        return store(counts, key, n_sparse=F.count_if(is_sparse))
 
-    pairs = store(rows.select(*PAIR).distinct()).df
-    while True:
-        users = degrees(pairs, "user_id")
-        if users.metrics["n_sparse"]:
-            pairs = store(lookup(pairs, users.select(), how="semi")).df
-        items = degrees(pairs, "item_id")
-        if not items.metrics["n_sparse"]:
-            return users, items
-        pairs = store(lookup(pairs, items.select(), how="semi")).df
+    def without(sparse: Table, partners: Table) -> Table:
+        (key,) = partners.key
+        lost = lookup(pairs, sparse.select(), how="semi").groupBy(key).count()
+        remaining = partners.df.join(lost, key, "left")
+        return tally(remaining.selectExpr(key, "n_pairs - coalesce(count, 0) AS n_pairs"), key)
+
+    left = {key: tally(pairs.groupBy(key).agg(F.count("*").alias("n_pairs")), key) for key in PAIR}
+    unsettled = {key for key in PAIR if left[key].metrics["n_sparse"]}
+    while unsettled:
+        key, other = PAIR if "user_id" in unsettled else reversed(PAIR)
+        left = {key: left[key].where(~is_sparse), other: without(left[key].where(is_sparse), left[other])}
+        unsettled = {other} if left[other].metrics["n_sparse"] else set()
+    return left["user_id"], left["item_id"]

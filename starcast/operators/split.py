@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.statistics import double
-from starcast.operators.distribution import QUARTILES, rating_counts, rating_quartiles
+from starcast.operators.distribution import QUARTILES, SortedRatings
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import union_all
 from starcast.session import concurrently
@@ -148,12 +148,13 @@ def _draw(seed: int) -> Column:
 
 def _strata(rows: DataFrame) -> tuple[Column, list[int]]:
     """The number of quartile breaks below a row's rating, and the size of each such stratum."""
-    found = rating_quartiles(rating_counts(rows)).first()
-    if not found.n:
+    ratings = SortedRatings(rows)
+    if not ratings:
         return F.lit(0), [0]
-    rows_up_to = {found[name]: found[f"{name}_rows"] for name in QUARTILES if found[name] > found.lowest}
-    stratum = F.expr(" + ".join(f"int(rating > {double(value)})" for value in rows_up_to) or "0")
-    return stratum, [high - low for low, high in pairwise([0, *rows_up_to.values(), found.n])]
+    breaks = sorted({ratings.quantile(share) for share in QUARTILES.values()} - {ratings.quantile(0)})
+    stratum = F.expr(" + ".join(f"int(rating > {double(value)})" for value in breaks) or "0")
+    ends = [0, *map(ratings.count_up_to, breaks), len(ratings)]
+    return stratum, [end - start for start, end in pairwise(ends)]
 
 
 def _last_tickets(

@@ -4,7 +4,7 @@ These jobs fit the four effects on all valid development ratings and score all v
 without the study's year and label filters, so that the hard cases are included.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_year
@@ -89,10 +89,12 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_errors(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """List the ``k`` holdout ratings that the model misses most."""
-    order = [comparable(F.expr("abs(rating - prediction)")).desc(), "row_id"]
+    closeness = -comparable(F.expr("abs(rating - prediction)"))
     columns = ["row_id", "user_id", "item_id", "title", "rating", "prediction"]
-    worst = _scored_holdout(spark, data_dir).select(*columns).orderBy(*order).limit(k)
-    return worst.select(F.row_number().over(Window.orderBy(*order)).alias("place"), *columns)
+    worst = _scored_holdout(spark, data_dir).select(*columns).orderBy(closeness, "row_id").limit(k)
+    in_order = F.sort_array(F.collect_list(F.struct(closeness, *columns)))
+    listed = worst.select(F.posexplode(in_order).alias("at", "miss"))
+    return listed.selectExpr("at + 1 AS place", *[f"miss.{name}" for name in columns])
 
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

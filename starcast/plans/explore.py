@@ -3,11 +3,11 @@
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import month_label, utc_month, utc_year
-from starcast.functions.statistics import count_and_mean
+from starcast.functions.statistics import count_and_mean, double
 from starcast.functions.text import release_year, single_genres
 from starcast.operators.distribution import box_statistics, histogram, rating_counts
 from starcast.operators.lookup import lookup
@@ -74,7 +74,7 @@ def genre_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles, whiskers and outlier count of each frequent label's ratings."""
-    counts = store(rating_counts(valid_ratings(spark, data_dir).where(after_year()), ["genres"])).df
+    counts = store(rating_counts(valid_ratings(spark, data_dir).where(after_year()), "genres")).df
     return box_statistics(with_frequent_label(counts, label_statistics(counts, weight="n")), "genres")
 
 
@@ -104,11 +104,10 @@ def release_year_effect(spark: SparkSession, data_dir: str, lam: float = SHRINKA
     ``effect`` is the year's shrunken distance from the overall mean.
     """
     titles = _sums_per_movie(valid_ratings(spark, data_dir), "title")
-    years = _summarise_movies(titles.withColumn("release_year", release_year("title")), "release_year")
-    # Four digits allow at most 10,000 rows in this window.
-    everything = Window.partitionBy()
-    mu = F.sum(F.expr("n * mean_rating")).over(everything) / F.sum("n").over(everything)
-    return years.withColumn("effect", F.col("n") * (F.col("mean_rating") - mu) / (F.col("n") + lam))
+    means = _summarise_movies(titles.withColumn("release_year", release_year("title")), "release_year")
+    years = store(means, mu=F.expr("sum(n * mean_rating) / sum(n)"))
+    effect = f"n * (mean_rating - {double(years.metrics['mu'])}) / (n + {double(lam)})"
+    return years.df.withColumn("effect", F.expr(effect))
 
 
 def explore_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -65,19 +65,16 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = PreparedRatings(spark, data_dir)
     holdout = prepared.holdout.selectExpr("'holdout' AS side", "rating")
     rows = prepared.split.with_sides().select("side", "rating").union(holdout)
-    counts = rows.groupBy("rating").agg(*[F.expr(f"count_if(side = '{s}') AS {s}") for s in SIDES])
-    running = accumulate_by_rating(store(counts).df, [], *SIDES)
-    per_side = ", ".join(f"'{side}', {side}, {side}_so_far, {side}_total" for side in SIDES)
+    # Going through one column per side gives every side a row for every rating value.
+    per_side = [F.count_if(F.col("side") == side).alias(side) for side in SIDES]
+    counts = store(rows.groupBy("rating").agg(*per_side).unpivot("rating", list(SIDES), "side", "n")).df
+    in_train = "max(if(side = 'train', n_so_far / n_total, 0)) OVER (PARTITION BY rating)"
     return (
-        running.selectExpr(
-            "rating",
-            "coalesce(try_divide(train_so_far, train_total), 0) AS train_share",
-            f"stack({len(SIDES)}, {per_side}) AS (side, n, so_far, total)",
-        )
-        .where("total > 0")
-        .selectExpr(
-            "side", "rating", "n", "n / total AS share", "so_far / total - train_share AS cumulative_gap"
-        )
+        accumulate_by_rating(counts, "side")
+        .where("n_total > 0")
+        .withColumn("share", F.expr("n / n_total"))
+        .withColumn("cumulative_gap", F.expr(f"n_so_far / n_total - {in_train}"))
+        .select("side", "rating", "n", "share", "cumulative_gap")
     )
 
 

@@ -32,8 +32,8 @@ class IncrementalTable:
 
     A batch is written to a folder of its own, so its cost does not depend on the size of the table.
     It counts only once its marker is in ``_committed``: a stop before that leaves the table as it
-    was, and a batch whose name has a marker is skipped. Nothing is changed in place. There must be
-    one writer at a time.
+    was, and a batch whose name has a marker is skipped. Nothing is changed in place. Writers of
+    different batches may overlap only if the table has no ``combine``.
 
     Args:
         spark: The session that reads the table.

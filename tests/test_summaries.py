@@ -9,14 +9,21 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast.operators import indexing
-from starcast.operators.distribution import box_statistics, histogram, rating_counts, rating_quartiles
+from starcast.operators.distribution import (
+    SortedRatings,
+    box_statistics,
+    group_quartiles,
+    histogram,
+    rating_counts,
+)
 from starcast.operators.indexing import dense_index
 from starcast.operators.ordering import number_rows, top_per_group
 from starcast.operators.reports import constant_rows, mark_best
 from starcast.operators.smoothing import smooth_monthly
 from tests.support import physical_plan, to_pandas
 
-any_rating = st.one_of(st.integers(1, 10).map(lambda halves: halves / 2), st.floats(0.5, 5))
+# Half stars, anything on the scale, and values so close together that they share a slice.
+any_rating = st.integers(1, 10).map(lambda halves: halves / 2) | st.floats(0.5, 5) | st.floats(3, 3.000001)
 
 
 def test_rows_are_numbered_across_ranges_without_gaps(shuffling_spark):
@@ -41,10 +48,13 @@ def test_top_rows_are_limited_before_the_shuffle(spark):
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(st.lists(any_rating, min_size=1, max_size=40))
 def test_quartiles_interpolate_like_numpy(spark, ratings):
-    rows = constant_rows(spark, [(rating,) for rating in ratings], "rating double")
-    found = rating_quartiles(rating_counts(rows)).first()
-    assert [found.q1, found.median, found.q3] == pytest.approx(np.quantile(ratings, [0.25, 0.5, 0.75]))
-    assert found.median_rows == sum(rating <= found.median for rating in ratings)
+    rows = constant_rows(spark, [("a", rating) for rating in ratings], "genres string, rating double")
+    expected = pytest.approx(np.quantile(ratings, [0.25, 0.5, 0.75]), abs=1e-12)
+    assert list(group_quartiles(rating_counts(rows, "genres"), "genres").first()[1:]) == expected
+    ordered = SortedRatings(rows)
+    assert [ordered.quantile(share) for share in (0.25, 0.5, 0.75)] == expected
+    for limit in (0, 3.0000005, ordered.quantile(0.5), 5):
+        assert ordered.count_up_to(limit) == sum(rating <= limit for rating in ratings)
 
 
 def test_whiskers_stop_at_the_last_rating_inside_the_fences(spark):
