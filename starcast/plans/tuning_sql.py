@@ -10,7 +10,8 @@ from starcast.plans.shared_sql import (
     steps,
 )
 
-_LADDER_USES = "CASE term WHEN 'item' THEN v >= 1 WHEN 'user' THEN v >= 2 WHEN 'day' THEN v = 3 ELSE v = 4 END"
+_LADDER_USES = """
+CASE term WHEN 'item' THEN v >= 1 WHEN 'user' THEN v >= 2 WHEN 'day' THEN v = 3 ELSE v = 4 END"""
 _LADDER = bias_model("train", "test", "ladder", steps(5), effect=f"if({_LADDER_USES}, total / n, 0)")
 
 LADDER_TABLE = f"""{_LADDER}, {error_curve("ladder")},

@@ -80,13 +80,18 @@ def test_scoring_small_tables_needs_no_shuffle_and_no_python(spark):
 def test_a_grid_predicts_like_separate_fits(spark, monkeypatch, lanes):
     monkeypatch.setattr(bias_grid, "MAX_LANES", lanes)
     train, scored = frame(spark, TRAIN), frame(spark, SCORED)
-    cases = [(0, "true", "genres"), (2.5, "user_id < 4", "genres"), (1, "item_id > 10", "user"), (5, "true", "item")]
+    cases = [
+        (0, "true", "genres"),
+        (2.5, "user_id < 4", "genres"),
+        (1, "item_id > 10", "user"),
+        (5, "true", "item"),
+    ]
     terms = ["item", "user", "day", "genres"]
     variants = [Variant({}, ridge(lam, terms[: terms.index(last) + 1]), rule) for lam, rule, last in cases]
     together = to_pandas(fit_grid(train, variants).score(scored)).sort_values("row_id")
     for number, (lam, rule, last) in enumerate(cases):
         alone = to_pandas(fit_bias(train.where(rule), lam, last).score(scored)).sort_values("row_id")
-        assert together.prediction[together.variant == number].tolist() == pytest.approx(alone.prediction.tolist())
+        np.testing.assert_allclose(together.prediction[together.variant == number], alone.prediction)
 
 
 def test_lasso_sets_weak_effects_to_zero(spark):
@@ -135,7 +140,8 @@ def test_backfitting_equals_a_plain_loop(spark, awkward_dir):
             groups = residual(train, without=key).groupby(train[key])
             effects[key] = groups.sum() / (groups.size() + 5)
         objective = (residual(train) ** 2).sum() + 5 * sum((e**2).sum() for e in effects.values())
-        expected.append((number, root_mean_square(residual(train)), root_mean_square(residual(test)), objective))
+        errors = [root_mean_square(residual(side)) for side in (train, test)]
+        expected.append((number, *errors, objective))
 
     curve = sorted(backfit_bias_curve(spark, awkward_dir, passes=3).collect())
     np.testing.assert_allclose(curve, expected, rtol=1e-9)
@@ -148,7 +154,8 @@ def test_joint_ridge_reaches_the_direct_solution(spark, awkward_dir, tmp_path):
     system = design.T @ design + 5 * np.eye(design.shape[1])
     target = design.T @ (rows.rating - rows.rating.mean())
 
-    found = to_pandas(joint_ridge_effects(spark, awkward_dir, str(tmp_path))).sort_values(["kind", "entity_id"])
+    found = to_pandas(joint_ridge_effects(spark, awkward_dir, str(tmp_path)))
+    found = found.sort_values(["kind", "entity_id"])
     assert found.n.tolist() == design.sum(axis=0).tolist()
     assert np.abs((target - system @ found.effect) / np.diag(system)).max() < 0.001
     np.testing.assert_allclose(found.effect, np.linalg.solve(system, target), atol=0.005)

@@ -56,7 +56,8 @@ def test_principal_components_match_the_dense_covariance(spark, data_dir):
     assert sorted(found.component.unique()) == [1, 2, 3, 4, 5]
     for component, entries in found.groupby("component"):
         direction = directions[:, -component] * np.sign(max(directions[:, -component], key=abs))
-        np.testing.assert_allclose(entries.set_index("genres").loading[covariance.index], direction, atol=1e-8)
+        loadings = entries.set_index("genres").loading[covariance.index]
+        np.testing.assert_allclose(loadings, direction, atol=1e-8)
         np.testing.assert_allclose(entries.variance, variances[-component])
         np.testing.assert_allclose(entries.variance_share, variances[-component] / variances.sum())
 

@@ -16,6 +16,7 @@ from starcast.plans.shared_sql import DEV, FEED, HOLDOUT, PREPARED, PREPARED_HOL
 from starcast.plans.tuning_sql import LADDER_ERRORS
 from starcast.settings import TARGET_RMSE
 from starcast.sources.inputs import valid_ratings
+from tests.awkward import awkward_tables
 from tests.support import root_mean_square, run_sql, sql_frame, to_pandas
 
 
@@ -25,7 +26,8 @@ def vectors_of(model, kind):
 
 def best_vector(partners, ratings, l2):
     partners = np.stack(partners).astype(float)
-    return np.linalg.solve(partners.T @ partners + l2 * len(partners) * np.eye(partners.shape[1]), partners.T @ ratings)
+    penalty = l2 * len(partners) * np.eye(partners.shape[1])
+    return np.linalg.solve(partners.T @ partners + penalty, partners.T @ ratings)
 
 
 @pytest.fixture(scope="module")
@@ -48,16 +50,17 @@ def test_predictions_are_dot_products_or_the_mean(spark, trained, medium_dir):
     model = FactorModel.load(spark, trained[1])
     users, items = vectors_of(model, "user"), vectors_of(model, "item")
     scored = to_pandas(factors.mf_predict(spark, medium_dir, model_dir=trained[1]))
+    train, test = (sql_frame(SPLIT, side, medium_dir) for side in ("train", "test"))
     holdout = sql_frame(f"{PREPARED}, {PREPARED_HOLDOUT}", "prepared_holdout", medium_dir)
     assert sorted(scored.row_id[scored.source == "holdout"]) == sorted(holdout.row_id)
-    assert sorted(scored.row_id[scored.source == "test"]) == sorted(sql_frame(SPLIT, "test", medium_dir).row_id)
+    assert sorted(scored.row_id[scored.source == "test"]) == sorted(test.row_id)
 
     assert (scored.is_cold == ~(scored.user_id.isin(users.index) & scored.item_id.isin(items.index))).all()
     warm = scored[~scored.is_cold]
     products = (np.stack(users[warm.user_id]) * np.stack(items[warm.item_id])).sum(axis=1)
     np.testing.assert_allclose(warm.prediction, products, atol=1e-5)
     assert scored.is_cold.any()
-    np.testing.assert_allclose(scored.prediction[scored.is_cold], sql_frame(SPLIT, "train", medium_dir).rating.mean())
+    np.testing.assert_allclose(scored.prediction[scored.is_cold], train.rating.mean())
 
 
 def test_the_factorization_meets_the_target_and_beats_the_ladder(spark, trained, medium_dir):
@@ -110,7 +113,8 @@ def test_the_hybrid_improves_on_its_effects(spark, medium_dir, tmp_path):
     cold = scored[scored.is_cold]
     assert len(cold) > 0 and (cold.prediction == cold.bias_prediction).all()
 
-    again = HybridModel.load(spark, str(tmp_path / "model")).score(valid_ratings(spark, medium_dir, "holdout"))
+    stored = HybridModel.load(spark, str(tmp_path / "model"))
+    again = stored.score(valid_ratings(spark, medium_dir, "holdout"))
     assert again.agg(rmse()).first()[0] == pytest.approx(error)
 
 
@@ -126,7 +130,8 @@ def test_the_blend_weight_minimises_the_test_error(spark, small_dir):
     assert weight == pytest.approx(best, abs=0.001)
     assert root_mean_square(test.rating - test.prediction) < TARGET_RMSE
     np.testing.assert_allclose(blended.prediction, mixed(blended, weight))
-    np.testing.assert_allclose(test.bias_prediction, run_sql(TEST_PREDICTIONS, small_dir).sort_by("row_id")["prediction"])
+    bias = run_sql(TEST_PREDICTIONS, small_dir).sort_by("row_id")
+    np.testing.assert_allclose(test.bias_prediction, bias["prediction"])
 
 
 def test_new_users_get_their_exact_vector_once(spark, awkward_dir, tmp_path):
@@ -144,3 +149,15 @@ def test_new_users_get_their_exact_vector_once(spark, awkward_dir, tmp_path):
     assert len(stored.changes.batches()) == 1
     assert sorted(after.index) == sorted([*before.index, *folded.user_id.unique()])
     np.testing.assert_array_equal(np.stack(after[before.index]), np.stack(before))
+
+
+def test_requests_are_answered_with_the_updated_vectors(spark, awkward_dir, tmp_path):
+    factors.mf_fold_in_users(spark, awkward_dir, str(tmp_path))
+    model_dir = str(tmp_path / "model")
+    model = UpdatableFactors(spark, model_dir).current()
+    users, items = (vectors_of(model, kind).to_dict() for kind in ("user", "item"))
+    answers = factors.mf_score_requests(spark, awkward_dir, model_dir=model_dir).collect()
+    assert sorted(a.request_id for a in answers) == sorted({r[0] for r in awkward_tables()["score_requests"]})
+    for _, user, item, is_cold, prediction in answers:
+        assert is_cold == (user not in users or item not in items)
+        assert prediction == pytest.approx(model.mu if is_cold else users[user] @ items[item], abs=1e-5)

@@ -14,7 +14,15 @@ from starcast.sources import files
 from starcast.sources.inputs import RATING_FILES, read_table
 from tests.awkward import awkward_tables
 from tests.stated_jobs import STATED_JOBS
-from tests.support import add_file, assert_same_rows, root_mean_square, run_sql, sql_frame, to_pandas, write_inputs
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    root_mean_square,
+    run_sql,
+    sql_frame,
+    to_pandas,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -44,7 +52,8 @@ def test_each_loaded_row_lands_unchanged_in_one_table(spark, small_dir, awkward_
 
 
 def test_only_faulty_lines_are_set_aside(spark, awkward_dir, tmp_path, written):
-    verdicts = to_pandas(ingest.import_rating_lines(spark, awkward_dir, str(tmp_path))).set_index("line_id").verdict
+    imported = to_pandas(ingest.import_rating_lines(spark, awkward_dir, str(tmp_path)))
+    verdicts = imported.set_index("line_id").verdict
     lines = dict(awkward_tables()["rating_lines"])
     faulty = verdicts[verdicts.isin(["malformed", "invalid"])]
     assert sorted(written("rejected").collect()) == sorted((at, lines[at], why) for at, why in faulty.items())
@@ -54,7 +63,8 @@ def test_only_faulty_lines_are_set_aside(spark, awkward_dir, tmp_path, written):
 
 def test_index_maps_lead_back_to_the_real_ids(spark, awkward_dir, tmp_path, written):
     ingest.rating_triples(spark, awkward_dir, str(tmp_path))
-    restored = written("dev").join(written("user_index"), "user_index").join(written("item_index"), "item_index")
+    users, items = written("user_index"), written("item_index")
+    restored = written("dev").join(users, "user_index").join(items, "item_index")
     expected = run_sql(f"WITH {DEV} SELECT row_id, user_id, item_id FROM dev", awkward_dir)
     assert_same_rows(restored.select("row_id", "user_id", "item_id").toArrow(), expected)
 
@@ -92,7 +102,8 @@ def test_the_core_keeps_every_rating_of_its_pairs(spark, awkward_dir, tmp_path,
 
 def test_a_stored_model_answers_requests_in_a_later_run(spark, awkward_dir, tmp_path, written):
     scored = to_pandas(scoring.score_test_set(spark, awkward_dir, str(tmp_path)))
-    assert written("error").first() == (len(scored), pytest.approx(root_mean_square(scored.rating - scored.prediction)))
+    error = root_mean_square(scored.rating - scored.prediction)
+    assert written("error").first() == (len(scored), pytest.approx(error))
 
     model_dir = str(tmp_path / "model")
     for _ in range(2):
@@ -105,7 +116,8 @@ def test_a_stored_model_answers_requests_in_a_later_run(spark, awkward_dir, tmp_
 @pytest.mark.parametrize("job", [maintenance.merge_rating_feed, maintenance.backfill_monthly_summary])
 def test_a_rerun_applies_only_what_has_arrived_since(spark, tmp_path, job):
     tables = awkward_tables()
-    data_dir = write_inputs(tmp_path / "in", ratings=tables["ratings"], rating_feed=tables["rating_feed"][::3])
+    first_third = tables["rating_feed"][::3]
+    data_dir = write_inputs(tmp_path / "in", ratings=tables["ratings"], rating_feed=first_third)
     job(spark, data_dir, str(tmp_path))
     add_file(tmp_path / "in", "rating_feed", tables["rating_feed"])
     for _ in range(2):
@@ -119,7 +131,8 @@ def test_refreshed_effects_equal_a_fresh_fit_after_a_stop(spark, awkward_dir, tm
         job(spark, awkward_dir, str(tmp_path))
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)).toArrow(), run_sql(STATED_JOBS[job], awkward_dir))
     fresh = f"""
-        WITH {DEV}, {FEED}, rated AS (SELECT item_id, rating FROM dev UNION ALL SELECT item_id, rating FROM feed)
+        WITH {DEV}, {FEED},
+        rated AS (SELECT item_id, rating FROM dev UNION ALL SELECT item_id, rating FROM feed)
         SELECT item_id, count(*) AS n, mu, sum(rating - mu) / (count(*) + 5) AS effect
         FROM rated, (SELECT avg(rating) AS mu FROM rated) GROUP BY ALL"""
     assert_same_rows(written("effects").toArrow(), run_sql(fresh, awkward_dir))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 
 from starcast.errors import SchemaError
 from starcast.operators.reports import constant_rows
+from starcast.session import concurrently
 from starcast.sources import files, incremental, model_folder
 from starcast.sources.incremental import IncrementalTable, add_up, keep_greatest
 from starcast.sources.inputs import read_table
 from starcast.sources.model_folder import has_model, load_model, save_model
 from starcast.sources.rating_lines import FIELDS, parse_rating_lines
 from starcast.sources.tables import store
-from starcast.sources.workspace import CHECKPOINT_SETTING, shared_folder
+from starcast.sources.workspace import CHECKPOINT_SETTING, scratch_scope, shared_folder
 from tests.support import add_file, as_table
 
 COUNTS = "key string, n bigint"
@@ -31,7 +32,11 @@ def test_schema_faults_are_all_named(spark, tmp_path):
 
 def test_written_lines_parse_back_to_their_values(spark):
     # Made-up records whose texts need quoting.
-    records = [(1, 2, 3.5, -1, 'A, "B"', "Drama|War"), (10**17, -4, 5.0, 0, None, ""), (1, 2, 1.0, 3, "NA", '"')]
+    records = [
+        (1, 2, 3.5, -1, 'A, "B"', "Drama|War"),
+        (10**17, -4, 5.0, 0, None, ""),
+        (1, 2, 1.0, 3, "NA", '"'),
+    ]
 
     def written(value):
         if isinstance(value, str):
@@ -50,6 +55,17 @@ def test_stored_tables_lie_in_the_shared_folder_and_know_their_size(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in table.df.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def is_there(table):
+        return all(files.exists(spark, path) for path in table.df.inputFiles())
+
+    outside = store(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: store(spark.range(3)))
+        assert is_there(inside)
+    assert is_there(outside) and not is_there(inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -79,6 +79,11 @@ def test_outcomes_match_across_runs_whichever_side_comes_first(spark, tmp_path,
         assert_same_rows(job(spark, data_dir, str(tmp_path)).toArrow(), run_sql(STATED_JOBS[job], data_dir))
 
 
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    (tmp_path / "rating_feed.parquet").mkdir()
+    assert feed.stream_daily_ratings(spark, str(tmp_path)).collect() == []
+
+
 def test_late_events_are_kept_in_a_side_table(spark, awkward_dir, tmp_path):
     days = to_pandas(feed.stream_daily_ratings(spark, awkward_dir, str(tmp_path)))
     late = to_pandas(spark.read.parquet(str(tmp_path / "late_events" / "0*")))
@@ -108,5 +113,6 @@ def test_learning_from_the_feed_helps_on_later_events(spark, medium_dir, tmp_pat
     n_events = users.entity_id.map(sql_frame(FEED, "feed", data_dir).user_id.value_counts()).fillna(0)
     assert (users.n_y - users.n_x).between(0, n_events).all()
     assert (users.n_y - users.n_x).sum() > 0.9 * n_events.sum()
-    np.testing.assert_array_equal(np.stack(users.factors_x[n_events == 0]), np.stack(users.factors_y[n_events == 0]))
+    idle = users[n_events == 0]
+    np.testing.assert_array_equal(np.stack(idle.factors_x), np.stack(idle.factors_y))
     assert len(after) > len(before)
