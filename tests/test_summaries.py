@@ -60,7 +60,7 @@ def test_quartiles_interpolate_like_numpy(spark, ratings):
 def test_whiskers_stop_at_the_last_rating_inside_the_fences(spark):
     ratings = [("a", rating) for rating in (0.5, 3.0, 3.0, 3.5, 3.5, 4.0, 4.0, 5.0)]
     rows = constant_rows(spark, ratings, "genres string, rating double")
-    box = box_statistics(rating_counts(rows, ["genres"]), "genres")
+    box = box_statistics(rating_counts(rows, "genres"), "genres")
     assert box.collect() == [("a", 8, 3.0, 3.5, 4.0, 3.0, 5.0, 1)]
 
 
