@@ -9,9 +9,8 @@ ratings and, since the penalty is per rating, estimates the same vector; their m
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
-from uuid import uuid4
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -69,13 +68,11 @@ class FactorModel:
         settings: What it was fitted with.
         mu: The mean of the fitting rows, predicted for unseen users and movies.
         vectors: For ``user`` and ``item``, a table of the id, its ``n`` ratings and its ``factors``.
-        fit_id: Tells fits apart, since vectors of different fits must never be mixed.
     """
 
     settings: FactorSettings
     mu: float | None
     vectors: dict[str, Table]
-    fit_id: str = field(default_factory=lambda: uuid4().hex)
 
     def factors(self, kind: str) -> Table:
         """The vectors of one kind, to be looked up as ``<kind>_factors``."""
@@ -101,15 +98,15 @@ class FactorModel:
 
     def save(self, path: str) -> FactorModel:
         """Write the model to a folder and return it as loaded from there."""
-        save_model(path, {"mu": self.mu, "fit_id": self.fit_id, **asdict(self.settings)}, self.vectors)
+        save_model(path, {"mu": self.mu, **asdict(self.settings)}, self.vectors)
         return self.load(self.vectors["item"].df.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FactorModel:
         """Read a model as :meth:`save` wrote it."""
         settings, vectors = load_model(spark, path)
-        mu, fit_id = settings.pop("mu"), settings.pop("fit_id")
-        return cls(FactorSettings(**settings), mu, vectors, fit_id)
+        mu = settings.pop("mu")
+        return cls(FactorSettings(**settings), mu, vectors)
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,6 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     table.merge(_FILE_BATCH, versions(valid_ratings(spark, data_dir), "row_id", is_event=False))
     for batch in pending_batches(valid_events(spark, data_dir), table, folder):
         table.merge(batch.name, versions(batch.events, "event_id", is_event=True))
-    table.compact()
     status = "CASE WHEN NOT is_in_file THEN 'inserted' WHEN is_event THEN 'updated' ELSE 'kept' END"
     return table.read().selectExpr(*PAIR, "rating", "ts", f"{status} AS status")
 

@@ -1,9 +1,13 @@
-"""Small control files, such as markers and model settings, on any file system Spark can reach."""
+"""Folders, markers and small JSON files on any file system that Spark can reach."""
 
 import json
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,11 +26,6 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -53,10 +52,28 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield where to write output so that it is at ``path`` when the block ends.
+
+    Earlier output stays readable until the new one is complete. It is then kept in ``_replaced``
+    beside it: a job never deletes what it did not make in the same run.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    folder, name = posixpath.split(path.rstrip("/"))
+    version = f"{name}-{uuid4().hex}"
+    pending = posixpath.join(folder, "_pending", version)
+    yield pending
+    _move(spark, path, posixpath.join(folder, "_replaced", version))
+    _move(spark, pending, path)
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Write a value as a JSON file."""
+    """Write a value as a new JSON file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(value, indent=2).encode())
     finally:
@@ -71,3 +88,16 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

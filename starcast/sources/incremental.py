@@ -11,7 +11,7 @@ from starcast.sources import files
 
 Combine = Callable[[DataFrame], DataFrame]
 
-# A keyed table is compacted once a reader would have to combine this many parts.
+# Once a reader would have to combine this many parts, they are written as one snapshot to start from.
 COMPACT_AFTER = 16
 
 _SNAPSHOT = "snapshot"
@@ -55,14 +55,14 @@ class IncrementalTable:
         return {part.batch for part in self._parts()} - {_SNAPSHOT}
 
     def merge(self, batch: str, rows: DataFrame) -> None:
-        """Add a batch, unless one of that name is in the table already."""
+        """Add a batch with at most one row per key, unless one of that name is in the table already."""
         if batch == _SNAPSHOT:
             raise ValueError(f"The batch name {_SNAPSHOT!r} is reserved")
         if batch in self.batches():
             return
         self._commit(batch, rows)
         if self._combine and len(self._live_parts()) >= COMPACT_AFTER:
-            self.compact()
+            self._commit(_SNAPSHOT, self.read())
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table as of the last complete batch.
@@ -78,11 +78,6 @@ class IncrementalTable:
             rows = narrow(rows)
         return self._combine(rows) if self._combine and len(folders) > 1 else rows
 
-    def compact(self) -> None:
-        """Write the combined rows as one snapshot, from which later reads start."""
-        if len(self._live_parts()) > 1:
-            self._commit(_SNAPSHOT, self.read())
-
     def _commit(self, batch: str, rows: DataFrame) -> None:
         part = _Part(f"{len(self._parts()):09d}", uuid4().hex[:8], batch)
         rows.write.parquet(f"{self._path}/{part.name}")

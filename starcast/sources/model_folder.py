@@ -12,13 +12,8 @@ _MANIFEST = "model.json"
 
 
 def save_model(path: str, settings: dict[str, Any], tables: dict[str, Table]) -> None:
-    """Write a model in place of an earlier one.
-
-    The manifest is marked incomplete meanwhile, so a mix of old and new tables never loads.
-    """
+    """Write a model in place of an earlier one. The manifest comes last and marks it as complete."""
     spark = next(iter(tables.values())).df.sparkSession
-    files.write_json(spark, f"{path}/{_MANIFEST}", {"complete": False})
-    publish_all({name: table.df for name, table in tables.items()}, path)
     described = {
         name: {
             "key": table.key,
@@ -28,14 +23,14 @@ def save_model(path: str, settings: dict[str, Any], tables: dict[str, Table]) ->
         }
         for name, table in tables.items()
     }
-    manifest = {"complete": True, "settings": settings, "tables": described}
-    files.write_json(spark, f"{path}/{_MANIFEST}", manifest)
+    with files.replacing(spark, path) as target:
+        publish_all({name: table.df for name, table in tables.items()}, target)
+        files.write_json(spark, f"{target}/{_MANIFEST}", {"settings": settings, "tables": described})
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
     """Whether a complete model is stored at ``path``."""
-    manifest = f"{path}/{_MANIFEST}"
-    return files.exists(spark, manifest) and files.read_json(spark, manifest)["complete"]
+    return files.exists(spark, f"{path}/{_MANIFEST}")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[dict[str, Any], dict[str, Table]]:

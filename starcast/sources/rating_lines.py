@@ -19,12 +19,12 @@ FIELDS = {
     "genres": "string",
 }
 _SYNTAX = {
-    "bigint": r"-?[0-9]{1,18}",
-    "double": r"-?[0-9]++(?:\.[0-9]++)?",
+    "bigint": r"(?:NA|-?[0-9]{1,18})",
+    "double": r"(?:NA|-?[0-9]++(?:\.[0-9]++)?)",
     # Possessive repeats match in one sweep, so a text of any length cannot overflow the stack.
-    "string": r'"[^"]*+(?:""[^"]*+)*+"',
+    "string": r'(?:NA|"[^"]*+(?:""[^"]*+)*+")',
 }
-_RECORD = r"\A" + ",".join(f"(?:NA|({_SYNTAX[kind]}))" for kind in FIELDS.values()) + r"\r?\z"
+_RECORD = r"\A(" + ",".join(_SYNTAX[kind] for kind in FIELDS.values()) + r")\r?\z"
 _HEADER_START = '"user_id"'
 
 
@@ -35,19 +35,25 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     rating) or ``valid``. The fields are null unless the line is well formed.
     """
     text = F.col("line_text")
-    values = {name: _field(group, kind) for group, (name, kind) in enumerate(FIELDS.items(), 1)}
+    record = F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
+    # Only the last two fields can hold commas, so a record splits into four numbers and the rest.
+    *numbers, texts = (F.col("_pieces")[at] for at in range(5))
+    title = F.regexp_extract(texts, _SYNTAX["string"], 0)
+    written = [*numbers, title, F.substr(texts, F.length(title) + 2)]
+    values = {name: _value(field, FIELDS[name]) for name, field in zip(FIELDS, written, strict=True)}
     verdict = (
         F.when(text.isNull() | text.isin("", "\r"), "blank")
         .when(text.startswith(_HEADER_START), "header")
+        .when(F.isnull("_pieces"), "malformed")
         .when(is_valid(), "valid")
-        .when(text.rlike(_RECORD), "invalid")
-        .otherwise("malformed")
+        .otherwise("invalid")
     )
-    return lines.withColumns(values).withColumn("verdict", verdict)
+    parsed = lines.withColumn("_pieces", F.split(record, ",", 5)).withColumns(values)
+    return parsed.withColumn("verdict", verdict).drop("_pieces")
 
 
-def _field(group: int, kind: str) -> Column:
-    written = F.nullif(F.regexp_extract("line_text", _RECORD, group), F.lit(""))
+def _value(field: Column, kind: str) -> Column:
+    written = F.nullif(field, F.lit("NA"))
     if kind != "string":
         return written.cast(kind)
     unwrapped = F.substring(written, 2, F.length(written) - 2)

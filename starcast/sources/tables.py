@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, StringType, StructType
 
 from starcast.session import concurrently
+from starcast.sources.files import replacing
 from starcast.sources.workspace import scratch_path
 
 Key = str | Sequence[str]
@@ -57,8 +58,8 @@ class Table:
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's output table in place of an earlier run's, and return it as read back."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with replacing(df.sparkSession, path) as target:
+        df.write.partitionBy(*partition_by).parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

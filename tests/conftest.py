@@ -5,6 +5,7 @@ import pytest
 
 from starcast.session import build_session
 from tests.awkward import awkward_tables
+from tests.planted import planted_tables
 from tests.support import write_inputs
 
 
@@ -51,6 +52,11 @@ def awkward_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("planted"), **planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))

@@ -33,7 +33,9 @@ def add_file(folder: Path, name: str, rows: pa.Table | Iterable[Sequence]) -> No
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else as_table(name, rows)
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    # A running stream must never see a file that is half written.
+    pq.write_table(content, table / "_arriving")
+    (table / "_arriving").rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
 
 
 def write_inputs(folder: Path, **tables: pa.Table | Iterable[Sequence]) -> str:

@@ -30,28 +30,33 @@ def best_vector(partners, ratings, l2):
     return np.linalg.solve(partners.T @ partners + penalty, partners.T @ ratings)
 
 
+@pytest.fixture(scope="module", params=["planted_dir", "medium_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def trained(spark, medium_dir, tmp_path_factory):
+def trained(spark, data_dir, tmp_path_factory):
     """The listing and the folder of a model trained with the default settings."""
     folder = tmp_path_factory.mktemp("trained")
-    return to_pandas(factors.mf_train(spark, medium_dir, str(folder))), str(folder / "model")
+    return to_pandas(factors.mf_train(spark, data_dir, str(folder))), str(folder / "model")
 
 
-def test_every_train_user_and_movie_gets_a_vector(trained, medium_dir):
+def test_every_train_user_and_movie_gets_a_vector(trained, data_dir):
     listing, _ = trained
-    train = sql_frame(SPLIT, "train", medium_dir)
+    train = sql_frame(SPLIT, "train", data_dir)
     for kind, rows in listing.groupby("kind"):
         assert dict(zip(rows.entity_id, rows.n, strict=True)) == train[f"{kind}_id"].value_counts().to_dict()
     assert np.isfinite(np.stack(listing.factors)).all()
     assert np.stack(listing.factors).shape == (train.user_id.nunique() + train.item_id.nunique(), 20)
 
 
-def test_predictions_are_dot_products_or_the_mean(spark, trained, medium_dir):
+def test_predictions_are_dot_products_or_the_mean(spark, trained, data_dir):
     model = FactorModel.load(spark, trained[1])
     users, items = vectors_of(model, "user"), vectors_of(model, "item")
-    scored = to_pandas(factors.mf_predict(spark, medium_dir, model_dir=trained[1]))
-    train, test = (sql_frame(SPLIT, side, medium_dir) for side in ("train", "test"))
-    holdout = sql_frame(f"{PREPARED}, {PREPARED_HOLDOUT}", "prepared_holdout", medium_dir)
+    scored = to_pandas(factors.mf_predict(spark, data_dir, model_dir=trained[1]))
+    train, test = (sql_frame(SPLIT, side, data_dir) for side in ("train", "test"))
+    holdout = sql_frame(f"{PREPARED}, {PREPARED_HOLDOUT}", "prepared_holdout", data_dir)
     assert sorted(scored.row_id[scored.source == "holdout"]) == sorted(holdout.row_id)
     assert sorted(scored.row_id[scored.source == "test"]) == sorted(test.row_id)
 
@@ -63,11 +68,11 @@ def test_predictions_are_dot_products_or_the_mean(spark, trained, medium_dir):
     np.testing.assert_allclose(scored.prediction[scored.is_cold], train.rating.mean())
 
 
-def test_the_factorization_meets_the_target_and_beats_the_ladder(spark, trained, medium_dir):
-    errors = to_pandas(factors.mf_evaluate(spark, medium_dir, model_dir=trained[1])).set_index("source")
+def test_the_factorization_meets_the_target_and_beats_the_ladder(spark, trained, data_dir):
+    errors = to_pandas(factors.mf_evaluate(spark, data_dir, model_dir=trained[1])).set_index("source")
     assert errors.meets_target.all()
     assert (errors.rmse < 0.9 * errors.mean_only_rmse).all()
-    assert errors.rmse["test"] < min(run_sql(LADDER_ERRORS, medium_dir)["rmse"].to_pylist())
+    assert errors.rmse["test"] < min(run_sql(LADDER_ERRORS, data_dir)["rmse"].to_pylist())
     assert errors.n_cold["test"] == 0 < errors.n_cold["holdout"]
 
 
@@ -94,32 +99,33 @@ def test_unequal_penalties_reach_their_own_optimum(spark, awkward_dir):
             np.testing.assert_allclose(own[entity], expected, atol=0.05)
 
 
-def test_tuning_prefers_the_setting_that_generalises(spark, small_dir, tmp_path):
+def test_tuning_prefers_the_setting_that_generalises(spark, planted_dir, tmp_path):
     sound = FactorSettings(dims=4, passes=10)
-    curve = cross_validate_factors(valid_ratings(spark, small_dir), [replace(sound, user_l2=50.0), sound], 3)
+    crushed = replace(sound, user_l2=50.0)
+    curve = cross_validate_factors(valid_ratings(spark, planted_dir), [crushed, sound], folds=3)
     sound_score, crushed_score = sorted(curve.collect())
     assert sound_score.is_best and not crushed_score.is_best
-    assert sound_score.cv_rmse < sql_frame(DEV, "dev", small_dir).rating.std() < crushed_score.cv_rmse
+    assert sound_score.cv_rmse < sql_frame(DEV, "dev", planted_dir).rating.std() < crushed_score.cv_rmse
 
     factors.publish_tuning(curve, str(tmp_path))
-    assert len(factors.mf_train(spark, small_dir, tuning_dir=str(tmp_path)).first().factors) == 4
+    assert len(factors.mf_train(spark, planted_dir, tuning_dir=str(tmp_path)).first().factors) == 4
 
 
-def test_the_hybrid_improves_on_its_effects(spark, medium_dir, tmp_path):
-    scored = to_pandas(factors.mf_residual_hybrid(spark, medium_dir, str(tmp_path)))
-    assert sorted(scored.row_id) == sorted(sql_frame(HOLDOUT, "holdout", medium_dir).row_id)
+def test_the_hybrid_improves_on_its_effects(spark, data_dir, tmp_path):
+    scored = to_pandas(factors.mf_residual_hybrid(spark, data_dir, str(tmp_path)))
+    assert sorted(scored.row_id) == sorted(sql_frame(HOLDOUT, "holdout", data_dir).row_id)
     error = root_mean_square(scored.rating - scored.prediction)
     assert error < 0.95 * root_mean_square(scored.rating - scored.bias_prediction)
     cold = scored[scored.is_cold]
     assert len(cold) > 0 and (cold.prediction == cold.bias_prediction).all()
 
     stored = HybridModel.load(spark, str(tmp_path / "model"))
-    again = stored.score(valid_ratings(spark, medium_dir, "holdout"))
+    again = stored.score(valid_ratings(spark, data_dir, "holdout"))
     assert again.agg(rmse()).first()[0] == pytest.approx(error)
 
 
-def test_the_blend_weight_minimises_the_test_error(spark, small_dir):
-    blended = to_pandas(factors.blend_models(spark, small_dir)).sort_values("row_id")
+def test_the_blend_weight_minimises_the_test_error(spark, planted_dir):
+    blended = to_pandas(factors.blend_models(spark, planted_dir)).sort_values("row_id")
     (weight,) = blended.weight.unique()
 
     def mixed(rows, share):
@@ -130,7 +136,7 @@ def test_the_blend_weight_minimises_the_test_error(spark, small_dir):
     assert weight == pytest.approx(best, abs=0.001)
     assert root_mean_square(test.rating - test.prediction) < TARGET_RMSE
     np.testing.assert_allclose(blended.prediction, mixed(blended, weight))
-    bias = run_sql(TEST_PREDICTIONS, small_dir).sort_by("row_id")
+    bias = run_sql(TEST_PREDICTIONS, planted_dir).sort_by("row_id")
     np.testing.assert_allclose(test.bias_prediction, bias["prediction"])
 
 

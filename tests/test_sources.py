@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from starcast.errors import SchemaError
 from starcast.operators.reports import constant_rows
 from starcast.session import concurrently
-from starcast.sources import files, incremental, model_folder
+from starcast.sources import files, incremental
 from starcast.sources.incremental import IncrementalTable, add_up, keep_greatest
 from starcast.sources.inputs import read_table
-from starcast.sources.model_folder import has_model, load_model, save_model
+from starcast.sources.model_folder import load_model, save_model
 from starcast.sources.rating_lines import FIELDS, parse_rating_lines
-from starcast.sources.tables import store
+from starcast.sources.tables import publish, store
 from starcast.sources.workspace import CHECKPOINT_SETTING, scratch_scope, shared_folder
 from tests.support import add_file, as_table
 
@@ -72,18 +72,25 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_half_replaced_model_does_not_load(spark, tmp_path, monkeypatch):
-    tables = {"part": store(spark.range(3), "id")}
-    save_model(str(tmp_path), {"mu": 0.1 + 0.2}, tables)
-    settings, loaded = load_model(spark, str(tmp_path))
-    assert (settings, loaded["part"].df.count(), loaded["part"].key) == ({"mu": 0.1 + 0.2}, 3, ("id",))
+def test_a_stopped_save_leaves_the_earlier_model_or_none(spark, tmp_path, monkeypatch):
+    earlier, new = str(tmp_path / "earlier"), str(tmp_path / "new")
+    save_model(earlier, {"mu": 0.1 + 0.2}, {"part": store(spark.range(3), "id")})
+    monkeypatch.setattr(files, "write_json", stop)
+    for path in (earlier, new):
+        with pytest.raises(InterruptedError):
+            save_model(path, {"mu": 1.0}, {"part": store(spark.range(5), "id")})
 
-    monkeypatch.setattr(model_folder, "publish_all", stop)
-    with pytest.raises(InterruptedError):
-        save_model(str(tmp_path), {"mu": 1.0}, tables)
-    assert not has_model(spark, str(tmp_path))
+    settings, loaded = load_model(spark, earlier)
+    assert (settings, loaded["part"].df.count(), loaded["part"].key) == ({"mu": 0.1 + 0.2}, 3, ("id",))
     with pytest.raises(FileNotFoundError):
-        load_model(spark, str(tmp_path))
+        load_model(spark, new)
+
+
+def test_a_table_can_be_replaced_by_one_made_from_it_and_is_kept(spark, tmp_path):
+    first = publish(spark.range(5), str(tmp_path / "table"))
+    assert publish(first.where("id < 2"), str(tmp_path / "table")).count() == 2
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(kept)).count() == 5
 
 
 def test_a_replayed_batch_changes_nothing_even_after_compaction(spark, tmp_path, monkeypatch):

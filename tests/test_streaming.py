@@ -1,5 +1,7 @@
 """Streams give the batch answer however their input is cut, and after a stop at the worst moment."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import count
 
@@ -84,17 +86,31 @@ def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
     assert feed.stream_daily_ratings(spark, str(tmp_path)).collect() == []
 
 
+def test_a_polling_stream_picks_up_files_while_it_runs(spark, tmp_path, deliver):
+    job = feed.stream_genre_stats
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, deliver(0), str(tmp_path), Pace(poll_seconds=1))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        data_dir = deliver(1)
+        query.processAllAvailable()
+        query.stop()
+    assert_same_rows(running.result().toArrow(), run_sql(STATED_JOBS[job], data_dir))
+
+
 def test_late_events_are_kept_in_a_side_table(spark, awkward_dir, tmp_path):
     days = to_pandas(feed.stream_daily_ratings(spark, awkward_dir, str(tmp_path)))
     late = to_pandas(spark.read.parquet(str(tmp_path / "late_events" / "0*")))
     assert late.event_id.nunique() == len(late) == days.n_late.sum() > 0
 
 
-def test_learning_from_the_feed_helps_on_later_events(spark, medium_dir, tmp_path, monkeypatch):
-    events = pq.read_table(f"{medium_dir}/rating_feed.parquet")
+def test_learning_from_the_feed_helps_on_later_events(spark, planted_dir, tmp_path, monkeypatch):
+    events = pq.read_table(f"{planted_dir}/rating_feed.parquet")
     march, june = (datetime(2009, month, 1, tzinfo=UTC) for month in (3, 6))
     arrival = pc.field("received_at")
-    ratings = pq.read_table(f"{medium_dir}/ratings.parquet")
+    ratings = pq.read_table(f"{planted_dir}/ratings.parquet")
     data_dir = write_inputs(tmp_path / "in", ratings=ratings, rating_feed=events.filter(arrival < march))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         stop_after_commits(patch, 2)
@@ -103,7 +119,7 @@ def test_learning_from_the_feed_helps_on_later_events(spark, medium_dir, tmp_pat
     after = to_pandas(serving.stream_mf_updates(spark, data_dir, str(tmp_path)))
 
     stored = UpdatableFactors(spark, str(tmp_path / "model"))
-    later = valid_events(spark, medium_dir).where(f"unix_seconds(received_at) >= {june.timestamp()}")
+    later = valid_events(spark, planted_dir).where(f"unix_seconds(received_at) >= {june.timestamp()}")
     frozen, updated = (m.score(later).agg(rmse()).first()[0] for m in (stored.trained, stored.current()))
     assert updated < frozen - 0.005
 
