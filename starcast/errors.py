@@ -7,3 +7,7 @@ class SchemaError(ValueError):
 
 class NotConvergedError(RuntimeError):
     """An iterative solver used up its steps before reaching the required accuracy."""
+
+
+class TooManyIdsError(OverflowError):
+    """There are more ids than a 32-bit index can tell apart."""

@@ -1,39 +1,23 @@
-"""Matrix factorization: a rating is the dot product of a user vector and a movie vector.
-
-Vectors are learned with Spark ML's alternating least squares (ALS). Two things are added around it.
-ALS takes 32-bit ids, so users and movies are numbered densely. And it holds all ratings of an id in
-one task, so a very large id is trained as several pieces. Each piece sees a random share of the id's
-ratings and, since the penalty is per rating, estimates the same vector; their mean is the result.
-"""
+"""Matrix factorization: a rating is the dot product of a user vector and a movie vector."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.statistics import double
-from starcast.functions.vectors import dot, vector_of
-from starcast.operators.indexing import dense_index
+from starcast.functions.vectors import dot
 from starcast.operators.lookup import lookup, narrow_to
 from starcast.operators.reports import by_kind
-from starcast.session import concurrently
 from starcast.settings import FACTOR_DIMS, FACTOR_L2, FACTOR_PASSES, FACTOR_SEED
 from starcast.sources.model_folder import load_model, save_model
-from starcast.sources.tables import Table, store
-from starcast.sources.workspace import enable_checkpoints
+from starcast.sources.tables import Table
 
 KINDS = ("user", "item")
-
-# An id with more ratings than this is trained in pieces.
-RATINGS_PER_PIECE = 100_000
-# ALS keeps a block of ratings in one task's memory, and shuffles once per pair of blocks.
-MIN_BLOCK_RATINGS = 20_000
-MAX_BLOCK_RATINGS = 10_000_000
+PARTNER = {"user": "item", "item": "user"}
 
 
 @dataclass(frozen=True)
@@ -46,6 +30,10 @@ class FactorSettings:
     passes: int = FACTOR_PASSES
     seed: int = FACTOR_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.dims, self.user_l2, self.item_l2, self.passes) <= 0:
+            raise ValueError(f"Size, penalties and passes must all be positive: {self}")
+
     def l2(self, kind: str) -> float:
         """The penalty on user or item vectors."""
         return self.user_l2 if kind == "user" else self.item_l2
@@ -107,96 +95,3 @@ class FactorModel:
         settings, vectors = load_model(spark, path)
         mu = settings.pop("mu")
         return cls(FactorSettings(**settings), mu, vectors)
-
-
-@dataclass(frozen=True)
-class RatingMatrix:
-    """Ratings numbered for ALS.
-
-    Attributes:
-        triples: ``row_id``, the 32-bit ``user`` and ``item`` of the row's pieces, and ``rating``.
-        pieces: Per kind, each piece's ``index`` with its id and that id's ``n`` ratings.
-        split_kinds: The kinds that have an id with several pieces.
-        n_rows: The number of ratings.
-        mu: Their mean.
-    """
-
-    triples: DataFrame
-    pieces: dict[str, Table]
-    split_kinds: set[str]
-    n_rows: int
-    mu: float | None
-
-
-def fit_factors(rows: DataFrame, settings: FactorSettings = FactorSettings()) -> FactorModel:
-    """Learn a vector for every user and movie in ``rows``. Repeated pairs count each time."""
-    matrix = rating_matrix(rows)
-    if matrix.n_rows:
-        fitted = run_als(matrix.triples, matrix.n_rows, settings)
-        learned = {"user": fitted.userFactors, "item": fitted.itemFactors}
-    else:
-        nothing = rows.sparkSession.createDataFrame([], "id int, features array<float>")
-        learned = dict.fromkeys(KINDS, nothing)
-
-    def merge_pieces(kind: str) -> Table:
-        key = f"{kind}_id"
-        pieces = matrix.pieces[kind].df.join(learned[kind].withColumnRenamed("id", "index"), "index")
-        if kind in matrix.split_kinds:
-            mean = vector_of(f"avg(features[{k}])" for k in range(settings.dims))
-            pieces = pieces.groupBy(key, "n").agg(mean.alias("features"))
-        stretch = double(math.sqrt(settings.balanced().l2(kind) / settings.l2(kind)))
-        factors = vector_of(f"float({stretch} * features[{k}])" for k in range(settings.dims))
-        return store(pieces.select(key, "n", factors.alias("factors")), key)
-
-    vectors = concurrently(rows.sparkSession, *[partial(merge_pieces, kind) for kind in KINDS])
-    return FactorModel(settings, matrix.mu, dict(zip(KINDS, vectors, strict=True)))
-
-
-def rating_matrix(rows: DataFrame) -> RatingMatrix:
-    """Number the users and movies of ``rows``, giving a large one several consecutive numbers."""
-
-    def number_pieces(kind: str) -> tuple[Table, Table]:
-        key = f"{kind}_id"
-        ids = store(
-            rows.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total")),
-            key,
-            n_rows=F.sum("n"),
-            mu=F.expr("sum(total) / sum(n)"),
-        )
-        counted = ids.df.selectExpr(key, "n", f"ceil(n / {RATINGS_PER_PIECE}) AS n_pieces")
-        split = counted.withColumn("piece", F.expr("explode(sequence(0L, n_pieces - 1))"))
-        return dense_index(split, [key, "piece"], "index"), ids
-
-    numbered = concurrently(rows.sparkSession, *[partial(number_pieces, kind) for kind in KINDS])
-    pieces, ids = (dict(zip(KINDS, tables, strict=True)) for tables in zip(*numbered, strict=True))
-    first_pieces = [
-        table.where("piece = 0")
-        .keyed_by(f"{kind}_id")
-        .select(F.expr(f"index AS {kind}_first"), F.expr(f"n_pieces AS {kind}_pieces"))
-        for kind, table in pieces.items()
-    ]
-    chosen = [
-        f"int({kind}_first + pmod(xxhash64(row_id, '{kind}'), {kind}_pieces)) AS `{kind}`"
-        for kind in KINDS
-    ]
-    triples = lookup(rows, *first_pieces).selectExpr("row_id", *chosen, "rating")
-    split_kinds = {kind for kind in KINDS if pieces[kind].n_rows > ids[kind].n_rows}
-    totals = ids["item"].metrics
-    return RatingMatrix(triples, pieces, split_kinds, totals["n_rows"] or 0, totals["mu"])
-
-
-def run_als(triples: DataFrame, n_rows: int, settings: FactorSettings, share: float = 1) -> ALSModel:
-    """Fit ALS on about ``n_rows`` triples, in enough blocks to use a ``share`` of the cluster."""
-    spark = triples.sparkSession
-    enable_checkpoints(spark)
-    cores = math.ceil(spark.sparkContext.defaultParallelism * share)
-    blocks = max(min(cores, n_rows // MIN_BLOCK_RATINGS), n_rows // MAX_BLOCK_RATINGS + 1)
-    als = ALS(
-        rank=settings.dims,
-        regParam=settings.balanced().user_l2,
-        maxIter=settings.passes,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    )
-    return als.fit(triples)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.errors import TooManyIdsError
 from starcast.operators.ordering import number_rows
 from starcast.sources.tables import Table
 
@@ -16,10 +17,10 @@ def dense_index(ids: DataFrame, key: Sequence[str], name: str) -> Table:
     """Number rows that differ in ``key`` from 0, without gaps, in ascending order of ``key``.
 
     Raises:
-        OverflowError: If there are more than 32 bits can tell apart. Ids are never folded together.
+        TooManyIdsError: If there are more than 32 bits can tell apart. Ids are never folded together.
     """
     numbered = number_rows(ids, key, name)
     if numbered.n_rows > MAX_INDEXES:
-        raise OverflowError(f"{numbered.n_rows} values of {key[0]} do not fit a 32-bit index")
+        raise TooManyIdsError(f"{numbered.n_rows} values of {key[0]} do not fit a 32-bit index")
     narrowed = numbered.df.withColumn(name, F.col(name).cast("int"))
     return replace(numbered, df=narrowed).keyed_by(key)

@@ -167,9 +167,8 @@ def _last_tickets(
     """
     n_wanted = len(percents) * sum(size > 0 for size in sizes)
     by_ticket = Window.partitionBy("percent", "stratum").orderBy(_ticket(F.col("row_id"), seed))
-    found = {}
-    deviations = BAND_DEVIATIONS
-    while len(found) < n_wanted:
+    whole_stratum = max(sizes)
+    for deviations in (BAND_DEVIATIONS, 16 * BAND_DEVIATIONS, whole_stratum):
         bands = ", ".join(
             f"array({', '.join(_band(size, percent, deviations) for percent in percents)})"
             for size in sizes
@@ -184,13 +183,14 @@ def _last_tickets(
             .where("sample_size BETWEEN so_far - n + 1 AND so_far AND row_id IS NOT NULL")
         )
         found = {(hit.percent, hit.stratum): (hit.draw, hit.row_id) for hit in hits.collect()}
-        deviations *= 4
-    return found
+        if len(found) == n_wanted:
+            return found
+    raise ValueError("Every row to be split needs a row_id")
 
 
 def _band(size: int, percent: int, deviations: float) -> str:
     share = percent / 100
-    reach = deviations * (math.sqrt(share * (1 - share) * size) + 1) / max(size, 1)
+    reach = min(deviations * (math.sqrt(share * (1 - share) * size) + 1) / max(size, 1), 1)
     fields = {
         "percent": percent,
         "sample_size": -(-size * percent // 100),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -22,6 +23,8 @@ from starcast.sources.workspace import scratch_path
 
 Key = str | Sequence[str]
 
+OBSERVATION_WAIT_SECONDS = 60
+
 _WORD_BYTES = 8
 
 
@@ -75,12 +78,12 @@ def store(df: DataFrame, key: Key = (), **metrics: Column) -> Table:
     spark = df.sparkSession
     path = scratch_path(spark)
     observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in metrics.items()]
-    writer = df.observe(observation, *_size_aggregates(df.schema), *named).write
+    aggregates = [*_size_aggregates(df.schema), *[value.alias(name) for name, value in metrics.items()]]
+    writer = df.observe(observation, *aggregates).write
     # The values of a keyed table rarely repeat, so building dictionaries for them is wasted work.
     writer.option("parquet.enable.dictionary", not key).parquet(path)
-    seen = observation.get
     stored = spark.read.schema(df.schema).parquet(path)
+    seen = _await(observation) or stored.agg(*aggregates).first().asDict()
     return Table(stored, _as_tuple(key), seen.pop("_rows"), seen.pop("_bytes"), seen)
 
 
@@ -90,6 +93,15 @@ def measure(df: DataFrame, key: Key) -> Table:
     return Table(df, _as_tuple(key), n_rows, n_bytes)
 
 
+def _await(observation: Observation) -> dict[str, Any]:
+    """The observed values, or none if they never arrive: a very busy application drops such events."""
+    seen = {}
+    waiter = Thread(target=lambda: seen.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_WAIT_SECONDS)
+    return dict(seen)
+
+
 def _size_aggregates(schema: StructType) -> list[Column]:
     sizes = [f"{_WORD_BYTES * (len(schema) + 1)}L"]
     for column in schema:

@@ -12,7 +12,7 @@ from starcast.sources.incremental import IncrementalTable, add_up, keep_greatest
 from starcast.sources.inputs import catalogue
 from starcast.sources.tables import store
 from starcast.sources.workspace import output_folder
-from starcast.streaming.runner import Pace, once_each, read_stream, run_batches, valid_event_stream
+from starcast.streaming.runner import CATCH_UP, Pace, once_each, read_stream, run_batches, valid_event_stream
 
 # An event is late if it is received more than this long after it was rated.
 LATE_AFTER_SECONDS = WEEK_SECONDS
@@ -21,7 +21,7 @@ _EVENT_SCHEMA = "event_id bigint, user_id bigint, item_id bigint, rating double,
 
 
 def stream_ingest_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Store each event once, with its movie's title and genre label and a verdict.
 
@@ -43,7 +43,7 @@ def stream_ingest_ratings(
 
 
 def stream_item_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each movie's mean rating live, with a user's newest rating replacing their earlier one.
 
@@ -88,7 +88,7 @@ def stream_item_means(
 
 
 def stream_daily_ratings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the count and mean of each UTC day's ratings live in ``daily_sums``.
 
@@ -120,7 +120,7 @@ def stream_daily_ratings(
 
 
 def stream_genre_stats(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each catalogue label's count, mean rating and standard error live in ``label_sums``."""
     folder = output_folder(spark, out_dir, "stream_genre_stats")

@@ -1,13 +1,15 @@
+from threading import Event
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starcast.errors import SchemaError
 from starcast.operators.reports import constant_rows
 from starcast.session import concurrently
-from starcast.sources import files, incremental
+from starcast.sources import files, incremental, tables
 from starcast.sources.incremental import IncrementalTable, add_up, keep_greatest
 from starcast.sources.inputs import read_table
 from starcast.sources.model_folder import load_model, save_model
@@ -55,6 +57,13 @@ def test_stored_tables_lie_in_the_shared_folder_and_know_their_size(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in table.df.inputFiles())
 
 
+def test_a_table_is_measured_again_if_its_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    monkeypatch.setattr(tables, "OBSERVATION_WAIT_SECONDS", 0.1)
+    table = store(spark.range(100), "id", total=F.sum("id"))
+    assert (table.n_rows, table.n_bytes, table.metrics) == (100, 1600, {"total": 4950})
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     def is_there(table):
         return all(files.exists(spark, path) for path in table.df.inputFiles())
