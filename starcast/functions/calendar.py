@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 DAY_SECONDS = 86_400
 WEEK_SECONDS = 7 * DAY_SECONDS
 
+# Spark's timestamps end soon after this many days from 1970. Times further out have no calendar fields.
+_CALENDAR_DAYS = 100_000_000
+
 
 def epoch_day(seconds: Column | str) -> Column:
     """Whole days since 1970-01-01; second -1 is on day -1."""
@@ -19,7 +22,7 @@ def epoch_day(seconds: Column | str) -> Column:
 
 def day_to_date(day: Column) -> Column:
     """The date of an epoch day."""
-    return F.date_from_unix_date(day.try_cast("int"))
+    return F.when(F.abs(day) < _CALENDAR_DAYS, F.date_from_unix_date(day.cast("int")))
 
 
 def utc_date(seconds: Column | str) -> Column:
@@ -27,6 +30,11 @@ def utc_date(seconds: Column | str) -> Column:
     return day_to_date(epoch_day(seconds))
 
 
+def utc_time(seconds: Column | str) -> Column:
+    """The instant as a timestamp."""
+    return F.when(F.isnotnull(utc_date(seconds)), F.timestamp_seconds(seconds))
+
+
 def utc_month(seconds: Column | str) -> Column:
     """The first day of the UTC month."""
     return F.trunc(utc_date(seconds), "month")

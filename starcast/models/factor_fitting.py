@@ -33,8 +33,9 @@ DEFAULT_SETTINGS = FactorSettings()
 # An id with more ratings than this is trained in pieces.
 RATINGS_PER_PIECE = 100_000
 # Pieces can drift apart if their partners rated little else. If their variance exceeds this share of
-# their squared length, the partners are solved again against the mean.
-MAX_DISAGREEMENT = 0.005
+# their squared length, the partners are solved again against the mean; below it that gains nothing
+# on held-out ratings.
+MAX_DISAGREEMENT = 0.1
 # ALS keeps a block of ratings in one task's memory, and shuffles once per pair of blocks.
 MIN_BLOCK_RATINGS = 20_000
 MAX_BLOCK_RATINGS = 10_000_000

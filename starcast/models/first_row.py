@@ -46,7 +46,9 @@ def first_row_error(model: BiasModel, holdout: DataFrame) -> DataFrame:
         *[F.min_by(name, "row_id").alias(name) for name in ("user_id", "item_id", "ts", "genres")],
     )
     shift = " + ".join(f"coalesce({term}_effect, 0)" for term in model.effects)
-    return model.score(store(summary).df).selectExpr(
+    first = store(summary).df
+    scored = model.for_batch(first).score(first)
+    return scored.selectExpr(
         "n", f"mean + {shift} AS prediction", f"sqrt(variance + pow({shift}, 2)) AS rmse"
     )
 

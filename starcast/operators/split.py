@@ -98,9 +98,7 @@ def stratified_split(rows: DataFrame, percent: int = TEST_PERCENT, seed: int = S
     return Split(stratified_samples(rows, {"is_sampled": percent}, seed))
 
 
-def stratified_samples(
-    rows: DataFrame, percents: Mapping[str, int], seed: int = SPLIT_SEED
-) -> DataFrame:
+def stratified_samples(rows: DataFrame, percents: Mapping[str, int], seed: int = SPLIT_SEED) -> DataFrame:
     """:func:`fitting_rows` with their ``stratum``, and a flag per named sample size.
 
     Smaller samples are contained in larger ones.

@@ -55,9 +55,7 @@ def day_effect_series(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE
     return effects.select(day_to_date(F.col("day")).alias("rating_day"), *effects.columns[1:])
 
 
-def genre_effect_gate(
-    spark: SparkSession, data_dir: str, max_se: float = WELL_MEASURED_SE
-) -> DataFrame:
+def genre_effect_gate(spark: SparkSession, data_dir: str, max_se: float = WELL_MEASURED_SE) -> DataFrame:
     """Show what each genre label adds to movie, user and day, and whether it is well measured."""
     model = fit_bias(valid_ratings(spark, data_dir)).gated(max_se)
     labels = model.effects["genres"].df.withColumn("is_kept", model.keeps_label())

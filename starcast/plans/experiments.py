@@ -2,7 +2,7 @@
 
 from itertools import compress, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_date, utc_year, year_start
@@ -130,7 +130,7 @@ def time_grain_sweep(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE)
         .withColumn("squares", F.expr("test_squares - effect * (2 * test_sum - n_test * effect)"))
     )
 
-    def summary(grain: str) -> dict:
+    def summary(grain: str) -> dict[str, str | Column]:
         def total(value: str) -> str:
             return f"coalesce(sum({value}) FILTER (WHERE grain = '{grain}'), 0)"
 

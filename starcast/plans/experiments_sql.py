@@ -14,9 +14,7 @@ from starcast.plans.shared_sql import (
 )
 
 _IN_TRAIN = "draw > ceil(stratum_size * v / 100)"
-_RATIOS = bias_model(
-    "stratified", "stratified", variants="SELECT unnest([10, 20, 30]) AS v", fits=_IN_TRAIN
-)
+_RATIOS = bias_model("stratified", "stratified", variants="SELECT unnest([10, 20, 30]) AS v", fits=_IN_TRAIN)
 
 SPLIT_RATIO_ERRORS = f"""
 WITH {STRATIFIED}, {_RATIOS},
@@ -74,9 +72,7 @@ SELECT v AS test_year, n_train, count(*) AS n_test, count(*) FILTER ({IS_COLD})
 FROM model_scored WHERE n_train > 0 GROUP BY ALL"""
 
 _BIT = "CASE term WHEN 'item' THEN 1 WHEN 'user' THEN 2 WHEN 'day' THEN 4 ELSE 8 END"
-_SUBSETS = bias_model(
-    "train", "test", variants=steps(16), effect=f"if((v & {_BIT}) > 0, total / (n + 5), 0)"
-)
+_SUBSETS = bias_model("train", "test", variants=steps(16), effect=f"if((v & {_BIT}) > 0, total / (n + 5), 0)")
 
 ABLATION_ERRORS = f"""
 WITH {SPLIT}, {_SUBSETS}, {error_curve()}

@@ -37,16 +37,12 @@ def monthly_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ratings(spark, data_dir).groupBy(month).agg(*count_and_mean())
 
 
-def item_mean_histogram(
-    spark: SparkSession, data_dir: str, bins: int = ITEM_HISTOGRAM_BINS
-) -> DataFrame:
+def item_mean_histogram(spark: SparkSession, data_dir: str, bins: int = ITEM_HISTOGRAM_BINS) -> DataFrame:
     """Count movies by their mean rating."""
     return histogram(item_mean_rating(spark, data_dir), "mean_rating", bins)
 
 
-def user_mean_histogram(
-    spark: SparkSession, data_dir: str, bins: int = USER_HISTOGRAM_BINS
-) -> DataFrame:
+def user_mean_histogram(spark: SparkSession, data_dir: str, bins: int = USER_HISTOGRAM_BINS) -> DataFrame:
     """Count users by their mean rating."""
     return histogram(user_mean_rating(spark, data_dir), "mean_rating", bins)
 

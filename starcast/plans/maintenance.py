@@ -95,9 +95,7 @@ def refresh_item_effects(
     return history.read()
 
 
-def backfill_monthly_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def backfill_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restate ``monthly_summary`` for the months that the feed brings ratings for, however late.
 
     Returns every month's count and mean before and after the feed.

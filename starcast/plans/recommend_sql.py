@@ -26,16 +26,16 @@ strategies AS (SELECT unnest(['popularity', 'effect']) AS strategy),
 liked AS (
   SELECT DISTINCT user_id, item_id, true AS is_hit
   FROM holdout ANTI JOIN dev USING (user_id, item_id) WHERE rating >= 4),
-judged AS (SELECT strategy, user_id, count(*) AS n_liked FROM liked, strategies GROUP BY ALL),
+assessed AS (SELECT strategy, user_id, count(*) AS n_liked FROM liked, strategies GROUP BY ALL),
 lists AS (
   SELECT strategy, user_id, item_id
-  FROM (SELECT * FROM judged, model_item) ANTI JOIN dev USING (user_id, item_id)
+  FROM (SELECT * FROM assessed, model_item) ANTI JOIN dev USING (user_id, item_id)
   QUALIFY row_number() OVER (
     PARTITION BY strategy, user_id
     ORDER BY if(strategy = 'effect', round(item_effect, 9), item_n) DESC, item_id) <= 10),
 hits AS (
   SELECT strategy, user_id, n_liked, count(is_hit) AS n
-  FROM judged LEFT JOIN lists USING (strategy, user_id) LEFT JOIN liked USING (user_id, item_id)
+  FROM assessed LEFT JOIN lists USING (strategy, user_id) LEFT JOIN liked USING (user_id, item_id)
   GROUP BY ALL)
 SELECT strategy, count(user_id) AS n_users, coalesce(sum(n), 0)::BIGINT AS n_hits,
        avg((n > 0)::INT) AS hit_rate, avg(n / n_liked) AS mean_recall

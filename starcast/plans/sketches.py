@@ -20,9 +20,7 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 5_000
 
 
-def approx_audience_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def approx_audience_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the distinct users, movies and labels of each UTC month, each year and ``all``.
 
     Writes one HyperLogLog sketch of each per month to ``monthly_sketches``. Years and the total are

@@ -93,7 +93,7 @@ def stream_daily_ratings(
     """Keep the count and mean of each UTC day's ratings live in ``daily_sums``.
 
     Events that come over a week late are counted apart and appended to ``late_events``. Lateness is
-    judged by an event's own two times, since a watermark would make it depend on other events.
+    assessed by an event's own two times, since a watermark would make it depend on other events.
     """
     folder = output_folder(spark, out_dir, "stream_daily_ratings")
     days = IncrementalTable(

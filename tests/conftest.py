@@ -12,7 +12,8 @@ from tests.support import write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     config = {
-        "spark.master": "local[*]",
+        # Each task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",

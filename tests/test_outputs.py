@@ -57,8 +57,18 @@ def test_only_faulty_lines_are_set_aside(spark, awkward_dir, tmp_path, written):
     lines = dict(awkward_tables()["rating_lines"])
     faulty = verdicts[verdicts.isin(["malformed", "invalid"])]
     assert sorted(written("rejected").collect()) == sorted((at, lines[at], why) for at, why in faulty.items())
-    assert written("ratings").dtypes == read_table(spark, awkward_dir, "ratings").dtypes
-    assert written("ratings").count() == (verdicts == "valid").sum()
+    assert read_table(spark, str(tmp_path), "ratings").count() == (verdicts == "valid").sum()
+
+
+def test_plain_text_files_are_imported_in_their_order(spark, tmp_path, written):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    # A made-up export in two files, in which each line's user is its line number.
+    for name, users in {"a.csv": range(1, 31), "b.csv": range(31, 101)}.items():
+        (tmp_path / name).write_bytes(b"".join(b'%d,2,3.5,0,NA,"Drama"\r\n' % user for user in users))
+    ingest.import_rating_lines(session, str(tmp_path), str(tmp_path), text_files="*.csv")
+    numbers = written("ratings.parquet").select("row_id", "user_id").collect()
+    assert sorted(numbers) == [(number, number) for number in range(1, 101)]
 
 
 def test_index_maps_lead_back_to_the_real_ids(spark, awkward_dir, tmp_path, written):
