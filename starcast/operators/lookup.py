@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import HotKeys, find_hot_keys
+from starcast.session import SHUFFLE_PARTITIONS
 from starcast.sources.tables import Table, store
 
 # Spark applies its broadcast limit to compressed files, while tables are measured uncompressed.
@@ -54,7 +55,7 @@ def _hash_table_limit(table: Table) -> int:
 
 def _shuffle_join(rows: DataFrame, table: Table, hot: HotKeys | None, how: str) -> DataFrame:
     # Hashing the table spares sorting the rows, but only sorting can spill to disk.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     strategy = "shuffle_hash" if table.n_bytes <= partitions * _hash_table_limit(table) else "merge"
     if hot is None:
         return rows.join(table.df.hint(strategy), list(table.key), how)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 SESSION_CONFIG = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for each column operation triples the time to build a plan.
+    # Recording a Python call site for each column operation slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every id they have seen, which must not have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,6 +19,7 @@ SESSION_CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -28,7 +29,12 @@ def build_session(name: str = "starcast", config: dict[str, str] | None = None)
     The jobs run in any session; their results depend on none of its settings.
     """
     options = SESSION_CONFIG | (config or {})
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # Streams keep a state store per partition, and Spark's default is far too many for one machine.
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
