@@ -7,6 +7,7 @@ towards zero.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from starcast.functions.statistics import comparable, double, standard_error_of_
 from starcast.operators.lookup import fits_broadcast, lookup, narrow_to
 from starcast.settings import SHRINKAGE
 from starcast.sources.model_folder import load_model, save_model
-from starcast.sources.tables import Table, store
+from starcast.sources.tables import Table, store, stored_briefly
 
 # The terms in fitting order, with the column that keys each. ``day`` is the UTC epoch day.
 TERM_KEYS = {"item": "item_id", "user": "user_id", "day": "day", "genres": "genres"}
@@ -135,17 +136,18 @@ def attach_effects(rows: DataFrame, effects: Effects) -> DataFrame:
 
 
 def _fit_after_items(model: BiasModel, groups: DataFrame) -> BiasModel:
-    """Fit users, days and labels. A lookup that needs a shuffle is done once and its result kept."""
-    groups = _net_of(groups, model, "item").select("row_id", "user_id", "day", "genres", *_SUMS)
-    if not fits_broadcast(model.effects["item"]):
-        groups = store(groups).df
-    model = _with_effect(model, "user", _net_of(groups, model, "day", "genres"))
-
-    groups = _net_of(groups, model, "user")
-    if not fits_broadcast(model.effects["user"]):
-        groups = store(_sum_by(groups, "day", "genres")).df
-    model = _with_effect(model, "day", _net_of(groups, model, "genres"))
-    return _with_effect(model, "genres", _net_of(groups, model, "day"))
+    """Fit users, days and labels. A lookup that needs a shuffle is done once and its result reused."""
+    with ExitStack() as reused:
+        groups = _net_of(groups, model, "item").select("row_id", "user_id", "day", "genres", *_SUMS)
+        if not fits_broadcast(model.effects["item"]):
+            groups = reused.enter_context(stored_briefly(groups))
+        model = _with_effect(model, "user", _net_of(groups, model, "day", "genres"))
+
+        groups = _net_of(groups, model, "user")
+        if not fits_broadcast(model.effects["user"]):
+            groups = reused.enter_context(stored_briefly(_sum_by(groups, "day", "genres")))
+        model = _with_effect(model, "day", _net_of(groups, model, "genres"))
+        return _with_effect(model, "genres", _net_of(groups, model, "day"))
 
 
 def _centred(rows: DataFrame, mu: float | None) -> DataFrame:

@@ -149,33 +149,51 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
     subsets = list(dict.fromkeys(variant.fits_on for variant in variants))
     if len(subsets) > MAX_SUBSETS:
         raise ValueError(f"A grid can be fitted on at most {MAX_SUBSETS} different sets of rows")
-    measured = rows.selectExpr(
-        *[f"struct(count_if({rule}) AS n, avg(rating) FILTER (WHERE {rule}) AS mu)" for rule in subsets]
-    ).first()
-    numbers = [subsets.index(variant.fits_on) for variant in variants]
-    fits = [_Fit(number, measured[number].mu) for number in numbers]
+    sizes, means = _sizes_and_means(rows, subsets)
+    fits = [_Fit(subsets.index(variant.fits_on), means[variant.fits_on]) for variant in variants]
 
     rows = _with_subsets(with_day(rows), subsets).select("row_id", *TERM_KEYS.values(), "rating", "subsets")
-    wanted = {"item", "user"}.union(*[variant.terms for variant in variants])
     sums: dict[str, Table] = {}
-    for term, key in TERM_KEYS.items():
-        if wanted <= sums.keys():
-            break
-        penalties = [variant.terms.get(term) for variant in variants]
-        summed = list(dict.fromkeys(fit for fit, used in zip(fits, penalties, strict=True) if used))
-        counted = [fits[numbers.index(number)] for number in range(len(subsets))]
+    for term in _terms_to_fit(variants):
+        counted, summed, fits = _add_term(fits, [variant.terms.get(term) for variant in variants])
         if term == "user":
             rows = _with_item_sums(rows, sums["item"], is_wide=len(counted + summed) > 2 * MAX_LANES)
-        attached = lookup(rows, *[table for name, table in sums.items() if name != "item"])
-        sums[term] = store(_count_and_sum(attached, key, counted, summed), key)
-        for at, (fit, penalty) in enumerate(zip(fits, penalties, strict=True)):
-            sum_at = len(counted) + summed.index(fit) if penalty else -1
-            effect = _Effect(fit.subset, sum_at, penalty or Penalty())
-            fits[at] = fit._replace(effects=(*fit.effects, effect))
-    sizes = {rule: subset.n for rule, subset in zip(subsets, measured, strict=True)}
+        attached = lookup(rows, *[table for earlier, table in sums.items() if earlier != "item"])
+        sums[term] = store(_count_and_sum(attached, TERM_KEYS[term], counted, summed), TERM_KEYS[term])
     return BiasGrid(variants, sizes, fits, sums)
 
 
+def _sizes_and_means(rows: DataFrame, subsets: list[str]) -> tuple[dict[str, int], dict[str, float | None]]:
+    sizes, means = rows.agg(
+        vector_of(f"count_if({rule})" for rule in subsets),
+        vector_of(f"avg(rating) FILTER (WHERE {rule})" for rule in subsets),
+    ).first()
+    return dict(zip(subsets, sizes, strict=True)), dict(zip(subsets, means, strict=True))
+
+
+def _terms_to_fit(variants: Sequence[Variant]) -> list[str]:
+    """All terms up to the last one in use. Movies and users are always counted, to tell cold rows."""
+    terms = list(TERM_KEYS)
+    in_use = {"user"}.union(*[variant.terms for variant in variants])
+    return terms[: max(map(terms.index, in_use)) + 1]
+
+
+def _add_term(fits: list[_Fit], penalties: list[Penalty | None]) -> tuple[list[_Fit], list[_Fit], list[_Fit]]:
+    """Lay out the next term's array: a row count per subset, then each distinct residual sum.
+
+    Returns:
+        The fits whose rows are counted, those whose residuals are summed, and all fits with the term.
+    """
+    counted = list({fit.subset: fit for fit in fits}.values())
+    summed = list(dict.fromkeys(fit for fit, penalty in zip(fits, penalties, strict=True) if penalty))
+    extended = []
+    for fit, penalty in zip(fits, penalties, strict=True):
+        sum_at = len(counted) + summed.index(fit) if penalty else -1
+        effect = _Effect(fit.subset, sum_at, penalty or Penalty())
+        extended.append(fit._replace(effects=(*fit.effects, effect)))
+    return counted, summed, extended
+
+
 def _with_item_sums(rows: DataFrame, items: Table, is_wide: bool) -> DataFrame:
     """Attach the movies' sums for all later passes, storing the result if it took a shuffle.
 

@@ -2,12 +2,12 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import HotKeys, find_hot_keys
 from starcast.session import SHUFFLE_PARTITIONS
-from starcast.sources.tables import Table, store
+from starcast.sources.tables import Table, measure, store
 
 # Spark applies its broadcast limit to compressed files, while tables are measured uncompressed.
 _COMPRESSION_RATIO = 4
@@ -34,6 +34,12 @@ def lookup(rows: DataFrame, *tables: Table, how: str = "left") -> DataFrame:
     return joined
 
 
+def keys_where(table: Table, condition: Column | str) -> Table:
+    """The keys of the rows that meet a condition, measured anew in case they are now few enough."""
+    kept = table.where(condition).select()
+    return kept if fits_broadcast(kept) else measure(kept.df, kept.key)
+
+
 def narrow_to(table: Table, rows: DataFrame) -> Table:
     """Cut a large table down to the keys of a small batch, so that it is scanned, not shuffled."""
     if fits_broadcast(table):

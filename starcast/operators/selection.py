@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.calendar import year_start
 from starcast.functions.statistics import mean_of_sums, rating_sums, standard_error_of_sums
-from starcast.operators.lookup import lookup
+from starcast.operators.lookup import keys_where, lookup
 from starcast.settings import CUTOFF_YEAR, FREQUENT_LABEL_PERCENT, FREQUENT_LABEL_ROWS
 from starcast.sources.tables import Table, store
 
@@ -42,7 +42,7 @@ def label_statistics(
 
 def with_frequent_label(rows: DataFrame, labels: Table) -> DataFrame:
     """Keep the rows whose label is frequent according to :func:`label_statistics`."""
-    kept = lookup(rows, labels.where("is_frequent").select(), how="semi")
+    kept = lookup(rows, keys_where(labels, "is_frequent"), how="semi")
     return kept.selectExpr(*rows.columns)
 
 
@@ -59,16 +59,17 @@ def dense_core(rows: DataFrame, min_pairs: int) -> tuple[Table, Table]:
     def tally(counts: DataFrame, key: str) -> Table:
         return store(counts, key, n_sparse=F.count_if(is_sparse))
 
-    def without(sparse: Table, partners: Table) -> Table:
+    def without_sparse(pruned: Table, partners: Table) -> Table:
         (key,) = partners.key
-        lost = lookup(pairs, sparse.select(), how="semi").groupBy(key).count()
+        lost = lookup(pairs, keys_where(pruned, is_sparse), how="semi").groupBy(key).count()
         remaining = partners.df.join(lost, key, "left")
         return tally(remaining.selectExpr(key, "n_pairs - coalesce(count, 0) AS n_pairs"), key)
 
-    left = {key: tally(pairs.groupBy(key).agg(F.count("*").alias("n_pairs")), key) for key in PAIR}
-    unsettled = {key for key in PAIR if left[key].metrics["n_sparse"]}
-    while unsettled:
-        key, other = PAIR if "user_id" in unsettled else reversed(PAIR)
-        left = {key: left[key].where(~is_sparse), other: without(left[key].where(is_sparse), left[other])}
-        unsettled = {other} if left[other].metrics["n_sparse"] else set()
-    return left["user_id"], left["item_id"]
+    users, items = (tally(pairs.groupBy(key).agg(F.count("*").alias("n_pairs")), key) for key in PAIR)
+    while True:
+        users, items = users.where(~is_sparse), without_sparse(users, items)
+        if not items.metrics["n_sparse"]:
+            return users, items
+        users, items = without_sparse(items, users), items.where(~is_sparse)
+        if not users.metrics["n_sparse"]:
+            return users, items

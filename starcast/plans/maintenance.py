@@ -64,7 +64,8 @@ def refresh_item_effects(
     """Keep the mean and the movie effects current from each movie's stored count and sum.
 
     Keeps ``movie_sums`` and ``history``, and writes all movies' final ``effects``. Returns the
-    history: after each batch, the state of the movies in that batch.
+    history: after each batch, the state of the movies in that batch. A month whose events reach several
+    runs is a batch in each.
     """
     folder = output_folder(spark, out_dir, "refresh_item_effects")
     state = IncrementalTable(
@@ -86,7 +87,7 @@ def refresh_item_effects(
     for batch in pending_batches(valid_events(spark, data_dir), state, folder):
         added = _count_and_sum(batch.events, "item_id")
         before = state.read().selectExpr("item_id", "0L AS n_added", "n", "total")
-        after = add_up("item_id")(before.union(added.select("item_id", "n", "n", "total")))
+        after = add_up("item_id")(before.union(added.selectExpr("item_id", "n AS n_added", "n", "total")))
         changed = effects(after).where("n_added > 0")
         # The state is committed last, so a batch that was cut short is still pending.
         history.merge(batch.name, changed.withColumn("batch_month", F.lit(batch.month)))

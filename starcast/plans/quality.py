@@ -30,6 +30,7 @@ def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     labels = PreparedRatings(spark, data_dir).labels.select("is_frequent")
     reached = F.when(~is_valid(), 0).when(~after_year(), 1).when(F.col("is_frequent"), 3).otherwise(2)
+    # ``reached`` is a position in FUNNEL_STAGES. A copy of it is grouped by too, to count the rows.
     counted = {"n_users": "user_id", "n_items": "item_id", "n_labels": "genres"}
 
     def funnel(rows: DataFrame) -> DataFrame:

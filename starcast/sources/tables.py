@@ -7,7 +7,8 @@ it is joined, and any totals the caller needs, without another job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 from threading import Thread
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, FloatType, StringType, StructType
 
 from starcast.session import concurrently
-from starcast.sources.files import replacing
-from starcast.sources.workspace import scratch_path
+from starcast.sources.files import TemporaryFolder, replacing
+from starcast.sources.workspace import scratch_path, shared_folder
 
 Key = str | Sequence[str]
 
@@ -87,6 +88,17 @@ def store(df: DataFrame, key: Key = (), **metrics: Column) -> Table:
     return Table(stored, _as_tuple(key), seen.pop("_rows"), seen.pop("_bytes"), seen)
 
 
+@contextmanager
+def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once into a scratch table that is removed as soon as the block ends."""
+    spark = df.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        yield publish(df, f"{folder.path}/rows")
+    finally:
+        folder.remove()
+
+
 def measure(df: DataFrame, key: Key) -> Table:
     """Take the size of a table that is in storage already."""
     n_rows, n_bytes = df.agg(*_size_aggregates(df.schema)).first()
