@@ -132,7 +132,7 @@ def fit_factors(rows: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) ->
     except TooManyIdsError:
         return fit_factors_by_joins(rows, settings)
     if matrix.n_rows == 0:
-        nothing = F.array().cast("array<float>").alias("factors")
+        nothing = F.lit(None).cast("array<float>").alias("factors")
         vectors = {side.kind: side.ids.select("n", nothing) for side in (matrix.users, matrix.items)}
         return FactorModel(settings, None, vectors)
 
