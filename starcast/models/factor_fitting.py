@@ -9,7 +9,6 @@ Spark ML's ALS does the work, with its two limits handled around it:
   vector. Their mean is the result.
 """
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,7 +36,7 @@ RATINGS_PER_PIECE = 100_000
 # on held-out ratings.
 MAX_DISAGREEMENT = 0.1
 # ALS keeps a block of ratings in one task's memory, and shuffles once per pair of blocks.
-MIN_BLOCK_RATINGS = 20_000
+MIN_BLOCK_RATINGS = 60_000
 MAX_BLOCK_RATINGS = 10_000_000
 
 
@@ -159,11 +158,11 @@ def fit_factors_by_joins(rows: DataFrame, settings: FactorSettings) -> FactorMod
     return FactorModel(settings, stored.metrics["mu"], {"user": users, "item": items})
 
 
-def run_als(triples: DataFrame, n_rows: int, settings: FactorSettings, share: float = 1) -> ALSModel:
-    """Fit Spark's ALS on about ``n_rows`` triples, in enough blocks to use a ``share`` of the cluster."""
+def run_als(triples: DataFrame, n_rows: int, settings: FactorSettings) -> ALSModel:
+    """Fit Spark's ALS on about ``n_rows`` triples, in blocks that use all cores and fit in a task."""
     spark = triples.sparkSession
     enable_checkpoints(spark)
-    cores = math.ceil(spark.sparkContext.defaultParallelism * share)
+    cores = spark.sparkContext.defaultParallelism
     blocks = max(min(cores, n_rows // MIN_BLOCK_RATINGS), n_rows // MAX_BLOCK_RATINGS + 1)
     als = ALS(
         rank=settings.dims,
