@@ -157,8 +157,9 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
     for term in _terms_to_fit(variants):
         counted, summed, fits = _add_term(fits, [variant.terms.get(term) for variant in variants])
         if term == "user":
-            rows = _with_item_sums(rows, sums["item"], is_wide=len(counted + summed) > 2 * MAX_LANES)
-        attached = lookup(rows, *[table for earlier, table in sums.items() if earlier != "item"])
+            rows = _arrange(rows, sums["item"], is_wide=len(counted + summed) > 2 * MAX_LANES)
+        missing = [earlier for earlier in sums if f"{TERM_KEYS[earlier]}_sums" not in rows.columns]
+        attached = lookup(rows, *[sums[earlier] for earlier in missing])
         sums[term] = store(_count_and_sum(attached, TERM_KEYS[term], counted, summed), TERM_KEYS[term])
     return BiasGrid(variants, sizes, fits, sums)
 
@@ -194,16 +195,16 @@ def _add_term(fits: list[_Fit], penalties: list[Penalty | None]) -> tuple[list[_
     return counted, summed, extended
 
 
-def _with_item_sums(rows: DataFrame, items: Table, is_wide: bool) -> DataFrame:
-    """Attach the movies' sums for all later passes, storing the result if it took a shuffle.
+def _arrange(rows: DataFrame, items: Table, is_wide: bool) -> DataFrame:
+    """Do once the shuffles that all later passes gain from.
 
-    A wide grid also brings each user's rows together. That is cheaper than shuffling a long array of
-    partial sums for every task that a user appears in.
+    The movies' sums are attached for good if they cannot be broadcast. A wide grid also brings each
+    user's rows together, which is cheaper than shuffling a long array of partial sums for every task
+    that a user appears in.
     """
-    attached = lookup(rows, items)
     if not fits_broadcast(items):
-        attached = store(attached).df
-    return store(cluster_by(attached, "user_id")).df if is_wide else attached
+        rows = store(lookup(rows, items)).df
+    return store(cluster_by(rows, "user_id")).df if is_wide else rows
 
 
 def _count_and_sum(rows: DataFrame, key: str, counted: list[_Fit], summed: list[_Fit]) -> DataFrame:

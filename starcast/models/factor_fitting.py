@@ -31,10 +31,10 @@ DEFAULT_SETTINGS = FactorSettings()
 
 # An id with more ratings than this is trained in pieces.
 RATINGS_PER_PIECE = 100_000
-# Pieces can drift apart if their partners rated little else. If their variance exceeds this share of
-# their squared length, the partners are solved again against the mean; below it that gains nothing
-# on held-out ratings.
-MAX_DISAGREEMENT = 0.1
+# Pieces can drift apart if their partners rated little else. A vector's squared length is about the
+# rating it predicts, so their variance is in stars. Above this much, the partners are solved again
+# against the mean; below it, that gains nothing on held-out ratings.
+MAX_DISAGREEMENT = 0.3
 # ALS keeps a block of ratings in one task's memory, and shuffles once per pair of blocks.
 MIN_BLOCK_RATINGS = 60_000
 MAX_BLOCK_RATINGS = 10_000_000
@@ -73,19 +73,19 @@ class Numbering:
         """Turn the vectors that ALS learned per piece into one per id, noting their ``disagreement``."""
         dims, key = settings.dims, self.ids.key
         pieces = self.pieces.df.join(learned.toDF("index", "learned"), "index")
-        merged = pieces.where("n_pieces = 1").selectExpr(*key, "n", "learned", "1D AS agreement")
+        merged = pieces.where("n_pieces = 1").selectExpr(*key, "n", "learned", "1D AS gain", "0D AS variance")
         if self.pieces.n_rows > self.ids.n_rows:
             mean = vector_of(f"avg(learned[{k}])" for k in range(dims)).alias("learned")
-            squared = dot("learned", "learned", dims)
+            squared, usual = dot("learned", "learned", dims), F.col("usual")
             means = pieces.where("n_pieces > 1").groupBy(*key, "n").agg(mean, F.avg(squared).alias("usual"))
-            agreement = F.when(squared > 0, squared / F.col("usual")).otherwise(1)
-            merged = merged.union(means.select(*key, "n", "learned", agreement))
+            # The gain gives a mean the length that its pieces had.
+            gain = F.when(squared > 0, usual / squared).otherwise(1)
+            merged = merged.union(means.select(*key, "n", "learned", gain, usual - squared))
 
-        # Dividing by the agreement gives a mean the length that its pieces had.
-        stretch = f"sqrt({double(settings.balanced().l2(self.kind) / settings.l2(self.kind))} / agreement)"
+        stretch = f"sqrt({double(settings.balanced().l2(self.kind) / settings.l2(self.kind))} * gain)"
         factors = vector_of(f"float({stretch} * learned[{k}])" for k in range(dims)).alias("factors")
-        vectors = merged.select(*key, "n", factors, "agreement")
-        return store(vectors, key, disagreement=1 - F.min("agreement")).select("n", "factors")
+        vectors = merged.select(*key, "n", factors, "variance")
+        return store(vectors, key, disagreement=F.max("variance")).select("n", "factors")
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,8 @@ def lookup(rows: DataFrame, *tables: Table, how: str = "left") -> DataFrame:
         how: ``left``, ``inner``, ``semi`` or ``anti``.
     """
     joined = rows
-    for table in tables:
+    # Broadcast tables come last, so that their columns do not travel through the shuffles.
+    for table in sorted(tables, key=fits_broadcast):
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table.df), list(table.key), how)
         else:
