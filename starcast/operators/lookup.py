@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import HotKeys, find_hot_keys
-from starcast.session import SHUFFLE_PARTITIONS
+from starcast.session import shuffle_partitions
 from starcast.sources.tables import Table, measure, store
 
 # Spark applies its broadcast limit to compressed files, while tables are measured uncompressed.
@@ -50,7 +50,7 @@ def narrow_to(table: Table, rows: DataFrame) -> Table:
 
 
 def fits_broadcast(table: Table) -> bool:
-    """Whether a table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether a table's uncompressed size is within four times ``spark.sql.autoBroadcastJoinThreshold``."""
     return table.n_bytes <= _hash_table_limit(table)
 
 
@@ -62,7 +62,7 @@ def _hash_table_limit(table: Table) -> int:
 
 def _shuffle_join(rows: DataFrame, table: Table, hot: HotKeys | None, how: str) -> DataFrame:
     # Hashing the table spares sorting the rows, but only sorting can spill to disk.
-    partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    partitions = shuffle_partitions(rows.sparkSession)
     strategy = "shuffle_hash" if table.n_bytes <= partitions * _hash_table_limit(table) else "merge"
     if hot is None:
         return rows.join(table.df.hint(strategy), list(table.key), how)

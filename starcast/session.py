@@ -1,7 +1,8 @@
 """Creating a Spark session, and running independent actions side by side in one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -20,6 +21,7 @@ SESSION_CONFIG = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -37,6 +39,26 @@ def build_session(name: str = "starcast", config: dict[str, str] | None = None)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many partitions the session spreads a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block when that action ends.
+
+    Otherwise they fill the executors' disks until a garbage collection happens to notice them. This
+    suits steps that write their results to tables, since those never read an earlier shuffle again.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

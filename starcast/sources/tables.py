@@ -7,8 +7,9 @@ it is joined, and any totals the caller needs, without another job.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass, field, replace
 from functools import partial
 from threading import Thread
@@ -20,7 +21,7 @@ from pyspark.sql.types import ArrayType, BinaryType, FloatType, StringType, Stru
 
 from starcast.session import concurrently
 from starcast.sources.files import TemporaryFolder, replacing
-from starcast.sources.workspace import scratch_path, shared_folder
+from starcast.sources.workspace import scratch_folder, scratch_scope
 
 Key = str | Sequence[str]
 
@@ -39,6 +40,7 @@ class Table:
         n_rows: The measured number of rows; an upper bound after :meth:`where`.
         n_bytes: The measured, uncompressed size.
         metrics: Further aggregates taken while writing.
+        folder: Where :func:`store` put the rows, if it did.
     """
 
     df: DataFrame
@@ -46,6 +48,7 @@ class Table:
     n_rows: int
     n_bytes: int
     metrics: dict[str, Any] = field(default_factory=dict)
+    folder: TemporaryFolder | None = None
 
     def select(self, *values: Column | str) -> Table:
         """Keep the key and ``values``, which must not be wider than the measured columns."""
@@ -77,7 +80,8 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
 def store(df: DataFrame, key: Key = (), **metrics: Column) -> Table:
     """Compute ``df`` once into a scratch table, taking its size and the aggregates ``metrics``."""
     spark = df.sparkSession
-    path = scratch_path(spark)
+    folder = scratch_folder(spark)
+    path = f"{folder.path}/rows"
     observation = Observation()
     aggregates = [*_size_aggregates(df.schema), *[value.alias(name) for name, value in metrics.items()]]
     writer = df.observe(observation, *aggregates).write
@@ -85,18 +89,31 @@ def store(df: DataFrame, key: Key = (), **metrics: Column) -> Table:
     writer.option("parquet.enable.dictionary", not key).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     seen = _await(observation) or stored.agg(*aggregates).first().asDict()
-    return Table(stored, _as_tuple(key), seen.pop("_rows"), seen.pop("_bytes"), seen)
+    return Table(stored, _as_tuple(key), seen.pop("_rows"), seen.pop("_bytes"), seen, folder)
+
+
+def release(*tables: Table) -> None:
+    """Remove scratch tables that will not be read again. Any other table is left alone."""
+    for table in tables:
+        if table.folder:
+            table.folder.remove()
+
+
+def store_result(spark: SparkSession, build: Callable[[], DataFrame], key: Key = ()) -> Table:
+    """Store what ``build`` returns, and remove all scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, build(), key)
 
 
 @contextmanager
 def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
     """Compute ``df`` once into a scratch table that is removed as soon as the block ends."""
-    spark = df.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    table = store(df)
     try:
-        yield publish(df, f"{folder.path}/rows")
+        yield table.df
     finally:
-        folder.remove()
+        release(table)
 
 
 def measure(df: DataFrame, key: Key) -> Table:

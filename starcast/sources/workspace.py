@@ -44,13 +44,14 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path for an intermediate table.
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder for an intermediate table.
 
-    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    Unless it is removed sooner, it lasts until the enclosing :func:`scratch_scope` ends, or else the
+    application.
     """
-    folder = _scope.get() or _session_scratch(spark, shared_folder(spark))
-    return f"{folder.path}/{uuid4().hex}"
+    parent = _scope.get() or _session_scratch(spark, shared_folder(spark))
+    return TemporaryFolder(spark, parent.path)
 
 
 @contextmanager
