@@ -35,7 +35,8 @@ def assign_shards(docs: DataFrame, n_shards: int, source: str = "source", seed:
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, not {n_shards}")
     n_rows = max(docs.count(), 1)
-    n_ranges = max(RANGES_PER_PARTITION * shuffle_partitions(docs.sparkSession), n_rows // ROWS_PER_RANGE)
+    n_parts = shuffle_partitions(docs.sparkSession)
+    n_ranges = max(RANGES_PER_PARTITION * n_parts, n_rows // ROWS_PER_RANGE)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _HASH_BITS)
     others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
     rows = docs.select(
@@ -45,12 +46,17 @@ def assign_shards(docs: DataFrame, n_shards: int, source: str = "source", seed:
         F.struct("*").alias("row"),
     ).withColumn("hash_range", F.expr(f"draw DIV {2**_HASH_BITS // n_ranges + 1}"))
 
-    cell = ["stratum", "hash_range"]
-    positions = _positions(store(rows.groupBy(*cell).agg(F.count("*").alias("n"))).df, n_ranges, seed)
-    rank = F.row_number().over(Window.partitionBy(*cell).orderBy("draw", "tie_break"))
+    def in_parts(df: DataFrame) -> DataFrame:
+        # A row's draw is close to its fractional rank, so a task with adjacent ranges writes to few shards.
+        parted = df.selectExpr("*", f"int(hash_range * {n_parts} DIV {n_ranges}) AS part")
+        return parted.repartitionById(n_parts, "part")
+
+    cells = store(rows.groupBy("stratum", "hash_range").agg(F.count("*").alias("n"))).df
+    cell = ["part", "stratum", "hash_range"]
     placed = (
-        rows.withColumn("rank", rank)
-        .join(positions.hint("merge"), cell)
+        in_parts(rows)
+        .withColumn("rank", F.row_number().over(Window.partitionBy(*cell).orderBy("draw", "tie_break")))
+        .join(in_parts(_positions(cells, n_ranges, seed)).hint("merge"), cell)
         .selectExpr("row", "element_at(positions, rank) AS position")
         .selectExpr("*", f"position * {n_shards} DIV {n_rows} AS shard")
     )

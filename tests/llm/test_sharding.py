@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.sharding import assign_shards, write_shards
 from tests.llm.support import bag, documents, odd_rows
+from tests.support import physical_plan
 
 
 def mixed_corpus(spark, partitions):
@@ -42,11 +44,16 @@ def test_only_the_seed_changes_the_result(spark, shuffling_spark):
     assert first != bag(assign_shards(mixed_corpus(spark, 1), 7, seed=1))
 
 
+def test_whole_rows_are_shuffled_once_and_never_pass_through_python(shuffling_spark):
+    plan = physical_plan(assign_shards(mixed_corpus(shuffling_spark, 2), 7))
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
+    assert not re.search("Python|Arrow|Pandas", plan)
+
+
 @pytest.mark.parametrize(("rows", "n_shards"), [(odd_rows(), 3), (odd_rows(), 40), ([], 3)])
 def test_odd_rows_and_all_columns_reach_the_files(spark, tmp_path, rows, n_shards):
     docs = documents(spark, rows)
     sharded = assign_shards(docs, n_shards)
-    assert "Python" not in sharded._jdf.queryExecution().executedPlan().toString()
     written = write_shards(sharded, str(tmp_path / "shards"))
     columns = [name for name in docs.columns if name not in ("shard", "attributes")]
     assert bag(written, *columns) == bag(docs, *columns)
