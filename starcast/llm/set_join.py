@@ -4,11 +4,16 @@
 it probes. A crowd of near copies shares buckets, so that alone would still yield all its pairs. But a pair
 whose sets are known to be connected changes no component. So each set is first tested against the most
 typical member of each bucket that it probes, which connects most of a crowd. Then all candidates between
-different components are tested, from the side of the smaller one.
+different components are tested, from the side of the smaller one. Those candidates never become rows: sets
+that look alike are *hosts* in tiles of bounded size, a *guest* is sent once to each tile that lists one of
+its buckets, and there it stops testing a component at the first link.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +29,11 @@ from starcast.llm.words import flat_bytes
 from starcast.operators.lookup import lookup
 from starcast.sources.tables import Table, store
 
-# A verifying task holds sets with about this many elements in all, and streams their candidates past them.
+# A verifying task holds sets with about this many elements in all, and streams their guests past them.
 ELEMENTS_PER_TILE = 500_000
 
 _SIGNATURES_PER_ELEMENT = 3
+_LINKS_PER_BATCH = 10_000
 
 
 def similar_components(sets: DataFrame, percent: int) -> Table:
@@ -41,80 +47,105 @@ def similar_components(sets: DataFrame, percent: int) -> Table:
     rows = sets.select("node", "size", "typicality", "elements")
     n_signatures = F.col("size") * _SIGNATURES_PER_ELEMENT
     allocated = join_counts(rows, n_signatures, partial(_signatures, percent), partial(_allocate, percent), schema).df
-    probes = allocated.select("node", "size", F.explode("probes").alias("bucket"))
+    probes = allocated.select("node", F.explode("probes").alias("bucket"))
     listed = allocated.select("node", "size", "typicality", F.explode("listings").alias("bucket"))
     listings = store(lookup(listed, store(probes.select("bucket").distinct(), "bucket"), how="semi")).df
 
-    leaders = listings.groupBy("bucket").agg(F.max_by("node", "typicality").alias("leader"))
-    met = lookup(probes, store(leaders, "bucket"), how="inner").groupBy("node", "leader").count()
-    followed = store(met).df
-    first_pairs = followed.where("node != leader").selectExpr("node AS tile", "node AS host", "leader AS guest")
-    roots = connected_components(_verify(first_pairs, sets, percent))
-
-    remaining = _pairs_across(probes, listings, with_root(allocated.select("node"), roots), percent)
-    if not remaining.n_rows:
+    led = listings.groupBy("bucket").agg(F.max_by("node", "typicality").alias("leader"), F.count("*").alias("crowd"))
+    leaders = store(led, "bucket")
+    met = lookup(probes, leaders.select("leader"), how="inner").where("node != leader")
+    pairs = store(met.select("node", "leader").distinct()).df
+    # Each set is the only host of a tile of its own, and its leaders are the guests.
+    hosts = pairs.selectExpr("node AS tile", "node", "1L AS weight", "node AS root", "0L AS bucket").distinct()
+    guests = pairs.selectExpr("node AS tile", "leader AS node", "0L AS weight", "leader AS root", "0L AS bucket")
+    roots = connected_components(_verify(hosts, guests, sets, percent))
+
+    labels = _labels(lookup(listings, leaders, how="inner"), roots)
+    rank = F.struct("weight", "root")
+    hosts = store(lookup(listings.select("bucket", "node"), labels)).df
+    parties = hosts.groupBy("bucket", "tile").agg(F.max(rank).alias("top"))
+    # A set that is listed in no probed bucket has no partner, because a partner would have found it.
+    seekers = lookup(probes, labels.select("weight", "root"), how="inner")
+    guests = store(seekers.join(parties, "bucket").where(rank < F.col("top")))
+    if not guests.n_rows:
         return roots
-    tiles = _tiles(followed, allocated)
-    links = store(_verify(lookup(remaining.df, tiles, how="inner"), sets, percent))
+    visited = store(guests.df.select("bucket", "tile").distinct(), ["bucket", "tile"])
+    links = store(_verify(lookup(hosts, visited, how="semi"), guests.df, sets, percent))
     return connected_components(roots.df.union(links.df)) if links.n_rows else roots
 
 
-def _pairs_across(probes: DataFrame, listings: DataFrame, rooted: DataFrame, percent: int) -> Table:
-    """Each ``guest`` with each ``host`` of fitting size that it finds in a larger component than its own."""
-    weights = store(rooted.groupBy("root").agg(F.count("*").alias("weight")), "root")
-    labels = store(lookup(rooted, weights), "node")
-    # A bucket matters only if a set probes it from below the heaviest component that is listed there.
-    rank = F.struct("weight", "root").alias("rank")
-    hosts = store(lookup(listings.drop("typicality"), labels)).df
-    heaviest = hosts.groupBy("bucket").agg(F.max("weight").alias("most"), F.max("root").alias("last_root"))
-    guests = lookup(lookup(probes, labels), store(heaviest, "bucket"), how="inner")
-    guests = store(guests.where("weight < most OR root < last_root").select("bucket", "node", "size", rank)).df
-
-    # Going by way of the components in a bucket skips the guest's own without pairing it with them.
-    wanted = store(lookup(hosts, store(guests.select("bucket").distinct(), "bucket"), how="semi")).df
-    parties = wanted.select("bucket", "weight", "root").distinct()
-    visits = guests.join(parties, "bucket").where(F.col("rank") < F.struct("weight", "root"))
-    pairs = visits.selectExpr("bucket", "root", "node AS guest", "size AS guest_size").join(wanted, ["bucket", "root"])
-    fitting = pairs.where(100 * F.least("size", "guest_size") >= percent * F.greatest("size", "guest_size"))
-    return store(fitting.selectExpr("node AS host", "guest").distinct())
-
-
-def _tiles(followed: DataFrame, sets: DataFrame) -> Table:
-    """A ``tile`` for each ``host``. Sets that follow one leader have the same guests, so they share tiles."""
-    families = followed.groupBy("node").agg(F.max(F.struct("count", "leader"))["leader"].alias("family"))
-    members = store(families.join(sets.select("node", "size"), "node")).df
+def _labels(listings: DataFrame, roots: Table) -> Table:
+    """Per listed set, its component's ``root`` and ``weight`` in such sets, and the ``tile`` where it is a host.
+
+    Sets share tiles if the leaders of their most crowded buckets are connected, so a crowded bucket is
+    spread over as few tiles as can hold it.
+    """
+    leaders = listings.groupBy("node", "size").agg(F.max_by("leader", "crowd")).toDF("member", "size", "node")
+    families = store(with_root(leaders, roots).selectExpr("member AS node", "size", "root AS family")).df
+    members = store(with_root(families, roots)).df
+    weights = store(members.groupBy("root").agg(F.count("*").alias("weight")), "root")
     n_tiles = members.groupBy("family").agg(F.ceil(F.sum("size") / ELEMENTS_PER_TILE).alias("n_tiles"))
     tile = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_tiles")).alias("tile")
-    return store(lookup(members, store(n_tiles, "family")).select(F.col("node").alias("host"), tile), "host")
+    labelled = lookup(members, weights, store(n_tiles, "family"))
+    return store(labelled.select("node", "weight", "root", tile), "node")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar enough. A guest is sent once to a ``tile`` however many hosts it has there."""
-    hosts = pairs.selectExpr("tile", "host AS node").distinct()
-    guests = pairs.groupBy("tile", F.col("guest").alias("node")).agg(F.collect_list("host").alias("hosts"))
-    rows = hosts.unionByName(guests, allowMissingColumns=True).join(sets.select("node", "elements"), "node")
-    arranged = rows.repartition("tile").sortWithinPartitions("tile", F.col("hosts").isNotNull())
+def _verify(hosts: DataFrame, guests: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the roots of guests and of similar hosts of higher rank that share a tile and a bucket."""
+    place = ["tile", "node", "weight", "root"]
+    both = hosts.select(*place, "bucket", F.lit(False)).union(guests.select(*place, "bucket", F.lit(True)))
+    listed = both.toDF(*place, "bucket", "is_guest").groupBy(*place, "is_guest")
+    rows = listed.agg(F.collect_list("bucket").alias("buckets")).join(sets.select("node", "elements"), "node")
+    arranged = rows.repartition("tile").sortWithinPartitions("tile", "is_guest")
     return arranged.mapInArrow(partial(_compare, percent), "host bigint, guest bigint")
 
 
 def _compare(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tile, residents = None, {}
-    for batch in batches:
-        links = []
-        for row in batch.to_pylist():
-            if row["tile"] != tile:
-                tile, residents = row["tile"], {}
-            own = np.frombuffer(row["elements"], np.uint64)
-            if row["hosts"] is None:
-                residents[row["node"]] = own
+    def links() -> Iterator[tuple[int, int]]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (_, are_guests), party in groupby(rows, itemgetter("tile", "is_guest")):
+            if not are_guests:
+                tile = _Tile(list(party))
                 continue
-            others = [residents[host] for host in row["hosts"]]
-            sizes, elements = np.array([len(other) for other in others]), np.concatenate(others)
+            for guest in party:
+                yield from ((root, guest["root"]) for root in tile.linked_roots(guest, percent))
+
+    for found in batched(links(), _LINKS_PER_BATCH):
+        yield pa.record_batch(list(np.array(found, np.int64).T), ["host", "guest"])
+
+
+class _Tile:
+    """The hosts of one tile, by bucket."""
+
+    def __init__(self, hosts: list[dict]):
+        self.sets = [np.frombuffer(host["elements"], np.uint64) for host in hosts]
+        self.sizes = np.array([len(elements) for elements in self.sets])
+        self.weights, self.roots = np.array([(host["weight"], host["root"]) for host in hosts]).T
+        listed = defaultdict(list)
+        for place, host in enumerate(hosts):
+            for bucket in host["buckets"]:
+                listed[bucket].append(place)
+        self.listed = {bucket: np.array(places) for bucket, places in listed.items()}
+
+    def linked_roots(self, guest: dict, percent: int) -> Iterator[int]:
+        """The components above the guest's own in which it has a partner."""
+        own = np.frombuffer(guest["elements"], np.uint64)
+        is_open = np.zeros(len(self.sets), bool)
+        for bucket in guest["buckets"]:
+            is_open[self.listed[bucket]] = True
+        is_open &= (self.weights > guest["weight"]) | (self.weights == guest["weight"]) & (self.roots > guest["root"])
+        is_open &= 100 * np.minimum(self.sizes, len(own)) >= percent * np.maximum(self.sizes, len(own))
+        n_tested = 1
+        while is_open.any():
+            n_tested *= 4
+            tested = np.flatnonzero(is_open)[:n_tested]
+            is_open[tested] = False
+            sizes, elements = self.sizes[tested], np.concatenate([self.sets[place] for place in tested])
             is_shared = np.take(own, np.searchsorted(own, elements), mode="clip") == elements
             shared = list_sums(is_shared, offsets_of(sizes))
-            similar = np.flatnonzero(100 * shared >= percent * (len(own) + sizes - shared))
-            links += [(row["hosts"][at], row["node"]) for at in similar]
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["host", "guest"])
+            for root in set(self.roots[tested[100 * shared >= percent * (len(own) + sizes - shared)]].tolist()):
+                is_open &= self.roots != root
+                yield root
 
 
 def _segments(sets: pa.RecordBatch, percent: int) -> Segments:
