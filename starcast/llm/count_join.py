@@ -26,7 +26,7 @@ from starcast.session import short_lived_shuffles, shuffle_partitions
 from starcast.sources.tables import Table, store, store_result
 
 # About this many keys are in a task's memory at once, be they a block's or a range's.
-KEYS_PER_GROUP = 1_500_000
+KEYS_PER_GROUP = 800_000
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
