@@ -1,7 +1,7 @@
 """Encoding texts as SentencePiece ids with the ``tokenizers`` library, and decoding them again.
 
 No piece can span two bytes that are never neighbours inside a piece. Texts are cut at all such places,
-which leaves mostly words, and each distinct fragment of a batch is encoded once, on several threads. That
+which leaves mostly words, and a task encodes each distinct fragment once, on several threads. That
 is also what makes it affordable to check every fragment against the ``sentencepiece`` library.
 """
 
@@ -22,8 +22,6 @@ from starcast.llm.words import as_binary, by_portions, flat_bytes, preceding
 from starcast.sources.files import read_bytes
 
 THREADS = 2
-# The more text is encoded at once, the more fragments repeat.
-ENCODED_BYTES = 2**23
 # A task forgets the fragments that it has encoded when they are more than this.
 REMEMBERED_FRAGMENTS = 500_000
 
@@ -50,7 +48,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, threads: int = THREADS)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         encoder = _Encoder(model, threads)
-        return (by_portions(encoder.encode, texts, ENCODED_BYTES) for texts in batches)
+        return (by_portions(encoder.encode, texts) for texts in batches)
 
     encoded = encode(F.make_valid_utf8("text"))
     columns = {name: encoded[name] for name in ("token_ids", "parity", "round_trip")}

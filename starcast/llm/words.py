@@ -126,11 +126,9 @@ def in_portions(
         yield from (batch[rows] for rows in portions(_sizes(batch[column]), limit))
 
 
-def by_portions(
-    function: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = PORTION_BYTES
-) -> pa.Array:
-    """Apply a function that gives one value per text to about ``limit`` bytes at a time."""
-    return pa.concat_arrays([function(texts[rows]) for rows in portions(_sizes(texts), limit)])
+def by_portions(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    """Apply a function that gives one value per text to about :data:`PORTION_BYTES` at a time."""
+    return pa.concat_arrays([function(texts[rows]) for rows in portions(_sizes(texts), PORTION_BYTES)])
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:
