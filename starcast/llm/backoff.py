@@ -55,6 +55,8 @@ def backoff_scores(
         partial(_explode, order),
         partial(_score, order, backoff),
         "doc_id bigint, n_words bigint, n_matched bigint, n_unknown bigint, log10_score double",
+        # The n-grams of each length above one take about as much room as the corpus itself.
+        passes=max(order - 1, 1),
     )
     return scored.df.withColumn("log10_per_word", F.try_divide("log10_score", "n_words"))
 

@@ -22,17 +22,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import list_sums, portions, run_offsets, stable_order
+from starcast.operators.reports import union_all
 from starcast.session import short_lived_shuffles, shuffle_partitions
 from starcast.sources.tables import Table, store, store_result
 
 # About this many keys are in a task's memory at once, be they a block's or a range's.
 KEYS_PER_GROUP = 800_000
 
+_PARCELS = "hash_range bigint, block bigint, keys binary, counts binary"
+_ANSWERS = "hash_range bigint, block bigint, counts binary"
+
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 
-def join_counts(rows: DataFrame, n_keys: Column, keys_of: KeysOf, finish: Finish, schema: str) -> Table:
+def join_counts(
+    rows: DataFrame, n_keys: Column, keys_of: KeysOf, finish: Finish, schema: str, passes: int = 1
+) -> Table:
     """Count keys over all ``rows``, and hand each block of rows the totals of its own keys.
 
     Args:
@@ -42,6 +48,8 @@ def join_counts(rows: DataFrame, n_keys: Column, keys_of: KeysOf, finish: Finish
             row per key of what it adds to each of the key's counters.
         finish: Gives a block's result from its rows and a matrix of the same shape with the totals.
         schema: The columns that ``finish`` returns.
+        passes: In how many turns the ranges are served. Each turn reads the blocks again, but only its
+            own parcels are on disk at a time.
     """
     spark = rows.sparkSession
 
@@ -49,17 +57,15 @@ def join_counts(rows: DataFrame, n_keys: Column, keys_of: KeysOf, finish: Finish
         packed = rows.withColumn("_n_keys", n_keys + 1).mapInArrow(_pack, "n_keys bigint, rows binary")
         blocks = store(packed.withColumn("block", F.monotonically_increasing_id()), n_keys=F.sum("n_keys"))
         n_ranges = max(shuffle_partitions(spark), (blocks.metrics["n_keys"] or 0) // KEYS_PER_GROUP)
-        parcels = blocks.df.mapInArrow(
-            partial(_send, keys_of, n_ranges), "hash_range bigint, block bigint, keys binary, counts binary"
-        )
-        totals = "hash_range bigint, block bigint, counts binary"
-        answers = store(parcels.groupBy("hash_range").applyInArrow(_answer, totals))
+        turns = [range(n_ranges * turn // passes, n_ranges * (turn + 1) // passes) for turn in range(passes)]
+        parcels = [blocks.df.mapInArrow(partial(_send, keys_of, n_ranges, served), _PARCELS) for served in turns]
+        answers = union_all(store(sent.groupBy("hash_range").applyInArrow(_answer, _ANSWERS)).df for sent in parcels)
 
         def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
             batch = _unpack(block["rows"][0])
             return pa.Table.from_batches([finish(batch, _totals(*keys_of(batch), replies))])
 
-        return blocks.df.groupBy("block").cogroup(answers.df.groupBy("block")).applyInArrow(receive, schema)
+        return blocks.df.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
 
     with short_lived_shuffles(spark):
         return store_result(spark, build)
@@ -81,13 +87,18 @@ def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_py(), options=options).read_next_batch()
 
 
-def _send(keys_of: KeysOf, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(keys_of: KeysOf, n_ranges: int, served: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def range_of(keys: np.ndarray) -> np.ndarray:
+        return ((keys >> 32) * n_ranges >> 32).view(np.int64)
+
     for batch in batches:
         for block, rows in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
             keys, counts = keys_of(_unpack(rows))
-            order, runs = _group(keys)
-            keys, counts = keys[order[runs[:-1]]], list_sums(counts[order].astype(np.int64), runs)
-            range_of_key = ((keys >> 32) * n_ranges >> 32).view(np.int64)
+            range_of_key = range_of(keys)
+            due = np.flatnonzero((served.start <= range_of_key) & (range_of_key < served.stop))
+            order, runs = _group(keys[due])
+            keys, counts = keys[due[order[runs[:-1]]]], list_sums(counts[due[order]].astype(np.int64), runs)
+            range_of_key = range_of(keys)
             cuts = run_offsets(range_of_key)
             parcels = [slice(start, end) for start, end in pairwise(cuts)]
             if parcels:
