@@ -1,7 +1,8 @@
 """From raw documents to token ids: toxic, duplicated and contaminated text goes, and the rest is encoded.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, where it
-finds labels and the benchmark. All but the last return the columns that they were given.
+finds labels and the benchmark. All but the last return the columns that they were given. Unless the
+session sets a size for the batches that go to Python, the stages set a small one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,19 @@ from starcast.session import short_lived_shuffles
 from starcast.sources.tables import publish, release, store
 from starcast.sources.workspace import output_folder
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7_500_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier of the folder's labels finds toxic. Null and empty texts stay."""
+    _limit_batches(spark)
     return docs.where(jobs.toxicity_model(spark, sf_dir).score() < toxicity.THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of near copies. Texts without words all stay."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -34,6 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document goes if only white space is left of it. One that loses nothing stays as it is, even if its
     text is null or empty.
     """
+    _limit_batches(spark)
     cut = remove_repeats(_beside_whole_row(docs))
     is_whole = F.size("spans") == 0
     changed = {"text": F.col("text"), "n_chars": F.when(is_whole, F.col("row.n_chars")).otherwise(F.length("text"))}
@@ -43,12 +50,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a test item of the folder's benchmark. Null and empty texts stay."""
+    _limit_batches(spark)
     found = find_leaks(_beside_whole_row(docs), jobs.benchmark_items(spark, sf_dir))
     return found.where("NOT contaminated").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's SentencePiece ids and their checks: no ids for an empty text, and null for null."""
+    _limit_batches(spark)
     return encode_documents(docs, jobs.piece_model(spark))
 
 
@@ -79,6 +88,12 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return corpus
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """A batch of texts is held several times over on both sides, in buffers that are never given back."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _beside_whole_row(docs: DataFrame) -> DataFrame:
     """What an operator reads, beside the ``row``, whose columns it then cannot replace."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import GOLDEN, list_sums, mix, offsets_of, owners, ranges
 from starcast.llm.corpus import sample_texts
-from starcast.llm.words import Words, by_portions, split_terms
+from starcast.llm.words import Words, by_portions, in_portions, split_terms
 
 THRESHOLD = 0.5
 
@@ -173,14 +173,12 @@ class _Bags:
 
     @classmethod
     def of(cls, texts: pa.Array, settings: ToxicitySettings) -> "_Bags":
-        words = split_terms(texts)
-        word, n_distinct, subwords, offsets = _vocabulary(words, settings)
-        n_subwords = list_sums(np.diff(offsets)[word], words.offsets)
-        cells, counts = np.unique(words.text_of_word * n_distinct + word, return_counts=True)
-        text, word = np.divmod(cells, max(n_distinct, 1))
-        subwords, buckets = pd.factorize(subwords)
-        word_offsets = offsets_of(np.bincount(text, minlength=len(texts)))
-        return cls(buckets, word, counts / n_subwords[text], word_offsets, subwords, offsets)
+        parts = [_bag_columns(part["text"], settings) for part in in_portions([pa.record_batch({"text": texts})])]
+        words, shares, n_words, vocabulary, subwords, n_subwords = map(np.concatenate, zip(*parts, strict=True))
+        vocabulary, first = np.unique(vocabulary, return_index=True)
+        subwords, buckets = pd.factorize(subwords[ranges(offsets_of(n_subwords)[first], n_subwords[first])])
+        numbered = np.searchsorted(vocabulary, words)
+        return cls(buckets, numbered, shares, offsets_of(n_words), subwords, offsets_of(n_subwords[first]))
 
     def average(self, per_bucket: np.ndarray) -> np.ndarray:
         """Per text, the mean of a value over its subwords."""
@@ -194,8 +192,20 @@ class _Bags:
         return np.bincount(self.subwords, np.repeat(per_word, np.diff(self.subword_offsets)))
 
 
-def _vocabulary(words: Words, settings: ToxicitySettings) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
-    """Which distinct word each word is, their number, and their subwords' buckets with offsets by word."""
+def _bag_columns(texts: pa.Array, settings: ToxicitySettings) -> tuple[np.ndarray, ...]:
+    """Each text's distinct words with their shares and number, and the vocabulary with its subwords and theirs."""
+    words = split_terms(texts)
+    word, vocabulary, subwords, offsets = _vocabulary(words, settings)
+    n_subwords = np.diff(offsets)
+    sizes = list_sums(n_subwords[word], words.offsets)
+    cells, counts = np.unique(words.text_of_word << 32 | word, return_counts=True)
+    text, word = cells >> 32, cells & 0xFFFFFFFF
+    n_words = np.bincount(text, minlength=len(texts))
+    return vocabulary[word], counts / sizes[text], n_words, vocabulary, subwords.astype(np.int32), n_subwords
+
+
+def _vocabulary(words: Words, settings: ToxicitySettings) -> tuple[np.ndarray, ...]:
+    """Which distinct word each word is, their hashes, and their subwords' buckets with offsets by word."""
     word, hashes = pd.factorize(words.hashes())
     example = np.empty(len(hashes), np.int64)
     example[word] = np.arange(len(word))
@@ -218,4 +228,4 @@ def _vocabulary(words: Words, settings: ToxicitySettings) -> tuple[np.ndarray, i
     table = np.stack([hashes[owner], *grams[settings.shortest - 1 :]], axis=1)
     fits = np.stack([room == n_letters[owner], *[room >= length for length in lengths]], axis=1)
     offsets = offsets_of(list_sums(fits.sum(axis=1), offsets_of(n_letters)))
-    return word, len(hashes), (table[fits] % settings.buckets).view(np.int64), offsets
+    return word, hashes, (table[fits] % settings.buckets).view(np.int64), offsets
