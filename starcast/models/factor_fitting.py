@@ -1,179 +1,156 @@
-"""Learning a factorization by alternating least squares (ALS).
+"""Learning a factorization by alternating least squares (ALS), in the same way at every size.
 
-Spark ML's ALS does the work, with its two limits handled around it:
-
-* It takes 32-bit ids, so users and movies are numbered densely. If there are too many even for that,
-  the same alternation runs as joins and sums on the original ids, which is slower but has no limit.
-* It holds all ratings of an id in one task, so a very large id is trained as several pieces. Each piece
-  sees a random share of the id's ratings and, since the penalty is per rating, estimates the same
-  vector. Their mean is the result.
+Users and movies are hashed into blocks by their 64-bit ids, and the ratings are laid out per block once.
+Half a pass is then one shuffle, in which a vector goes once to each block that needs it. The ratings of a
+hot id stay with its partners, whose blocks send it partial normal equations; these are added up and solved
+once. So neither the blocks nor what counts as hot changes a vector beyond rounding.
 """
 
-from dataclasses import dataclass
+import math
+import pickle
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS, ALSModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.errors import TooManyIdsError
-from starcast.functions.statistics import double
-from starcast.functions.vectors import dot, vector_of
+from starcast.functions.vectors import from_matrix, vector_of
+from starcast.models.factor_blocks import Block, Cells
 from starcast.models.factorization import KINDS, PARTNER, FactorModel, FactorSettings
-from starcast.operators.indexing import dense_index
-from starcast.operators.least_squares import best_vectors
 from starcast.operators.lookup import lookup
 from starcast.session import concurrently
-from starcast.sources.tables import Table, store
-from starcast.sources.workspace import enable_checkpoints
+from starcast.sources.tables import Table, release, store
 
 DEFAULT_SETTINGS = FactorSettings()
 
-# An id with more ratings than this is trained in pieces.
-RATINGS_PER_PIECE = 100_000
-# Pieces can drift apart if their partners rated little else. A vector's squared length is about the
-# rating it predicts, so their variance is in stars. Above this much, the partners are solved again
-# against the mean; below it, that gains nothing on held-out ratings.
-MAX_DISAGREEMENT = 0.3
-# ALS keeps a block of ratings in one task's memory, and shuffles once per pair of blocks.
-MIN_BLOCK_RATINGS = 60_000
-MAX_BLOCK_RATINGS = 10_000_000
-
-
-@dataclass(frozen=True)
-class Numbering:
-    """The users, or the movies, numbered for ALS.
-
-    Attributes:
-        kind: ``user`` or ``item``.
-        ids: Each id with its ``n`` ratings.
-        pieces: Each ``piece`` of an id's ``n_pieces``, with its ``index``. These are consecutive.
-    """
-
-    kind: str
-    ids: Table
-    pieces: Table
+# An id with more partners than this holds only its ratings with still larger ids: at most the square
+# root of all ratings.
+HOT_PARTNERS = 100_000
+# Blocks use all cores if they can have this many cells each, and never have more than that on average.
+MIN_BLOCK_CELLS = 40_000
+MAX_BLOCK_CELLS = 250_000
+# The lineage is cut after this many half passes.
+STEPS_PER_TABLE = 10
 
-    @classmethod
-    def of(cls, rows: DataFrame, kind: str) -> "Numbering":
-        """Number the ids of one kind in ``rows``."""
-        key = f"{kind}_id"
-        sums = rows.groupBy(key).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        ids = store(sums, key, n_rows=F.sum("n"), mu=F.expr("sum(total) / sum(n)"))
-        counted = ids.df.selectExpr(key, "n", f"ceil(n / {RATINGS_PER_PIECE}) AS n_pieces")
-        split = counted.withColumn("piece", F.expr("explode(sequence(0L, n_pieces - 1))"))
-        return cls(kind, ids, dense_index(split, [key, "piece"], "index"))
-
-    def index_ranges(self) -> Table:
-        """Per id, the first of its indexes and their number, as ``<kind>_range``."""
-        first = self.pieces.where("piece = 0").keyed_by(self.ids.key)
-        return first.select(F.struct("index", "n_pieces").alias(f"{self.kind}_range"))
-
-    def merge(self, learned: DataFrame, settings: FactorSettings) -> Table:
-        """Turn the vectors that ALS learned per piece into one per id, noting their ``disagreement``."""
-        dims, key = settings.dims, self.ids.key
-        pieces = self.pieces.df.join(learned.toDF("index", "learned"), "index")
-        merged = pieces.where("n_pieces = 1").selectExpr(*key, "n", "learned", "1D AS gain", "0D AS variance")
-        if self.pieces.n_rows > self.ids.n_rows:
-            mean = vector_of(f"avg(learned[{k}])" for k in range(dims)).alias("learned")
-            squared, usual = dot("learned", "learned", dims), F.col("usual")
-            means = pieces.where("n_pieces > 1").groupBy(*key, "n").agg(mean, F.avg(squared).alias("usual"))
-            # The gain gives a mean the length that its pieces had.
-            gain = F.when(squared > 0, usual / squared).otherwise(1)
-            merged = merged.union(means.select(*key, "n", "learned", gain, usual - squared))
-
-        stretch = f"sqrt({double(settings.balanced().l2(self.kind) / settings.l2(self.kind))} * gain)"
-        factors = vector_of(f"float({stretch} * learned[{k}])" for k in range(dims)).alias("factors")
-        vectors = merged.select(*key, "n", factors, "variance")
-        return store(vectors, key, disagreement=F.max("variance")).select("n", "factors")
+_LETTERS = "block bigint, vectors binary, ids binary, sums binary, sender bigint"
 
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Ratings numbered for ALS.
+    """Ratings laid out for several fits, each on a subset of them.
 
     Attributes:
-        triples: ``row_id``, the 32-bit ``user`` and ``item`` of the row's pieces, and ``rating``.
-        users: How users are numbered.
-        items: How movies are numbered.
+        blocks: For ``user`` and ``item``, a table with a row per block.
+        means: Each fit's mean rating; None if it has no rows.
     """
 
-    triples: DataFrame
-    users: Numbering
-    items: Numbering
+    blocks: dict[str, Table]
+    means: list[float | None]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "RatingMatrix":
-        """Number the users and movies of ``rows``."""
-        users, items = concurrently(rows.sparkSession, *[partial(Numbering.of, rows, k) for k in KINDS])
-        chosen = [
-            f"int({kind}_range.index + pmod(xxhash64(row_id, '{kind}'), {kind}_range.n_pieces)) AS `{kind}`"
-            for kind in KINDS
-        ]
-        numbered = lookup(rows, users.index_ranges(), items.index_ranges())
-        return cls(numbered.selectExpr("row_id", *chosen, "rating"), users, items)
-
-    @property
-    def n_rows(self) -> int:
-        """The number of ratings."""
-        return self.items.ids.metrics["n_rows"] or 0
-
-    @property
-    def mu(self) -> float | None:
-        """Their mean."""
-        return self.items.ids.metrics["mu"]
+    def of(cls, rows: DataFrame, fits_on: Sequence[str] = ("true",)) -> "RatingMatrix":
+        """Lay out ``rows`` for a fit on those that meet each SQL condition."""
+        spark = rows.sparkSession
+        counts = vector_of(f"count_if({rule})" for rule in fits_on).alias("counts")
+        totals = vector_of(f"sum(if({rule}, rating, 0D))" for rule in fits_on).alias("totals")
+        means = {str(fit): F.expr(f"try_divide(sum(totals[{fit}]), sum(counts[{fit}]))") for fit in range(len(fits_on))}
+        cells = store(rows.groupBy("user_id", "item_id").agg(counts, totals), **means)
+        cores = spark.sparkContext.defaultParallelism
+        n_blocks = max(min(cores, cells.n_rows // MIN_BLOCK_CELLS), cells.n_rows // MAX_BLOCK_CELLS + 1)
+
+        def hot_ids(kind: str) -> Table:
+            sizes = cells.df.groupBy(f"{kind}_id").agg(F.count("*").alias(f"{kind}_size"))
+            return store(sizes.where(f"{kind}_size > {HOT_PARTNERS}"), f"{kind}_id")
+
+        sized = lookup(cells.df, *concurrently(spark, *[partial(hot_ids, kind) for kind in KINDS]))
+        blocks = concurrently(spark, *[partial(_lay_out, sized, kind, n_blocks) for kind in KINDS])
+        release(cells)
+        return cls(dict(zip(KINDS, blocks, strict=True)), [cells.metrics[name] for name in means])
+
+    def fit(self, settings: FactorSettings) -> dict[str, Table]:
+        """For ``user`` and ``item``, the ``n`` ratings and the ``factors`` of each id in each ``fit`` that has it."""
+
+        def step(kind: str, letters: DataFrame, is_last: bool = False) -> DataFrame:
+            def solve(block: pa.Table, received: pa.Table) -> pa.Table:
+                unpacked = _unpack(block["layout"][0])
+                vectors, n = unpacked.solve(received, len(means), settings.dims, l2)
+                if is_last:
+                    return _listing(unpacked.ids, vectors * math.sqrt(l2 / settings.l2(kind)), n, kind)
+                return _letters(unpacked, vectors, block["block"][0])
+
+            listing = f"{kind}_id bigint, fit int, n bigint, factors array<float>"
+            together = self.blocks[kind].df.groupBy("block").cogroup(letters.groupBy("block"))
+            return together.applyInArrow(solve, listing if is_last else _LETTERS)
+
+        def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, block in zip(batch["block"], map(_unpack, batch["layout"]), strict=True):
+                    vectors = block.start(means, settings.dims, settings.seed)
+                    yield from _letters(block, vectors, number).to_batches()
+
+        means, l2 = self.means, settings.balanced().user_l2
+        # Users are solved last, so that their vectors are exactly those that folding them in would give.
+        letters, spent = self.blocks["user"].df.mapInArrow(start, _LETTERS), []
+        steps = ("item", "user") * (settings.passes - 1)
+        for number, kind in enumerate(steps, 1):
+            letters = step(kind, letters)
+            if number % STEPS_PER_TABLE == 0 or number == len(steps):
+                written = store(letters)
+                release(*spent)
+                letters, spent = written.df, [written]
+        last = step("user", step("item", letters), is_last=True), step("item", letters, is_last=True)
+        stores = [partial(store, df, df.columns[:2]) for df in last]
+        vectors = dict(zip(KINDS, concurrently(letters.sparkSession, *stores), strict=True))
+        release(*spent)
+        return vectors
 
 
 def fit_factors(rows: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
     """Learn a vector for every user and movie in ``rows``. Repeated pairs count each time."""
-    try:
-        matrix = RatingMatrix.of(rows)
-    except TooManyIdsError:
-        return fit_factors_by_joins(rows, settings)
-    if matrix.n_rows == 0:
-        nothing = F.lit(None).cast("array<float>").alias("factors")
-        vectors = {side.kind: side.ids.select("n", nothing) for side in (matrix.users, matrix.items)}
-        return FactorModel(settings, None, vectors)
-
-    learned = run_als(matrix.triples, matrix.n_rows, settings)
-    users, items = concurrently(
-        rows.sparkSession,
-        partial(matrix.users.merge, learned.userFactors, settings),
-        partial(matrix.items.merge, learned.itemFactors, settings),
+    matrix = RatingMatrix.of(rows)
+    fitted = matrix.fit(settings)
+    release(*matrix.blocks.values())
+    vectors = {kind: fitted[kind].keyed_by(f"{kind}_id").select("n", "factors") for kind in KINDS}
+    return FactorModel(settings, matrix.means[0], vectors)
+
+
+def _lay_out(cells: DataFrame, kind: str, n_blocks: int) -> Table:
+    def holds(own: str) -> str:
+        return f"coalesce({own}_size, 0) <= coalesce({PARTNER[own]}_size, 0)"
+
+    def pack(rows: pa.Table) -> pa.Table:
+        return pa.table({"block": rows["block"][:1], "layout": [pickle.dumps(astuple(Block.of(rows)))]})
+
+    sided = cells.selectExpr(
+        f"pmod(xxhash64({kind}_id), {n_blocks}) AS block",
+        f"{kind}_id AS id",
+        f"pmod(xxhash64({PARTNER[kind]}_id), {n_blocks}) AS partner_block",
+        f"if({holds(kind)}, {PARTNER[kind]}_id, 0) AS partner",
+        f"{holds(kind)} AS held",
+        f"{holds(PARTNER[kind])} AS held_there",
+        "counts",
+        "totals",
     )
-    vectors = {"user": users, "item": items}
-    for kind in [kind for kind in KINDS if vectors[kind].metrics["disagreement"] > MAX_DISAGREEMENT]:
-        vectors[PARTNER[kind]] = _solve(rows, PARTNER[kind], vectors[kind], settings)
-    return FactorModel(settings, matrix.mu, vectors)
-
-
-def fit_factors_by_joins(rows: DataFrame, settings: FactorSettings) -> FactorModel:
-    """Like :func:`fit_factors`, for any number of ids. Each half of a pass is a join, a sum and a solve."""
-    stored = store(rows.select("row_id", "user_id", "item_id", "rating"), mu=F.avg("rating"))
-    noise = vector_of(f"xxhash64(item_id, {k}, {settings.seed}) / pow(2, 63)" for k in range(settings.dims))
-    items = store(stored.df.select("item_id").distinct().withColumn("factors", noise), "item_id")
-    for _ in range(settings.passes):
-        users = _solve(stored.df, "user", items, settings)
-        items = _solve(stored.df, "item", users, settings)
-    return FactorModel(settings, stored.metrics["mu"], {"user": users, "item": items})
-
-
-def run_als(triples: DataFrame, n_rows: int, settings: FactorSettings) -> ALSModel:
-    """Fit Spark's ALS on about ``n_rows`` triples, in blocks that use all cores and fit in a task."""
-    spark = triples.sparkSession
-    enable_checkpoints(spark)
-    cores = spark.sparkContext.defaultParallelism
-    blocks = max(min(cores, n_rows // MIN_BLOCK_RATINGS), n_rows // MAX_BLOCK_RATINGS + 1)
-    als = ALS(
-        rank=settings.dims,
-        regParam=settings.balanced().user_l2,
-        maxIter=settings.passes,
-        seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    )
-    return als.fit(triples)
+    nothing = F.expr("array_repeat(0L, size(counts))")
+    addresses = sided.where("NOT held").withColumns({"counts": nothing, "totals": nothing}).distinct()
+    rows = sided.where("held").union(addresses)
+    return store(rows.groupBy("block").applyInArrow(pack, "block bigint, layout binary"), "block")
+
+
+def _unpack(layout: pa.BinaryScalar) -> Block:
+    ids, held, routes, lent, borrowers = pickle.loads(layout.as_py())
+    return Block(ids, Cells(*held), routes, Cells(*lent), borrowers)
+
+
+def _letters(block: Block, vectors: np.ndarray, sender: pa.Scalar) -> pa.Table:
+    letters = pa.table(list(zip(*block.letters(vectors), strict=True)), ["block", "vectors", "ids", "sums"])
+    return letters.append_column("sender", pa.repeat(sender, len(letters)))
 
 
-def _solve(rows: DataFrame, kind: str, partners: Table, settings: FactorSettings) -> Table:
-    return best_vectors(rows, f"{kind}_id", partners, settings.dims, settings.l2(kind))
+def _listing(ids: np.ndarray, vectors: np.ndarray, n: np.ndarray, kind: str) -> pa.Table:
+    place, fit = np.nonzero(n)
+    columns = ids[place], fit.astype(np.int32), n[place, fit].astype(np.int64), from_matrix(vectors[place, fit])
+    return pa.table(list(columns), [f"{kind}_id", "fit", "n", "factors"])

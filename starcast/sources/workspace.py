@@ -32,13 +32,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let Spark's own iterative algorithms cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir`` if it is given, or else a new folder named after the job."""
     return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/{job}-{uuid4().hex}"

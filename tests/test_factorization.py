@@ -11,7 +11,6 @@ from starcast.models.factor_fitting import RatingMatrix, fit_factors
 from starcast.models.factor_tuning import cross_validate_factors
 from starcast.models.factor_updates import UpdatableFactors
 from starcast.models.factorization import FactorModel, FactorSettings
-from starcast.operators import indexing
 from starcast.plans import factors
 from starcast.plans.scoring_sql import TEST_PREDICTIONS
 from starcast.plans.shared_sql import DEV, FEED, HOLDOUT, PREPARED, PREPARED_HOLDOUT, SPLIT
@@ -19,7 +18,7 @@ from starcast.plans.tuning_sql import LADDER_ERRORS
 from starcast.settings import TARGET_RMSE
 from starcast.sources.inputs import valid_ratings
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, ratings_frame, root_mean_square, run_sql, sql_frame, to_pandas
+from tests.support import ratings_frame, root_mean_square, run_sql, sql_frame, to_pandas
 
 
 def vectors_of(model, kind):
@@ -78,33 +77,31 @@ def test_the_factorization_meets_the_target_and_beats_the_ladder(spark, trained,
     assert errors.n_cold["test"] == 0 < errors.n_cold["holdout"]
 
 
-def test_large_ids_are_trained_in_pieces_at_no_cost_in_accuracy(spark, medium_dir, monkeypatch):
-    rows, holdout = (valid_ratings(spark, medium_dir, source) for source in ("dev", "holdout"))
-    whole = fit_factors(rows)
-    monkeypatch.setattr(factor_fitting, "RATINGS_PER_PIECE", 1000)
-    assert RatingMatrix.of(rows).triples.groupBy("item").count().agg(F.max("count")).first()[0] < 1200
-    pieced = fit_factors(rows)
-    assert pieced.vectors["item"].n_rows == whole.vectors["item"].n_rows
-    whole_error, pieced_error = (model.score(holdout).agg(rmse()).first()[0] for model in (whole, pieced))
-    assert pieced_error == pytest.approx(whole_error, abs=0.005)
+def test_blocks_and_hot_ids_change_no_vector(spark, shuffling_spark, planted_dir, monkeypatch):
+    def fitted(session):
+        hot = {"item_id": "if(row_id % 3 = 0, 417, item_id)", "user_id": "if(row_id % 4 = 0, -5000000000, user_id)"}
+        rows = valid_ratings(session, planted_dir).withColumns({name: F.expr(sql) for name, sql in hot.items()})
+        return to_pandas(fit_factors(rows, FactorSettings(dims=5, passes=4)).listing().orderBy("kind", "entity_id"))
 
+    whole = fitted(spark)
+    monkeypatch.setattr(factor_fitting, "HOT_PARTNERS", 40)
+    monkeypatch.setattr(factor_fitting, "MAX_BLOCK_CELLS", 1000)
+    spread = fitted(shuffling_spark)
+    assert spread.drop(columns="factors").equals(whole.drop(columns="factors"))
+    np.testing.assert_allclose(np.stack(spread.factors), np.stack(whole.factors), atol=1e-5)
 
-def test_pieces_that_nothing_ties_together_still_give_a_sound_model(spark, monkeypatch):
-    monkeypatch.setattr(factor_fitting, "RATINGS_PER_PIECE", 50)
+
+def test_a_movie_that_holds_none_of_its_ratings_is_fitted(spark, monkeypatch):
+    monkeypatch.setattr(factor_fitting, "HOT_PARTNERS", 50)
     rows = ratings_frame(spark, [(user, 417, 4.0, 0, "Drama") for user in range(400)])
     assert fit_factors(rows, FactorSettings(dims=4, passes=10)).score(rows).agg(rmse()).first()[0] < 0.2
 
 
-def test_more_ids_than_an_index_holds_are_fitted_as_well(spark, planted_dir, monkeypatch):
-    rows, holdout = (valid_ratings(spark, planted_dir, source) for source in ("dev", "holdout"))
-    settings = FactorSettings(dims=4, passes=8)
-    indexed = fit_factors(rows, settings)
-    monkeypatch.setattr(indexing, "MAX_INDEXES", 10)
-    joined = fit_factors(rows, settings)
-    assert_same_rows(joined.listing().drop("factors").toArrow(), indexed.listing().drop("factors").toArrow())
-    indexed_error, joined_error = (model.score(holdout).agg(rmse()).first()[0] for model in (indexed, joined))
-    assert joined_error < indexed_error + 0.02
-    assert cross_validate_factors(rows, [replace(settings, passes=3)], folds=2).first().cv_rmse < TARGET_RMSE
+def test_a_fit_beside_others_never_sees_their_rows(spark, planted_dir):
+    rows, settings = valid_ratings(spark, planted_dir), FactorSettings(dims=3, passes=2)
+    beside = RatingMatrix.of(rows, ["true", "row_id % 3 = 0"]).fit(settings)["user"].df.where("fit = 1")
+    alone = vectors_of(fit_factors(rows.where("row_id % 3 = 0"), settings), "user").sort_index()
+    np.testing.assert_allclose(np.stack(to_pandas(beside.orderBy("user_id")).factors), np.stack(alone), atol=1e-5)
 
 
 def test_unequal_penalties_reach_their_own_optimum(spark, awkward_dir):
