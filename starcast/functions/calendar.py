@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 DAY_SECONDS = 86_400
 WEEK_SECONDS = 7 * DAY_SECONDS
 
-# Spark's timestamps end soon after this many days from 1970. Times further out have no calendar fields.
-_CALENDAR_DAYS = 100_000_000
+# Spark's dates end soon after this many days from 1970, and its timestamps after this many seconds.
+_DATE_DAYS = 2**31 - 400
+_TIMESTAMP_SECONDS = 2**63 // 10**6
 
 
 def epoch_day(seconds: Column | str) -> Column:
@@ -21,8 +22,9 @@ def epoch_day(seconds: Column | str) -> Column:
 
 
 def day_to_date(day: Column) -> Column:
-    """The date of an epoch day."""
-    return F.when(F.abs(day) < _CALENDAR_DAYS, F.date_from_unix_date(day.cast("int")))
+    """The date of an epoch day. A day beyond the range of dates, millions of years away, is an error."""
+    beyond = F.raise_error(F.format_string("Epoch day %d is beyond the calendar; times must be in seconds", day))
+    return F.when(F.abs(day) > _DATE_DAYS, beyond).otherwise(F.date_from_unix_date(day.try_cast("int")))
 
 
 def utc_date(seconds: Column | str) -> Column:
@@ -31,8 +33,9 @@ def utc_date(seconds: Column | str) -> Column:
 
 
 def utc_time(seconds: Column | str) -> Column:
-    """The instant as a timestamp."""
-    return F.when(F.isnotnull(utc_date(seconds)), F.timestamp_seconds(seconds))
+    """The instant as a timestamp; null beyond the 292,000 years to either side that a timestamp holds."""
+    within = F.least(F.greatest(seconds, F.lit(-_TIMESTAMP_SECONDS)), F.lit(_TIMESTAMP_SECONDS))
+    return F.when(F.equal_null(within, seconds), F.timestamp_seconds(within))
 
 
 def utc_month(seconds: Column | str) -> Column:
@@ -47,7 +50,7 @@ def utc_year(seconds: Column | str) -> Column:
 
 def month_label(month: Column | str) -> Column:
     """A date's month as text, such as ``2003-07``."""
-    return F.date_format(month, "yyyy-MM")
+    return F.when(F.isnotnull(month), F.format_string("%04d-%02d", F.year(month), F.month(month)))
 
 
 def year_start(year: int) -> int:

@@ -20,6 +20,8 @@ FENCE_REACH = 1.5
 
 # Keeps a value that sits on a bin's upper edge in that bin despite rounding.
 _EDGE_SLACK = 1e-9
+# Means of equal ratings can differ by this share through rounding alone.
+_ROUNDING_NOISE = 1e-10
 
 _SLICES = 4096
 
@@ -112,7 +114,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     """
     values = store(df.select(column).dropna(), low=F.min(column), high=F.max(column))
     low, high = values.metrics["low"], values.metrics["high"]
-    if low == high or bins == 1:
+    if low == high or bins == 1 or math.isclose(low, high, rel_tol=_ROUNDING_NOISE):
         return values.df.groupBy(F.lit(0).cast("bigint").alias("bin")).agg(
             F.min(column).alias("lower_edge"),
             F.max(column).alias("upper_edge"),

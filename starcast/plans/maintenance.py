@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_month
 from starcast.functions.statistics import double
+from starcast.operators.lookup import lookup
+from starcast.operators.reports import constant_rows
 from starcast.operators.selection import PAIR
 from starcast.settings import SHRINKAGE
 from starcast.sources.incremental import IncrementalTable, add_up
@@ -63,37 +65,36 @@ def refresh_item_effects(
 ) -> DataFrame:
     """Keep the mean and the movie effects current from each movie's stored count and sum.
 
-    Keeps ``movie_sums`` and ``history``, and writes all movies' final ``effects``. Returns the
-    history: after each batch, the state of the movies in that batch. A month whose events reach several
-    runs is a batch in each.
+    Keeps ``movie_sums`` per month of arrival, and derives from those alone all movies' final ``effects``
+    and the ``history``, which it returns: after each month, the state of the movies rated in it. Events
+    that reach a later run therefore restate their month and those after it.
     """
     folder = output_folder(spark, out_dir, "refresh_item_effects")
-    state = IncrementalTable(
-        spark, f"{folder}/movie_sums", "item_id bigint, n bigint, total double", add_up("item_id")
-    )
-    history = IncrementalTable(
-        spark,
-        f"{folder}/history",
-        "batch_month date, item_id bigint, n_added bigint, n bigint, mu double, effect double",
-    )
+    key = ["batch_month", "item_id"]
+    schema = "batch_month date, item_id bigint, n bigint, total double"
+    state = IncrementalTable(spark, f"{folder}/movie_sums", schema, add_up(*key))
 
-    def effects(sums: DataFrame) -> DataFrame:
-        movies = store(sums, mu=F.expr("sum(total) / sum(n)"))
-        mu = double(movies.metrics["mu"])
-        effect = f"(total - n * {mu}) / (n + {double(lam)}) AS effect"
-        return movies.df.selectExpr("* EXCEPT (total)", f"{mu} AS mu", effect)
+    def sums_of(rows: DataFrame, month: date | None) -> DataFrame:
+        return _count_and_sum(rows, "item_id").withColumn("batch_month", F.lit(month).cast("date"))
 
-    state.merge(_FILE_BATCH, _count_and_sum(valid_ratings(spark, data_dir), "item_id"))
+    state.merge(_FILE_BATCH, sums_of(valid_ratings(spark, data_dir), None))
     for batch in pending_batches(valid_events(spark, data_dir), state, folder):
-        added = _count_and_sum(batch.events, "item_id")
-        before = state.read().selectExpr("item_id", "0L AS n_added", "n", "total")
-        after = add_up("item_id")(before.union(added.selectExpr("item_id", "n AS n_added", "n", "total")))
-        changed = effects(after).where("n_added > 0")
-        # The state is committed last, so a batch that was cut short is still pending.
-        history.merge(batch.name, changed.withColumn("batch_month", F.lit(batch.month)))
-        state.merge(batch.name, added)
-    publish(effects(state.read()), f"{folder}/effects")
-    return history.read()
+        state.merge(batch.name, sums_of(batch.events, batch.month))
+
+    sums = store(state.read(), mu=F.expr("sum(total) / sum(n)"))
+    effect = f"(total - n * mu) / (n + {double(lam)}) AS effect"
+    movies = add_up("item_id")(sums.df.drop("batch_month")).withColumn("mu", F.expr(double(sums.metrics["mu"])))
+    publish(movies.selectExpr("item_id", "n", "mu", effect), f"{folder}/effects")
+
+    # The calendar bounds the months, and so each movie's rows. The file's sums have none and come first.
+    means, n, total = [], 0, 0.0
+    for month in add_up("batch_month")(sums.df.drop("item_id")).orderBy("batch_month").collect():
+        n, total = n + month.n, total + month.total
+        means.append((month.batch_month, total / n))
+    months = store(constant_rows(spark, means, "batch_month date, mu double"), "batch_month")
+    so_far = [f"sum({name}) OVER (PARTITION BY item_id ORDER BY batch_month) AS {name}" for name in ("n", "total")]
+    history = lookup(sums.df.selectExpr(*key, "n AS n_added", *so_far), months, how="inner")
+    return publish(history.selectExpr(*key, "n_added", "n", "mu", effect), f"{folder}/history")
 
 
 def backfill_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -141,7 +142,9 @@ def pending_batches(events: DataFrame, table: IncrementalTable, folder: str) ->
     run = len(journal.batches())
     fresh = events.join(journal.read(), "event_id", "anti") if run else events
     month = utc_month(F.unix_seconds("received_at"))
-    journal.merge(f"run-{run}", fresh.withColumns({"run": F.lit(run), "batch_month": month}))
+    dated = fresh.withColumns({"run": F.lit(run), "batch_month": month})
+    # With its months kept apart, reading a batch skips the rest of the journal.
+    journal.merge(f"run-{run}", dated.hint("rebalance", "batch_month").sortWithinPartitions("batch_month"))
 
     listed, applied = journal.read(), table.batches()
     batches = [

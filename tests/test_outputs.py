@@ -123,7 +123,9 @@ def test_a_stored_model_answers_requests_in_a_later_run(spark, awkward_dir, tmp_
     assert answers.prediction.notna().all()
 
 
-@pytest.mark.parametrize("job", [maintenance.merge_rating_feed, maintenance.backfill_monthly_summary])
+@pytest.mark.parametrize(
+    "job", [maintenance.merge_rating_feed, maintenance.refresh_item_effects, maintenance.backfill_monthly_summary]
+)
 def test_a_rerun_applies_only_what_has_arrived_since(spark, tmp_path, job):
     tables = awkward_tables()
     first_third = tables["rating_feed"][::3]

@@ -127,8 +127,9 @@ def test_learning_from_the_feed_helps_on_later_events(spark, planted_dir, tmp_pa
     before = to_pandas(stored.trained.listing())
     users = before.merge(after, on=["kind", "entity_id"], validate="1:1").query("kind == 'user'")
     n_events = users.entity_id.map(sql_frame(FEED, "feed", data_dir).user_id.value_counts()).fillna(0)
-    assert (users.n_y - users.n_x).between(0, n_events).all()
-    assert (users.n_y - users.n_x).sum() > 0.9 * n_events.sum()
+    for kind, now in after.set_index("entity_id").groupby("kind"):
+        added = now.n.sub(before[before.kind == kind].set_index("entity_id").n, fill_value=0)
+        assert added[added != 0].to_dict() == sql_frame(FEED, "feed", data_dir)[f"{kind}_id"].value_counts().to_dict()
     idle = users[n_events == 0]
     np.testing.assert_array_equal(np.stack(idle.factors_x), np.stack(idle.factors_y))
     assert len(after) > len(before)
