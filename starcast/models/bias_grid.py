@@ -1,7 +1,7 @@
 """Many bias models fitted and scored at once.
 
 Sweeps compare variants that differ in their shrinkage, their terms or the rows they are fitted on.
-All of them share one pass over the ratings per term. A term's table holds, per key, one array with
+All of them share three passes over the ratings. A term's table holds, per key, one array with
 the row counts and residual sums that the variants need, and an effect is a sum over a count. Ratings
 are therefore joined once however large the grid is, and what variants have in common is summed once:
 101 shrinkages need only two numbers per movie.
@@ -92,15 +92,16 @@ class BiasGrid:
     fits: Sequence[_Fit]
     sums: Mapping[str, Table]
 
-    def score(self, rows: DataFrame) -> DataFrame:
+    def score(self, rows: DataFrame, variants: Column | None = None) -> DataFrame:
         """One row per input row and ``variant``, to be aggregated by :meth:`report`.
 
         Adds ``prediction``, ``is_cold`` if the variant saw no row of the user or of the movie, and
-        ``is_fitted`` if the row meets the variant's ``fits_on``.
+        ``is_fitted`` if the row meets the variant's ``fits_on``. ``variants`` may list the only ones
+        that a row needs.
         """
         attached = lookup(with_day(rows), *self.sums.values())
         unseen = [f"{_count(self.fits, 'variant', term)} IS NULL" for term in ("item", "user")]
-        return self._per_variant(_with_subsets(attached, list(self.subset_sizes))).selectExpr(
+        return self._per_variant(_with_subsets(attached, list(self.subset_sizes)), variants).selectExpr(
             "*",
             f"{_is_fitted(self.fits, 'variant')} AS is_fitted",
             f"{' OR '.join(unseen)} AS is_cold",
@@ -140,8 +141,9 @@ class BiasGrid:
         counts = [name for name, kind in measured.dtypes if kind == "bigint"]
         return described.join(measured, "variant", "left").fillna(0, counts).drop("variant")
 
-    def _per_variant(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("variant", F.expr(f"explode(sequence(0, {len(self.fits) - 1}))"))
+    def _per_variant(self, df: DataFrame, variants: Column | None = None) -> DataFrame:
+        every = F.expr(f"sequence(0, {len(self.fits) - 1})")
+        return df.withColumn("variant", F.explode(every if variants is None else variants))
 
 
 def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
@@ -154,16 +156,34 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
 
     rows = _with_subsets(with_day(rows), subsets).select("row_id", *TERM_KEYS.values(), "rating", "subsets")
     sums: dict[str, Table] = {}
+    grouped = None
     for term in _terms_to_fit(variants):
+        if term == "day":
+            rows, grouped = _by_day_and_label(_attach(rows, sums), fits)
         counted, summed, fits = _add_term(fits, [variant.terms.get(term) for variant in variants])
         if term == "user":
             rows = _arrange(rows, sums["item"], is_wide=len(counted + summed) > 2 * MAX_LANES)
-        missing = [earlier for earlier in sums if f"{TERM_KEYS[earlier]}_sums" not in rows.columns]
-        attached = lookup(rows, *[sums[earlier] for earlier in missing])
-        sums[term] = store(_count_and_sum(attached, TERM_KEYS[term], counted, summed), TERM_KEYS[term])
+        key = TERM_KEYS[term]
+        sums[term] = store(_count_and_sum(_attach(rows, sums), [key], counted, summed, grouped), key)
     return BiasGrid(variants, sizes, fits, sums)
 
 
+def _attach(rows: DataFrame, sums: Mapping[str, Table]) -> DataFrame:
+    """Look up the sums of those terms whose key the rows still have, unless they have them already."""
+    keyed = {TERM_KEYS[term]: table for term, table in sums.items() if TERM_KEYS[term] in rows.columns}
+    return lookup(rows, *[table for key, table in keyed.items() if f"{key}_sums" not in rows.columns])
+
+
+def _by_day_and_label(rows: DataFrame, fits: list[_Fit]) -> tuple[DataFrame, dict[_Fit, int]]:
+    """Reduce ratings to ``group_sums`` per day and label, and say where each fit's residual sum is in them.
+
+    The later terms need no more than that, so the ratings meet the users' sums only once.
+    """
+    counted, summed, _ = _add_term(fits, [Penalty()] * len(fits))
+    groups = _count_and_sum(rows, ["day", "genres"], counted, summed).toDF("day", "genres", "group_sums")
+    return store(groups, ["day", "genres"]).df, {fit: at for at, fit in enumerate(summed, len(counted))}
+
+
 def _sizes_and_means(rows: DataFrame, subsets: list[str]) -> tuple[dict[str, int], dict[str, float | None]]:
     sizes, means = rows.agg(
         vector_of(f"count_if({rule})" for rule in subsets),
@@ -207,8 +227,13 @@ def _arrange(rows: DataFrame, items: Table, is_wide: bool) -> DataFrame:
     return store(cluster_by(rows, "user_id")).df if is_wide else rows
 
 
-def _count_and_sum(rows: DataFrame, key: str, counted: list[_Fit], summed: list[_Fit]) -> DataFrame:
-    """Per key, one array of the row counts of some fits and then the residual sums of others."""
+def _count_and_sum(
+    rows: DataFrame, key: list[str], counted: list[_Fit], summed: list[_Fit], grouped: dict[_Fit, int] | None = None
+) -> DataFrame:
+    """Per key, one array of the row counts of some fits and then the residual sums of others.
+
+    The rows are ratings, or else the groups that :func:`_by_day_and_label` described as ``grouped``.
+    """
     entries = [(fit, "true") for fit in counted] + [(fit, "false") for fit in summed]
     n_bands = math.ceil(len(entries) / MAX_LANES)
     n_lanes = math.ceil(len(entries) / n_bands)
@@ -216,16 +241,21 @@ def _count_and_sum(rows: DataFrame, key: str, counted: list[_Fit], summed: list[
 
     def lane(number: int) -> str:
         fits, is_count = zip(*entries[number::n_lanes], strict=True)
+        if grouped:
+            n = f"get(group_sums, {_pick([fit.subset for fit in fits], 'band')})"
+            at = _pick([grouped[fit._replace(effects=fit.effects[:2])] for fit in fits], "band")
+            day = f"coalesce({_effect(fits, 'band', 'day')}, 0D)" if len(fits[0].effects) > 2 else "0D"
+            return f"sum(if({_pick(is_count, 'band')}, {n}, get(group_sums, {at}) - {n} * {day}))"
         value = f"if({_pick(is_count, 'band')}, 1D, rating - ({_prediction(fits, 'band')}))"
         return f"sum(if({_is_fitted(fits, 'band')}, {value}, NULL))"
 
-    name = f"{key}_sums"
+    name = f"{key[0]}_sums"
     lanes = vector_of(map(lane, range(n_lanes))).alias(name)
     if n_bands == 1:
-        return rows.groupBy(key).agg(lanes)
+        return rows.groupBy(*key).agg(lanes)
     banded = rows.withColumn("band", F.expr(f"explode(sequence(0, {n_bands - 1}))"))
     joined_up = F.expr(f"flatten(sort_array(collect_list(struct(band, {name}))).{name})")
-    return banded.groupBy(key, "band").agg(lanes).groupBy(key).agg(joined_up.alias(name))
+    return banded.groupBy(*key, "band").agg(lanes).groupBy(*key).agg(joined_up.alias(name))
 
 
 def _with_subsets(rows: DataFrame, subsets: Sequence[str]) -> DataFrame:

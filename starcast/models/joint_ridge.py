@@ -14,7 +14,7 @@ from starcast.functions.statistics import double
 from starcast.models.bias import BiasModel, fit_bias
 from starcast.operators.lookup import lookup
 from starcast.settings import SHRINKAGE
-from starcast.sources.tables import Table, store
+from starcast.sources.tables import Table, release, store
 
 
 def fit_joint_ridge(
@@ -58,6 +58,7 @@ def fit_joint_ridge(
             gap=f"gap - {stride} * ({divisor} * direction - user_sum)",
             direction="direction",
         )
+        release(moving, response)
         momentum = movies.metrics["gap_size"] / gap_size
 
     residual = f"rating - {double(start.mu)} - effect"

@@ -7,7 +7,7 @@ from starcast.functions.calendar import year_start
 from starcast.functions.statistics import mean_of_sums, rating_sums, standard_error_of_sums
 from starcast.operators.lookup import keys_where, lookup
 from starcast.settings import CUTOFF_YEAR, FREQUENT_LABEL_PERCENT, FREQUENT_LABEL_ROWS
-from starcast.sources.tables import Table, store
+from starcast.sources.tables import Table, release, store
 
 PAIR = ("user_id", "item_id")
 
@@ -50,26 +50,25 @@ def dense_core(rows: DataFrame, min_pairs: int) -> tuple[Table, Table]:
     """The users and movies of the largest block in which each has ``min_pairs`` partners.
 
     Sparse users and sparse movies are pruned in turn until none is left, however long that takes. A
-    step only takes the pairs of the newly pruned off their partners' counts, so the table of pairs is
-    never rewritten. Both tables hold ``n_pairs``.
+    step only takes the pairs of the newly pruned off their partners' counts, so it reads the table of pairs once,
+    and that table is rewritten whenever half of it is spent. Both tables hold ``n_pairs``.
     """
     is_sparse = F.col("n_pairs") < min_pairs
-    pairs = store(rows.select(*PAIR).distinct()).df
+    pairs = store(rows.select(*PAIR).distinct())
 
     def tally(counts: DataFrame, key: str) -> Table:
-        return store(counts, key, n_sparse=F.count_if(is_sparse))
+        return store(counts, key, n_sparse=F.count_if(is_sparse), n_left=F.sum("n_pairs"))
 
-    def without_sparse(pruned: Table, partners: Table) -> Table:
-        (key,) = partners.key
-        lost = lookup(pairs, keys_where(pruned, is_sparse), how="semi").groupBy(key).count()
-        remaining = partners.df.join(lost, key, "left")
-        return tally(remaining.selectExpr(key, "n_pairs - coalesce(count, 0) AS n_pairs"), key)
-
-    users, items = (tally(pairs.groupBy(key).agg(F.count("*").alias("n_pairs")), key) for key in PAIR)
+    pruned, partners = (tally(pairs.df.groupBy(key).agg(F.count("*").alias("n_pairs")), key) for key in PAIR)
     while True:
-        users, items = users.where(~is_sparse), without_sparse(users, items)
-        if not items.metrics["n_sparse"]:
-            return users, items
-        users, items = without_sparse(items, users), items.where(~is_sparse)
-        if not users.metrics["n_sparse"]:
-            return users, items
+        (key,) = partners.key
+        lost = lookup(pairs.df, keys_where(pruned, is_sparse), how="semi").groupBy(key).count()
+        remaining = partners.df.join(lost, key, "left").selectExpr(key, "n_pairs - coalesce(count, 0) AS n_pairs")
+        recounted = tally(remaining, key)
+        release(partners)
+        pruned, partners = recounted, pruned.where(~is_sparse)
+        if not pruned.metrics["n_sparse"]:
+            return (pruned, partners) if key == "user_id" else (partners, pruned)
+        if 2 * pruned.metrics["n_left"] <= pairs.n_rows:
+            spent, pairs = pairs, store(lookup(pairs.df, pruned.select(), partners.select(), how="semi"))
+            release(spent)
