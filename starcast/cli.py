@@ -7,7 +7,7 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
-from typing import Any, get_args, get_type_hints
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +19,12 @@ from starcast.plans import (
     factors,
     ingest,
     maintenance,
+    own_experiment,
     patterns,
     prepare,
     quality,
     recommend,
+    releases,
     scoring,
     sketches,
     study,
@@ -33,6 +35,7 @@ from starcast.streaming import feed, serving
 
 _JOB_MODULES = (
     study,
+    own_experiment,
     ingest,
     quality,
     explore,
@@ -47,6 +50,7 @@ _JOB_MODULES = (
     recommend,
     patterns,
     maintenance,
+    releases,
     feed,
     serving,
 )
@@ -102,7 +106,8 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
         else:
             parse = (get_args(kind) or [kind])[0]
             flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, type=parse, default=default, help=f"default: {default}")
+            count = "+" if get_origin(kind) is Sequence else None
+            command.add_argument(flag, type=parse, nargs=count, default=default, help=f"default: {default}")
 
 
 def _value(arguments: argparse.Namespace, name: str, kind: Any) -> Any:

@@ -89,12 +89,12 @@ def tuned_se_limit(split: Split) -> float:
     return best_point(se_limit_curve(split)).max_se
 
 
-def fit_tuned_bias(split: Split, rows: DataFrame, lam: float = SHRINKAGE) -> BiasModel:
-    """Fit the four-effect model on ``rows``, with the standard-error limit tuned on ``split``."""
-    model, max_se = concurrently(
-        rows.sparkSession, lambda: fit_bias(rows, lam), lambda: tuned_se_limit(split)
+def fit_tuned_bias(split: Split, rows: DataFrame, lam: float = SHRINKAGE, max_se: float | None = None) -> BiasModel:
+    """Fit the four-effect model on ``rows``. The standard-error limit is tuned on ``split`` unless it is given."""
+    model, limit = concurrently(
+        rows.sparkSession, lambda: fit_bias(rows, lam), lambda: tuned_se_limit(split) if max_se is None else max_se
     )
-    return model.gated(max_se)
+    return model.gated(limit)
 
 
 def leave_one_out_curve(rows: DataFrame, lams: Sequence[float] = SHRINKAGE_GRID) -> DataFrame:

@@ -14,7 +14,7 @@ from starcast.operators.lookup import lookup
 from starcast.operators.reports import summaries, union_all
 from starcast.operators.selection import after_year, label_statistics
 from starcast.operators.split import stratified_samples
-from starcast.plans.prepare import PreparedRatings
+from starcast.plans.prepare import DEFAULT_PREPARATION, Preparation, PreparedRatings
 from starcast.settings import CUTOFF_YEAR, SHRINKAGE
 from starcast.sources.inputs import RATING_FILES, valid_ratings
 
@@ -30,10 +30,10 @@ TIME_GRAINS = {
 }
 
 
-def split_ratio_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_ratio_sweep(spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
     """Compare training and test error at several split ratios, to look for overfitting."""
     samples = {f"sampled_at_{percent}": percent for percent in TEST_PERCENTS}
-    rows = stratified_samples(PreparedRatings(spark, data_dir).dev, samples)
+    rows = stratified_samples(PreparedRatings(spark, data_dir, preparation).dev, samples)
     variants = [
         Variant({"test_percent": percent}, ridge(), fits_on=f"NOT {is_sampled}")
         for is_sampled, percent in samples.items()
@@ -91,9 +91,9 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.where(f"test_year > {CUTOFF_YEAR} AND n_train > 0")
 
 
-def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def effect_ablation(spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
     """Give the test error of every subset of the four effects, to show what each is worth."""
-    split = PreparedRatings(spark, data_dir).split
+    split = PreparedRatings(spark, data_dir, preparation).split
     switches = [f"use_{term}" for term in TERM_KEYS]
     variants = [
         Variant(dict(zip(switches, used, strict=True)), ridge(terms=list(compress(TERM_KEYS, used))))
@@ -103,13 +103,15 @@ def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_errors(grid, split)
 
 
-def time_grain_sweep(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE) -> DataFrame:
+def time_grain_sweep(
+    spark: SparkSession, data_dir: str, lam: float = SHRINKAGE, preparation: Preparation = DEFAULT_PREPARATION
+) -> DataFrame:
     """Give the test error with the time effect fitted per day, week, month or year.
 
     The time effect comes last, so all grains start from the same residuals. These are summed per
     day once, and every grain's effects and errors follow from those sums.
     """
-    split = PreparedRatings(spark, data_dir).split
+    split = PreparedRatings(spark, data_dir, preparation).split
     scored = fit_bias(split.train, lam, through="user").score(split.rows).where("NOT is_cold")
     sums = {
         "n_train": "int(NOT is_sampled)",
@@ -150,8 +152,9 @@ def _backtest(rows: DataFrame, years: list[int]) -> DataFrame:
         for year in years
     ]
     grid = fit_grid(rows, variants)
+    own_variant = F.array_position(F.lit(years), F.col("rating_year")).cast("int") - 1
     return grid.report(
-        grid.score(rows).where(F.col("rating_year") == F.get(F.lit(years), "variant")),
+        grid.score(rows.where(F.col("rating_year").isin(years)), F.array(own_variant)),
         n_test=F.count("*"),
         n_cold=F.count_if("is_cold"),
         rmse=rmse(),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.functions.statistics import count_and_mean
 from starcast.models.bias import pair_residuals
 from starcast.operators.decomposition import principal_components, truncated_svd
-from starcast.plans.prepare import PreparedRatings
+from starcast.plans.prepare import DEFAULT_PREPARATION, Preparation, PreparedRatings
 from starcast.sources.inputs import valid_ratings
 from starcast.sources.tables import store
 
@@ -22,12 +22,14 @@ def residual_svd(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> Dat
     return truncated_svd(cells, "user_id", "item_id", "residual", k)
 
 
-def genre_taste_pca(spark: SparkSession, data_dir: str, k: int = COMPONENTS) -> DataFrame:
+def genre_taste_pca(
+    spark: SparkSession, data_dir: str, k: int = COMPONENTS, preparation: Preparation = DEFAULT_PREPARATION
+) -> DataFrame:
     """Find the main directions in which users' tastes for the frequent genre labels differ.
 
     A user's taste for a label is their mean rating of it minus their overall mean, or 0 if unrated.
     """
-    means = PreparedRatings(spark, data_dir).dev.groupBy("user_id", "genres").agg(*count_and_mean())
+    means = PreparedRatings(spark, data_dir, preparation).dev.groupBy("user_id", "genres").agg(*count_and_mean())
     # A user has at most one row per frequent label in this window.
     user = Window.partitionBy("user_id")
     own_mean = F.sum(F.expr("n * mean_rating")).over(user) / F.sum("n").over(user)

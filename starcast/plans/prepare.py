@@ -1,5 +1,7 @@
 """From the raw files to the rows that models are fitted and scored on."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from starcast.operators.selection import (
     with_frequent_label,
 )
 from starcast.operators.split import Split, stratified_split
+from starcast.settings import CUTOFF_YEAR, FREQUENT_LABEL_PERCENT, FREQUENT_LABEL_ROWS, SPLIT_SEED, TEST_PERCENT
 from starcast.sources.inputs import valid_ratings
 from starcast.sources.tables import Table, publish, publish_all
 from starcast.sources.workspace import output_folder
@@ -20,18 +23,49 @@ from starcast.sources.workspace import output_folder
 CORE_MIN_PAIRS = 10
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """Which ratings are modelled, and how they are split.
+
+    Attributes:
+        after_year: Only ratings of later years are used.
+        label_rows: A genre label is frequent with more ratings than this.
+        label_percent: It is also frequent with more than this share of them.
+        test_percent: The share that is sampled for testing.
+        split_seed: Chooses the sample.
+        split_dir: Where :func:`split_train_test` wrote a split, to be used in place of a new one.
+    """
+
+    after_year: int = CUTOFF_YEAR
+    label_rows: int = FREQUENT_LABEL_ROWS
+    label_percent: float = FREQUENT_LABEL_PERCENT
+    test_percent: int = TEST_PERCENT
+    split_seed: int = SPLIT_SEED
+    split_dir: str | None = None
+
+    def split(self, spark: SparkSession, prepare: Callable[[], DataFrame]) -> Split:
+        """The stored split, or else a new one of the rows that ``prepare`` returns."""
+        if self.split_dir:
+            return Split.load(spark, self.split_dir)
+        return stratified_split(prepare(), self.test_percent, self.split_seed)
+
+
+DEFAULT_PREPARATION = Preparation()
+
+
 class PreparedRatings:
     """The valid, recent ratings with a frequent genre label. Each part is computed on first use."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION):
         self._spark = spark
+        self._preparation = preparation
         self._data_dir = data_dir
         self._recent_dev = self._recent("dev")
 
     @cached_property
     def labels(self) -> Table:
         """Statistics of the recent labels. Only the development file decides which are frequent."""
-        return label_statistics(self._recent_dev)
+        return label_statistics(self._recent_dev, self._preparation.label_rows, self._preparation.label_percent)
 
     @cached_property
     def dev(self) -> DataFrame:
@@ -46,18 +80,20 @@ class PreparedRatings:
     @cached_property
     def split(self) -> Split:
         """The development rows, split for training and testing."""
-        return stratified_split(self.dev)
+        return self._preparation.split(self._spark, lambda: self.dev)
 
     def _recent(self, source: str) -> DataFrame:
-        return valid_ratings(self._spark, self._data_dir, source).where(after_year())
+        return valid_ratings(self._spark, self._data_dir, source).where(after_year(self._preparation.after_year))
 
 
-def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preparation: Preparation = DEFAULT_PREPARATION
+) -> DataFrame:
     """Cut both files to valid ratings of recent years and frequent genre labels.
 
     Writes ``dev``, ``holdout`` and ``frequent_labels``.
     """
-    prepared = PreparedRatings(spark, data_dir)
+    prepared = PreparedRatings(spark, data_dir, preparation)
     tables = {
         "dev": prepared.dev,
         "holdout": prepared.holdout,
@@ -67,14 +103,16 @@ def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stack("source", {source: written[source] for source in ("dev", "holdout")})
 
 
-def split_train_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def split_train_test(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, preparation: Preparation = DEFAULT_PREPARATION
+) -> DataFrame:
     """Split the prepared ratings 80/20, stratified by rating, and return each row's side.
 
     Writes ``train`` and ``test``. Sampled rows whose user or movie is not in train cannot be scored
     and go to ``dropped``.
     """
     folder = output_folder(spark, out_dir, "split_train_test")
-    return PreparedRatings(spark, data_dir).split.save(folder)
+    return PreparedRatings(spark, data_dir, preparation).split.save(folder)
 
 
 def dense_core_ratings(

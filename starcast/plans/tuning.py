@@ -1,5 +1,6 @@
 """Comparing bias models and choosing how strongly to regularise them."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import product
 
@@ -18,9 +19,9 @@ from starcast.models.bias_tuning import (
 )
 from starcast.operators.reports import mark_best, stack, union_all
 from starcast.operators.split import Split, fitting_rows, fold
-from starcast.plans.prepare import PreparedRatings
+from starcast.plans.prepare import DEFAULT_PREPARATION, Preparation, PreparedRatings
 from starcast.session import concurrently
-from starcast.settings import FOLDS, SHRINKAGE
+from starcast.settings import FOLDS, SE_LIMIT_GRID, SHRINKAGE, SHRINKAGE_GRID
 from starcast.sources.tables import store
 
 WHOLE_SHRINKAGES = range(11)
@@ -31,24 +32,37 @@ BACKFIT_PASSES = 10
 _NEGLIGIBLE_EFFECT = 1e-9
 
 
-def bias_model_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def bias_model_ladder(spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
     """Compare five ever richer unregularised bias models by their test error."""
-    return ladder_errors(PreparedRatings(spark, data_dir).split)
+    return ladder_errors(PreparedRatings(spark, data_dir, preparation).split)
 
 
-def se_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def se_threshold_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    se_limits: Sequence[float] = SE_LIMIT_GRID,
+    preparation: Preparation = DEFAULT_PREPARATION,
+) -> DataFrame:
     """Choose the standard error above which a genre label's effect is ignored."""
-    return se_limit_curve(PreparedRatings(spark, data_dir).split)
+    return se_limit_curve(PreparedRatings(spark, data_dir, preparation).split, se_limits)
 
 
-def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the four-effect model at 101 shrinkages and mark the one with the lowest test error."""
-    return shrinkage_curve(PreparedRatings(spark, data_dir).split)
+def lambda_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    lams: Sequence[float] = SHRINKAGE_GRID,
+    max_se: float | None = None,
+    preparation: Preparation = DEFAULT_PREPARATION,
+) -> DataFrame:
+    """Refit the four-effect model at each shrinkage and mark the one with the lowest test error."""
+    return shrinkage_curve(PreparedRatings(spark, data_dir, preparation).split, max_se, lams)
 
 
-def separate_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def separate_lambda_grid(
+    spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION
+) -> DataFrame:
     """Tune one shrinkage for movies and another for users."""
-    split = PreparedRatings(spark, data_dir).split
+    split = PreparedRatings(spark, data_dir, preparation).split
     variants = [
         Variant({"item_lam": item, "user_lam": user}, ridge(item, ["item"]) | ridge(user, ["user"]))
         for item, user in product(WHOLE_SHRINKAGES, repeat=2)
@@ -57,9 +71,9 @@ def separate_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_best(grid_errors(grid, split), "item_lam", "user_lam")
 
 
-def lasso_effect_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_effect_sweep(spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
     """Trade model size against test error by setting weak movie and user effects to zero."""
-    split = PreparedRatings(spark, data_dir).split
+    split = PreparedRatings(spark, data_dir, preparation).split
     variants = [
         Variant({"step": step, "penalty": penalty}, lasso(penalty, ["item", "user"]))
         for step, penalty in enumerate(LASSO_PENALTIES)
@@ -72,33 +86,41 @@ def lasso_effect_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.join(users, setting).join(grid_errors(grid, split), setting).drop("n_train")
 
 
-def kfold_lambda_cv(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+def kfold_lambda_cv(
+    spark: SparkSession, data_dir: str, folds: int = FOLDS, preparation: Preparation = DEFAULT_PREPARATION
+) -> DataFrame:
     """Score each whole shrinkage by cross-validation; ``cv_rmse`` averages its folds' errors."""
-    rows = fitting_rows(PreparedRatings(spark, data_dir).dev, fold=fold(folds))
+    rows = fitting_rows(PreparedRatings(spark, data_dir, preparation).dev, fold=fold(folds))
     variants = [
         Variant({"lam": lam, "fold": number}, ridge(lam), fits_on=f"fold != {number}")
         for lam, number in product(WHOLE_SHRINKAGES, range(folds))
     ]
     grid = fit_grid(rows, variants)
-    held_out = grid.score(rows).where("NOT is_fitted")
+    held_out = grid.score(rows, F.expr(f"sequence(int(fold), {len(variants) - 1}, {folds})"))
     errors = grid.report(held_out, n=F.count("*"), rmse=rmse()).where("n > 0").drop("n_train")
     return errors.withColumn("cv_rmse", F.avg("rmse").over(Window.partitionBy("lam")))
 
 
-def leave_one_out_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_one_out_item_model(
+    spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION
+) -> DataFrame:
     """Give the leave-one-out error of the movie-effect model at 101 shrinkages."""
-    return leave_one_out_curve(PreparedRatings(spark, data_dir).dev)
+    return leave_one_out_curve(PreparedRatings(spark, data_dir, preparation).dev)
 
 
 def backfit_bias_curve(
-    spark: SparkSession, data_dir: str, passes: int = BACKFIT_PASSES, lam: float = SHRINKAGE
+    spark: SparkSession,
+    data_dir: str,
+    passes: int = BACKFIT_PASSES,
+    lam: float = SHRINKAGE,
+    preparation: Preparation = DEFAULT_PREPARATION,
 ) -> DataFrame:
     """Repeat the fit of the four effects, to show what stopping after one pass loses.
 
     ``objective`` is the squared training error plus ``lam`` times the squared effects, and never
     rises from one pass to the next.
     """
-    split = PreparedRatings(spark, data_dir).split
+    split = PreparedRatings(spark, data_dir, preparation).split
     model = fit_bias(split.train, lam)
     scores = {}
     for number in range(1, passes):
