@@ -128,6 +128,13 @@ def test_tuning_prefers_the_setting_that_generalises(spark, planted_dir, tmp_pat
     assert len(factors.mf_train(spark, planted_dir, tuning_dir=str(tmp_path)).first().factors) == 4
 
 
+def test_the_default_grid_has_one_winner_that_beats_the_mean(spark, medium_dir):
+    curve = to_pandas(factors.mf_tune(spark, medium_dir))
+    assert len(curve) == 8 and np.isfinite(curve.cv_rmse).all()
+    assert curve.cv_rmse[curve.is_best].tolist() == [curve.cv_rmse.min()]
+    assert 0 < curve.cv_rmse.min() < sql_frame(SPLIT, "train", medium_dir).rating.std()
+
+
 def test_the_hybrid_improves_on_its_effects(spark, data_dir, tmp_path):
     scored = to_pandas(factors.mf_residual_hybrid(spark, data_dir, str(tmp_path)))
     assert sorted(scored.row_id) == sorted(sql_frame(HOLDOUT, "holdout", data_dir).row_id)
