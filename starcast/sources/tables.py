@@ -15,9 +15,9 @@ from functools import partial
 from threading import Thread
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, FloatType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, StringType, StructType
 
 from starcast.session import concurrently
 from starcast.sources.files import TemporaryFolder, replacing
@@ -132,15 +132,22 @@ def _await(observation: Observation) -> dict[str, Any]:
 
 
 def _size_aggregates(schema: StructType) -> list[Column]:
-    sizes = [f"{_WORD_BYTES * (len(schema) + 1)}L"]
+    sizes = [f"{_fixed_bytes(schema)}L"]
     for column in schema:
         if isinstance(column.dataType, StringType | BinaryType):
             sizes.append(f"coalesce(octet_length(`{column.name}`), 0)")
         elif isinstance(column.dataType, ArrayType):
-            width = 4 if isinstance(column.dataType.elementType, FloatType) else _WORD_BYTES
+            element = column.dataType.elementType
+            width = 4 if isinstance(element, FloatType) else _fixed_bytes(element)
             sizes.append(f"{width}L * coalesce(array_size(`{column.name}`), 0)")
     return [F.expr("count(*) AS _rows"), F.expr(f"coalesce(sum({' + '.join(sizes)}), 0) AS _bytes")]
 
 
+def _fixed_bytes(kind: DataType) -> int:
+    """A word for a value, and for a struct another for each of its fields."""
+    fields = kind.fields if isinstance(kind, StructType) else []
+    return _WORD_BYTES + sum(_fixed_bytes(member.dataType) for member in fields)
+
+
 def _as_tuple(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else tuple(key)
