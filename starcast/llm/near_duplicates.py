@@ -19,8 +19,9 @@ from starcast.llm.components import with_least
 from starcast.llm.corpus import ROW_KEY, keyed_rows, row_key, text_bytes
 from starcast.llm.count_join import join_counts
 from starcast.llm.set_join import similar_components
+from starcast.llm.sieve import join_findings
 from starcast.llm.words import ngram_hashes, split_words
-from starcast.operators.lookup import lookup
+from starcast.operators.lookup import keys_where, lookup
 from starcast.session import short_lived_shuffles
 from starcast.sources.tables import store, store_result
 
@@ -56,11 +57,11 @@ def drop_near_duplicates(
     """Keep one row of each group of :func:`group_near_duplicates`, with all its columns."""
     groups = group_near_duplicates(docs, percent, shingle_words).where("n_shingles > 0")
     affected = groups.groupBy(*ROW_KEY, "is_first").count().where("NOT is_first OR count > 1").drop("count")
-    affected = store(affected, n_repeated=F.count_if("is_first"))
+    affected = store(affected, ROW_KEY, n_repeated=F.count_if("is_first"))
     rows = keyed_rows(docs)
-    kept = rows.join(affected.df, ROW_KEY, "anti")
+    kept = join_findings(rows, affected, "anti")
     if affected.metrics["n_repeated"]:
-        kept = kept.union(rows.join(affected.df.where("is_first"), ROW_KEY, "semi").dropDuplicates(ROW_KEY))
+        kept = kept.union(join_findings(rows, keys_where(affected, "is_first"), "semi").dropDuplicates(ROW_KEY))
     return kept.select("row.*")
 
 

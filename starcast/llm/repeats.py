@@ -38,6 +38,7 @@ from starcast.functions.arrays import (
 )
 from starcast.llm.bucket_refinement import bucket_pointers
 from starcast.llm.corpus import ROW_KEY, keyed_rows, row_key, text_bytes
+from starcast.llm.sieve import join_findings
 from starcast.llm.words import PORTION_BYTES, as_binary, every_eight_bytes, flat_bytes, in_portions
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import union_all
@@ -69,9 +70,9 @@ def find_repeats(
     if length < 1:
         raise ValueError(f"A repeat must be at least one byte long, not {length}")
     with short_lived_shuffles(docs.sparkSession):
-        spans = store_result(docs.sparkSession, partial(_spans, docs, length, max_bucket))
+        spans = store_result(docs.sparkSession, partial(_spans, docs, length, max_bucket), ROW_KEY)
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "spans"]
-    joined = keyed_rows(docs).join(spans.df, ROW_KEY, "left")
+    joined = join_findings(keyed_rows(docs), spans, "left")
     return joined.select(*kept, F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -140,7 +141,8 @@ def _distinct_stretches(pieces: DataFrame, length: int, q: int) -> tuple[DataFra
         .groupBy(*_PIECE)
         .agg(F.collect_list(F.struct("start", "size", "anchor", "bucket_size")).alias("wanted"))
     )
-    cut = pieces.join(wanted, _PIECE).mapInArrow(_cut, f"{_PIECE_COLUMNS}, anchor long, bucket_size long, data binary")
+    holders = join_findings(pieces, store(wanted, _PIECE), "inner")
+    cut = holders.mapInArrow(_cut, f"{_PIECE_COLUMNS}, anchor long, bucket_size long, data binary")
     places = copies.selectExpr(*ROW_KEY, "offset + start AS offset", "size")
     return places, store(cut, largest=F.max("bucket_size"))
 
