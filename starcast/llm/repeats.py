@@ -38,7 +38,7 @@ from starcast.functions.arrays import (
 )
 from starcast.llm.bucket_refinement import bucket_pointers
 from starcast.llm.corpus import ROW_KEY, keyed_rows, row_key, text_bytes
-from starcast.llm.sieve import join_findings
+from starcast.llm.sieve import join_findings, possible_matches
 from starcast.llm.words import PORTION_BYTES, as_binary, every_eight_bytes, flat_bytes, in_portions
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import union_all
@@ -128,7 +128,7 @@ def _distinct_stretches(pieces: DataFrame, length: int, q: int) -> tuple[DataFra
     schema = f"{_PIECE_COLUMNS}, start int, size int, anchor bigint, content bigint, weight tinyint"
     everywhere = store(pieces.mapInArrow(partial(_stretches, length, q), schema))
     crowded = store(_shared_buckets(everywhere.df).select("anchor"), "anchor")
-    shared = store(lookup(everywhere.df, crowded, how="semi")).df
+    shared = store(lookup(possible_matches(everywhere.df, crowded), crowded, how="semi")).df
     release(everywhere, crowded)
 
     place = [F.first(name).alias(name) for name in (*_PIECE, "start", "size", "weight")]

@@ -34,13 +34,18 @@ def join_findings(rows: DataFrame, findings: Table, how: str) -> DataFrame:
     key = list(findings.key)
     if fits_broadcast(findings):
         return rows.join(F.broadcast(findings.df), key, how)
-    if findings.n_rows > MAX_WORDS * _MAX_KEYS_PER_WORD:
+    if _overfills_sieve(findings):
         return rows.join(findings.df, key, how)
     held, passed = sift(rows, findings)
     joined = held.join(findings.df, key, how)
     return joined if how in ("inner", "semi") else joined.unionByName(passed, allowMissingColumns=True)
 
 
+def possible_matches(rows: DataFrame, findings: Table) -> DataFrame:
+    """All rows that match a table, and few others where a join with it would shuffle them."""
+    return rows if fits_broadcast(findings) or _overfills_sieve(findings) else sift(rows, findings)[0]
+
+
 def sift(rows: DataFrame, findings: Table) -> tuple[DataFrame, DataFrame]:
     """Divide ``rows`` into those whose key may be in a table and those whose key is certainly not."""
     n_words = min(math.ceil(findings.n_rows / _KEYS_PER_WORD) or 1, MAX_WORDS)
@@ -51,6 +56,10 @@ def sift(rows: DataFrame, findings: Table) -> tuple[DataFrame, DataFrame]:
     return probed.where(is_held).drop(*sieve.columns), probed.where(~is_held).drop(*sieve.columns)
 
 
+def _overfills_sieve(findings: Table) -> bool:
+    return findings.n_rows > MAX_WORDS * _MAX_KEYS_PER_WORD
+
+
 def _place(key: Sequence[str], n_words: int) -> tuple[Column, Column]:
     """The word that a key belongs to, and the bits that it sets there."""
     hashed = F.xxhash64(*key)
