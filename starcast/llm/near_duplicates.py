@@ -29,6 +29,9 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 
 _BYTES_PER_WORD = 5
+# Shingles are counted by 48 of their bits. A collision only makes one look shared, which sends more sets to
+# the exact join and never fewer. In 100 TB of text that happens to one shingle in fifteen.
+_UNCOUNTED_BITS = 16
 
 
 def group_near_duplicates(
@@ -104,7 +107,7 @@ def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _shingle_keys(n: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     shingles, _ = _shingle_sets(rows["text"], n)
-    return shingles, np.ones((len(shingles), 1), np.int8)
+    return shingles >> _UNCOUNTED_BITS << _UNCOUNTED_BITS, np.ones((len(shingles), 1), np.int8)
 
 
 def _screen(n: int, percent: int, rows: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
