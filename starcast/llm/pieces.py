@@ -8,6 +8,7 @@ is also what makes it affordable to check every fragment against the ``sentencep
 import os
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ THREADS = 2
 # A task forgets the fragments that it has encoded when they are more than this.
 REMEMBERED_FRAGMENTS = 500_000
 
+# The tokenizer's results are large objects, and its allocator keeps their memory for good.
+_FRAGMENTS_PER_CALL = 4096
 _ENCODED = "struct<token_ids: array<int>, parity: boolean, round_trip: boolean>"
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
@@ -113,8 +116,8 @@ class _Encoder:
         places = np.array(pc.index_in(fragments, self.known["fragment"]).fill_null(-1))
         is_new = places < 0
         places[is_new] = len(self.known) + np.arange(is_new.sum())
-        new = fragments.filter(is_new).to_pylist()
-        self.known = pa.concat_batches([self.known, self._encode_fragments(new)])
+        new = batched(fragments.filter(is_new).to_pylist(), _FRAGMENTS_PER_CALL)
+        self.known = pa.concat_batches([self.known, *(self._encode_fragments(list(some)) for some in new)])
         return self.known.select(["ids", "differs"]).take(places)
 
     def _encode_fragments(self, fragments: list[str]) -> pa.RecordBatch:

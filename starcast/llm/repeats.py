@@ -39,7 +39,7 @@ from starcast.functions.arrays import (
 from starcast.llm.bucket_refinement import bucket_pointers
 from starcast.llm.corpus import ROW_KEY, keyed_rows, row_key, text_bytes
 from starcast.llm.sieve import join_findings, possible_matches
-from starcast.llm.words import PORTION_BYTES, as_binary, every_eight_bytes, flat_bytes, in_portions
+from starcast.llm.words import PORTION_BYTES, as_binary, every_eight_bytes, flat_bytes, in_portions, return_freed_memory
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import union_all
 from starcast.session import short_lived_shuffles
@@ -226,6 +226,7 @@ def _refine(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         buckets = run_offsets(np.asarray(batch["anchor"]))
         for part in portions(list_sums(np.asarray(pc.binary_length(batch["data"])), buckets), _SORTED_BYTES):
             yield _repeated_windows(batch[buckets[part.start] : buckets[part.stop]], length)
+        return_freed_memory()
 
 
 def _repeated_windows(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:

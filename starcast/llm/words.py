@@ -124,15 +124,20 @@ def in_portions(
     """Cut batches so that each holds about ``limit`` bytes in a column."""
     for batch in batches:
         yield from (batch[rows] for rows in portions(_sizes(batch[column]), limit))
+    return_freed_memory()
 
 
 def by_portions(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
     """Apply a function that gives one value per text to about :data:`PORTION_BYTES` at a time."""
     values = pa.concat_arrays([function(texts[rows]) for rows in portions(_sizes(texts), PORTION_BYTES)])
-    # Python workers outlive their tasks, and Arrow's allocator and NumPy's would each hoard their peak.
+    return_freed_memory()
+    return values
+
+
+def return_freed_memory() -> None:
+    """Python workers outlive their tasks, and Arrow's allocator and NumPy's would each hoard their peak."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
-    return values
 
 
 def _sizes(texts: pa.Array) -> np.ndarray:
