@@ -19,7 +19,7 @@ from starcast.sources.tables import publish, release, store
 from starcast.sources.workspace import output_folder
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 7_500_000
+_BATCH_BYTES = 3_750_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
