@@ -8,7 +8,7 @@ from starcast.functions.statistics import mean_of_sums, rating_sums, standard_er
 from starcast.functions.validity import is_valid, verdict
 from starcast.operators.lookup import lookup, narrow_to
 from starcast.operators.selection import PAIR
-from starcast.sources.incremental import IncrementalTable, add_up, keep_greatest
+from starcast.sources.incremental import BucketedTable, IncrementalTable, add_up, keep_greatest
 from starcast.sources.inputs import catalogue
 from starcast.sources.tables import store
 from starcast.sources.workspace import output_folder
@@ -48,14 +48,16 @@ def stream_item_means(
     """Keep each movie's mean rating live, with a user's newest rating replacing their earlier one.
 
     Keeps each pair's newest event in ``standing_ratings`` and adds only the resulting changes to
-    ``movie_sums``. A redelivered event never beats itself, so no ids need to be remembered.
+    ``movie_sums``. A batch reads only the buckets that its own pairs fall in. A redelivered event never
+    beats itself, so no ids need to be remembered.
     """
     folder = output_folder(spark, out_dir, "stream_item_means")
     newest = keep_greatest(*PAIR)
-    standing = IncrementalTable(
+    standing = BucketedTable(
         spark,
         f"{folder}/standing_ratings",
         "user_id bigint, item_id bigint, ts bigint, event_id bigint, rating double",
+        PAIR,
         newest,
     )
     movies = IncrementalTable(
@@ -67,7 +69,7 @@ def stream_item_means(
 
     def update(batch: str, events: DataFrame) -> None:
         arrived = store(newest(events), PAIR)
-        earlier = standing.read(lambda rows: lookup(rows, arrived.select(), how="semi"))
+        earlier = standing.read_keys(arrived)
         previous = earlier.select(*PAIR, F.struct("ts", "event_id", "rating").alias("previous"))
         compared = arrived.df.join(previous, list(PAIR), "left")
         winners = store(compared.where("previous IS NULL OR (ts, event_id, rating) > previous")).df

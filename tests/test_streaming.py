@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from starcast.functions.statistics import rmse
 from starcast.models.factor_updates import UpdatableFactors
 from starcast.plans.shared_sql import FEED
-from starcast.sources import files
+from starcast.sources import files, incremental
 from starcast.sources.inputs import valid_events
 from starcast.streaming import feed, serving
 from starcast.streaming.runner import Pace
@@ -74,6 +74,16 @@ def test_a_stream_resumes_without_losing_or_repeating(spark, tmp_path, monkeypat
     assert_same_rows(result.toArrow(), run_sql(STATED_JOBS[job], data_dir))
 
 
+def test_movie_means_are_the_same_from_buckets_and_snapshots(spark, tmp_path, monkeypatch, deliver):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 2)
+    monkeypatch.setattr(incremental, "MAX_BUCKETS", 4)
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 2)
+    *_, data_dir = map(deliver, range(3))
+    result = feed.stream_item_means(spark, data_dir, str(tmp_path), FILE_BY_FILE)
+    assert list(tmp_path.glob("standing_ratings/*-snapshot-2/key_bucket=*"))
+    assert_same_rows(result.toArrow(), run_sql(STATED_JOBS[feed.stream_item_means], data_dir))
+
+
 def test_outcomes_match_across_runs_whichever_side_comes_first(spark, tmp_path, deliver):
     job = serving.stream_request_outcomes
     for third in range(3):
