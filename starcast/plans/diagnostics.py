@@ -1,18 +1,21 @@
 """Where and why the bias model is wrong.
 
 These jobs fit the four effects on all valid development ratings and score all valid holdout ratings,
-without the study's year and label filters, so that the hard cases are included.
+without the study's year and label filters, so that the hard cases are included. A :class:`ModelChoice`
+gives them other settings or a stored model.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_year
 from starcast.functions.statistics import comparable, double, rmse
-from starcast.models.bias import fit_bias
+from starcast.models.bias import TERM_KEYS, BiasModel, fit_bias
 from starcast.operators.bootstrap import bootstrap_rmse
 from starcast.operators.reports import summaries
-from starcast.settings import MAX_RATING, MIN_RATING
+from starcast.settings import MAX_RATING, MIN_RATING, SHRINKAGE
 from starcast.sources.inputs import valid_ratings
 
 # The holdout rows in each class, by what the fit saw of them.
@@ -25,12 +28,30 @@ COVERAGE = {
 }
 
 
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class ModelChoice:
+    """Which bias model is examined.
+
+    Attributes:
+        lam: The shrinkage that it is fitted with.
+        max_se: If given, labels with a greater standard error get no effect.
+        model_dir: Where a model is stored, to be used in place of a new fit.
+    """
+
+    lam: float = SHRINKAGE
+    max_se: float | None = None
+    model_dir: str | None = None
+
+
+DEFAULT_MODEL = ModelChoice()
+
+
+def explain_predictions(spark: SparkSession, data_dir: str, model: ModelChoice = DEFAULT_MODEL) -> DataFrame:
     """Break each holdout prediction into its terms.
 
     An unseen key shows as a null effect. Without a movie or user effect there is no prediction.
     """
-    scored = _scored_holdout(spark, data_dir)
+    scored = _scored_holdout(spark, data_dir, model)
     strict = scored.withColumn("prediction", F.expr("if(is_cold, NULL, prediction)"))
     return strict.selectExpr(
         "row_id",
@@ -45,7 +66,7 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cold_start_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def cold_start_rmse(spark: SparkSession, data_dir: str, model: ModelChoice = DEFAULT_MODEL) -> DataFrame:
     """Measure how much of the holdout has unknown users or movies, and the error on each part.
 
     ``strict_rmse`` is null for a part with any such row, rather than silently skipping it.
@@ -59,11 +80,11 @@ def cold_start_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for name, rows in COVERAGE.items()
     ]
-    errors = summaries(_scored_holdout(spark, data_dir), parts)
+    errors = summaries(_scored_holdout(spark, data_dir, model), parts)
     return errors.withColumn("strict_rmse", F.expr("if(n_scored = n, rmse, NULL)"))
 
 
-def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_by_segment(spark: SparkSession, data_dir: str, model: ModelChoice = DEFAULT_MODEL) -> DataFrame:
     """Give the holdout error by genre label, year, user activity and movie popularity.
 
     Activity and popularity are numbers of fitting rows, rounded down to a power of ten.
@@ -75,7 +96,7 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_rows": _power_of_ten("item_n"),
     }
     return (
-        _scored_holdout(spark, data_dir)
+        _scored_holdout(spark, data_dir, model)
         .withColumns(segments)
         .unpivot(["rating", "prediction"], list(segments), "dimension", "segment")
         .groupBy("dimension", "segment")
@@ -87,22 +108,22 @@ def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def largest_errors(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def largest_errors(spark: SparkSession, data_dir: str, k: int = 100, model: ModelChoice = DEFAULT_MODEL) -> DataFrame:
     """List the ``k`` holdout ratings that the model misses most."""
     closeness = -comparable(F.expr("abs(rating - prediction)"))
     columns = ["row_id", "user_id", "item_id", "title", "rating", "prediction"]
-    worst = _scored_holdout(spark, data_dir).select(*columns).orderBy(closeness, "row_id").limit(k)
+    worst = _scored_holdout(spark, data_dir, model).select(*columns).orderBy(closeness, "row_id").limit(k)
     in_order = F.sort_array(F.collect_list(F.struct(closeness, *columns)))
     listed = worst.select(F.posexplode(in_order).alias("at", "miss"))
     return listed.selectExpr("at + 1 AS place", *[f"miss.{name}" for name in columns])
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_calibration(spark: SparkSession, data_dir: str, model: ModelChoice = DEFAULT_MODEL) -> DataFrame:
     """Compare predicted with actual ratings per half star, and show what clipping would gain."""
     half_stars = F.expr("int(floor(2 * prediction + 0.5)) AS half_stars")
     clipped = f"least(greatest(prediction, {double(MIN_RATING)}), {double(MAX_RATING)})"
     return (
-        _scored_holdout(spark, data_dir)
+        _scored_holdout(spark, data_dir, model)
         .where("prediction IS NOT NULL")
         .groupBy(half_stars)
         .agg(
@@ -115,15 +136,23 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bootstrap_rmse_interval(spark: SparkSession, data_dir: str, resamples: int = 200) -> DataFrame:
+def bootstrap_rmse_interval(
+    spark: SparkSession, data_dir: str, resamples: int = 200, model: ModelChoice = DEFAULT_MODEL
+) -> DataFrame:
     """Put a 95% interval around the holdout error, to tell whether meeting the target is luck."""
-    return bootstrap_rmse(_scored_holdout(spark, data_dir), resamples)
+    return bootstrap_rmse(_scored_holdout(spark, data_dir, model), resamples)
 
 
-def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_bias(valid_ratings(spark, data_dir))
+def _scored_holdout(spark: SparkSession, data_dir: str, choice: ModelChoice) -> DataFrame:
+    if choice.model_dir:
+        model = BiasModel.load(spark, choice.model_dir)
+    else:
+        model = fit_bias(valid_ratings(spark, data_dir), choice.lam)
+    if choice.max_se is not None:
+        model = model.gated(choice.max_se)
+    lacking = {f"{term}_effect": F.expr("double(NULL)") for term in TERM_KEYS if term not in model.effects}
     scored = model.score(valid_ratings(spark, data_dir, "holdout"))
-    return scored.withColumn("mu", F.expr(double(model.mu)))
+    return scored.withColumns({"mu": F.expr(double(model.mu)), **lacking})
 
 
 def _power_of_ten(count: str) -> Column:

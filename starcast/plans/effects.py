@@ -10,7 +10,7 @@ from starcast.models.bias_grid import Variant, fit_grid, ridge
 from starcast.models.bias_tuning import fit_tuned_bias
 from starcast.models.joint_ridge import fit_joint_ridge
 from starcast.operators.reports import by_kind, stack
-from starcast.plans.prepare import PreparedRatings
+from starcast.plans.prepare import DEFAULT_PREPARATION, Preparation, PreparedRatings
 from starcast.settings import SHRINKAGE
 from starcast.sources.inputs import read_table, valid_ratings
 from starcast.sources.workspace import output_folder
@@ -20,16 +20,21 @@ WELL_MEASURED_SE = 0.025
 
 
 def fit_bias_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, lam: float = SHRINKAGE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    lam: float = SHRINKAGE,
+    max_se: float | None = None,
+    preparation: Preparation = DEFAULT_PREPARATION,
 ) -> DataFrame:
     """Fit the regularised four-effect model on the train rows, and list all its terms.
 
-    Writes ``model``, which :meth:`BiasModel.load` reads. Labels whose standard error is above the
-    tuned limit are listed too, with ``is_kept`` false.
+    Writes ``model``, which :meth:`BiasModel.load` reads. Labels whose standard error is above
+    ``max_se``, which is tuned unless it is given, are listed too, with ``is_kept`` false.
     """
-    split = PreparedRatings(spark, data_dir).split
+    split = PreparedRatings(spark, data_dir, preparation).split
     folder = output_folder(spark, out_dir, "fit_bias_model")
-    return _list_terms(fit_tuned_bias(split, split.train, lam).save(f"{folder}/model"))
+    return _list_terms(fit_tuned_bias(split, split.train, lam, max_se).save(f"{folder}/model"))
 
 
 def item_effect_table(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE) -> DataFrame:
@@ -55,9 +60,11 @@ def day_effect_series(spark: SparkSession, data_dir: str, lam: float = SHRINKAGE
     return effects.select(day_to_date(F.col("day")).alias("rating_day"), *effects.columns[1:])
 
 
-def genre_effect_gate(spark: SparkSession, data_dir: str, max_se: float = WELL_MEASURED_SE) -> DataFrame:
+def genre_effect_gate(
+    spark: SparkSession, data_dir: str, max_se: float = WELL_MEASURED_SE, lam: float = SHRINKAGE
+) -> DataFrame:
     """Show what each genre label adds to movie, user and day, and whether it is well measured."""
-    model = fit_bias(valid_ratings(spark, data_dir)).gated(max_se)
+    model = fit_bias(valid_ratings(spark, data_dir), lam).gated(max_se)
     labels = model.effects["genres"].df.withColumn("is_kept", model.keeps_label())
     return labels.withColumn("gated_effect", F.expr("if(is_kept, effect, 0)"))
 

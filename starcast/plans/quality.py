@@ -8,7 +8,7 @@ from starcast.operators.lookup import lookup
 from starcast.operators.ordering import accumulate_by_rating
 from starcast.operators.reports import column_profile, stack, summaries
 from starcast.operators.selection import PAIR, after_year
-from starcast.plans.prepare import PreparedRatings
+from starcast.plans.prepare import DEFAULT_PREPARATION, Preparation, PreparedRatings
 from starcast.sources.inputs import RATING_FILES, catalogue, read_table, valid_ratings
 from starcast.sources.tables import store
 
@@ -22,14 +22,15 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("source", {source: column_profile(rows) for source, rows in files.items()})
 
 
-def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_funnel(spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
     """Count the rows, users, movies and labels that survive each preparation step, in both files.
 
     The steps are nested, so it is enough to know the furthest one that each user, movie and label
     reaches. One grouping then replaces twelve distinct counts.
     """
-    labels = PreparedRatings(spark, data_dir).labels.select("is_frequent")
-    reached = F.when(~is_valid(), 0).when(~after_year(), 1).when(F.col("is_frequent"), 3).otherwise(2)
+    labels = PreparedRatings(spark, data_dir, preparation).labels.select("is_frequent")
+    is_recent = after_year(preparation.after_year)
+    reached = F.when(~is_valid(), 0).when(~is_recent, 1).when(F.col("is_frequent"), 3).otherwise(2)
     # ``reached`` is a position in FUNNEL_STAGES. A copy of it is grouped by too, to count the rows.
     counted = {"n_users": "user_id", "n_items": "item_id", "n_labels": "genres"}
 
@@ -58,12 +59,12 @@ def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("source", {source: funnel(rows) for source, rows in files.items()})
 
 
-def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_balance(spark: SparkSession, data_dir: str, preparation: Preparation = DEFAULT_PREPARATION) -> DataFrame:
     """Compare the spread of ratings in train, test, the dropped rows and the holdout.
 
     ``cumulative_gap`` is a side's share of ratings up to a value, minus that share in train.
     """
-    prepared = PreparedRatings(spark, data_dir)
+    prepared = PreparedRatings(spark, data_dir, preparation)
     holdout = prepared.holdout.selectExpr("'holdout' AS side", "rating")
     rows = prepared.split.with_sides().select("side", "rating").union(holdout)
     # Going through one column per side gives every side a row for every rating value.
