@@ -27,7 +27,9 @@ THREADS = 2
 REMEMBERED_FRAGMENTS = 500_000
 
 # The tokenizer's results are large objects, and its allocator keeps their memory for good.
-_FRAGMENTS_PER_CALL = 4096
+_FRAGMENTS_PER_CALL = 1024
+# Encoding takes many times the memory of its text.
+_ENCODED_BYTES = 2**19
 _ENCODED = "struct<token_ids: array<int>, parity: boolean, round_trip: boolean>"
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
@@ -51,7 +53,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, threads: int = THREADS)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         encoder = _Encoder(model, threads)
-        return (by_portions(encoder.encode, texts) for texts in batches)
+        return (by_portions(encoder.encode, texts, _ENCODED_BYTES) for texts in batches)
 
     encoded = encode(F.make_valid_utf8("text"))
     columns = {name: encoded[name] for name in ("token_ids", "parity", "round_trip")}

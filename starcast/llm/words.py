@@ -127,9 +127,9 @@ def in_portions(
     return_freed_memory()
 
 
-def by_portions(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
-    """Apply a function that gives one value per text to about :data:`PORTION_BYTES` at a time."""
-    values = pa.concat_arrays([function(texts[rows]) for rows in portions(_sizes(texts), PORTION_BYTES)])
+def by_portions(function: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = PORTION_BYTES) -> pa.Array:
+    """Apply a function that gives one value per text to about ``limit`` bytes at a time."""
+    values = pa.concat_arrays([function(texts[rows]) for rows in portions(_sizes(texts), limit)])
     return_freed_memory()
     return values
 
