@@ -68,3 +68,14 @@ def cluster_by(rows: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each key into one partition, and those of a hot key into several."""
     hot = find_hot_keys(rows, (key,))
     return hot.salt(rows).repartition(key, "_salt").drop("_salt") if hot else rows.repartition(key)
+
+
+def salted_join(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """An inner join that spreads the ``rows`` of a hot key over several tasks. Both sides may repeat a key.
+
+    Finding those keys reads ``rows`` once more, so it should be a scan or a stored table.
+    """
+    hot = find_hot_keys(rows, (key,))
+    if hot is None:
+        return rows.join(other, key)
+    return hot.salt(rows).join(hot.copy(other), [key, "_salt"]).drop("_salt")
