@@ -7,8 +7,9 @@ is also what makes it affordable to check every fragment against the ``sentencep
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +20,20 @@ from sentencepiece import SentencePieceProcessor
 
 from starcast.functions.arrays import list_sums, offsets_of
 from starcast.llm.piece_model import MARKER, Kind, PieceModel
-from starcast.llm.words import as_binary, by_portions, flat_bytes, preceding
+from starcast.llm.words import Words, as_binary, by_portions, flat_bytes, preceding, return_freed_memory
 from starcast.sources.files import read_bytes
 
 THREADS = 2
 # A task forgets the fragments that it has encoded when they are more than this.
-REMEMBERED_FRAGMENTS = 500_000
+REMEMBERED_FRAGMENTS = 250_000
 
+# Remembered fragments are found through a table of hash slots. One that loses its slot is encoded again.
+_SLOTS = 2**20
 # The tokenizer's results are large objects, and its allocator keeps their memory for good.
 _FRAGMENTS_PER_CALL = 1024
 # Encoding takes many times the memory of its text.
-_ENCODED_BYTES = 2**19
+_ENCODED_BYTES = 2**18
+_ID_BYTES = 4
 _ENCODED = "struct<token_ids: array<int>, parity: boolean, round_trip: boolean>"
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
@@ -52,6 +56,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, threads: int = THREADS)
     @F.arrow_udf(_ENCODED)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+        return_freed_memory()
         encoder = _Encoder(model, threads)
         return (by_portions(encoder.encode, texts, _ENCODED_BYTES) for texts in batches)
 
@@ -88,7 +93,7 @@ class _Encoder:
                 for pair in zip(surface, surface[1:], strict=False):
                     can_cut[pair] = False
         self.can_cut = can_cut.ravel()
-        self.known = self._encode_fragments([])
+        self.memory = _Memory()
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         normalized = [self.normalizer.normalize_str(text or "").replace(MARKER, " ") for text in texts.to_pylist()]
@@ -98,39 +103,75 @@ class _Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = as_binary(data, cuts).view(pa.string()).dictionary_encode()
-        encoded = self._look_up(fragments.dictionary).take(fragments.indices)
+        places = self._places(fragments.dictionary)[np.asarray(fragments.indices)]
 
         first_fragments = np.searchsorted(cuts, bounds)
-        ids, offsets = np.asarray(encoded["ids"].values), np.asarray(encoded["ids"].offsets)[first_fragments]
+        packed, id_bounds = flat_bytes(self.memory.ids.take(places))
+        ids, offsets = packed.view(np.int32), id_bounds[first_fragments] // _ID_BYTES
         is_unknown = ids == self.unknown_id
         if is_unknown.any():
             # A run of unknown characters is one piece, also across fragments.
             stays = ~(is_unknown & preceding(is_unknown, offsets, False))
             ids, offsets = ids[stays], offsets_of(list_sums(stays, offsets))
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null())
-        parity = list_sums(np.asarray(encoded["differs"]), first_fragments) == 0
+        parity = list_sums(np.isin(places, self.memory.disputed), first_fragments) == 0
         columns = [lists, pa.array(parity), pc.equal(self.decoder.decode(lists), texts)]
         return pa.StructArray.from_arrays(columns, ["token_ids", "parity", "round_trip"], mask=texts.is_null())
 
-    def _look_up(self, fragments: pa.Array) -> pa.RecordBatch:
-        if len(self.known) > REMEMBERED_FRAGMENTS:
-            self.known = self.known[:0]
-        places = np.array(pc.index_in(fragments, self.known["fragment"]).fill_null(-1))
-        is_new = places < 0
-        places[is_new] = len(self.known) + np.arange(is_new.sum())
-        new = batched(fragments.filter(is_new).to_pylist(), _FRAGMENTS_PER_CALL)
-        self.known = pa.concat_batches([self.known, *(self._encode_fragments(list(some)) for some in new)])
-        return self.known.select(["ids", "differs"]).take(places)
-
-    def _encode_fragments(self, fragments: list[str]) -> pa.RecordBatch:
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(fragments, add_special_tokens=False)]
-        expected = self.original.encode(fragments) if fragments else []
-        columns = {
-            "fragment": pa.array(fragments, pa.string()),
-            "ids": pa.array(ids, pa.list_(pa.int32())),
-            "differs": pa.array([a != b for a, b in zip(ids, expected, strict=True)], pa.bool_()),
-        }
-        return pa.record_batch(columns)
+    def _places(self, fragments: pa.Array) -> np.ndarray:
+        """Where distinct fragments are remembered, once those that were not have been encoded."""
+        if len(self.memory.ids) > REMEMBERED_FRAGMENTS:
+            self.memory = _Memory()
+        places, new = self.memory.enter(fragments)
+        for some in map(list, batched(new.to_pylist(), _FRAGMENTS_PER_CALL)):
+            ids = [found.ids for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            compared = enumerate(zip(ids, self.original.encode(some), strict=True), len(self.memory.ids))
+            self.memory.disputed += [place for place, (own, expected) in compared if own != expected]
+            packed = np.fromiter(chain.from_iterable(ids), np.int32).view(np.uint8)
+            self.memory.ids.extend(packed, offsets_of(list(map(len, ids))) * _ID_BYTES)
+        return places
+
+
+class _Memory:
+    """The fragments that a task has met. Entering some costs their own size, however many are known.
+
+    Attributes:
+        ids: Per fragment, its packed ids. The encoder adds those of new fragments in the order given.
+        disputed: The places of the fragments that the two libraries encode differently.
+    """
+
+    def __init__(self):
+        self.ids, self.disputed = _ByteStrings(), []
+        self._fragments, self._place_of_slot = _ByteStrings(), np.zeros(_SLOTS, np.int32)
+
+    def enter(self, fragments: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The places of distinct fragments that are not empty, and those among them that are new."""
+        data, bounds = flat_bytes(fragments)
+        slots = Words(data, bounds[:-1], np.diff(bounds), offsets_of([len(fragments)])).hashes() % _SLOTS
+        places = self._place_of_slot[slots]
+        is_new = np.asarray(pc.not_equal(self._fragments.take(places), fragments.view(pa.binary())))
+        new = fragments.filter(is_new)
+        places[is_new] = self._place_of_slot[slots[is_new]] = len(self._fragments) + np.arange(len(new))
+        self._fragments.extend(*flat_bytes(new))
+        return places, new
+
+
+class _ByteStrings:
+    """A column of byte strings that grows in place. It begins with an empty one."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def extend(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        self._bounds.extend((len(self._data) + bounds[1:]).tolist())
+        self._data.extend(data.tobytes())
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(places)
 
 
 class _Decoder:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from starcast.llm import pieces as encoding
 from starcast.llm.piece_model import Kind, PieceModel
 from starcast.llm.pieces import decode, encode_documents
 from tests.llm.support import documents, odd_rows, prose
@@ -70,6 +71,12 @@ def test_unigram_with_a_normalizer_matches_the_original(spark, byte_fallback):
     assert_same_as_the_original(spark, unigram_model(byte_fallback))
 
 
+def test_fragments_that_collide_or_are_forgotten_get_the_same_ids(spark, bpe_model, monkeypatch):
+    for name, value in {"_SLOTS": 64, "REMEMBERED_FRAGMENTS": 300, "_ENCODED_BYTES": 500}.items():
+        monkeypatch.setattr(encoding, name, value)
+    assert_same_as_the_original(spark, bpe_model)
+
+
 def test_a_wrongly_rebuilt_model_fails_the_parity_check(spark, bpe_model):
     reversed_scores = [piece._replace(score=-piece.score) for piece in bpe_model.pieces]
     wrong = PieceModel(**vars(bpe_model) | {"pieces": reversed_scores})
