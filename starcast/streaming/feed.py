@@ -137,7 +137,7 @@ def stream_genre_stats(
         labelled = _with_catalogue(events, data_dir, "genres").where("genres IS NOT NULL")
         labels.merge(batch, labelled.groupBy("genres").agg(*rating_sums()))
 
-    run_batches(valid_event_stream(spark, data_dir, pace), folder, pace, update)
+    run_batches(valid_event_stream(spark, data_dir, pace, "item_id", "rating"), folder, pace, update)
     mean, se = mean_of_sums().alias("mean_rating"), standard_error_of_sums().alias("se")
     return labels.read().select("genres", "n", mean, se)
 
