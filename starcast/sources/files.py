@@ -57,7 +57,9 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield where to write output so that it is at ``path`` when the block ends.
 
     Earlier output stays readable until the new one is complete. It is then kept in ``_replaced``
-    beside it: a job never deletes what it did not make in the same run.
+    beside it: a job never deletes what it did not make in the same run. If the new output cannot be
+    moved in, the earlier one is put back. Only a process that is killed between the two moves leaves
+    ``path`` empty, with the new output complete in ``_pending``.
     """
     if not exists(spark, path):
         yield path
@@ -66,8 +68,13 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     version = f"{name}-{uuid4().hex}"
     pending = posixpath.join(folder, "_pending", version)
     yield pending
-    _move(spark, path, posixpath.join(folder, "_replaced", version))
-    _move(spark, pending, path)
+    replaced = posixpath.join(folder, "_replaced", version)
+    _move(spark, path, replaced)
+    try:
+        _move(spark, pending, path)
+    finally:
+        if not exists(spark, path):
+            _move(spark, replaced, path)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

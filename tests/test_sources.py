@@ -95,6 +95,14 @@ def test_a_stopped_save_leaves_the_earlier_model_or_none(spark, tmp_path, monkey
         load_model(spark, new)
 
 
+def test_earlier_output_is_put_back_if_the_new_cannot_be_moved_in(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish(spark.range(3), path)
+    with pytest.raises(Exception, match="_pending"), files.replacing(spark, path):
+        pass
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_a_table_can_be_replaced_by_one_made_from_it_and_is_kept(spark, tmp_path):
     first = publish(spark.range(5), str(tmp_path / "table"))
     assert publish(first.where("id < 2"), str(tmp_path / "table")).count() == 2
