@@ -20,6 +20,8 @@ from starcast.sources.tables import publish, store
 # them to balance the partitions and to keep each below this many rows. Results do not depend on that.
 ROWS_PER_RANGE = 100_000
 RANGES_PER_PARTITION = 8
+# The ranges' row counts are broadcast, and this keeps them within 16 MB. Beyond it, the ranges grow instead.
+MAX_RANGES = 1_000_000
 
 _HASH_BITS = 53
 
@@ -36,7 +38,7 @@ def assign_shards(docs: DataFrame, n_shards: int, source: str = "source", seed:
         raise ValueError(f"There must be at least one shard, not {n_shards}")
     n_rows = max(docs.count(), 1)
     n_parts = shuffle_partitions(docs.sparkSession)
-    n_ranges = max(RANGES_PER_PARTITION * n_parts, n_rows // ROWS_PER_RANGE)
+    n_ranges = min(max(RANGES_PER_PARTITION * n_parts, n_rows // ROWS_PER_RANGE), MAX_RANGES)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _HASH_BITS)
     others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
     rows = docs.select(
