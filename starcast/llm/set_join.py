@@ -6,7 +6,8 @@ whose sets are known to be connected changes no component. So each set is first
 typical member of each bucket that it probes, which connects most of a crowd. Then all candidates between
 different components are tested, from the side of the smaller one. Those candidates never become rows: sets
 that look alike are *hosts* in tiles of bounded size, a *guest* is sent once to each tile that lists one of
-its buckets, and there it stops testing a component at the first link.
+its buckets, and there it stops testing a component at the first link. A tile with many guests is copied,
+and they are dealt to the copies.
 """
 
 from collections import defaultdict
@@ -27,10 +28,13 @@ from starcast.llm.count_join import join_counts
 from starcast.llm.set_segments import Segments
 from starcast.llm.words import flat_bytes
 from starcast.operators.lookup import lookup
+from starcast.operators.skew import salted_join
 from starcast.sources.tables import Table, store
 
 # A verifying task holds sets with about this many elements in all, and streams their guests past them.
 ELEMENTS_PER_TILE = 500_000
+# One copy of a tile gets guests with about this many elements, so copies add at most a quarter to the shuffle.
+GUEST_ELEMENTS_PER_TILE = 2_000_000
 
 _SIGNATURES_PER_ELEMENT = 3
 _LINKS_PER_BATCH = 10_000
@@ -62,15 +66,18 @@ def similar_components(sets: DataFrame, percent: int) -> Table:
 
     labels = _labels(lookup(listings, leaders, how="inner"), roots)
     rank = F.struct("weight", "root")
-    hosts = store(lookup(listings.select("bucket", "node"), labels)).df
-    parties = hosts.groupBy("bucket", "tile").agg(F.max(rank).alias("top"))
-    # A set that is listed in no probed bucket has no partner, because a partner would have found it.
-    seekers = lookup(probes, labels.select("weight", "root"), how="inner")
-    guests = store(seekers.join(parties, "bucket").where(rank < F.col("top")))
-    if not guests.n_rows:
+    hosts = store(lookup(listings.select("bucket", "node"), labels.select("weight", "root", "tile"))).df
+    # A set that is listed in no probed bucket has no partner, because a partner would have found it. A
+    # bucket's highest component visits nobody, and leaves before it would meet each of the bucket's tiles.
+    tops = store(hosts.groupBy("bucket").agg(F.max(rank).alias("top")), "bucket")
+    ranked = lookup(probes, labels.select("size", "weight", "root"), tops, how="inner")
+    seekers = store(ranked.where(rank < F.col("top")).drop("top"))
+    if not seekers.n_rows:
         return roots
-    visited = store(guests.df.select("bucket", "tile").distinct(), ["bucket", "tile"])
-    links = store(_verify(lookup(hosts, visited, how="semi"), guests.df, sets, percent))
+    parties = hosts.groupBy("bucket", "tile").agg(F.max(rank).alias("top"))
+    guests = store(salted_join(seekers.df, parties, "bucket").where(rank < F.col("top"))).df
+    visited = store(guests.select("bucket", "tile").distinct(), ["bucket", "tile"])
+    links = store(_verify(*_copy_busy_tiles(lookup(hosts, visited, how="semi"), guests), sets, percent))
     return connected_components(roots.df.union(links.df)) if links.n_rows else roots
 
 
@@ -87,7 +94,21 @@ def _labels(listings: DataFrame, roots: Table) -> Table:
     n_tiles = members.groupBy("family").agg(F.ceil(F.sum("size") / ELEMENTS_PER_TILE).alias("n_tiles"))
     tile = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_tiles")).alias("tile")
     labelled = lookup(members, weights, store(n_tiles, "family"))
-    return store(labelled.select("node", "weight", "root", tile), "node")
+    return store(labelled.select("node", "size", "weight", "root", tile), "node")
+
+
+def _copy_busy_tiles(hosts: DataFrame, guests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Turn each tile whose guests are too much for one task into several, each with all hosts and some guests."""
+    visits = guests.select("tile", "node", "size").distinct()
+    needed = visits.groupBy("tile").agg(F.ceil(F.sum("size") / GUEST_ELEMENTS_PER_TILE).alias("n_copies"))
+    busy = store(needed.where("n_copies > 1"), "tile")
+    if not busy.n_rows:
+        return hosts, guests
+    n_copies = F.coalesce("n_copies", F.lit(1))
+    copied = lookup(store(hosts).df, busy).withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+    dealt = lookup(guests, busy).withColumn("copy", F.pmod(F.xxhash64("tile", "node"), n_copies))
+    tile = F.xxhash64("tile", "copy")
+    return copied.withColumn("tile", tile), dealt.withColumn("tile", tile)
 
 
 def _verify(hosts: DataFrame, guests: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -95,7 +116,9 @@ def _verify(hosts: DataFrame, guests: DataFrame, sets: DataFrame, percent: int)
     place = ["tile", "node", "weight", "root"]
     both = hosts.select(*place, "bucket", F.lit(False)).union(guests.select(*place, "bucket", F.lit(True)))
     listed = both.toDF(*place, "bucket", "is_guest").groupBy(*place, "is_guest")
-    rows = listed.agg(F.collect_list("bucket").alias("buckets")).join(sets.select("node", "elements"), "node")
+    seats = store(listed.agg(F.collect_list("bucket").alias("buckets"))).df
+    # The leader of a crowd has a seat beside every member.
+    rows = salted_join(seats, sets.select("node", "elements"), "node")
     arranged = rows.repartition("tile").sortWithinPartitions("tile", "is_guest")
     return arranged.mapInArrow(partial(_compare, percent), "host bigint, guest bigint")
 
