@@ -29,7 +29,7 @@ from starcast.llm.set_segments import Segments
 from starcast.llm.words import flat_bytes
 from starcast.operators.lookup import lookup
 from starcast.operators.skew import salted_join
-from starcast.sources.tables import Table, store
+from starcast.sources.tables import Table, store, stored_briefly
 
 # A verifying task holds sets with about this many elements in all, and streams their guests past them.
 ELEMENTS_PER_TILE = 500_000
@@ -67,11 +67,11 @@ def similar_components(sets: DataFrame, percent: int) -> Table:
     labels = _labels(lookup(listings, leaders, how="inner"), roots)
     rank = F.struct("weight", "root")
     hosts = store(lookup(listings.select("bucket", "node"), labels.select("weight", "root", "tile"))).df
-    # A set that is listed in no probed bucket has no partner, because a partner would have found it. A
-    # bucket's highest component visits nobody, and leaves before it would meet each of the bucket's tiles.
     tops = store(hosts.groupBy("bucket").agg(F.max(rank).alias("top")), "bucket")
-    ranked = lookup(probes, labels.select("size", "weight", "root"), tops, how="inner")
-    seekers = store(ranked.where(rank < F.col("top")).drop("top"))
+    # A set that is listed in no probed bucket has no partner, because a partner would have found it.
+    with stored_briefly(lookup(probes, labels.select("size", "weight", "root"), how="inner")) as ranked:
+        # A bucket's highest component visits nobody, and leaves before it would meet each of the bucket's tiles.
+        seekers = store(lookup(ranked, tops, how="inner").where(rank < F.col("top")).drop("top"))
     if not seekers.n_rows:
         return roots
     parties = hosts.groupBy("bucket", "tile").agg(F.max(rank).alias("top"))
