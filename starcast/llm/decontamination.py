@@ -1,33 +1,35 @@
 """Finding the test items of a benchmark inside training documents.
 
-Items are indexed with BM25, long ones in parts. Every document is cut into passages that overlap by a
-part's length, so each leaked part lies whole in some passage, and every passage is a query. All parts that
-reach a share of their own score are retrieved. A bag of words says nothing about order, so each retrieved
-item is then verified: how much of its question and of its answer is there as word n-grams?
+Questions and answers are indexed apart with BM25. A document's query is those of its words that stand in an
+n-gram of the benchmark, since no others can overlap. A field is retrieved from the lowest score on that a leak
+could give it, so retrieval loses none. A bag of words says nothing about order, so each retrieved item is then
+verified: how much of its question and of its answer is in the document as word n-grams?
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from starcast.functions.arrays import owners, ranges, run_offsets
+from starcast.functions.arrays import as_lists, list_sums, offsets_of, owners, portions, ranges, run_offsets
 from starcast.llm.corpus import text_bytes
 from starcast.llm.wand import Bm25Index, Searcher
 from starcast.llm.words import by_portions, ngram_hashes, split_terms
 
 # An index is broadcast, so it holds at most this much of the benchmark. A larger one gets several.
 MAX_INDEX_BYTES = 8_000_000
-PART_WORDS = 32
-PASSAGE_STRIDE = 64
 
 _ITEM_BYTES = 64
+# Retrieved items are verified about this many words at a time.
+_VERIFIED_WORDS = 2**19
+# Keeps rounding from losing a field that has exactly its lowest score.
+_ROUNDING = 1e-9
 _LEAKS = pa.list_(
     pa.struct(
         {
@@ -45,13 +47,14 @@ class LeakSettings:
     """What counts as a leak.
 
     Attributes:
-        min_score: The share of its own BM25 score that a part of an item must reach in a passage.
+        min_score: The share of its own BM25 score that a question or answer must reach besides. At 0, only
+            the other settings decide.
         ngram: An item's word overlaps if it is in a run of this many words that the document has too.
         min_overlap: The share of the question's words, or of the answer's, that must overlap.
         min_words: How many words of the item must overlap in all. Fewer occur by chance.
     """
 
-    min_score: float = 0.6
+    min_score: float = 0.0
     ngram: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
@@ -104,25 +107,14 @@ def _shards(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
 
 def _search(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> Column:
     """The leaks of one shard of items."""
-    items = items.sort_by([(name, "ascending") for name in items.column_names])
-    questions, answers = (items[name].combine_chunks().fill_null("") for name in ("question", "answer"))
-    words = split_terms(pc.binary_join_element_wise(questions, answers, " "))
-    if not len(words.starts):
+    index = _ItemIndex.build(items, settings)
+    if index is None:
         return F.array()
-    # The parts of an item are spread evenly over it, and overlap as far as they must to be of full length.
-    n_parts = -(-words.counts // PART_WORDS)
-    item = owners(n_parts)
-    lengths = np.minimum(words.counts, PART_WORDS)[item]
-    starts = words.offsets[item] + ranges(0, n_parts) * (words.counts[item] - lengths) // (n_parts[item] - 1).clip(1)
-    hashes = words.hashes()
-    index = Bm25Index.build(hashes[ranges(starts, lengths)], lengths)
-    about = items["item_id"].to_pylist(), item, hashes, words.offsets, split_terms(questions).counts
-    shared = docs.sparkSession.sparkContext.broadcast((vars(index), about))
+    shared = docs.sparkSession.sparkContext.broadcast(index.to_bytes())
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        postings, described = shared.value
-        finder = _Finder(Searcher(Bm25Index(**postings)), settings, *described)
+        finder = _Finder(_ItemIndex.from_bytes(shared.value), settings)
         return (by_portions(finder.find, texts) for texts in batches)
 
     # Spark would otherwise search twice where the result is both filtered on and returned.
@@ -130,54 +122,123 @@ def _search(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> Column:
 
 
 @dataclass(frozen=True)
+class _ItemIndex:
+    """One shard of items. Field ``2 * n`` is the question of item ``n``, and the next one its answer.
+
+    Attributes:
+        postings: An entry for each field by which its item can be retrieved.
+        field_of_entry: Each entry's field.
+        floors: The lowest score at which each entry is retrieved.
+        item_ids: Each item's id.
+        lengths: Each field's number of words.
+        grams: For the words of all fields, the hash of the n-gram that ends there; 0 if none does.
+    """
+
+    postings: Bm25Index
+    field_of_entry: np.ndarray
+    floors: np.ndarray
+    item_ids: pa.Array
+    lengths: np.ndarray
+    grams: np.ndarray
+
+    @classmethod
+    def build(cls, items: pa.Table, settings: LeakSettings) -> "_ItemIndex | None":
+        """Index items, unless none has enough words to leak."""
+        items = items.sort_by([(name, "ascending") for name in items.column_names])
+        texts = pa.concat_arrays([items[name].combine_chunks() for name in ("question", "answer")])
+        words = split_terms(texts.take(np.arange(len(texts)).reshape(2, -1).T.ravel()))
+        needed = _needed_words(words.counts.reshape(-1, 2), settings).ravel()
+        fields = np.flatnonzero(needed)
+        if not len(fields):
+            return None
+        hashes, lengths = words.hashes(), words.counts[fields]
+        terms = hashes[ranges(words.offsets[fields], lengths)]
+        postings = Bm25Index.build(terms, lengths)
+        floors = postings.lowest_scores(terms, lengths, needed[fields]).clip(settings.min_score) * (1 - _ROUNDING)
+
+        # A field that is shorter than an n-gram must be there whole.
+        n = np.minimum(words.counts, settings.ngram)[words.text_of_word]
+        grams = np.stack(ngram_hashes(hashes, words.offsets, settings.ngram))[n - 1, np.arange(len(n))]
+        grams[ranges(1, words.counts) < n] = 0
+        return cls(postings, fields, floors, items["item_id"].combine_chunks(), words.counts, grams)
+
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(vars(self) | {"postings": vars(self.postings)})
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "_ItemIndex":
+        values = pickle.loads(packed)
+        return cls(**values | {"postings": Bm25Index(**values["postings"])})
+
+
+def _needed_words(lengths: np.ndarray, settings: LeakSettings) -> np.ndarray:
+    """For pairs of fields, numbers of overlapping words of which every leak reaches one; 0 stands for none.
+
+    A field too short to be a leak by itself, such as "yes", would retrieve its item for most texts. It
+    needs words of the longer field to make up ``min_words``, so the item is retrieved by those.
+    """
+    needed = np.floor(lengths * settings.min_overlap).astype(int).clip(1)
+    is_minor = (np.arange(2) == lengths.argmin(axis=1, keepdims=True)) & (lengths < settings.min_words)
+    needed = np.where(is_minor[:, ::-1], np.minimum(needed, settings.min_words - lengths[:, ::-1]), needed)
+    return needed * (~is_minor & (lengths > 0) & (lengths.sum(axis=1, keepdims=True) >= settings.min_words))
+
+
 class _Finder:
     """Retrieves and verifies the items of one index."""
 
-    searcher: Searcher
-    settings: LeakSettings
-    item_ids: list[int | None]
-    item_of_part: np.ndarray
-    item_words: np.ndarray
-    item_offsets: np.ndarray
-    question_lengths: np.ndarray
+    def __init__(self, index: _ItemIndex, settings: LeakSettings):
+        self.index, self.settings, self.searcher = index, settings, Searcher(index.postings)
+        self.offsets, self.gram_lengths = offsets_of(index.lengths), np.minimum(index.lengths, settings.ngram)
+        self.gram_of_word, distinct = pd.factorize(index.grams)
+        self.grams = pd.Index(distinct)
+        self.retrieves = np.zeros(len(distinct), bool)
+        indexed = ranges(self.offsets[index.field_of_entry], index.lengths[index.field_of_entry])
+        self.retrieves[self.gram_of_word[indexed]] = True
 
     def find(self, texts: pa.Array) -> pa.Array:
+        query, held = self._match(texts)
+        text, item, score = self._retrieve(*query)
+        lengths = self.index.lengths.reshape(-1, 2)[item]
+        counts = np.zeros_like(lengths)
+        for some in portions(lengths.sum(axis=1), _VERIFIED_WORDS):
+            counts[some] = self._n_overlapping(text[some], item[some], held)
+        overlaps = counts / lengths.clip(1)
+        is_wide = ((counts > 0) & (overlaps >= self.settings.min_overlap)).any(axis=1)
+        leak = np.flatnonzero(is_wide & (counts.sum(axis=1) >= self.settings.min_words))
+        shares = [pa.array(overlaps[leak, side], mask=lengths[leak, side] == 0) for side in range(2)]
+        columns = [self.index.item_ids.take(item[leak]), pa.array(score[leak].clip(max=1.0)), *shares]
+        return as_lists(pa.StructArray.from_arrays(columns, fields=list(_LEAKS.value_type)), text[leak], len(texts))
+
+    def _match(self, texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], pd.Index]:
+        """The queries as pairs of a text and a term, and ``text << 32 | gram`` for the n-grams that texts hold."""
         words = split_terms(texts)
-        hashes = words.hashes()
-        n_passages = -(-np.maximum(words.counts - PART_WORDS, 1) // PASSAGE_STRIDE)
-        text = owners(n_passages)
-        starts = words.offsets[text] + PASSAGE_STRIDE * ranges(0, n_passages)
-        ends = np.minimum(starts + PASSAGE_STRIDE + PART_WORDS, words.offsets[text + 1])
-
-        terms = self.searcher.term_numbers(hashes)
-        known = np.flatnonzero(terms >= 0)
-        first, past = np.searchsorted(known, starts), np.searchsorted(known, ends)
-        queries = owners(past - first), terms[known][ranges(first, past - first)]
-        passage, part, score = self.searcher.search(*queries, self.settings.min_score)
-
-        order = np.lexsort([passage, self.item_of_part[part]])
-        passage, item, score = passage[order], self.item_of_part[part[order]], score[order]
-        leaks = [[] for _ in range(len(texts))]
-        for a, b in pairwise(run_offsets(item, text[passage])):
-            number, wording = text[passage[a]], self.item_words[slice(*self.item_offsets[item[a] :][:2])]
-            nearby = starts[passage[a]] - len(wording), ends[passage[b - 1]] + len(wording)
-            around = hashes[slice(*np.clip(nearby, *words.offsets[number : number + 2]))]
-            if overlaps := self._verify(np.split(wording, [self.question_lengths[item[a]]]), around):
-                leaks[number].append((self.item_ids[item[a]], min(score[a:b].max(), 1.0), *overlaps))
-        return pa.array(leaks, _LEAKS)
-
-    def _verify(self, fields: list[np.ndarray], around: np.ndarray) -> list[float | None] | None:
-        """The overlaps of a question and its answer, if they make a leak."""
-        counts = [_n_overlapping(field, around, self.settings.ngram) for field in fields]
-        overlaps = [n / len(field) if len(field) else None for n, field in zip(counts, fields, strict=True)]
-        is_wide = any(overlap and overlap >= self.settings.min_overlap for overlap in overlaps)
-        return overlaps if is_wide and sum(counts) >= self.settings.min_words else None
-
-
-def _n_overlapping(field: np.ndarray, text: np.ndarray, ngram: int) -> int:
-    """How many words of a field are in an n-gram that the text has too. A short field must be there whole."""
-    n = min(ngram, len(field))
-    if n == 0:
-        return 0
-    own, others = (ngram_hashes(words, np.array([0]), n)[-1][n - 1 :] for words in (field, text))
-    return np.count_nonzero(np.convolve(np.isin(own, others), np.ones(n)))
+        hashes, text = words.hashes(), words.text_of_word
+        is_asked, held = np.zeros(len(hashes), bool), []
+        for n, grams in enumerate(ngram_hashes(hashes, words.offsets, self.settings.ngram), 1):
+            if n in self.gram_lengths:
+                gram = self.grams.get_indexer(grams)
+                ends = np.flatnonzero(gram >= 0)
+                held.append(text[ends] << 32 | gram[ends])
+                is_asked[ends[self.retrieves[gram[ends]], None] - np.arange(n)] = True
+        return (text[is_asked], self.searcher.term_numbers(hashes[is_asked])), pd.Index(np.concatenate(held)).unique()
+
+    def _retrieve(self, text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs of a text and an item that may be leaks, with the better score of the item's fields."""
+        text, entry, score = self.searcher.search(text, term, self.index.floors.min())
+        reached = np.flatnonzero(score >= self.index.floors[entry])
+        reached = reached[np.lexsort([entry[reached], text[reached]])]
+        text, item = text[reached], self.index.field_of_entry[entry[reached]] // 2
+        firsts = run_offsets(text, item)[:-1]
+        return text[firsts], item[firsts], np.maximum.reduceat(score[reached], firsts)
+
+    def _n_overlapping(self, text: np.ndarray, item: np.ndarray, held: pd.Index) -> np.ndarray:
+        """Per pair, how many words of the question and of the answer are in an n-gram that the text has too."""
+        field = (2 * item[:, None] + np.arange(2)).ravel()
+        lengths = self.index.lengths[field]
+        owner = owners(lengths)
+        wanted = text[owner // 2] << 32 | self.gram_of_word[ranges(self.offsets[field], lengths)]
+        ends = np.flatnonzero(held.get_indexer(wanted) >= 0)
+        n = self.gram_lengths[field[owner[ends]]]
+        overlaps = np.zeros(len(wanted), bool)
+        overlaps[ranges(ends - n + 1, n)] = True
+        return list_sums(overlaps, offsets_of(lengths)).reshape(-1, 2)

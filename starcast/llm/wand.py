@@ -71,6 +71,15 @@ class Bm25Index:
         maxima = np.maximum.reduceat(weights, offsets[:-1])
         return cls(terms[by_use], entry, weights, n_blocks, blocks[offsets[:-1]], offsets, maxima)
 
+    def lowest_scores(self, hashes: np.ndarray, lengths: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """Per entry, as given to :meth:`build`, a score that every query with ``n_words`` of its words reaches."""
+        entry = owners(lengths)
+        cells = pd.Index(self.terms).get_indexer(hashes) * len(lengths) + entry
+        _, posting, frequency = np.unique(cells, return_inverse=True, return_counts=True)
+        shares = (self.weights / frequency)[posting]
+        is_lightest = ranges(0, lengths) < n_words[entry]
+        return np.bincount(entry, shares[np.lexsort([shares, entry])] * is_lightest)
+
 
 class Searcher:
     """Runs batches of queries against an index."""

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from starcast.llm.decontamination import find_leaks, split_off_answers
+from starcast.llm.decontamination import LeakSettings, find_leaks, split_off_answers
 from starcast.llm.wand import Bm25Index, Searcher
 from tests.llm.support import documents, odd_rows, prose, reworded
 
@@ -23,6 +23,21 @@ def relative_bm25(entries):
         yield {term: weight / sum(weights.values()) for term, weight in weights.items()}
 
 
+def verified_leaks(text, items, settings):
+    """The id and the two overlaps of each leak in a text, from comparing it with every item."""
+    words = text.split()
+    grams = {tuple(words[at : at + n]) for n in range(1, settings.ngram + 1) for at in range(len(words))}
+    for item_id, *fields in items:
+        counts, overlaps = [], []
+        for field in map(str.split, fields):
+            n = min(settings.ngram, len(field))
+            starts = [at for at in range(len(field) - n + 1) if tuple(field[at : at + n]) in grams]
+            counts.append(len({at + k for at in starts for k in range(n)}))
+            overlaps.append(counts[-1] / len(field) if field else None)
+        if sum(counts) >= settings.min_words and any(share and share >= settings.min_overlap for share in overlaps):
+            yield item_id, *overlaps
+
+
 @pytest.mark.parametrize("threshold", [0.07, 0.3, 0.61, 1.0])
 def test_wand_finds_exactly_what_scoring_every_entry_finds(threshold):
     rng = np.random.default_rng(18)
@@ -70,6 +85,30 @@ def test_leaks_are_found_wherever_they_stand_and_look_alikes_are_not(spark, max_
     }
 
 
+@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(ngram=3, min_overlap=0.3, min_words=2)])
+def test_retrieval_loses_nothing_that_verifying_every_item_finds(spark, settings):
+    rng = random.Random(20)
+    items, texts = [], []
+    for n in range(60):
+        n_words, n_answer = rng.randint(15, 40), n % 15
+        # The first half of a question is common words, which carry little of its weight.
+        n_common = -(-(n_words - n_answer) // 2)
+        common, answer = prose(rng, n_common, 12).split(), prose(rng, n_answer)
+        question = [*common, *prose(rng, n_words - n_answer - n_common).split()]
+        items.append((n, " ".join(question), answer))
+        scattered = [f"{' '.join(question[at : at + 4])} {prose(rng, 120)}" for at in range(0, len(question), 4)]
+        quotes = [question, [answer], common, scattered, [*question[:7], prose(rng, 300), answer]]
+        texts += [f"{prose(rng, rng.randint(0, 150))} {' '.join(quote)} {prose(rng, 30)}" for quote in quotes]
+
+    found = find_leaks(documents(spark, list(enumerate(texts))), spark.createDataFrame(items, ITEMS), settings)
+    expected = [list(verified_leaks(text, items, settings)) for text in texts]
+    assert 150 < sum(map(bool, expected)) < len(texts)
+    assert expected == [
+        [(leak.item_id, leak.question_overlap, leak.answer_overlap) for leak in row.leaks]
+        for row in found.orderBy("doc_id").collect()
+    ]
+
+
 @pytest.mark.parametrize("items", [[], [(1, None, "?!")], [(1, "a short question", "yes")]])
 def test_odd_tables_have_no_leaks(spark, items):
     benchmark = spark.createDataFrame(items, ITEMS)
