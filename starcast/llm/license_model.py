@@ -51,11 +51,14 @@ class LicenseModel:
     def features(self, paragraphs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct features of the paragraphs, end to end, and their offsets."""
         hashes, paragraph = _ngrams(paragraphs)
-        feature = self.vocabulary.get_indexer(hashes)
+        return self.gather(self.vocabulary.get_indexer(hashes), paragraph, len(paragraphs))
+
+    def gather(self, feature: np.ndarray, paragraph: np.ndarray, n_paragraphs: int) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`features`, from each n-gram's place in the vocabulary, or -1, and its paragraph."""
         known = np.flatnonzero(feature >= 0)
         cells = np.sort(paragraph[known] * len(self.vocabulary) + feature[known])
         paragraph, feature = np.divmod(cells[starts_run(cells)], len(self.vocabulary))
-        return feature, offsets_of(np.bincount(paragraph, minlength=len(paragraphs)))
+        return feature, offsets_of(np.bincount(paragraph, minlength=n_paragraphs))
 
     def probabilities(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per paragraph, the probability of each class."""

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from starcast.functions.arrays import owners, ranges
 from starcast.llm.corpus import sample_texts
 from starcast.llm.license_model import CLASSES, MIN_QUOTED_WORDS, LicenseModel, fit_license_model, untrained_model
 from starcast.llm.license_templates import NAMES, NOTICES
-from starcast.llm.words import by_portions
+from starcast.llm.words import by_portions, ngram_hashes, split_terms
 
 # The classifier learns what ordinary paragraphs look like from at most this much of the corpus.
 MAX_BACKGROUND_BYTES = 500_000
@@ -52,6 +53,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
     ``paragraph``, the ``family``, its calibrated ``probability``, the ``similarity`` to the family's
     closest template, and whether that reaches ``min_similarity``, which makes it ``confirmed``. Both
     lists are empty for a null or empty text, and columns with their names are replaced.
+
+    A name or notice that is wrapped over any number of adjacent lines is read whole, and belongs to the
+    first of them.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
@@ -68,6 +72,13 @@ def _paragraphs(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(texts.fill_null(""), "\n")
 
 
+def _wrapped_stretches(continues: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the length of each run of words that continue one another over a line break."""
+    bounds = np.append(np.flatnonzero(~continues), len(line))
+    is_wrapped = line[bounds[:-1]] < line[bounds[1:] - 1]
+    return bounds[:-1][is_wrapped], np.diff(bounds)[is_wrapped]
+
+
 class _Scanner:
     """Classifies paragraphs and compares them with the templates."""
 
@@ -93,14 +104,40 @@ class _Scanner:
     def scan(self, texts: pa.Array) -> pa.Array:
         paragraphs = _paragraphs(texts)
         first_paragraphs = np.asarray(paragraphs.offsets)
-        features, offsets = self.model.features(paragraphs.flatten())
-        suspects = np.flatnonzero(self.model.probabilities(features, offsets)[:, 0] < self.model.max_unknown)
+        words = split_terms(paragraphs.flatten())
+        line = words.text_of_word
+        n_breaks = np.diff(line, prepend=0)
+        grams = ngram_hashes(words.hashes(), words.offsets[first_paragraphs], 2)
+        singles, pairs = map(self.model.vocabulary.get_indexer, grams)
+
+        # Known word pairs chain a notice together wherever it is wrapped. A line without words ends it.
+        pairs[n_breaks > 1] = -1
+        starts, lengths = _wrapped_stretches(pairs >= 0, line)
+        within = ranges(starts, lengths)
+        findings = {}
+        for at, family, *verdict, confirmed in self._classify(singles[within], pairs[within], lengths):
+            if confirmed:
+                findings[line[starts[at]], family] = *verdict, confirmed
+                # Its halves must not be read again, or "CC BY-" would count beside "CC BY-NC".
+                stretch = slice(starts[at], starts[at] + lengths[at])
+                singles[stretch] = pairs[stretch] = -1
+
+        pairs[n_breaks > 0] = -1
+        for at, family, *verdict in self._classify(singles, pairs, words.counts):
+            findings.setdefault((at, family), verdict)
         found = [[] for _ in range(len(texts))]
-        for at, text in zip(suspects, np.searchsorted(first_paragraphs, suspects, "right") - 1, strict=True):
-            own = set(features[offsets[at] : offsets[at + 1]].tolist())
-            found[text] += [(at - first_paragraphs[text], *finding) for finding in self._families(own)]
+        for at, family in sorted(findings, key=lambda key: key[0]):
+            text = np.searchsorted(first_paragraphs, at, "right") - 1
+            found[text].append((at - first_paragraphs[text], family, *findings[at, family]))
         return pa.array(found, _FINDINGS)
 
+    def _classify(self, singles: np.ndarray, pairs: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """The findings in runs of words with the given features, each after the number of its run."""
+        features, offsets = self.model.gather(np.append(singles, pairs), np.tile(owners(lengths), 2), len(lengths))
+        for at in np.flatnonzero(self.model.probabilities(features, offsets)[:, 0] < self.model.max_unknown):
+            for finding in self._families(set(features[offsets[at] : offsets[at + 1]].tolist())):
+                yield at, *finding
+
     def _families(self, features: set[int]) -> Iterator[tuple[str, float, float, bool]]:
         """Name a family; if it is confirmed, take its wording out and look for another."""
         while features:

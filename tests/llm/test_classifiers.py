@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,21 @@ NOTICES = {
     "Er kam mit der Bahn.": [],
 }
 
+# The usual header, of a library that is made up for the test.
+WRAPPED_HEADER = """\
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ *
+ * This library is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+ * Lesser General Public License for more details.
+ *
+ * You should have received a copy of the GNU Lesser General Public
+ * License along with this library."""
+
 
 @pytest.fixture(scope="module")
 def toxicity(spark):
@@ -86,6 +102,29 @@ def test_families_are_named_and_look_alikes_are_not(spark, licenses):
     assert {finding.paragraph for row in scanned for finding in row.findings if finding.confirmed} == {1}
 
 
+def test_a_wrapped_header_is_confirmed_where_its_names_begin(spark, licenses):
+    row = scan_licenses(documents(spark, [(1, WRAPPED_HEADER)]), licenses).first()
+    assert row.licenses == ["LGPL"]
+    assert [finding.paragraph for finding in row.findings if finding.confirmed] == [1, 7, 10]
+
+
+def test_the_width_of_lines_changes_no_license(spark, licenses):
+    notices = NOTICES | {f"Provided under {name}.": [family] for family, names in NAMES.items() for name in names}
+    expected = {
+        "\r\n# ".join(textwrap.wrap(notice, width, break_long_words=False)): families
+        for notice, families in notices.items()
+        for width in range(1, 70)
+    }
+    expected |= {"Photo CC BY 4.0, text CC BY-\nNC 4.0": ["CC-BY", "CC-BY-NC"], "She was at MIT\n\nLicense plates": []}
+    scanned = scan_licenses(documents(spark, list(enumerate(expected))), licenses).collect()
+    assert {row.text: row.licenses for row in scanned} == expected
+
+
+def test_a_name_does_not_run_on_into_the_next_text(spark, licenses):
+    scanned = scan_licenses(documents(spark, [(1, "License plates at MIT")] * 2, 1), licenses).collect()
+    assert [row.licenses for row in scanned] == [[], []]
+
+
 def test_prose_and_unlisted_licenses_are_unknown(licenses):
     texts = pa.array([prose(random.Random(11), 50), "", "Released under the Frobnicator License."])
     chances = licenses.probabilities(*licenses.features(texts))
