@@ -126,12 +126,6 @@ class PieceModel:
         tokenizer.add_tokens([AddedToken(text, normalized=True) for text in whole])
         return tokenizer
 
-    def without_normalizer(self) -> bytes:
-        """The model file for text that is normalised already. Later fields override earlier ones."""
-        switches = [_ADDS_PREFIX << 3 | _VARINT, 0, _SQUEEZES_SPACES << 3 | _VARINT, 0]
-        overrides = bytes([_CHARACTER_MAP << 3 | _DELIMITED, 0, *switches])
-        return self.serialized + bytes([_NORMALIZER << 3 | _DELIMITED, len(overrides)]) + overrides
-
     def surfaces(self) -> list[bytes]:
         """What each piece decodes to."""
 

@@ -1,15 +1,15 @@
 """Encoding texts as SentencePiece ids with the ``tokenizers`` library, and decoding them again.
 
 No piece can span two bytes that are never neighbours inside a piece. Texts are cut at all such places,
-which leaves mostly words, and a task encodes each distinct fragment once, on several threads. That
-is also what makes it affordable to check every fragment against the ``sentencepiece`` library.
+which leaves mostly words, and a task encodes each distinct fragment once, on several threads. The
+result is checked against what the ``sentencepiece`` library makes of each whole, raw text.
 """
 
 import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +46,7 @@ def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
 def encode_documents(docs: DataFrame, model: PieceModel, threads: int = THREADS) -> DataFrame:
     """Add the ``token_ids`` of each whole text, ``n_tokens``, and the outcome of two checks.
 
-    ``parity`` says that the ``sentencepiece`` library gives the same ids for all the text's fragments.
+    ``parity`` says that the ``sentencepiece`` library, with the unchanged model, gives the whole text the same ids.
     ``round_trip`` says that the ids decode to the text, which they cannot if the model's normaliser changes
     it or if it holds the space marker itself. An empty text has no ids, and a null one null in all four
     columns. Columns with these names are replaced. No start or end token is added, and the names of
@@ -84,7 +84,7 @@ class _Encoder:
 
     def __init__(self, model: PieceModel, threads: int):
         self.normalizer, self.tokenizer, self.decoder = model.normalizer(), model.tokenizer(), _Decoder(model)
-        self.original = SentencePieceProcessor(model_proto=model.without_normalizer(), num_threads=threads)
+        self.original = SentencePieceProcessor(model_proto=model.serialized, num_threads=threads)
         self.unknown_id = model.unknown_id
         can_cut = np.ones((256, 256), bool)
         can_cut[:, 0x80:0xC0] = False
@@ -96,7 +96,8 @@ class _Encoder:
         self.memory = _Memory()
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
-        normalized = [self.normalizer.normalize_str(text or "").replace(MARKER, " ") for text in texts.to_pylist()]
+        raw = texts.fill_null("").to_pylist()
+        normalized = [self.normalizer.normalize_str(text).replace(MARKER, " ") for text in raw]
         data, bounds = flat_bytes(pa.array(normalized, pa.string()))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self.can_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -114,7 +115,8 @@ class _Encoder:
             stays = ~(is_unknown & preceding(is_unknown, offsets, False))
             ids, offsets = ids[stays], offsets_of(list_sums(stays, offsets))
         lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids, mask=texts.is_null())
-        parity = list_sums(np.isin(places, self.memory.disputed), first_fragments) == 0
+        compared = zip(pairwise(offsets), self.original.encode(raw), strict=True)
+        parity = [ids[start:end].tolist() == expected for (start, end), expected in compared]
         columns = [lists, pa.array(parity), pc.equal(self.decoder.decode(lists), texts)]
         return pa.StructArray.from_arrays(columns, ["token_ids", "parity", "round_trip"], mask=texts.is_null())
 
@@ -125,8 +127,6 @@ class _Encoder:
         places, new = self.memory.enter(fragments)
         for some in map(list, batched(new.to_pylist(), _FRAGMENTS_PER_CALL)):
             ids = [found.ids for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            compared = enumerate(zip(ids, self.original.encode(some), strict=True), len(self.memory.ids))
-            self.memory.disputed += [place for place, (own, expected) in compared if own != expected]
             packed = np.fromiter(chain.from_iterable(ids), np.int32).view(np.uint8)
             self.memory.ids.extend(packed, offsets_of(list(map(len, ids))) * _ID_BYTES)
         return places
@@ -137,11 +137,10 @@ class _Memory:
 
     Attributes:
         ids: Per fragment, its packed ids. The encoder adds those of new fragments in the order given.
-        disputed: The places of the fragments that the two libraries encode differently.
     """
 
     def __init__(self):
-        self.ids, self.disputed = _ByteStrings(), []
+        self.ids = _ByteStrings()
         self._fragments, self._place_of_slot = _ByteStrings(), np.zeros(_SLOTS, np.int32)
 
     def enter(self, fragments: pa.Array) -> tuple[np.ndarray, pa.Array]:

@@ -83,6 +83,12 @@ def test_a_wrongly_rebuilt_model_fails_the_parity_check(spark, bpe_model):
     assert not encode_documents(documents(spark, [(1, prose(random.Random(14), 200))]), wrong).first().parity
 
 
+def test_a_wrongly_rebuilt_normalizer_fails_the_parity_check(spark, bpe_model):
+    wrong = PieceModel(**vars(bpe_model) | {"squeezes_spaces": not bpe_model.squeezes_spaces})
+    rows = encode_documents(documents(spark, [(1, "one space"), (2, "three   spaces")]), wrong).collect()
+    assert {row.doc_id: row.parity for row in rows} == {1: True, 2: False}
+
+
 def test_any_ids_decode_as_in_the_original(spark, bpe_model):
     rng, original = random.Random(15), SentencePieceProcessor(model_proto=bpe_model.serialized)
     lists = [[1, *(rng.randrange(3, rng.choice([259, 32_000])) for _ in range(n % 12)), 0, 2] for n in range(300)]
