@@ -13,16 +13,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from starcast.functions.arrays import as_lists, list_sums, offsets_of, owners, portions, ranges, run_offsets
-from starcast.llm.corpus import text_bytes
+from starcast.llm.corpus import ROW_KEY, keyed_rows, row_key, text_bytes
+from starcast.llm.sieve import join_findings
 from starcast.llm.wand import Bm25Index, Searcher
 from starcast.llm.words import by_portions, ngram_hashes, split_terms
+from starcast.operators.reports import union_all
+from starcast.sources.tables import Table, store, store_result, stored_briefly
 
-# An index is broadcast, so it holds at most this much of the benchmark. A larger one gets several.
+# An index is broadcast, so it holds at most this much of the benchmark. A larger one gets several,
+# and the documents are read once for each.
 MAX_INDEX_BYTES = 8_000_000
 
 _ITEM_BYTES = 64
@@ -74,15 +79,20 @@ def find_leaks(
     Case and punctuation are ignored. A leak holds the ``item_id``, its best ``score``, and its
     ``question_overlap`` and ``answer_overlap``, each null if that has no words. A null or empty text has
     no leaks, and neither has any text if there are no items. Repeated items count once. Columns with the
-    two names are replaced. The documents are not shuffled.
+    two names are replaced. With a single index, the documents are not shuffled; with several, the leaks
+    are joined to them by id and text.
 
     Args:
         items: ``item_id``, ``question`` and ``answer``, any of which may be null.
     """
     distinct = items.select(F.col("item_id").cast("bigint"), "question", "answer").distinct()
-    found = [_search(docs, shard, settings) for shard in _shards(distinct, max_index_bytes)]
-    leaks = F.array_sort(F.concat(F.array().cast(from_arrow_type(_LEAKS)), *found))
-    return docs.withColumn("leaks", leaks).withColumn("contaminated", F.size("leaks") > 0)
+    with stored_briefly(_build_indexes(distinct, settings, max_index_bytes)) as indexes:
+        shards = sorted(number for (number,) in indexes.select("shard").collect())
+        if len(shards) > 1:
+            found = _join_leaks(docs, _search_in_passes(docs, indexes, shards, settings))
+        else:
+            found = docs.withColumn("leaks", _search(_share(indexes, *shards), settings) if shards else _no_leaks())
+    return found.withColumn("contaminated", F.size("leaks") > 0)
 
 
 def split_off_answers(items: DataFrame) -> DataFrame:
@@ -92,8 +102,8 @@ def split_off_answers(items: DataFrame) -> DataFrame:
     return items.withColumns({"question": F.left("text", cut), "answer": F.substr("text", cut + 1)})
 
 
-def _shards(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The items in groups that are measured to hold at most ``max_bytes``, or else a single item."""
+def _shard(items: DataFrame, max_bytes: int) -> Column:
+    """Numbers the items' groups, which are measured to hold at most ``max_bytes``, or else a single item."""
     size = text_bytes("question") + text_bytes("answer") + _ITEM_BYTES
     n_shards = 1
     while True:
@@ -101,16 +111,57 @@ def _shards(items: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
         measured = items.select(shard.alias("shard"), size.alias("size")).groupBy("shard")
         sizes = measured.agg(F.sum("size"), F.count("*")).collect()
         if all(n_bytes <= max_bytes or n_items == 1 for _, n_bytes, n_items in sizes):
-            return (items.where(shard == number).toArrow() for number, _, _ in sorted(sizes))
+            return shard
         n_shards = max(2 * n_shards, sum(n_bytes for _, n_bytes, _ in sizes) // max_bytes + 1)
 
 
-def _search(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> Column:
-    """The leaks of one shard of items."""
-    index = _ItemIndex.build(items, settings)
-    if index is None:
-        return F.array()
-    shared = docs.sparkSession.sparkContext.broadcast(index.to_bytes())
+def _build_indexes(items: DataFrame, settings: LeakSettings, max_bytes: int) -> DataFrame:
+    """The ``index`` of each ``shard`` that has an item long enough to leak, each built by a task."""
+
+    def build(group: pa.Table) -> pa.Table:
+        index = _ItemIndex.build(group.drop_columns("shard"), settings)
+        packed = pa.array([index.to_bytes()] if index else [], pa.binary())
+        return pa.table({"shard": group["shard"][: len(packed)], "index": packed})
+
+    sharded = items.withColumn("shard", _shard(items, max_bytes))
+    return sharded.groupBy("shard").applyInArrow(build, "shard bigint, index binary")
+
+
+def _share(indexes: DataFrame, shard: int) -> Broadcast:
+    ((packed,),) = indexes.where(F.col("shard") == shard).select("index").collect()
+    return indexes.sparkSession.sparkContext.broadcast(packed)
+
+
+def _search_in_passes(docs: DataFrame, indexes: DataFrame, shards: list[int], settings: LeakSettings) -> Table:
+    """The leaks of all shards by row key. Only one index is on the executors at a time."""
+
+    def search(shard: int) -> DataFrame:
+        shared = _share(indexes, shard)
+        try:
+            found = docs.select(*row_key(), F.lit(shard).alias("shard"), _search(shared, settings).alias("leaks"))
+            return store(found.where(F.size("leaks") > 0)).df
+        finally:
+            shared.destroy()
+
+    def unite() -> DataFrame:
+        # Repeated rows share a key, and each has found the same leaks.
+        found = union_all(map(search, shards)).distinct().groupBy(*ROW_KEY)
+        return found.agg(F.array_sort(F.flatten(F.collect_list("leaks"))).alias("leaks"))
+
+    return store_result(docs.sparkSession, unite, ROW_KEY)
+
+
+def _join_leaks(docs: DataFrame, found: Table) -> DataFrame:
+    row = F.col("row").withField("leaks", F.coalesce("leaks", _no_leaks()))
+    return join_findings(keyed_rows(docs), found, "left").select(row.alias("row")).select("row.*")
+
+
+def _no_leaks() -> Column:
+    return F.array().cast(from_arrow_type(_LEAKS))
+
+
+def _search(shared: Broadcast, settings: LeakSettings) -> Column:
+    """The sorted leaks of one shard of items."""
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -118,7 +169,7 @@ def _search(docs: DataFrame, items: pa.Table, settings: LeakSettings) -> Column:
         return (by_portions(finder.find, texts) for texts in batches)
 
     # Spark would otherwise search twice where the result is both filtered on and returned.
-    return leaks.asNondeterministic()(F.make_valid_utf8("text"))
+    return F.array_sort(leaks.asNondeterministic()(F.make_valid_utf8("text")))
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from starcast.llm.decontamination import LeakSettings, find_leaks, split_off_answers
 from starcast.llm.wand import Bm25Index, Searcher
@@ -109,6 +110,20 @@ def test_retrieval_loses_nothing_that_verifying_every_item_finds(spark, settings
     ]
 
 
+def test_shards_are_searched_one_at_a_time_and_their_leaks_united(spark, monkeypatch):
+    steps, share, destroy = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: steps.append("share") or share(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *given: steps.append("destroy") or destroy(*given))
+    rng = random.Random(21)
+    items = [(n, prose(rng, 12), prose(rng, 3)) for n in range(3)]
+    everything = " ".join(question for _, question, _ in items)
+    rows = [(1, everything), (1, everything), (None, everything), (1, items[2][1]), (1, None)]
+    docs = documents(spark, rows)
+    found = find_leaks(docs, spark.createDataFrame(items, ITEMS), max_index_bytes=1)
+    assert steps == ["share", "destroy"] * 3 and found.columns == docs.columns
+    assert sorted([leak.item_id for leak in row.leaks] for row in found.collect()) == [[], *[[0, 1, 2]] * 3, [2]]
+
+
 @pytest.mark.parametrize("items", [[], [(1, None, "?!")], [(1, "a short question", "yes")]])
 def test_odd_tables_have_no_leaks(spark, items):
     benchmark = spark.createDataFrame(items, ITEMS)
