@@ -21,6 +21,11 @@ def epoch_day(seconds: Column | str) -> Column:
     return F.floor(F.try_divide(seconds, F.lit(DAY_SECONDS)))
 
 
+def period(seconds: str, length: int) -> Column:
+    """The number of the period of ``length`` seconds that a time is in, exact for all 64-bit times."""
+    return F.expr(f"({seconds}) div {length} - int(({seconds}) % {length} < 0)")
+
+
 def day_to_date(day: Column) -> Column:
     """The date of an epoch day. A day beyond the range of dates, millions of years away, is an error."""
     beyond = F.raise_error(F.format_string("Epoch day %d is beyond the calendar; times must be in seconds", day))

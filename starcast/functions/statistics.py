@@ -16,6 +16,11 @@ def rmse(prediction: str = "prediction", where: str = "true") -> Column:
     return F.expr(f"nanvl(sqrt(avg({square}) FILTER (WHERE {where})), NULL)")
 
 
+def finite(value: Column) -> Column:
+    """A number, or null if it is infinite or NaN."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def meets_target() -> Column:
     """Whether the column ``rmse`` is below the target error."""
     return F.col("rmse") < TARGET_RMSE

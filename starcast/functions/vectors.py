@@ -47,3 +47,15 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of vectors."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def packed_rows(numbers: np.ndarray) -> pa.BinaryArray:
+    """Each row of an array as the bytes of its 32-bit floats, which Spark moves far faster than a list."""
+    data = np.ascontiguousarray(numbers, np.float32)
+    offsets = np.arange(len(data) + 1, dtype=np.int32) * data[:1].nbytes
+    return pa.Array.from_buffers(pa.binary(), len(data), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def unpacked_rows(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of :func:`packed_rows` as a matrix that may be changed."""
+    return np.frombuffer(bytearray().join(packed.to_pylist()), np.float32).reshape(len(packed), -1)

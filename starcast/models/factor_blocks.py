@@ -12,11 +12,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from starcast.functions.arrays import GOLDEN, list_sums, mix, offsets_of, run_offsets, starts_run
+from starcast.functions.arrays import list_sums, offsets_of, run_offsets, starts_run
+from starcast.functions.lasso import solve_penalised
 from starcast.functions.vectors import to_matrix
 
+# The normal equations of this many hot ids are in memory at a time.
+HOT_IDS_PER_PORTION = 256
+
 _CELLS_PER_PRODUCT = 2**14
-_START_NOISE = 0.3
+_IDS_PER_SOLVE = 2**11
 
 
 @dataclass(frozen=True)
@@ -58,6 +62,27 @@ class Cells:
         return sums
 
 
+class Inbox:
+    """The letters to one block. The ``sums`` of a hot id are added up as they come, however many blocks send some."""
+
+    def __init__(self) -> None:
+        self.sums: dict[int, np.ndarray] = {}
+        self._vectors: dict[int, bytes] = {}
+
+    def take(self, sender: int, vectors: bytes, ids: bytes, sums: bytes) -> None:
+        """Accept a letter of :meth:`Block.letters`."""
+        if not ids:
+            self._vectors[sender] = vectors
+            return
+        hot_ids = np.frombuffer(ids, np.int64).tolist()
+        for hot_id, part in zip(hot_ids, np.frombuffer(sums).reshape(len(hot_ids), -1), strict=True):
+            self.sums[hot_id] = self.sums.get(hot_id, 0) + part
+
+    def vectors(self) -> np.ndarray:
+        """The numbers of all vectors received, in order of block and id."""
+        return np.frombuffer(b"".join(self._vectors[sender] for sender in sorted(self._vectors)), np.float32)
+
+
 @dataclass(frozen=True)
 class Block:
     """Some users, or some movies.
@@ -100,31 +125,28 @@ class Block:
             borrowers,
         )
 
-    def start(self, means: list[float | None], dims: int, seed: int) -> np.ndarray:
-        """Per id and fit, one direction for all, plus noise that depends only on id and seed.
-
-        The direction is as long as the root of the fit's mean rating, so users and movies start in balance.
-        """
-        draws = mix(mix(self.ids.view(np.uint64) + seed % 2**64)[:, None] + np.arange(dims, dtype=np.uint64) * GOLDEN)
-        directions = np.outer([abs(mean or 0) ** 0.5 for mean in means], np.eye(1, dims))
-        return ((draws[:, None] / 2**63 - 1) * _START_NOISE + directions).astype(np.float32)
-
-    def solve(self, letters: pa.Table, n_fits: int, dims: int, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    def solve(self, inbox: Inbox, n_fits: int, dims: int, l2: float, l1: float) -> tuple[np.ndarray, np.ndarray]:
         """Per id and fit, the vector with the least penalised error, and the number of ratings."""
-        letters = letters.sort_by("sender")
-        vectors, hot_ids, parts = (b"".join(letters[name].to_pylist()) for name in ("vectors", "ids", "sums"))
-        known = np.frombuffer(vectors, np.float32).reshape(-1, n_fits, dims)
-        hot, part_of = np.unique(np.searchsorted(self.ids, np.frombuffer(hot_ids, np.int64)), return_inverse=True)
-        sums = self.held.equations(known, hot)
-        np.add.at(sums, part_of, np.frombuffer(parts).reshape(-1, n_fits, dims, dims + 2))
+        known = inbox.vectors().reshape(-1, n_fits, dims)
+        is_hot = np.isin(self.ids, np.array(list(inbox.sums), np.int64))
         n = list_sums(self.held.counts, self.held.offsets)
-        n[hot] = sums[:, :, 0, -1]
-        penalties = l2 * n.clip(1)[:, :, None, None]
-
         solved = np.zeros((len(self.ids), n_fits, dims, 1), np.float32)
-        solved[hot] = np.linalg.solve(sums[..., :dims] + penalties[hot] * np.eye(dims), sums[..., dims:-1])
+
+        # Hot ids have only their normal equations, and a lasso works on those too.
+        by_equations = np.flatnonzero(is_hot | (l1 > 0))
+        for first in range(0, len(by_equations), _IDS_PER_SOLVE):
+            portion = by_equations[first : first + _IDS_PER_SOLVE]
+            sums = self.held.equations(known, portion)
+            for at in np.flatnonzero(is_hot[portion]):
+                sums[at] += inbox.sums[self.ids[portion[at]]].reshape(sums[at].shape)
+            n[portion] = sums[:, :, 0, -1]
+            for fit, weights in enumerate(n[portion].clip(1).T):
+                grams = sums[:, fit, :, :dims] + l2 * weights[:, None, None] * np.eye(dims)
+                solved[portion, fit, :, 0] = solve_penalised(grams, sums[:, fit, :, dims], l1 * weights)
+
+        penalties = l2 * n.clip(1)[:, :, None, None]
         for fit in range(n_fits):
-            for batch, design, target in self.held.designs(known, fit, np.delete(np.arange(len(n)), hot)):
+            for batch, design, target in self.held.designs(known, fit, np.delete(np.arange(len(n)), by_equations)):
                 ridge = penalties[batch, fit] * np.eye(min(design.shape[1:]))
                 # With fewer ratings than numbers to find, the dual system is the smaller one.
                 if design.shape[1] < dims:
@@ -133,10 +155,14 @@ class Block:
                     solved[batch, fit] = np.linalg.solve(design.mT @ design + ridge, design.mT @ target)
         return solved[..., 0], n
 
-    def letters(self, vectors: np.ndarray) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-        """What the partner blocks need, as rows of a block, vectors, hot ids, and those ids' sums."""
-        for start, end in pairwise(run_offsets(self.routes[:, 0])):
-            yield self.routes[start, 0], vectors[self.routes[start:end, 1]].tobytes(), b"", b""
-        sums = self.lent.equations(vectors, np.arange(len(self.borrowers)))
-        for start, end in pairwise(run_offsets(self.borrowers[:, 0])):
-            yield self.borrowers[start, 0], b"", self.borrowers[start:end, 1].tobytes(), sums[start:end].tobytes()
+    def letters(self, vectors: np.ndarray) -> Iterator[list[tuple[int, bytes, bytes, bytes]]]:
+        """What the partner blocks need, as rows of a block, vectors, hot ids, and those ids' sums.
+
+        The sums come in portions, since a block may have ratings with any number of hot ids.
+        """
+        routes = pairwise(run_offsets(self.routes[:, 0]))
+        yield [(self.routes[a, 0], vectors[self.routes[a:b, 1]].tobytes(), b"", b"") for a, b in routes]
+        for first in range(0, len(self.borrowers), HOT_IDS_PER_PORTION):
+            blocks, ids = self.borrowers[first : first + HOT_IDS_PER_PORTION].T
+            sums = self.lent.equations(vectors, first + np.arange(len(ids)))
+            yield [(blocks[a], b"", ids[a:b].tobytes(), sums[a:b].tobytes()) for a, b in pairwise(run_offsets(blocks))]

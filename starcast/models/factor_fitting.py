@@ -3,7 +3,8 @@
 Users and movies are hashed into blocks by their 64-bit ids, and the ratings are laid out per block once.
 Half a pass is then one shuffle, in which a vector goes once to each block that needs it. The ratings of a
 hot id stay with its partners, whose blocks send it partial normal equations; these are added up and solved
-once. So neither the blocks nor what counts as hot changes a vector beyond rounding.
+once. So neither the blocks nor what counts as hot changes a vector beyond rounding. Under a lasso penalty,
+the same equations are solved by coordinate descent.
 """
 
 import math
@@ -18,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.vectors import from_matrix, vector_of
-from starcast.models.factor_blocks import Block, Cells
-from starcast.models.factorization import KINDS, PARTNER, FactorModel, FactorSettings
+from starcast.models.factor_blocks import Block, Cells, Inbox
+from starcast.models.factor_descent import descend_factors
+from starcast.models.factorization import KINDS, PARTNER, FactorModel, FactorSettings, start_vectors
 from starcast.operators.lookup import lookup
 from starcast.session import concurrently
 from starcast.sources.tables import Table, release, store
@@ -35,6 +37,10 @@ MAX_BLOCK_CELLS = 250_000
 # The lineage is cut after this many half passes.
 STEPS_PER_TABLE = 10
 
+_START_NOISE = 0.3
+# A lasso penalty reaches its full strength after this share of the passes. At once, it would erase every direction
+# of taste while that is still as faint as the starting noise, and a dimension that is zero throughout stays so.
+_LASSO_PHASE_IN = 0.2
 _LETTERS = "block bigint, vectors binary, ids binary, sums binary, sender bigint"
 
 
@@ -73,30 +79,33 @@ class RatingMatrix:
     def fit(self, settings: FactorSettings) -> dict[str, Table]:
         """For ``user`` and ``item``, the ``n`` ratings and the ``factors`` of each id in each ``fit`` that has it."""
 
-        def step(kind: str, letters: DataFrame, is_last: bool = False) -> DataFrame:
-            def solve(block: pa.Table, received: pa.Table) -> pa.Table:
-                unpacked = _unpack(block["layout"][0])
-                vectors, n = unpacked.solve(received, len(means), settings.dims, l2)
+        def step(kind: str, letters: DataFrame, progress: float = 1, is_last: bool = False) -> DataFrame:
+            l1 = balanced.l1(kind) * min(progress / _LASSO_PHASE_IN, 1)
+
+            def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                number, block, inbox = _open(batches)
+                vectors, n = block.solve(inbox, len(means), settings.dims, balanced.l2(kind), l1)
                 if is_last:
-                    return _listing(unpacked.ids, vectors * math.sqrt(l2 / settings.l2(kind)), n, kind)
-                return _letters(unpacked, vectors, block["block"][0])
+                    yield _listing(block.ids, vectors * math.sqrt(balanced.l2(kind) / settings.l2(kind)), n, kind)
+                else:
+                    yield from _letters(block, vectors, number)
 
             listing = f"{kind}_id bigint, fit int, n bigint, factors array<float>"
-            together = self.blocks[kind].df.groupBy("block").cogroup(letters.groupBy("block"))
+            together = self.blocks[kind].df.unionByName(letters, allowMissingColumns=True).groupBy("block")
             return together.applyInArrow(solve, listing if is_last else _LETTERS)
 
         def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for number, block in zip(batch["block"], map(_unpack, batch["layout"]), strict=True):
-                    vectors = block.start(means, settings.dims, settings.seed)
-                    yield from _letters(block, vectors, number).to_batches()
+                for number, layout in zip(batch["block"].to_pylist(), batch["layout"], strict=True):
+                    block = _unpack(layout.as_py())
+                    yield from _letters(block, start_vectors(block.ids, means, settings, _START_NOISE), number)
 
-        means, l2 = self.means, settings.balanced().user_l2
+        means, balanced = self.means, settings.balanced()
         # Users are solved last, so that their vectors are exactly those that folding them in would give.
         letters, spent = self.blocks["user"].df.mapInArrow(start, _LETTERS), []
         steps = ("item", "user") * (settings.passes - 1)
         for number, kind in enumerate(steps, 1):
-            letters = step(kind, letters)
+            letters = step(kind, letters, number / len(steps))
             if number % STEPS_PER_TABLE == 0 or number == len(steps):
                 written = store(letters)
                 release(*spent)
@@ -107,14 +116,24 @@ class RatingMatrix:
         release(*spent)
         return vectors
 
+    def model(self, settings: FactorSettings) -> FactorModel:
+        """The factorization of a matrix that was laid out for a single fit."""
+        fitted = self.fit(settings)
+        vectors = {kind: fitted[kind].keyed_by(f"{kind}_id").select("n", "factors") for kind in KINDS}
+        return FactorModel(settings, self.means[0], vectors)
+
 
 def fit_factors(rows: DataFrame, settings: FactorSettings = DEFAULT_SETTINGS) -> FactorModel:
-    """Learn a vector for every user and movie in ``rows``. Repeated pairs count each time."""
+    """Learn a vector for every user and movie in ``rows``. Repeated pairs count each time.
+
+    Settings with a learning rate go to :mod:`starcast.models.factor_descent`.
+    """
+    if settings.learning_rate:
+        return descend_factors(rows, settings)
     matrix = RatingMatrix.of(rows)
-    fitted = matrix.fit(settings)
+    model = matrix.model(settings)
     release(*matrix.blocks.values())
-    vectors = {kind: fitted[kind].keyed_by(f"{kind}_id").select("n", "factors") for kind in KINDS}
-    return FactorModel(settings, matrix.means[0], vectors)
+    return model
 
 
 def _lay_out(cells: DataFrame, kind: str, n_blocks: int) -> Table:
@@ -140,17 +159,30 @@ def _lay_out(cells: DataFrame, kind: str, n_blocks: int) -> Table:
     return store(rows.groupBy("block").applyInArrow(pack, "block bigint, layout binary"), "block")
 
 
-def _unpack(layout: pa.BinaryScalar) -> Block:
-    ids, held, routes, lent, borrowers = pickle.loads(layout.as_py())
+def _unpack(layout: bytes) -> Block:
+    ids, held, routes, lent, borrowers = pickle.loads(layout)
     return Block(ids, Cells(*held), routes, Cells(*lent), borrowers)
 
 
-def _letters(block: Block, vectors: np.ndarray, sender: pa.Scalar) -> pa.Table:
-    letters = pa.table(list(zip(*block.letters(vectors), strict=True)), ["block", "vectors", "ids", "sums"])
-    return letters.append_column("sender", pa.repeat(sender, len(letters)))
+def _open(batches: Iterator[pa.RecordBatch]) -> tuple[int, Block, Inbox]:
+    """A block's number, layout and letters, from rows that hold either in any order."""
+    inbox = Inbox()
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["layout"]:
+                number, block = row["block"], _unpack(row["layout"])
+            else:
+                inbox.take(row["sender"], row["vectors"], row["ids"], row["sums"])
+    return number, block, inbox
+
+
+def _letters(block: Block, vectors: np.ndarray, sender: int) -> Iterator[pa.RecordBatch]:
+    for portion in filter(None, block.letters(vectors)):
+        columns = [*map(list, zip(*portion, strict=True)), [sender] * len(portion)]
+        yield pa.record_batch(columns, ["block", "vectors", "ids", "sums", "sender"])
 
 
-def _listing(ids: np.ndarray, vectors: np.ndarray, n: np.ndarray, kind: str) -> pa.Table:
+def _listing(ids: np.ndarray, vectors: np.ndarray, n: np.ndarray, kind: str) -> pa.RecordBatch:
     place, fit = np.nonzero(n)
     columns = ids[place], fit.astype(np.int32), n[place, fit].astype(np.int64), from_matrix(vectors[place, fit])
-    return pa.table(list(columns), [f"{kind}_id", "fit", "n", "factors"])
+    return pa.record_batch(list(columns), [f"{kind}_id", "fit", "n", "factors"])

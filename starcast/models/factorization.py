@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from dataclasses import asdict, dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import GOLDEN, mix
 from starcast.functions.statistics import double
 from starcast.functions.vectors import dot
 from starcast.operators.lookup import lookup, narrow_to
@@ -22,30 +24,63 @@ PARTNER = {"user": "item", "item": "user"}
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """The size of the vectors, the penalty per rating on each one's squared length, and the passes."""
+    """What a factorization minimises, and how.
+
+    Attributes:
+        dims: The size of the vectors.
+        user_l2: The penalty per rating on the squared length of its user's vector.
+        item_l2: The same for its movie's.
+        passes: How often all ratings are learned from.
+        seed: Chooses the first vectors and, in a descent, the order of the steps.
+        user_l1: The penalty per rating on the sum of absolute values in its user's vector.
+        item_l1: The same for its movie's.
+        learning_rate: The first rate of a stochastic gradient descent. Without one, the vectors of
+            movies and users are solved for in turn.
+    """
 
     dims: int = FACTOR_DIMS
     user_l2: float = FACTOR_L2
     item_l2: float = FACTOR_L2
     passes: int = FACTOR_PASSES
     seed: int = FACTOR_SEED
+    user_l1: float = 0.0
+    item_l1: float = 0.0
+    learning_rate: float | None = None
 
     def __post_init__(self) -> None:
         if min(self.dims, self.user_l2, self.item_l2, self.passes) <= 0:
             raise ValueError(f"Size, penalties and passes must all be positive: {self}")
+        if min(self.user_l1, self.item_l1) < 0 or self.learning_rate is not None and self.learning_rate <= 0:
+            raise ValueError(f"Lasso penalties cannot be negative, and a learning rate must be positive: {self}")
 
     def l2(self, kind: str) -> float:
-        """The penalty on user or item vectors."""
+        """The penalty on the squared length of user or item vectors."""
         return self.user_l2 if kind == "user" else self.item_l2
 
+    def l1(self, kind: str) -> float:
+        """The lasso penalty on user or item vectors."""
+        return self.user_l1 if kind == "user" else self.item_l1
+
     def balanced(self) -> FactorSettings:
-        """The settings with equal penalties that lead to the same predictions.
+        """The settings with equal L2 penalties whose optimum gives the same predictions.
 
         Stretching all user vectors and shrinking all movie vectors by one factor changes no dot
-        product, so only the product of the two penalties matters.
+        product, so only the product of the two penalties matters. The lasso penalties make up for it.
         """
         l2 = math.sqrt(self.user_l2 * self.item_l2)
-        return replace(self, user_l2=l2, item_l2=l2)
+        user_l1, item_l1 = (self.l1(kind) * math.sqrt(l2 / self.l2(kind)) for kind in KINDS)
+        return replace(self, user_l2=l2, item_l2=l2, user_l1=user_l1, item_l1=item_l1)
+
+
+def start_vectors(ids: np.ndarray, means: list[float | None], settings: FactorSettings, noise: float) -> np.ndarray:
+    """Per id and fit, one direction for all, plus up to ``noise`` that depends only on id and seed.
+
+    The direction is as long as the root of the fit's mean rating, so users and movies start in balance.
+    """
+    steps = np.arange(settings.dims, dtype=np.uint64) * GOLDEN
+    draws = mix(mix(ids.view(np.uint64) + settings.seed % 2**64)[:, None] + steps)
+    directions = np.outer([abs(mean or 0) ** 0.5 for mean in means], np.eye(1, settings.dims))
+    return ((draws[:, None] / 2**63 - 1) * noise + directions).astype(np.float32)
 
 
 @dataclass(frozen=True)

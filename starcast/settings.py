@@ -14,6 +14,13 @@ ITEM_HISTOGRAM_BINS = 10
 USER_HISTOGRAM_BINS = 20
 TREND_SPAN = 0.75
 
+# What a cut between two eras of a series must gain in squared error, and the shortest era.
+ERA_CUT_COST = 50.0
+ERA_MIN_MONTHS = 12
+
+# A longer pause ends a user's sitting.
+SESSION_GAP_SECONDS = 1_800
+
 # Splitting and cross-validation.
 TEST_PERCENT = 20
 SPLIT_SEED = 123
@@ -29,8 +36,12 @@ FACTOR_DIMS = 20
 FACTOR_L2 = 0.1
 FACTOR_PASSES = 30
 FACTOR_SEED = 1
+# Under a lasso penalty the vectors keep turning towards sparse axes, and settle later.
+FACTOR_LASSO_PASSES = 60
 FACTOR_DIMS_GRID = (20, 30)
 FACTOR_L2_GRID = (0.01, 0.1)
+FACTOR_L1_GRID = (0.0, 0.1)
+LEARNING_RATE_GRID = (0.01, 0.1)
 FACTOR_TUNING_PASSES = 10
 
 # A model is good enough if its root mean squared error is below this.

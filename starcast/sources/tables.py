@@ -77,14 +77,17 @@ def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     return dict(zip(tables, concurrently(spark, *writes), strict=True))
 
 
-def store(df: DataFrame, key: Key = (), **metrics: Column) -> Table:
-    """Compute ``df`` once into a scratch table, taking its size and the aggregates ``metrics``."""
+def store(df: DataFrame, key: Key = (), partition_by: Sequence[str] = (), **metrics: Column) -> Table:
+    """Compute ``df`` once into a scratch table, taking its size and the aggregates ``metrics``.
+
+    A filter on the columns ``partition_by`` reads only the matching part of the table.
+    """
     spark = df.sparkSession
     folder = scratch_folder(spark)
     path = f"{folder.path}/rows"
     observation = Observation()
     aggregates = [*_size_aggregates(df.schema), *[value.alias(name) for name, value in metrics.items()]]
-    writer = df.observe(observation, *aggregates).write
+    writer = df.observe(observation, *aggregates).write.partitionBy(*partition_by)
     # The values of a keyed table rarely repeat, so building dictionaries for them is wasted work.
     writer.option("parquet.enable.dictionary", not key).parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
