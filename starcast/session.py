@@ -1,8 +1,8 @@
 """Creating a Spark session, and running independent actions side by side in one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -44,19 +44,38 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session with the settings of ``spark`` and then ``settings``, for work that must not affect it."""
+    session = spark.newSession()
+    inherited = {name: value for name, value in spark.conf.getAll.items() if session.conf.get(name, None) != value}
+    for name, value in (inherited | dict(settings)).items():
+        session.conf.set(name, value)
+    return session
+
+
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other settings, and then leave them as they were."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop the shuffle files of each action in the block when that action ends.
 
     Otherwise they fill the executors' disks until a garbage collection happens to notice them. This
     suits steps that write their results to tables, since those never read an earlier shuffle again.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return configured(spark, {SHUFFLE_CLEANUP: "true"})
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
     system, location = _locate(spark, path)
@@ -92,6 +98,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 
 
+def remembered(spark: SparkSession, path: str, value: Any) -> Any:
+    """The value in a JSON file, which becomes ``value`` if there is no such file yet."""
+    if not exists(spark, path):
+        draft = f"{path}.{uuid4().hex}"
+        write_json(spark, draft, value)
+        _move(spark, draft, path)
+    return read_json(spark, path)
+
+
+def require_same(spark: SparkSession, path: str, settings: Any) -> None:
+    """Record the settings of a run that can be continued, and refuse to continue it with others."""
+    if (first := remembered(spark, path, settings)) != json.loads(json.dumps(settings)):
+        raise ValueError(f"The run in {posixpath.dirname(path)} began with other settings, {first}; use a new folder")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file whole."""
     system, location = _locate(spark, path)

@@ -1,52 +1,23 @@
-"""A Parquet table that is kept up to date in named batches."""
+"""A Parquet table that grows by appending named batches."""
 
-import re
-from collections.abc import Callable, Sequence
-from itertools import takewhile
-from typing import NamedTuple
+from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starcast.operators.lookup import lookup
 from starcast.sources import files
-from starcast.sources.tables import Table
 
 Combine = Callable[[DataFrame], DataFrame]
 Narrow = Callable[[DataFrame], DataFrame]
 
-# This many batches are rewritten as one snapshot, as many snapshots as a larger one, and so on. A row is
-# therefore rewritten once per tier, and not whenever a few small batches have followed it.
-COMPACT_AFTER = 16
-# A bucket holds up to about this many rows, until a part has the most buckets; then they grow.
-ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 2**16
-
-# A snapshot replaces the given number of parts before it, or else all of them.
-_SNAPSHOT = re.compile(r"snapshot(-(?P<n_parts>\d+))?")
-_BUCKET = "key_bucket"
-_LAYOUT = "_n_buckets.json"
-
-
-class _Part(NamedTuple):
-    position: str
-    token: str
-    batch: str
-
-    @property
-    def name(self) -> str:
-        return "-".join(self)
-
 
 class IncrementalTable:
     """A table that takes each batch exactly once and is never seen half updated.
 
     A batch is written to a folder of its own, so its cost does not depend on the size of the table.
     It counts only once its marker is in ``_committed``: a stop before that leaves the table as it
-    was, and a batch whose name has a marker is skipped. Nothing is changed in place. Writers of
-    different batches may overlap only if the table has no ``combine``.
+    was, and a batch whose name has a marker is skipped. Nothing is ever rewritten.
 
     Args:
         spark: The session that reads the table.
@@ -65,101 +36,31 @@ class IncrementalTable:
 
     def batches(self) -> set[str]:
         """The names of the batches that the table holds."""
-        return {part.batch for part in self._parts() if not _SNAPSHOT.fullmatch(part.batch)}
+        return {part.split("-", 2)[-1] for part in self._parts()}
 
     def merge(self, batch: str, rows: DataFrame) -> None:
         """Add a batch with at most one row per key, unless one of that name is in the table already."""
-        if _SNAPSHOT.fullmatch(batch):
-            raise ValueError(f"The batch name {batch!r} is reserved")
-        if batch in self.batches():
-            return
-        self._commit(batch, rows)
-        while self._combine and len(tier := self._newest_tier()) >= COMPACT_AFTER:
-            self._commit(f"snapshot-{len(tier)}", self._read(tier))
+        if batch not in self.batches():
+            part = f"{len(self._parts()):09d}-{uuid4().hex[:8]}-{batch}"
+            rows.write.parquet(f"{self._path}/{part}")
+            files.create_marker(self._spark, f"{self._path}/_committed/{part}")
 
     def read(self, narrow: Narrow | None = None) -> DataFrame:
         """The table as of the last complete batch.
 
-        ``narrow`` picks the keys of interest before the parts are combined, which spares shuffling
+        ``narrow`` picks the keys of interest before the batches are combined, which spares shuffling
         the others.
         """
-        return self._read(list(self._live_tiers()), narrow)
-
-    def _read(self, folders: list[str], narrow: Narrow | None = None) -> DataFrame:
+        folders = [f"{self._path}/{part}" for part in self._parts()]
         if not folders:
             return self._spark.createDataFrame([], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
         if narrow:
             rows = narrow(rows)
         return self._combine(rows) if self._combine and len(folders) > 1 else rows
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
-    def _commit(self, batch: str, rows: DataFrame) -> None:
-        part = _Part(f"{len(self._parts()):09d}", uuid4().hex[:8], batch)
-        self._write(rows, f"{self._path}/{part.name}")
-        files.create_marker(self._spark, f"{self._path}/_committed/{part.name}")
-
-    def _parts(self) -> list[_Part]:
-        names = files.list_names(self._spark, f"{self._path}/_committed")
-        return [_Part(*name.split("-", 2)) for name in names]
-
-    def _live_tiers(self) -> dict[str, int]:
-        """The folders that no snapshot has replaced, oldest first, and how often their rows were rewritten."""
-        live = []
-        for part in self._parts():
-            tier = 0
-            if snapshot := _SNAPSHOT.fullmatch(part.batch):
-                start = len(live) - int(snapshot["n_parts"] or len(live))
-                tier = 1 + max(below for _, below in live[start:])
-                del live[start:]
-            live.append((f"{self._path}/{part.name}", tier))
-        return dict(live)
-
-    def _newest_tier(self) -> list[str]:
-        tiers = self._live_tiers()
-        newest = tiers[next(reversed(tiers))]
-        return list(takewhile(lambda folder: tiers[folder] <= newest, reversed(tiers)))
-
-
-class BucketedTable(IncrementalTable):
-    """An incremental table in which a few keys are found without scanning all the others.
-
-    A large part is divided into folders by a hash of ``key``. Their number is a power of two that suits
-    the part's size, so a key's bucket in the largest part tells its bucket in all the others.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: Combine):
-        super().__init__(spark, path, schema, combine)
-        columns = StructType.fromDDL(schema)
-        self._hash = F.xxhash64(*[F.col(name).cast(columns[name].dataType) for name in key])
-
-    def read_keys(self, keys: Table) -> DataFrame:
-        """The current rows with the keys of another table, read from only the buckets that those fall in."""
-        sizes = {folder: self._n_buckets(folder) for folder in self._live_tiers()}
-        most = max(sizes.values(), default=1)
-        touched = keys.df.select(self._bucket(most)).distinct().collect() if most > 1 else []
-        whole = [folder for folder, n in sizes.items() if n == 1]
-        buckets = {f"{folder}/{_BUCKET}={number % n}" for folder, n in sizes.items() if n > 1 for (number,) in touched}
-        filled = [bucket for bucket in sorted(buckets) if files.exists(self._spark, bucket)]
-        return self._read(whole + filled, lambda rows: lookup(rows, keys.select(), how="semi"))
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        n_buckets = min(1 << (rows.count() // ROWS_PER_BUCKET).bit_length(), MAX_BUCKETS)
-        if n_buckets == 1:
-            super()._write(rows, folder)
-            return
-        bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets))
-        bucketed.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(folder)
-        files.write_json(self._spark, f"{folder}/{_LAYOUT}", n_buckets)
-
-    def _n_buckets(self, folder: str) -> int:
-        layout = f"{folder}/{_LAYOUT}"
-        return files.read_json(self._spark, layout) if files.exists(self._spark, layout) else 1
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(self._hash, F.lit(n_buckets))
+    def _parts(self) -> list[str]:
+        return files.list_names(self._spark, f"{self._path}/_committed")
 
 
 def add_up(*key: str) -> Combine:

@@ -2,5 +2,6 @@
 
 A job reads its input table as a stream of files, processes everything that has arrived, and returns
 its result table. Run again with the same ``out_dir``, it continues from its checkpoint with the files
-that are new. Results depend neither on the order of arrival nor on where batches end.
+that are new. Unless a job says otherwise, its result depends neither on the order of arrival nor on
+where batches end.
 """

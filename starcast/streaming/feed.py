@@ -8,14 +8,20 @@ from starcast.functions.statistics import mean_of_sums, rating_sums, standard_er
 from starcast.functions.validity import is_valid, verdict
 from starcast.operators.lookup import lookup, narrow_to
 from starcast.operators.selection import PAIR
-from starcast.sources.incremental import BucketedTable, IncrementalTable, add_up, keep_greatest
+from starcast.session import shuffle_partitions
+from starcast.sources import files
+from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.inputs import catalogue
-from starcast.sources.tables import store
 from starcast.sources.workspace import output_folder
 from starcast.streaming.runner import CATCH_UP, Pace, once_each, read_stream, run_batches, valid_event_stream
+from starcast.streaming.state import standing_changes
 
 # An event is late if it is received more than this long after it was rated.
 LATE_AFTER_SECONDS = WEEK_SECONDS
+RECEIVED_BY = "unix_seconds(received_at + INTERVAL 999999 MICROSECONDS)"
+IS_LATE = f"{RECEIVED_BY} - {LATE_AFTER_SECONDS} > ts"
+
+STATE_KEYS_PER_PARTITION = 256
 
 _EVENT_SCHEMA = "event_id bigint, user_id bigint, item_id bigint, rating double, ts bigint"
 
@@ -43,23 +49,17 @@ def stream_ingest_ratings(
 
 
 def stream_item_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, state_keys: int | None = None
 ) -> DataFrame:
     """Keep each movie's mean rating live, with a user's newest rating replacing their earlier one.
 
-    Keeps each pair's newest event in ``standing_ratings`` and adds only the resulting changes to
-    ``movie_sums``. A batch reads only the buckets that its own pairs fall in. A redelivered event never
-    beats itself, so no ids need to be remembered.
+    Each pair's newest event is kept in Spark's state store, and only the resulting changes are added to
+    ``movie_sums``. A redelivered event never beats itself, so no ids need to be remembered. The pairs are hashed
+    into ``state_keys`` entries, by default some hundreds per shuffle partition; the first run fixes that number.
     """
     folder = output_folder(spark, out_dir, "stream_item_means")
-    newest = keep_greatest(*PAIR)
-    standing = BucketedTable(
-        spark,
-        f"{folder}/standing_ratings",
-        "user_id bigint, item_id bigint, ts bigint, event_id bigint, rating double",
-        PAIR,
-        newest,
-    )
+    wanted = state_keys or STATE_KEYS_PER_PARTITION * shuffle_partitions(spark)
+    n_groups = files.remembered(spark, f"{folder}/state_keys.json", wanted)
     movies = IncrementalTable(
         spark,
         f"{folder}/movie_sums",
@@ -67,24 +67,12 @@ def stream_item_means(
         _sum_per_movie,
     )
 
-    def update(batch: str, events: DataFrame) -> None:
-        arrived = store(newest(events), PAIR)
-        earlier = standing.read_keys(arrived)
-        previous = earlier.select(*PAIR, F.struct("ts", "event_id", "rating").alias("previous"))
-        compared = arrived.df.join(previous, list(PAIR), "left")
-        winners = store(compared.where("previous IS NULL OR (ts, event_id, rating) > previous")).df
-        changes = winners.selectExpr(
-            "item_id",
-            "int(previous IS NULL) AS n_users",
-            "rating - coalesce(previous.rating, 0) AS rating_sum",
-            "ts AS last_ts",
-        )
-        # The standing ratings are committed last, so a replay derives the same changes.
-        movies.merge(batch, _sum_per_movie(changes))
-        standing.merge(batch, winners.drop("previous"))
+    def update(batch: str, changes: DataFrame) -> None:
+        signed = changes.selectExpr("item_id", "sign AS n_users", "sign * rating AS rating_sum", "ts AS last_ts")
+        movies.merge(batch, _sum_per_movie(signed))
 
     feed = read_stream(spark, data_dir, "rating_feed", pace).where(is_valid(labelled=False))
-    run_batches(feed.select(*PAIR, "ts", "event_id", "rating"), folder, pace, update)
+    run_batches(standing_changes(feed.select(*PAIR, "ts", "event_id", "rating"), PAIR, n_groups), folder, pace, update)
     mean = "rating_sum / n_users AS mean_rating"
     return movies.read().selectExpr("item_id", "n_users", mean, "last_ts")
 
@@ -105,17 +93,15 @@ def stream_daily_ratings(
         add_up("rating_day"),
     )
     late = IncrementalTable(spark, f"{folder}/late_events", f"{_EVENT_SCHEMA}, received_at timestamp")
-    received_by = "unix_seconds(received_at + INTERVAL 999999 MICROSECONDS)"
-    is_late = f"{received_by} - {LATE_AFTER_SECONDS} > ts"
 
     def update(batch: str, events: DataFrame) -> None:
         sums = events.groupBy(utc_date("ts").alias("rating_day")).agg(
-            F.expr(f"count_if(NOT {is_late}) AS n"),
-            F.expr(f"sum(if({is_late}, 0, rating)) AS rating_sum"),
-            F.expr(f"count_if({is_late}) AS n_late"),
+            F.expr(f"count_if(NOT {IS_LATE}) AS n"),
+            F.expr(f"sum(if({IS_LATE}, 0, rating)) AS rating_sum"),
+            F.expr(f"count_if({IS_LATE}) AS n_late"),
         )
         days.merge(batch, sums)
-        late.merge(batch, events.where(is_late))
+        late.merge(batch, events.where(IS_LATE))
 
     run_batches(valid_event_stream(spark, data_dir, pace), folder, pace, update)
     return days.read().select("rating_day", "n", mean_of_sums().alias("mean_rating"), "n_late")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcast.errors import SchemaError
 from starcast.operators.reports import constant_rows
 from starcast.session import concurrently
-from starcast.sources import files, incremental, tables
+from starcast.sources import files, tables
 from starcast.sources.incremental import IncrementalTable, add_up, keep_greatest
 from starcast.sources.inputs import read_table
 from starcast.sources.model_folder import load_model, save_model
@@ -110,14 +110,13 @@ def test_a_table_can_be_replaced_by_one_made_from_it_and_is_kept(spark, tmp_path
     assert spark.read.parquet(str(kept)).count() == 5
 
 
-def test_a_replayed_batch_changes_nothing_even_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "COMPACT_AFTER", 3)
+def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), COUNTS, add_up("key"))
     assert table.read().collect() == []
     for number in [0, 1, 1, 2, 3, 0]:
         table.merge(f"batch-{number}", constant_rows(spark, [("all", 1), (str(number), 1)], COUNTS))
     assert dict(table.read().collect()) == {"all": 4, "0": 1, "1": 1, "2": 1, "3": 1}
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 4
 
 
 def test_a_stop_during_a_merge_leaves_the_last_version(spark, tmp_path, monkeypatch):

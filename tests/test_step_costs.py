@@ -4,41 +4,21 @@ import re
 
 from starcast.models import bias_grid
 from starcast.models.bias_grid import Variant, fit_grid, ridge
-from starcast.sources import incremental
-from starcast.sources.incremental import BucketedTable, IncrementalTable, add_up
+from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.tables import store
 from tests.support import physical_plan, ratings_frame
 
 COUNTS = "key bigint, n bigint"
 
 
-def ones(spark, n_keys):
-    return spark.range(n_keys, numPartitions=1).selectExpr("id AS key", "1L AS n")
-
-
-def test_small_batches_do_not_rewrite_an_earlier_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "COMPACT_AFTER", 3)
-    table = IncrementalTable(spark, str(tmp_path), COUNTS, add_up("key"))
-    live = []
-    for number in range(10):
-        table.merge(f"batch-{number}", ones(spark, 2))
-        live.append({path.rsplit("/", 1)[0] for path in table.read().inputFiles()})
-    assert list(map(len, live)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert live[2] < live[7]
-    assert dict(table.read().collect()) == {0: 10, 1: 10}
-    assert len(table.batches()) == 10
-
-
-def test_a_key_is_read_from_one_bucket_of_each_part(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 100)
-    table = BucketedTable(spark, str(tmp_path), COUNTS, ["key"], add_up("key"))
-    for n_keys in (1500, 300, 10):
-        table.merge(f"batch-{n_keys}", ones(spark, n_keys))
-    found = table.read_keys(store(spark.sql("SELECT 7 AS key"), "key"))
-    assert dict(found.collect()) == {7: 3}
-    assert sum(str(tmp_path) in path for path in found.inputFiles()) == 3
-    assert len(table.read().inputFiles()) == 16 + 4 + 1
-    assert table.read().count() == 1500
+def test_a_batch_rewrites_nothing_that_came_before_it(spark, tmp_path):
+    table, seen = IncrementalTable(spark, str(tmp_path), COUNTS, add_up("key")), set()
+    for number in range(5):
+        table.merge(f"batch-{number}", spark.range(2, numPartitions=1).selectExpr("id AS key", "1L AS n"))
+        files = set(table.read().inputFiles())
+        assert seen < files and len(files) == number + 1
+        seen = files
+    assert dict(table.read().collect()) == {0: 5, 1: 5}
 
 
 def test_a_grid_joins_users_once_and_shuffles_no_rating_with_their_sums(shuffling_spark, monkeypatch):

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from starcast.functions.statistics import rmse
 from starcast.models.factor_updates import UpdatableFactors
 from starcast.plans.shared_sql import FEED
-from starcast.sources import files, incremental
+from starcast.sources import files
 from starcast.sources.inputs import valid_events
 from starcast.streaming import feed, serving
 from starcast.streaming.runner import Pace
@@ -28,7 +28,7 @@ STREAMED = ("rating_feed", "score_requests")
 # How many tables each job commits per batch.
 COMMITS_PER_BATCH = {
     feed.stream_ingest_ratings: 2,
-    feed.stream_item_means: 2,
+    feed.stream_item_means: 1,
     feed.stream_daily_ratings: 2,
     feed.stream_genre_stats: 1,
     serving.stream_score_requests: 1,
@@ -74,14 +74,27 @@ def test_a_stream_resumes_without_losing_or_repeating(spark, tmp_path, monkeypat
     assert_same_rows(result.toArrow(), run_sql(STATED_JOBS[job], data_dir))
 
 
-def test_movie_means_are_the_same_from_buckets_and_snapshots(spark, tmp_path, monkeypatch, deliver):
-    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 2)
-    monkeypatch.setattr(incremental, "MAX_BUCKETS", 4)
-    monkeypatch.setattr(incremental, "COMPACT_AFTER", 2)
-    *_, data_dir = map(deliver, range(3))
-    result = feed.stream_item_means(spark, data_dir, str(tmp_path), FILE_BY_FILE)
-    assert list(tmp_path.glob("standing_ratings/*-snapshot-2/key_bucket=*"))
-    assert_same_rows(result.toArrow(), run_sql(STATED_JOBS[feed.stream_item_means], data_dir))
+def test_movie_means_keep_the_state_keys_of_their_first_run(spark, tmp_path, deliver):
+    job = feed.stream_item_means
+    for third, state_keys in enumerate([3, 1000, None]):
+        data_dir = deliver(third)
+        result = job(spark, data_dir, str(tmp_path), state_keys=state_keys)
+        assert_same_rows(result.toArrow(), run_sql(STATED_JOBS[job], data_dir))
+    assert spark.read.format("statestore").load(str(tmp_path / "checkpoint")).count() == 3
+
+
+def test_a_small_batch_writes_only_the_movies_that_it_changes(spark, tmp_path):
+    def event(number, user, movie, rating, ts):
+        return number, user, movie, rating, ts, datetime(2009, 1, 1, tzinfo=UTC)
+
+    standing = [event(user, user, user % 10, 2.0, 100) for user in range(300)]
+    newer, older, tied = event(900, 1, 1, 5.0, 101), event(901, 2, 2, 5.0, 99), event(902, 3, 3, 0.5, 100)
+    add_file(tmp_path, "rating_feed", standing)
+    add_file(tmp_path, "rating_feed", [newer, newer, older, tied, standing[4]])
+    means = to_pandas(feed.stream_item_means(spark, str(tmp_path), str(tmp_path), FILE_BY_FILE)).set_index("item_id")
+    assert means.mean_rating.to_dict() == dict.fromkeys(range(10), 2.0) | {1: 2.1, 3: 1.95}
+    changes = spark.read.parquet(str(tmp_path / "movie_sums" / "*-batch-1"))
+    assert sorted(changes.collect()) == [(1, 0, 3.0, 101), (3, 0, -1.5, 100)]
 
 
 def test_outcomes_match_across_runs_whichever_side_comes_first(spark, tmp_path, deliver):
