@@ -37,6 +37,11 @@ class HotKeys:
         salts = F.expr("explode(sequence(0L, _pieces - 1))")
         return self._with_pieces(table).withColumn("_salt", salts).drop("_pieces")
 
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all the others."""
+        sized = self._with_pieces(rows)
+        return sized.where("_pieces > 1").drop("_pieces"), sized.where("_pieces = 1").drop("_pieces")
+
     def _with_pieces(self, df: DataFrame) -> DataFrame:
         same_key = [F.col(name).eqNullSafe(F.col(f"_hot.{name}")) for name in self.key]
         return df.join(F.broadcast(self.pieces), same_key, "left").drop("_hot").fillna(1, "_pieces")
