@@ -17,7 +17,7 @@ _LOTS_PER_DOUBLING = 64
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark`` or ``embeddings`` with all its columns."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``embeddings`` or ``conversations`` with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
