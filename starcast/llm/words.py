@@ -7,6 +7,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from starcast.functions.arrays import GOLDEN, list_sums, mix, offsets_of, owners, portions, ranges
 
@@ -58,6 +60,11 @@ class Words:
         return hashes
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """A text with only A to Z in lower case, as a built-in expression."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def split_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, with A to Z in lower case. Null has no words."""
     data, bounds = flat_bytes(texts)
