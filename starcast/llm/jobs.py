@@ -6,11 +6,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import backoff, decontamination, embedding_duplicates, near_duplicates, quality, toxicity
+from starcast.llm import backoff, decontamination, embedding_duplicates, near_duplicates, pii, quality, toxicity
 from starcast.llm.corpus import read_corpus_table, text_bytes
 from starcast.llm.licenses import MIN_SIMILARITY, fit_on_corpus, scan_licenses
 from starcast.llm.piece_model import PieceModel
 from starcast.llm.pieces import encode_documents, load_piece_model
+from starcast.llm.pii_patterns import RULE_KINDS
 from starcast.llm.repeats import MIN_REPEAT_BYTES, bytes_outside, find_repeats
 from starcast.llm.sharding import assign_shards, write_shards
 from starcast.sources.workspace import output_folder
@@ -121,6 +122,19 @@ def group_embeddings(
     return embedding_duplicates.group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), settings)
 
 
+def report_personal_data(spark: SparkSession, data_dir: str, max_examples: int = pii.MAX_EXAMPLES) -> DataFrame:
+    """List each document's personal data as ``kind:start:end``, with counts and a digest of what the rules found."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = pii.find_personal_data(docs, pii.fit_span_classifier(docs, max_examples=max_examples))
+    counts = [F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in RULE_KINDS]
+    digest = F.sha2(listed(F.filter("spans", lambda span: span.by_rule)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def toxicity_model(
     spark: SparkSession, folder: str, settings: toxicity.ToxicitySettings = toxicity.DEFAULT_SETTINGS
 ) -> toxicity.ToxicityModel:
