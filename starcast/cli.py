@@ -16,7 +16,9 @@ from starcast.plans import (
     effects,
     experiments,
     explore,
+    factor_search,
     factors,
+    history,
     ingest,
     maintenance,
     own_experiment,
@@ -29,9 +31,10 @@ from starcast.plans import (
     sketches,
     study,
     tuning,
+    user_tables,
 )
 from starcast.session import build_session
-from starcast.streaming import feed, serving
+from starcast.streaming import feed, serving, unanswered
 
 _JOB_MODULES = (
     study,
@@ -39,20 +42,24 @@ _JOB_MODULES = (
     ingest,
     quality,
     explore,
+    history,
     sketches,
     prepare,
+    user_tables,
     tuning,
     effects,
     scoring,
     diagnostics,
     experiments,
     factors,
+    factor_search,
     recommend,
     patterns,
     maintenance,
     releases,
     feed,
     serving,
+    unanswered,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
