@@ -20,20 +20,20 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import GOLDEN, list_sums, offsets_of, owners, ranges, starts_run
 from starcast.llm.sieve import join_findings
-from starcast.llm.words import as_binary, flat_bytes, in_portions, lower_ascii
+from starcast.llm.words import as_binary, flat_bytes, in_portions, split_where
 from starcast.operators.lookup import lookup
 from starcast.operators.skew import salted_join
 from starcast.session import short_lived_shuffles, shuffle_partitions
 from starcast.sources.tables import Table, release, store, store_result
 
-# The letters of ASCII and all of Latin-1 from À on.
-LETTER = r"[A-Za-zÀ-ÿ]"
 MIN_WORD_LETTERS = 5
 MIN_WORD_COUNT = 3
 # A word is a variant of a neighbour that is at least this many times as frequent.
 MIN_FREQUENCY_RATIO = 2
 SYMBOLS = 8
 
+# In UTF-8, the characters from À to ÿ are this byte and one more.
+_LATIN_LEAD = 0xC3
 _LETTERS_PER_PORTION = 2**16
 _INVERSE = pow(GOLDEN, -1, 2**64)
 
@@ -41,11 +41,11 @@ _INVERSE = pow(GOLDEN, -1, 2**64)
 def word_occurrences(docs: DataFrame, min_letters: int = MIN_WORD_LETTERS) -> DataFrame:
     """``doc_id`` and ``word`` for each maximal run of at least ``min_letters`` letters, with A to Z in lower case.
 
-    Null and empty texts have none, and a repeated row counts again. Other columns are ignored. The words of one text
-    are in memory together.
+    Letters are those of ASCII and everything from À to ÿ. Null and empty texts have no words, and a repeated row counts
+    again. Other columns are ignored. A text is held whole, at some twenty bytes per byte.
     """
-    runs = F.regexp_extract_all(lower_ascii("text"), F.lit(f"{LETTER}{{{min_letters},}}"), 0)
-    return docs.select("doc_id", F.explode(runs).alias("word"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return rows.mapInArrow(partial(_runs_of_letters, min_letters), "doc_id bigint, word string")
 
 
 def count_words(words: DataFrame, min_letters: int = MIN_WORD_LETTERS, min_count: int = MIN_WORD_COUNT) -> DataFrame:
@@ -118,6 +118,18 @@ def _with_roots(linked: DataFrame) -> DataFrame:
             return rooted.df
 
 
+def _runs_of_letters(min_letters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, limit=4 * _LETTERS_PER_PORTION):
+        data, bounds = flat_bytes(batch["text"])
+        data = np.frombuffer(data.tobytes().lower(), np.uint8)
+        is_lead = data == _LATIN_LEAD
+        words = split_where(data, bounds, (data - ord("a") < 26) | is_lead | np.roll(is_lead, 1))
+        n_wide = list_sums(is_lead, np.append(words.starts, len(data)))
+        long = np.flatnonzero(words.lengths - n_wide >= min_letters)
+        spelled = as_binary(data[ranges(words.starts[long], words.lengths[long])], offsets_of(words.lengths[long]))
+        yield batch.select(["doc_id"]).take(words.text_of_word[long]).append_column("word", spelled.view(pa.string()))
+
+
 def _reduce(symbols: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, "word", _LETTERS_PER_PORTION):
         letters = np.frombuffer("".join(batch["word"].to_pylist()).encode("utf-32-le"), "<u4").astype(np.uint64)

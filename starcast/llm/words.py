@@ -7,8 +7,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from starcast.functions.arrays import GOLDEN, list_sums, mix, offsets_of, owners, portions, ranges
 
@@ -27,7 +25,7 @@ class Words:
     """The words of several texts, laid end to end.
 
     Attributes:
-        data: The folded texts as UTF-8, with spaces in place of all separators.
+        data: The folded texts as UTF-8.
         starts: Where each word starts in ``data``.
         lengths: Each word's number of bytes.
         offsets: Each text's first word, and then the number of all words.
@@ -60,15 +58,11 @@ class Words:
         return hashes
 
 
-def lower_ascii(text: Column | str) -> Column:
-    """A text with only A to Z in lower case, as a built-in expression."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def split_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, with A to Z in lower case. Null has no words."""
     data, bounds = flat_bytes(texts)
-    return _between_spaces(_fold(data, string.whitespace), bounds)
+    data = _fold(data, string.whitespace)
+    return split_where(data, bounds, data != _SPACE)
 
 
 def split_terms(texts: pa.Array) -> Words:
@@ -79,7 +73,17 @@ def split_terms(texts: pa.Array) -> Words:
     pairs = data[leads].astype(np.uint16) << 8 | data[leads + 1]
     for lowest, highest, length in _WIDE_PUNCTUATION:
         data[leads[(lowest <= pairs) & (pairs <= highest), None] + np.arange(length)] = _SPACE
-    return _between_spaces(data, bounds)
+    return split_where(data, bounds, data != _SPACE)
+
+
+def split_where(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
+    """The runs of bytes that are ``inside`` a word, in texts as :func:`flat_bytes` gives them."""
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[bounds] = False
+    starts = np.flatnonzero(inside > continues[:-1])
+    ends = np.flatnonzero(inside > continues[1:]) + 1
+    return Words(data, starts, ends - starts, np.searchsorted(starts, bounds))
 
 
 def ngram_hashes(hashes: np.ndarray, offsets: np.ndarray, order: int) -> list[np.ndarray]:
@@ -154,13 +158,3 @@ def _sizes(texts: pa.Array) -> np.ndarray:
 def _fold(data: np.ndarray, separators: str) -> np.ndarray:
     old, new = string.ascii_uppercase + separators, string.ascii_lowercase + " " * len(separators)
     return np.frombuffer(data.tobytes().translate(bytes.maketrans(old.encode(), new.encode())), np.uint8)
-
-
-def _between_spaces(data: np.ndarray, bounds: np.ndarray) -> Words:
-    inside = data != _SPACE
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[bounds] = False
-    starts = np.flatnonzero(inside > continues[:-1])
-    ends = np.flatnonzero(inside > continues[1:]) + 1
-    return Words(data, starts, ends - starts, np.searchsorted(starts, bounds))
