@@ -73,9 +73,13 @@ def sample_texts(docs: DataFrame, classes: DataFrame | None, max_bytes: int, see
         if used[label] + size <= max_bytes:
             used[label] += size
             chosen[label].append(number)
-    in_any = _is_lot_in(number for numbers in chosen.values() for number in numbers)
     wanted = " OR ".join(f"label = {label} AND {_is_lot_in(numbers)}" for label, numbers in chosen.items())
-    return labelled(texts.where(in_any)).where(wanted or "false").select("label", "text")
+    if classes is None:
+        return labelled(texts).where(wanted or "false").select("label", "text")
+    in_any = _is_lot_in(number for numbers in chosen.values() for number in numbers)
+    # Each of these ids weighs at least _ROW_BYTES in its class's sample, which bounds their broadcast.
+    taken = sizes.where(in_any).where(wanted or "false").select("doc_id", "label").distinct()
+    return texts.join(F.broadcast(taken), "doc_id").select("label", "text")
 
 
 def _is_lot_in(numbers: Iterable[int]) -> str:
