@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import list_sums, run_offsets, stable_order
 from starcast.llm.corpus import text_bytes
-from starcast.llm.count_join import join_counts
+from starcast.llm.count_join import Counting, exchange_rows, join_counts
+from starcast.llm.count_parcels import exchange_parcels
 from starcast.llm.words import ngram_hashes, preceding, split_words, start_marker
 
 ORDER = 3
@@ -25,7 +26,11 @@ _BYTES_PER_WORD = 6
 
 
 def backoff_scores(
-    docs: DataFrame, corpus: DataFrame | None = None, order: int = ORDER, backoff: float = BACKOFF
+    docs: DataFrame,
+    corpus: DataFrame | None = None,
+    order: int = ORDER,
+    backoff: float = BACKOFF,
+    as_rows: bool = False,
 ) -> DataFrame:
     """Score each document by how usual its wording is.
 
@@ -38,26 +43,27 @@ def backoff_scores(
             rows of ``docs``, its repeats and copies among them.
         order: The length of the longest n-grams.
         backoff: The factor for each word of context given up.
+        as_rows: Shuffle a row per n-gram even where the corpus is small enough for cheaper parcels of them.
 
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_matched`` (words with their whole context known),
         ``n_unknown``, the sum ``log10_score`` and ``log10_per_word``. A null or empty text has no words,
-        a sum of 0 and a null mean.
+        a sum of 0 and a null mean. An empty table gives no rows. A text is held whole, at some forty bytes per byte.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint"), "text", F.lit(corpus is None).alias("counts"), F.lit(True).alias("scored")
     )
     if corpus is not None:
         rows = rows.union(corpus.select(F.lit(None), "text", F.lit(True), F.lit(False)))
-    scored = join_counts(
-        rows,
-        F.floor(text_bytes() * order / _BYTES_PER_WORD),
+    counting = Counting(
         partial(_explode, order),
         partial(_score, order, backoff),
         "doc_id bigint, n_words bigint, n_matched bigint, n_unknown bigint, log10_score double",
         # The n-grams of each length above one take about as much room as the corpus itself.
         passes=max(order - 1, 1),
     )
+    n_keys = F.floor(text_bytes() * order / _BYTES_PER_WORD)
+    scored = join_counts(rows, n_keys, counting, exchange_rows if as_rows else exchange_parcels)
     return scored.df.withColumn("log10_per_word", F.try_divide("log10_score", "n_words"))
 
 

@@ -1,74 +1,104 @@
 """Joining hashed keys, such as the n-grams of documents, to their counts over the whole corpus.
 
-In SQL this is ``keys JOIN (SELECT key, sum(n) FROM keys GROUP BY key) USING (key)``, regrouped by
-document. With a row per n-gram it would shuffle some twenty times the corpus, so keys travel in columns:
-
 1. Rows are packed into blocks of bounded size, which are stored, so that a retry sees the same blocks.
-2. Each block sums its own keys and sends one sorted, compressed parcel to each range of hashes.
-3. Each range adds its parcels up into its part of the count table, and answers each with the totals.
-4. Each block meets its answers, in which the order of the totals tells whose they are.
+2. Each block is exploded into a row per distinct key, with the block's own counts.
+3. Those rows are partitioned by key, summed into the count table, and joined to it.
+4. Each block meets the totals of the keys that other blocks have too. Of the rest it knows the totals already.
 
-A key reaches its range once per block however frequent it is, so no key is hot.
+A key has one row per block however frequent it is, so no key is hot, and the cost per key is the same at any size.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import list_sums, portions, run_offsets, stable_order
+from starcast.llm.words import return_freed_memory
 from starcast.operators.reports import union_all
 from starcast.session import short_lived_shuffles, shuffle_partitions
 from starcast.sources.tables import Table, store, store_result
 
-# About this many keys are in a task's memory at once, be they a block's or a range's.
+# About this many keys are in a Python worker's memory at once.
 KEYS_PER_GROUP = 800_000
-
-_PARCELS = "hash_range bigint, block bigint, keys binary, counts binary"
-_ANSWERS = "hash_range bigint, block bigint, counts binary"
+# Up to this many rows per partition, the count table is hashed for the join. Beyond, it is sorted, which can spill.
+MAX_HASHED_KEYS = 2_000_000
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
 
-def join_counts(
-    rows: DataFrame, n_keys: Column, keys_of: KeysOf, finish: Finish, schema: str, passes: int = 1
-) -> Table:
-    """Count keys over all ``rows``, and hand each block of rows the totals of its own keys.
+@dataclass(frozen=True)
+class Counting:
+    """What to count, and what to make of the totals.
 
-    Args:
-        rows: Any rows.
-        n_keys: Roughly how many keys a row has. It decides only how the work is divided.
+    Attributes:
         keys_of: Gives a block's well-mixed unsigned 64-bit keys, the same each time, and a matrix with a
             row per key of what it adds to each of the key's counters.
         finish: Gives a block's result from its rows and a matrix of the same shape with the totals.
         schema: The columns that ``finish`` returns.
-        passes: In how many turns the ranges are served. Each turn reads the blocks again, but only its
-            own parcels are on disk at a time.
+        n_counters: The width of those matrices.
+        passes: Into how many ranges of hashes the keys are divided. Each range reads the blocks again, but
+            only its own shuffle is on disk at a time.
+    """
+
+    keys_of: KeysOf
+    finish: Finish
+    schema: str
+    n_counters: int = 1
+    passes: int = 1
+
+
+def exchange_rows(blocks: Table, counting: Counting) -> DataFrame:
+    """The results of all blocks, with their keys counted and joined as rows."""
+    counters = [f"n_{number}" for number in range(counting.n_counters)]
+    exploded = ", ".join(["key bigint, block bigint, place int", *[f"{name} bigint" for name in counters]])
+    partitions = shuffle_partitions(blocks.df.sparkSession) * counting.passes
+    strategy = "shuffle_hash" if (blocks.metrics["n_keys"] or 0) <= MAX_HASHED_KEYS * partitions else "merge"
+
+    def counted_elsewhere(hash_range: int) -> DataFrame:
+        keys = blocks.df.mapInArrow(partial(_explode, counting, hash_range), exploded).repartition("key")
+        # With every column in use on both sides of the join, Spark shuffles the keys once for the two.
+        sums = F.expr("count(block, place) AS n_blocks"), *[F.sum(name).alias(f"all_{name}") for name in counters]
+        count_table = keys.groupBy("key").agg(*sums).where("n_blocks > 1")
+        joined = keys.join(count_table.hint(strategy), "key")
+        return store(joined.selectExpr("block", "place", *[f"all_{name} - {name} AS {name}" for name in counters])).df
+
+    def receive(block: pa.Table, shared: pa.Table) -> pa.Table:
+        batch = unpack_block(block["rows"][0])
+        result = counting.finish(batch, _totals(*counting.keys_of(batch), shared["place"], shared.select(counters)))
+        return_freed_memory()
+        return pa.Table.from_batches([result])
+
+    answers = union_all(map(counted_elsewhere, range(counting.passes)))
+    return blocks.df.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, counting.schema)
+
+
+def join_counts(
+    rows: DataFrame, n_keys: Column, counting: Counting, exchange: Callable[..., DataFrame] = exchange_rows
+) -> Table:
+    """Count keys over all ``rows``, and hand each block of rows the totals of its own keys.
+
+    ``n_keys`` is roughly how many keys a row has. Like ``exchange``, it decides only how the work is done.
     """
-    spark = rows.sparkSession
 
     def build() -> DataFrame:
         packed = rows.withColumn("_n_keys", n_keys + 1).mapInArrow(_pack, "n_keys bigint, rows binary")
         blocks = store(packed.withColumn("block", F.monotonically_increasing_id()), n_keys=F.sum("n_keys"))
-        n_ranges = max(shuffle_partitions(spark), (blocks.metrics["n_keys"] or 0) // KEYS_PER_GROUP)
-        turns = [range(n_ranges * turn // passes, n_ranges * (turn + 1) // passes) for turn in range(passes)]
-        parcels = [blocks.df.mapInArrow(partial(_send, keys_of, n_ranges, served), _PARCELS) for served in turns]
-        answers = union_all(store(sent.groupBy("hash_range").applyInArrow(_answer, _ANSWERS)).df for sent in parcels)
+        return exchange(blocks, counting)
 
-        def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
-            batch = _unpack(block["rows"][0])
-            return pa.Table.from_batches([finish(batch, _totals(*keys_of(batch), replies))])
+    with short_lived_shuffles(rows.sparkSession):
+        return store_result(rows.sparkSession, build)
 
-        return blocks.df.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
 
-    with short_lived_shuffles(spark):
-        return store_result(spark, build)
+def unpack_block(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    """The rows of a stored block."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(rows.as_py(), options=options).read_next_batch()
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,70 +112,25 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"n_keys": [n_keys[block].sum()], "rows": [sink.getvalue().to_pybytes()]})
 
 
-def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(rows.as_py(), options=options).read_next_batch()
-
-
-def _send(keys_of: KeysOf, n_ranges: int, served: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def range_of(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * n_ranges >> 32).view(np.int64)
-
+def _explode(counting: Counting, hash_range: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct key of a block that lies in the range, with the ``place`` where it first occurs."""
     for batch in batches:
         for block, rows in zip(batch["block"].to_pylist(), batch["rows"], strict=True):
-            keys, counts = keys_of(_unpack(rows))
-            range_of_key = range_of(keys)
-            due = np.flatnonzero((served.start <= range_of_key) & (range_of_key < served.stop))
-            order, runs = _group(keys[due])
-            keys, counts = keys[due[order[runs[:-1]]]], list_sums(counts[due[order]].astype(np.int64), runs)
-            range_of_key = range_of(keys)
-            cuts = run_offsets(range_of_key)
-            parcels = [slice(start, end) for start, end in pairwise(cuts)]
-            if parcels:
-                gaps = [np.diff(keys[parcel], prepend=np.uint64(0)) for parcel in parcels]
-                columns = {
-                    "hash_range": range_of_key[cuts[:-1]],
-                    "block": np.full(len(parcels), block),
-                    "keys": [_compress(parcel) for parcel in gaps],
-                    "counts": [_compress(counts[parcel]) for parcel in parcels],
-                }
-                yield pa.record_batch(columns)
-
-
-def _answer(parcels: pa.Table) -> pa.Table:
-    keys = [np.cumsum(_expand(gaps).view(np.uint64)) for gaps in parcels["keys"].to_pylist()]
-    order, runs = _group(np.concatenate(keys))
-    counts = np.concatenate([_expand(part) for part in parcels["counts"].to_pylist()]).reshape(len(order), -1)
-    count_table = list_sums(counts[order], runs)
-    answers = np.split(_spread(count_table, order, runs), np.cumsum([len(part) for part in keys[:-1]], dtype=int))
-    compressed = pa.array([_compress(answer) for answer in answers])
-    return parcels.select(["hash_range", "block"]).append_column("counts", compressed)
-
-
-def _totals(keys: np.ndarray, counts: np.ndarray, replies: pa.Table) -> np.ndarray:
-    parts = [_expand(part) for part in replies.sort_by("hash_range")["counts"].to_pylist()]
-    distinct = np.concatenate([np.empty(0, np.int64), *parts]).reshape(-1, counts.shape[1])
-    return _spread(distinct, *_group(keys))
-
-
-def _group(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts keys, and the runs of equal keys in that order."""
+            keys, counts = counting.keys_of(unpack_block(rows))
+            due = np.flatnonzero((keys >> 32) * counting.passes >> 32 == hash_range)
+            places = due[stable_order(keys[due])]
+            runs = run_offsets(keys[places])
+            firsts, sums = places[runs[:-1]].astype(np.int32), list_sums(counts[places].astype(np.int64), runs)
+            columns = {"key": keys[firsts].view(np.int64), "block": np.full(len(firsts), block), "place": firsts}
+            yield pa.record_batch(columns | {f"n_{number}": own.copy() for number, own in enumerate(sums.T)})
+    return_freed_memory()
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray, places: pa.ChunkedArray, elsewhere: pa.Table) -> np.ndarray:
+    """For each of a block's keys, in the order in which they came, its own counts plus those found elsewhere."""
+    totals = counts.astype(np.int64)
+    totals[np.asarray(places)] += np.column_stack(elsewhere.columns)
     order = stable_order(keys)
-    return order, run_offsets(keys[order])
-
-
-def _spread(values: np.ndarray, order: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Repeat a value per distinct key for each occurrence, in the order in which the keys came."""
-    spread = np.empty((len(order), values.shape[1]), values.dtype)
-    spread[order] = np.repeat(values, np.diff(runs), axis=0)
-    return spread
-
-
-def _compress(values: np.ndarray) -> bytes:
-    """Group the bytes of 64-bit integers by significance, so that the high ones compress to nothing."""
-    return zstandard.compress(values.ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _expand(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), np.int64)
+    runs = run_offsets(keys[order])
+    totals[order] = np.repeat(list_sums(totals[order], runs), np.diff(runs), axis=0)
+    return totals

@@ -1,10 +1,12 @@
 """Grouping documents whose sets of word shingles are similar, exactly and without sketches.
 
-Shingles are 64-bit hashes. They are first counted over the corpus: a document that shares fewer of its
-shingles with all the others together than a single partner would need has no partner. The rest are reduced
-to their distinct sets and joined by :mod:`starcast.llm.set_join`.
+Shingles are 64-bit hashes, and documents with the same set of them are represented by one. A set cannot have a
+partner if too many of its shingles occur in no other. To prove that of most sets it is enough to count the shingles
+in the lowest part of the range of hashes. All sets of which it is not proven are joined by
+:mod:`starcast.llm.set_join`, so the counting saves work and changes no result.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -16,19 +18,22 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import list_sums, offsets_of, owners, ranges, starts_run
 from starcast.llm.components import with_least
-from starcast.llm.corpus import ROW_KEY, keyed_rows, row_key, text_bytes
-from starcast.llm.count_join import join_counts
+from starcast.llm.corpus import ROW_KEY, keyed_rows, row_key
 from starcast.llm.set_join import similar_components
-from starcast.llm.sieve import join_findings
-from starcast.llm.words import ngram_hashes, split_words
+from starcast.llm.sieve import filter_by_findings, join_findings
+from starcast.llm.words import as_binary, in_portions, ngram_hashes, split_words
 from starcast.operators.lookup import keys_where, lookup
+from starcast.operators.reports import union_all
 from starcast.session import short_lived_shuffles
-from starcast.sources.tables import store, store_result
+from starcast.sources.tables import Table, release, store, store_result
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 75
 
-_BYTES_PER_WORD = 5
+# The counted part of the range is this many times the share of a set that a partner may lack.
+_COUNTED_MARGIN = 1.5
+# Only one pass's shuffle is on disk at a time.
+_COUNTING_PASSES = 2
 # Shingles are counted by 48 of their bits. A collision only makes one look shared, which sends more sets to
 # the exact join and never fewer. In 100 TB of text that happens to one shingle in fifteen.
 _UNCOUNTED_BITS = 16
@@ -41,7 +46,8 @@ def group_near_duplicates(
 
     Words are split at ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
     is one shingle. A text without words, or a null one, has none and links with nothing. Other columns
-    than ``doc_id`` and ``text`` are ignored.
+    than ``doc_id`` and ``text`` are ignored, and an empty table has no groups. A text is held whole, at some
+    twenty bytes per byte.
 
     Returns:
         Per row, repeated ones too: ``doc_id``, its number of distinct shingles ``n_shingles``, the group's
@@ -62,29 +68,39 @@ def drop_near_duplicates(
     affected = groups.groupBy(*ROW_KEY, "is_first").count().where("NOT is_first OR count > 1").drop("count")
     affected = store(affected, ROW_KEY, n_repeated=F.count_if("is_first"))
     rows = keyed_rows(docs)
-    kept = join_findings(rows, affected, "anti")
+    kept = filter_by_findings(rows, affected, "anti")
     if affected.metrics["n_repeated"]:
         kept = kept.union(join_findings(rows, keys_where(affected, "is_first"), "semi").dropDuplicates(ROW_KEY))
     return kept.select("row.*")
 
 
 def _groups(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    screened = join_counts(
-        docs.select(F.col("doc_id").cast("bigint"), *row_key(), "text"),
-        F.floor(text_bytes() / _BYTES_PER_WORD),
-        partial(_shingle_keys, shingle_words),
-        partial(_screen, shingle_words, percent),
-        "doc_id bigint, id_key bigint, text_key bigint, size bigint, typicality double, digest binary, elements binary",
-    ).df
-    own = F.struct(*ROW_KEY, "doc_id")
-    alike = [F.first(name, ignorenulls=True).alias(name) for name in ("size", "typicality", "elements")]
-    distinct = screened.where("digest IS NOT NULL").groupBy("digest").agg(F.min(own).alias("first"), *alike)
-    sets = store(distinct.withColumn("node", F.monotonically_increasing_id()), "node").df
-
-    named = with_least(sets.select("node", "digest", "first"), similar_components(sets, percent), "first")
-    rows = screened.select("doc_id", *ROW_KEY, "size", "digest")
-    grouped = lookup(rows.where("digest IS NOT NULL"), store(named.select("digest", "least"), "digest"))
-    return grouped.unionByName(rows.where("digest IS NULL").withColumn("least", own)).select(
+    texts = docs.select(F.col("doc_id").cast("bigint"), *row_key(), "text")
+    schema = "doc_id bigint, id_key bigint, text_key bigint, size bigint, digest binary, lowest array<bigint>"
+    summaries = texts.mapInArrow(partial(_summarize, shingle_words, percent), schema)
+    summarized = store(summaries.withColumn("node", F.monotonically_increasing_id()), "node")
+    rows, own = store(summarized.df.drop("lowest"), "node").df, F.struct(*ROW_KEY, "doc_id")
+    worded = rows.where("size > 0")
+
+    repeats = F.min(own).alias("first"), F.min("node").alias("node"), (F.count("*") > 1).alias("is_repeated")
+    alike = worded.groupBy("digest", "size", *ROW_KEY).agg(*repeats)
+    best = alike.groupBy("digest", "size").agg(F.min(F.struct("first", "node", "is_repeated")).alias("best"))
+    firsts = store(best.select("digest", "size", "best.*"), "node").df
+    copies = store(worded.select("node").join(firsts, "node", "anti"), "node")
+    suspects = _suspects(firsts, filter_by_findings(summarized.df.select("node", "lowest"), copies, "anti"), percent)
+    release(summarized)
+
+    chosen = filter_by_findings(texts.drop("doc_id"), suspects, "semi")
+    once = chosen.dropDuplicates(ROW_KEY) if suspects.metrics["n_repeated"] else chosen
+    shingled = once.mapInArrow(partial(_sets, shingle_words), "id_key long, text_key long, size long, elements binary")
+    sets = store(shingled.withColumn("node", F.monotonically_increasing_id()), "node").df
+    roots = similar_components(sets.drop(*ROW_KEY), percent)
+
+    keyed = firsts.select("digest", "first", "first.*")
+    joined = with_least(keyed.join(sets.select(*ROW_KEY, "node"), ROW_KEY), roots, "first").select("digest", "least")
+    named = keyed.join(joined, "digest", "left").select("digest", F.coalesce("least", "first").alias("least"))
+    grouped = lookup(worded, store(named, "digest"))
+    return grouped.unionByName(rows.where("size = 0").withColumn("least", own)).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("least.doc_id").alias("component_id"),
@@ -93,6 +109,21 @@ def _groups(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     )
 
 
+def _suspects(firsts: DataFrame, counted: DataFrame, percent: int) -> Table:
+    """Those of the distinct sets that are not shown to have too many shingles of their own for any partner."""
+    shingles = counted.select("node", F.explode("lowest").alias("shingle"))
+
+    def unshared_in(number: int) -> DataFrame:
+        due = shingles.where(F.col("shingle") % _COUNTING_PASSES == number).groupBy("shingle")
+        holders = due.agg(F.count("*").alias("n_holders"), F.min("node").alias("node"))
+        return store(holders.where("n_holders = 1").groupBy("node").count()).df
+
+    unshared = union_all(map(unshared_in, range(_COUNTING_PASSES))).groupBy("node").agg(F.sum("count").alias("n_own"))
+    possible = firsts.join(unshared, "node", "left").where(f"100 * (size - ifnull(n_own, 0)) >= {percent} * size")
+    keyed = possible.select("first.*", "is_repeated").drop("doc_id")
+    return store(keyed, ROW_KEY, n_repeated=F.count_if("is_repeated"))
+
+
 def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, sorted and laid end to end, and their offsets."""
     words = split_words(texts)
@@ -105,25 +136,23 @@ def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], offsets_of(list_sums(is_new, offsets))
 
 
-def _shingle_keys(n: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    shingles, _ = _shingle_sets(rows["text"], n)
-    return shingles >> _UNCOUNTED_BITS << _UNCOUNTED_BITS, np.ones((len(shingles), 1), np.int8)
-
-
-def _screen(n: int, percent: int, rows: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
-    """Give a digest to each set that may have a partner, and its elements to the first with that digest."""
-    shingles, offsets = _shingle_sets(rows["text"], n)
-    sizes, n_holders = np.diff(offsets), totals[:, 0]
-    digests, elements, seen = [None] * len(rows), [None] * len(rows), set()
-    for at in np.flatnonzero((sizes > 0) & (100 * list_sums(n_holders > 1, offsets) >= percent * sizes)):
-        packed = shingles[offsets[at] : offsets[at + 1]].tobytes()
-        digests[at] = xxhash.xxh3_128_digest(packed)
-        elements[at] = None if digests[at] in seen else packed
-        seen.add(digests[at])
-    columns = {
-        "size": sizes,
-        "typicality": list_sums(np.log(n_holders), offsets) / np.maximum(sizes, 1),
-        "digest": pa.array(digests, pa.binary()),
-        "elements": pa.array(elements, pa.binary()),
-    }
-    return pa.record_batch({name: rows[name] for name in ("doc_id", *ROW_KEY)} | columns)
+def _summarize(n: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In place of each text, the size and digest of its set, and those of its shingles that are counted."""
+    highest = int(min(_COUNTED_MARGIN * (101 - percent) / 100, 1) * 2**64) - 1
+    for batch in in_portions(batches):
+        shingles, offsets = _shingle_sets(batch["text"], n)
+        is_counted = shingles <= highest
+        bounds = offsets_of(list_sums(is_counted, offsets)).astype(np.int32)
+        columns = {
+            "size": np.diff(offsets),
+            "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())],
+            "lowest": pa.ListArray.from_arrays(bounds, (shingles[is_counted] >> _UNCOUNTED_BITS).view(np.int64)),
+        }
+        yield pa.record_batch({name: batch[name] for name in ("doc_id", *ROW_KEY)} | columns)
+
+
+def _sets(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches):
+        shingles, offsets = _shingle_sets(batch["text"], n)
+        columns = {"size": np.diff(offsets), "elements": as_binary(shingles.view(np.uint8), 8 * offsets)}
+        yield pa.record_batch({name: batch[name] for name in ROW_KEY} | columns)

@@ -2,9 +2,9 @@
 
 :mod:`starcast.llm.set_segments` guarantees that each of two similar sets finds the other in a bucket that
 it probes. A crowd of near copies shares buckets, so that alone would still yield all its pairs. But a pair
-whose sets are known to be connected changes no component. So each set is first tested against the most
-typical member of each bucket that it probes, which connects most of a crowd. Then all candidates between
-different components are tested, from the side of the smaller one. Those candidates never become rows: sets
+whose sets are known to be connected changes no component. So each set is first tested against the *leader*,
+or most typical member, of most of the buckets that it probes. That connects most of a crowd. Then all pairs between
+different components are tested, from the side of the smaller one. Those pairs never become rows: sets
 that look alike are *hosts* in tiles of bounded size, a *guest* is sent once to each tile that lists one of
 its buckets, and there it stops testing a component at the first link. A tile with many guests is copied,
 and they are dealt to the copies.
@@ -19,22 +19,25 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import as_lists, list_sums, offsets_of
 from starcast.llm.components import connected_components, with_root
-from starcast.llm.count_join import join_counts
+from starcast.llm.count_join import Counting, join_counts
 from starcast.llm.set_segments import Segments
+from starcast.llm.sieve import possible_matches
 from starcast.llm.words import flat_bytes
 from starcast.operators.lookup import lookup
 from starcast.operators.skew import salted_join
-from starcast.sources.tables import Table, store, stored_briefly
+from starcast.sources.tables import Table, release, store, stored_briefly
 
 # A verifying task holds sets with about this many elements in all, and streams their guests past them.
 ELEMENTS_PER_TILE = 500_000
 # One copy of a tile gets guests with about this many elements, so copies add at most a quarter to the shuffle.
 GUEST_ELEMENTS_PER_TILE = 2_000_000
+# However small their sets, one copy of a tile has about this many hosts at most, and as many guests.
+SETS_PER_TILE = 1_000
 
 _SIGNATURES_PER_ELEMENT = 3
 _LINKS_PER_BATCH = 10_000
@@ -44,22 +47,23 @@ def similar_components(sets: DataFrame, percent: int) -> Table:
     """The ``root`` of each ``node`` that is connected to a smaller one by similarities of ``percent`` or more.
 
     Args:
-        sets: A stored table with a unique ``node``, its ``size``, its ``elements`` (sorted unsigned 64-bit
-            hashes as bytes, at least one) and its ``typicality``, which only steers the work.
+        sets: A stored table with a unique ``node``, its ``size`` and its ``elements``: sorted unsigned 64-bit
+            hashes as bytes, at least one.
     """
-    schema = "node bigint, size bigint, typicality double, probes array<bigint>, listings array<bigint>"
-    rows = sets.select("node", "size", "typicality", "elements")
-    n_signatures = F.col("size") * _SIGNATURES_PER_ELEMENT
-    allocated = join_counts(rows, n_signatures, partial(_signatures, percent), partial(_allocate, percent), schema).df
-    probes = allocated.select("node", F.explode("probes").alias("bucket"))
-    listed = allocated.select("node", "size", "typicality", F.explode("listings").alias("bucket"))
-    listings = store(lookup(listed, store(probes.select("bucket").distinct(), "bucket"), how="semi")).df
-
-    led = listings.groupBy("bucket").agg(F.max_by("node", "typicality").alias("leader"), F.count("*").alias("crowd"))
-    leaders = store(led, "bucket")
-    met = lookup(probes, leaders.select("leader"), how="inner").where("node != leader")
-    pairs = store(met.select("node", "leader").distinct()).df
-    # Each set is the only host of a tile of its own, and its leaders are the guests.
+    schema = "node bigint, size bigint, typicality float, probes array<bigint>, listings array<bigint>"
+    counting = Counting(partial(_signatures, percent), partial(_allocate, percent), schema, n_counters=2, passes=2)
+    allocated = join_counts(sets, F.col("size") * _SIGNATURES_PER_ELEMENT, counting)
+    probes = store(allocated.df.select("node", F.explode("probes").alias("bucket"))).df
+    listed = allocated.df.select("node", "size", "typicality", F.explode("listings").alias("bucket"))
+    probed = store(probes.select("bucket").distinct(), "bucket")
+    listings = store(lookup(possible_matches(listed, probed), probed, how="semi")).df
+    release(allocated, probed)
+
+    leader = F.max_by("node", "typicality").alias("leader")
+    leaders = store(listings.groupBy("bucket").agg(leader, F.count("*").alias("crowd")), "bucket")
+    met = lookup(probes, leaders.select("leader"), how="inner").where("node != leader").groupBy("node", "leader")
+    pairs = store(met.count().groupBy("node").agg(F.max_by("leader", "count").alias("leader"))).df
+    # Each set is the only host of a tile of its own, and its leader is the guest.
     hosts = pairs.selectExpr("node AS tile", "node", "1L AS weight", "node AS root", "0L AS bucket").distinct()
     guests = pairs.selectExpr("node AS tile", "leader AS node", "0L AS weight", "leader AS root", "0L AS bucket")
     roots = connected_components(_verify(hosts, guests, sets, percent))
@@ -91,7 +95,7 @@ def _labels(listings: DataFrame, roots: Table) -> Table:
     families = store(with_root(leaders, roots).selectExpr("member AS node", "size", "root AS family")).df
     members = store(with_root(families, roots)).df
     weights = store(members.groupBy("root").agg(F.count("*").alias("weight")), "root")
-    n_tiles = members.groupBy("family").agg(F.ceil(F.sum("size") / ELEMENTS_PER_TILE).alias("n_tiles"))
+    n_tiles = members.groupBy("family").agg(_n_parts(ELEMENTS_PER_TILE).alias("n_tiles"))
     tile = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_tiles")).alias("tile")
     labelled = lookup(members, weights, store(n_tiles, "family"))
     return store(labelled.select("node", "size", "weight", "root", tile), "node")
@@ -100,7 +104,7 @@ def _labels(listings: DataFrame, roots: Table) -> Table:
 def _copy_busy_tiles(hosts: DataFrame, guests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Turn each tile whose guests are too much for one task into several, each with all hosts and some guests."""
     visits = guests.select("tile", "node", "size").distinct()
-    needed = visits.groupBy("tile").agg(F.ceil(F.sum("size") / GUEST_ELEMENTS_PER_TILE).alias("n_copies"))
+    needed = visits.groupBy("tile").agg(_n_parts(GUEST_ELEMENTS_PER_TILE).alias("n_copies"))
     busy = store(needed.where("n_copies > 1"), "tile")
     if not busy.n_rows:
         return hosts, guests
@@ -111,6 +115,11 @@ def _copy_busy_tiles(hosts: DataFrame, guests: DataFrame) -> tuple[DataFrame, Da
     return copied.withColumn("tile", tile), dealt.withColumn("tile", tile)
 
 
+def _n_parts(max_elements: int) -> Column:
+    """Aggregate: into how many parts sets must be dealt for none to have too many elements or too many sets."""
+    return F.ceil(F.greatest(F.sum("size") / max_elements, F.count("*") / SETS_PER_TILE))
+
+
 def _verify(hosts: DataFrame, guests: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the roots of guests and of similar hosts of higher rank that share a tile and a bucket."""
     place = ["tile", "node", "weight", "root"]
@@ -181,7 +190,9 @@ def _signatures(percent: int, sets: pa.RecordBatch) -> tuple[np.ndarray, np.ndar
 
 
 def _allocate(percent: int, sets: pa.RecordBatch, totals: np.ndarray) -> pa.RecordBatch:
-    """Add each set's buckets. A set that needs to probe none has no partner, and is left out."""
-    probes, listings = (as_lists(*chosen, len(sets)) for chosen in _segments(sets, percent).buckets(totals))
-    allocated = sets.drop_columns("elements").append_column("probes", probes).append_column("listings", listings)
+    """Add each set's typicality and buckets. A set that needs to probe none has no partner, and is left out."""
+    segments = _segments(sets, percent)
+    probes, listings = (as_lists(*chosen, len(sets)) for chosen in segments.buckets(totals))
+    columns = {"typicality": segments.typicality(totals), "probes": probes, "listings": listings}
+    allocated = pa.record_batch({"node": sets["node"], "size": sets["size"]} | columns)
     return allocated.filter(pc.greater(pc.list_value_length(probes), 0))

@@ -96,6 +96,12 @@ class Segments:
         listings = [(self.wholes, wholes, n_equal + n_longer > 0), (~self.deletions, deletions, n_shorter > 0)]
         return _chosen(probes), _chosen(listings)
 
+    def typicality(self, totals: np.ndarray) -> np.ndarray:
+        """Per set, the mean logarithm of how many sets have the same segment, over all its elements."""
+        sizes = np.diff(self.segment_offsets)
+        logs = np.bincount(self.set_of_segment, sizes * np.log(totals[: len(sizes), 0]))
+        return (logs / np.bincount(self.set_of_segment, sizes)).astype(np.float32)
+
     def _allocate(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Each segment's units, given how many sets its first unit meets and how many more its second.
 

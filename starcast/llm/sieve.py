@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.lookup import fits_broadcast
-from starcast.sources.tables import Table
+from starcast.sources.tables import Table, store
 
 # The sieve is broadcast as a table of at most this many 64-bit words.
 MAX_WORDS = 2**21
@@ -41,6 +41,20 @@ def join_findings(rows: DataFrame, findings: Table, how: str) -> DataFrame:
     return joined if how in ("inner", "semi") else joined.unionByName(passed, allowMissingColumns=True)
 
 
+def filter_by_findings(rows: DataFrame, findings: Table, how: str) -> DataFrame:
+    """The ``semi`` or ``anti`` join of :func:`join_findings`, without shuffling even the rows that match.
+
+    A further read of the keys lists the sieve's false alarms. Only those are then told apart by a join.
+    """
+    if fits_broadcast(findings) or _overfills_sieve(findings):
+        return join_findings(rows, findings, how)
+    held, passed = sift(rows, findings)
+    false_alarms = store(held.select(*findings.key).distinct().join(findings.df, list(findings.key), "anti"))
+    if how == "semi":
+        return join_findings(held, false_alarms.keyed_by(findings.key), "anti")
+    return join_findings(held, false_alarms.keyed_by(findings.key), "semi").unionByName(passed)
+
+
 def possible_matches(rows: DataFrame, findings: Table) -> DataFrame:
     """All rows that match a table, and few others where a join with it would shuffle them."""
     return rows if fits_broadcast(findings) or _overfills_sieve(findings) else sift(rows, findings)[0]

@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from starcast.functions.arrays import mix
 from starcast.llm import components as graphs
 from starcast.llm import count_join
 from starcast.llm.corpus import sample_texts
+from starcast.llm.count_parcels import exchange_parcels
 from starcast.llm.words import split_terms, split_words
 from tests.llm.support import bag, components, documents, odd_rows, prose
+from tests.support import physical_plan
 
 
 def spelled(words):
@@ -36,7 +39,8 @@ def test_terms_ignore_case_and_punctuation():
     assert spelled(split_terms(texts)) == [["été", "don", "t", "stop", "now"], [], []]
 
 
-def test_counts_reach_every_row_across_many_blocks_and_ranges(shuffling_spark, monkeypatch):
+@pytest.mark.parametrize("exchange", [count_join.exchange_rows, exchange_parcels])
+def test_counts_reach_every_row_across_many_blocks_and_ranges(shuffling_spark, monkeypatch, exchange):
     monkeypatch.setattr(count_join, "KEYS_PER_GROUP", 100)
     rows = shuffling_spark.range(0, 3000, 1, 4).selectExpr("if(id % 3 = 0, 0, id * id % 1009) AS value")
 
@@ -47,7 +51,8 @@ def test_counts_reach_every_row_across_many_blocks_and_ranges(shuffling_spark, m
     def finish(batch, totals):
         return pa.record_batch({"value": batch["value"], "n": totals[:, 0].copy(), "total": totals[:, 1].copy()})
 
-    joined = count_join.join_counts(rows, F.lit(1), keys_of, finish, "value long, n long, total long").df
+    counting = count_join.Counting(keys_of, finish, "value long, n long, total long", n_counters=2, passes=2)
+    joined = count_join.join_counts(rows, F.lit(1), counting, exchange).df
     assert bag(joined) == Counter({(value, n, n * value): n for (value,), n in bag(rows).items()})
 
 
@@ -68,3 +73,9 @@ def test_a_sample_is_bounded_per_class_and_independent_of_partitioning(spark):
     assert first == second
     for label in (0, 1):
         assert 4000 < sum(len(text.encode()) * n for (own, text), n in first.items() if own == label) <= 8000
+
+
+def test_sampling_shuffles_no_text(shuffling_spark):
+    docs = shuffling_spark.range(100).selectExpr("id AS doc_id", "repeat('a', int(id)) AS text")
+    sample = sample_texts(docs, shuffling_spark.range(50).selectExpr("id AS doc_id", "int(id % 2) AS label"), 1000)
+    assert not re.search(r"\) Exchange\nInput .*\btext#", physical_plan(sample))
