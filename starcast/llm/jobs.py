@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import backoff, decontamination, embedding_duplicates, near_duplicates, pii, quality, toxicity
 from starcast.llm.corpus import read_corpus_table, text_bytes
-from starcast.llm.licenses import MIN_SIMILARITY, fit_on_corpus, scan_licenses
+from starcast.llm.licenses import MAX_BACKGROUND_BYTES, MIN_SIMILARITY, fit_on_corpus, scan_licenses
 from starcast.llm.piece_model import PieceModel
 from starcast.llm.pieces import encode_documents, load_piece_model
 from starcast.llm.pii_patterns import RULE_KINDS
@@ -31,7 +31,7 @@ def shard_documents(
 
     Returns the manifest, read from the written files: each document's size and checksum, its shard and its
     slot. The balancing ``law`` is ``rows``. Under it no place is promised after adding a shard, so
-    ``grown_shard`` is null.
+    ``grown_shard`` is null. A null text has the size and the checksum, 0, of an empty one.
     """
     sharded = assign_shards(read_corpus_table(spark, data_dir, "documents"), n_shards, seed=seed)
     return write_shards(sharded, f"{output_folder(spark, out_dir, 'shard_documents')}/shards").select(
@@ -52,7 +52,7 @@ def rank_quality(
     keep_quantile: float = quality.KEEP_QUANTILE,
     max_trusted_bytes: int = quality.MAX_TRUSTED_BYTES,
 ) -> DataFrame:
-    """Give each document its perplexity under a model of well-rated text, and keep each language's best."""
+    """Give each document its perplexity under a model of other, well-rated text, and keep each language's best."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = quality.fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels"), max_trusted_bytes)
     return quality.rank_by_perplexity(docs, model, keep_quantile)
@@ -74,10 +74,16 @@ def encode_pieces(spark: SparkSession, data_dir: str, model_path: str | None = N
     return encoded.select("doc_id", "n_tokens", "token_ids", "parity", "round_trip")
 
 
-def find_licenses(spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def find_licenses(
+    spark: SparkSession,
+    data_dir: str,
+    min_similarity: float = MIN_SIMILARITY,
+    max_background_bytes: int = MAX_BACKGROUND_BYTES,
+) -> DataFrame:
     """List the licence families that each document invokes, with the paragraphs that do so."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return scan_licenses(docs, fit_on_corpus(docs), min_similarity).select("doc_id", "licenses", "findings")
+    model = fit_on_corpus(docs, max_background_bytes)
+    return scan_licenses(docs, model, min_similarity).select("doc_id", "licenses", "findings")
 
 
 def score_wording(spark: SparkSession, data_dir: str, order: int = backoff.ORDER) -> DataFrame:
@@ -150,6 +156,8 @@ def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
     """The SentencePiece model at ``path``, or the default one in the local folder named by TOKENIZER_DIR."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a model's path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_PIECE_MODEL}")
     default = None if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL).absolute().as_uri()
     return load_piece_model(spark, path or default)
 

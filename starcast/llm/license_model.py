@@ -2,7 +2,8 @@
 
 It is a multinomial logistic regression on the presence of the words and word pairs that licence notices
 use. Its examples are the templates, reworded at random and set among ordinary paragraphs of the corpus.
-Those paragraphs, and notices of licences that it has no name for, form the class ``unknown``. Examples
+Those paragraphs form the class ``unknown``, together with look-alikes: notices of licences that it has no
+name for, wording that several share, and short names outside any talk of licensing. Examples
 that were held out give the temperature that calibrates the probabilities, and how unlikely ``unknown``
 must be before a family is named.
 """
@@ -16,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 
 from starcast.functions.arrays import list_sums, offsets_of, owners, starts_run
-from starcast.llm.license_templates import CLOSINGS, NAMES, NOTICES, OPENINGS
+from starcast.llm.license_templates import BOILERPLATE, CLOSINGS, NAMES, NOTICES, OPENINGS, SHORT_NAMES
 from starcast.llm.words import ngram_hashes, preceding, split_terms
 
 CLASSES = ("unknown", *NAMES)
@@ -24,8 +25,6 @@ EXAMPLES_PER_FAMILY = 200
 STEPS = 150
 # At most this share of the held-out paragraphs without a known licence may be given a family.
 FALSE_ALARM_RATE = 0.01
-# The shortest part of a standard notice that counts as quoting it.
-MIN_QUOTED_WORDS = 9
 
 _LEARNING_RATE = 1.0
 _L2 = 1e-5
@@ -91,7 +90,7 @@ def fit_license_model(background: Sequence[str], seed: int = 0) -> LicenseModel:
 def untrained_model() -> LicenseModel:
     """A model that knows the features but has no opinion yet."""
     templates = [text for table in (NAMES, NOTICES) for texts in table.values() for text in texts]
-    vocabulary = np.unique(_ngrams(pa.array([*templates, *OPENINGS, *CLOSINGS]))[0])
+    vocabulary = np.unique(_ngrams(pa.array([*templates, *OPENINGS, *CLOSINGS, *BOILERPLATE]))[0])
     weights = np.zeros((len(vocabulary), len(CLASSES)), np.float32)
     return LicenseModel(pd.Index(vocabulary), weights, weights[0].copy())
 
@@ -114,10 +113,7 @@ def _examples(background: Sequence[str], rng: random.Random) -> tuple[pa.Array,
         return among_prose(f"{opening} {name} {closing}")
 
     def quoted(notice: str) -> str:
-        words = notice.split()
-        length = rng.randint(MIN_QUOTED_WORDS, len(words))
-        start = rng.randint(0, len(words) - length)
-        return among_prose(" ".join(word for word in words[start : start + length] if rng.random() > 0.05))
+        return among_prose(" ".join(word for word in notice.split() if rng.random() > 0.05))
 
     def mention(family: str) -> str:
         if family in NOTICES and rng.random() < 0.3:
@@ -125,7 +121,8 @@ def _examples(background: Sequence[str], rng: random.Random) -> tuple[pa.Array,
         return framed(rng.choice(NAMES[family]))
 
     legal_words = " ".join([*OPENINGS, *CLOSINGS, *map(" ".join, NOTICES.values())]).split()
-    unknown = list(background)
+    look_alikes = [*SHORT_NAMES.values(), *BOILERPLATE]
+    unknown = [*background, *[among_prose(rng.choice(look_alikes)) for _ in range(EXAMPLES_PER_FAMILY)]]
     for _ in range(2 * EXAMPLES_PER_FAMILY):
         unknown += [framed("Unlisted"), among_prose(" ".join(rng.sample(legal_words, rng.randint(0, 40))))]
     known = [mention(family) for family in CLASSES[1:] for _ in range(EXAMPLES_PER_FAMILY)]

@@ -1,51 +1,93 @@
 """The wording by which licence families are known."""
 
-# Per family, its customary names and identifiers.
-NAMES = {
-    "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"],
-    "Apache": ["Apache License", "Apache Software License", "Apache-2.0"],
-    "BSD": ["BSD License", "BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
-    "CC-BY": ["CC BY", "Creative Commons Attribution"],
-    "CC-BY-NC": ["CC BY-NC", "Creative Commons Attribution-NonCommercial"],
-    "CC-BY-NC-ND": ["CC BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives"],
-    "CC-BY-NC-SA": ["CC BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike"],
-    "CC-BY-ND": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
-    "CC-BY-SA": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
+from itertools import product
+
+# The restrictions of Creative Commons licences, and how each is spelled out.
+RESTRICTIONS = {
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivs", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
+}
+_CREATIVE_COMMONS = [["NC"], ["NC", "ND"], ["NC", "SA"], ["ND"], ["SA"]]
+_CREATIVE_COMMONS_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
+
+# Short names that also mean other things, and the frames in which they do mean a licence.
+SHORT_NAMES = {
+    "AGPL": "AGPL",
+    "Apache": "Apache-2.0",
+    "BSD": "BSD",
+    "CC-BY": "CC BY",
+    "GPL": "GPL",
+    "ISC": "ISC",
+    "LGPL": "LGPL",
+    "MIT": "MIT",
+    "public-domain": "CC0",
+}
+_FRAMES = [
+    "{} License",
+    "{} Licence",
+    "License: {}",
+    "Licence: {}",
+    "SPDX-License-Identifier: {}",
+    *[f"{verb} under {the}{{}}" for verb in ("available", "licensed", "released") for the in ("", "the ")],
+]
+
+# Per family, the names and identifiers that need no frame.
+_FULL_NAMES = {
+    "AGPL": ["GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"],
+    "Apache": ["Apache License", "Apache Software License"],
+    "BSD": ["BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
+    "CC-BY": ["Creative Commons Attribution", *[f"CC BY {version}" for version in _CREATIVE_COMMONS_VERSIONS]],
+    **{
+        "-".join(["CC-BY", *codes]): [
+            "-".join(["CC BY", *codes]),
+            *["-".join(["Creative Commons Attribution", *words]) for words in product(*map(RESTRICTIONS.get, codes))],
+        ]
+        for codes in _CREATIVE_COMMONS
+    },
     "EPL": ["Eclipse Public License", "EPL-1.0", "EPL-2.0"],
     "GPL": ["GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"],
-    "ISC": ["ISC License", "SPDX-License-Identifier: ISC"],
-    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0", "LGPLv3"],
-    "MIT": ["MIT License", "MIT Licence", "SPDX-License-Identifier: MIT"],
-    "MPL": ["Mozilla Public License", "MPL-2.0"],
+    "ISC": [],
+    "LGPL": [
+        *["GNU Lesser General Public License", "Lesser General Public License"],
+        *["GNU Library General Public License", "Library General Public License"],
+        *["GNU LGPL", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "LGPLv2", "LGPLv3"],
+    ],
+    "MIT": [],
+    "MPL": ["Mozilla Public License", "MPL-1.1", "MPL-2.0"],
     "proprietary": ["All rights reserved", "Alle Rechte vorbehalten", "Tous droits réservés",
                     "Todos los derechos reservados"],
-    "public-domain": ["CC0", "the Unlicense", "released into the public domain", "dedicated to the public domain"],
+    "public-domain": ["CC0 1.0", "the Unlicense", "released into the public domain", "dedicated to the public domain"],
+}
+NAMES = {
+    family: names + [frame.format(SHORT_NAMES[family]) for frame in _FRAMES if family in SHORT_NAMES]
+    for family, names in _FULL_NAMES.items()
 }
 
-# Per family, the sentences of its standard notice that identify it without naming it.
+# Per family, wording of its standard notice that identifies it without naming it, and that no other family shares.
 NOTICES = {
-    "Apache": [
-        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
-        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
-    ],
+    "Apache": ["Unless required by applicable law or agreed to in writing, software distributed under the License"],
     "BSD": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
-        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
-        "following disclaimer.",
-    ],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
+        "Redistribution and use in source and binary forms, with or without modification",
+        "Redistributions of source code must retain the above copyright notice",
     ],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"],
     "MIT": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction',
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this",
+        "to deal in the Software without restriction",
     ],
-    "MPL": ["If a copy of the MPL was not distributed with this file, You can obtain one at"],
-    "public-domain": ["This is free and unencumbered software released into the public domain."],
+    "MPL": ["If a copy of the MPL was not distributed with this file"],
+    "public-domain": ["This is free and unencumbered software"],
 }
 
+# Wording that several families share, and so identifies none.
+BOILERPLATE = [
+    "unless required by applicable law or agreed to in writing",
+    'Software distributed under the License is distributed on an "AS IS" basis',
+    "without warranty of any kind, either express or implied",
+    "provided that the above copyright notice is included in all copies",
+]
+
 # Phrases that commonly stand before and after a licence's name, whichever it is.
 OPENINGS = [
     "",

@@ -1,7 +1,8 @@
 """Scanning every paragraph for licence notices: a classifier names a family, and a template confirms it."""
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from starcast.functions.arrays import owners, ranges
 from starcast.llm.corpus import sample_texts
-from starcast.llm.license_model import CLASSES, MIN_QUOTED_WORDS, LicenseModel, fit_license_model, untrained_model
-from starcast.llm.license_templates import NAMES, NOTICES
+from starcast.llm.license_model import CLASSES, LicenseModel, fit_license_model, untrained_model
+from starcast.llm.license_templates import NAMES, NOTICES, RESTRICTIONS
 from starcast.llm.words import by_portions, ngram_hashes, split_terms
 
 # The classifier learns what ordinary paragraphs look like from at most this much of the corpus.
 MAX_BACKGROUND_BYTES = 500_000
 MIN_SIMILARITY = 0.85
+# A paragraph is compared with the templates of this many of its likeliest families.
+COMPARED_FAMILIES = 3
 
+_RESTRICTION_WORDS = 8
 _FINDINGS = pa.list_(
     pa.struct(
         {
@@ -38,12 +42,11 @@ def fit_on_corpus(docs: DataFrame, max_bytes: int = MAX_BACKGROUND_BYTES, seed:
     texts = sample_texts(docs, None, max_bytes, seed).toArrow()["text"].combine_chunks()
     paragraphs = pc.unique(_paragraphs(texts).flatten()).sort()
     scanner = _Scanner(untrained_model(), MIN_SIMILARITY)
-    plain = [
-        text
-        for text, features in zip(paragraphs.to_pylist(), scanner.feature_sets(paragraphs), strict=True)
-        if all(scanner.compare(features, family)[0] < MIN_SIMILARITY for family in NAMES)
-    ]
-    return fit_license_model(plain, seed)
+    words = split_terms(paragraphs)
+    known, is_plain = scanner.model.vocabulary.get_indexer(words.hashes()), np.ones(len(paragraphs), bool)
+    for template in chain(*scanner.templates.values()):
+        is_plain[words.text_of_word[_similarities(known, template) >= MIN_SIMILARITY]] = False
+    return fit_license_model(paragraphs.filter(is_plain).to_pylist(), seed)
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -51,8 +54,11 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float =
 
     A paragraph is a line, numbered from 0, and may invoke several families. A finding holds its
     ``paragraph``, the ``family``, its calibrated ``probability``, the ``similarity`` to the family's
-    closest template, and whether that reaches ``min_similarity``, which makes it ``confirmed``. Both
-    lists are empty for a null or empty text, and columns with their names are replaced.
+    closest template, word for word in order, and whether that reaches ``min_similarity``, which makes it
+    ``confirmed``. A Creative Commons name is not confirmed if a further restriction follows it. Equally likely
+    families are tried in the order of the templates. Both lists are empty for a null or empty text, and columns
+    with their names are replaced. Each row is scanned by itself, repeated ones too, and an empty table stays
+    empty. A text is held whole, at some thirty bytes per byte.
 
     A name or notice that is wrapped over any number of adjacent lines is read whole, and belongs to the
     first of them.
@@ -79,51 +85,52 @@ def _wrapped_stretches(continues: np.ndarray, line: np.ndarray) -> tuple[np.ndar
     return bounds[:-1][is_wrapped], np.diff(bounds)[is_wrapped]
 
 
+def _similarities(words: np.ndarray, template: np.ndarray) -> np.ndarray:
+    """For a template laid over the words from each position on, the share of its words that are in their places."""
+    padded = np.append(words, np.full(len(template), -1))
+    return sum(padded[at : at + len(words)] == word for at, word in enumerate(template)) / len(template)
+
+
+class _Reading(NamedTuple):
+    """Texts as places in the model's vocabulary, or -1.
+
+    Attributes:
+        words: Each word.
+        text: The text that each is in.
+        unread: Each word, and the pair that it ends. Those of a confirmed notice are struck out.
+    """
+
+    words: np.ndarray
+    text: np.ndarray
+    unread: np.ndarray
+
+
 class _Scanner:
     """Classifies paragraphs and compares them with the templates."""
 
     def __init__(self, model: LicenseModel, min_similarity: float):
         self.model, self.min_similarity = model, min_similarity
-        self.templates = {
-            family: self.feature_sets(pa.array(names + NOTICES.get(family, []))) for family, names in NAMES.items()
-        }
-
-    def feature_sets(self, paragraphs: pa.Array) -> list[set[int]]:
-        features, offsets = self.model.features(paragraphs)
-        return [set(features[start:end].tolist()) for start, end in pairwise(offsets)]
-
-    def compare(self, features: set[int], family: str) -> tuple[float, set[int]]:
-        """The largest share of one of the family's templates that is among ``features``, and that template.
-
-        Of a long notice, a paragraph need only hold as much as a line that quotes it would.
-        """
-        quoted = max(len(features), 2 * MIN_QUOTED_WORDS - 1)
-        shares = [(len(features & wording) / min(len(wording), quoted), wording) for wording in self.templates[family]]
-        return max(shares, key=lambda share: (share[0], len(share[1])))
+        self.templates = {family: self._numbered(names + NOTICES.get(family, [])) for family, names in NAMES.items()}
+        self.restrictions = {code: self._numbered([code, *spellings]) for code, spellings in RESTRICTIONS.items()}
+        self.commons_openings = np.concatenate(self._numbered(["CC", "Creative"]))
 
     def scan(self, texts: pa.Array) -> pa.Array:
         paragraphs = _paragraphs(texts)
         first_paragraphs = np.asarray(paragraphs.offsets)
         words = split_terms(paragraphs.flatten())
-        line = words.text_of_word
+        line, first_words = words.text_of_word, words.offsets[first_paragraphs]
         n_breaks = np.diff(line, prepend=0)
-        grams = ngram_hashes(words.hashes(), words.offsets[first_paragraphs], 2)
-        singles, pairs = map(self.model.vocabulary.get_indexer, grams)
+        unread = np.stack(list(map(self.model.vocabulary.get_indexer, ngram_hashes(words.hashes(), first_words, 2))))
+        reading, pairs = _Reading(unread[0].copy(), owners(np.diff(first_words)), unread), unread[1]
 
         # Known word pairs chain a notice together wherever it is wrapped. A line without words ends it.
         pairs[n_breaks > 1] = -1
         starts, lengths = _wrapped_stretches(pairs >= 0, line)
-        within = ranges(starts, lengths)
-        findings = {}
-        for at, family, *verdict, confirmed in self._classify(singles[within], pairs[within], lengths):
-            if confirmed:
-                findings[line[starts[at]], family] = *verdict, confirmed
-                # Its halves must not be read again, or "CC BY-" would count beside "CC BY-NC".
-                stretch = slice(starts[at], starts[at] + lengths[at])
-                singles[stretch] = pairs[stretch] = -1
+        wrapped = self._classify(reading, starts, lengths)
+        findings = {(line[starts[at]], family): verdict for at, family, *verdict in wrapped if verdict[-1]}
 
         pairs[n_breaks > 0] = -1
-        for at, family, *verdict in self._classify(singles, pairs, words.counts):
+        for at, family, *verdict in self._classify(reading, words.offsets[:-1], words.counts):
             findings.setdefault((at, family), verdict)
         found = [[] for _ in range(len(texts))]
         for at, family in sorted(findings, key=lambda key: key[0]):
@@ -131,21 +138,53 @@ class _Scanner:
             found[text].append((at - first_paragraphs[text], family, *findings[at, family]))
         return pa.array(found, _FINDINGS)
 
-    def _classify(self, singles: np.ndarray, pairs: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
-        """The findings in runs of words with the given features, each after the number of its run."""
-        features, offsets = self.model.gather(np.append(singles, pairs), np.tile(owners(lengths), 2), len(lengths))
-        for at in np.flatnonzero(self.model.probabilities(features, offsets)[:, 0] < self.model.max_unknown):
-            for finding in self._families(set(features[offsets[at] : offsets[at + 1]].tolist())):
+    def _classify(self, reading: _Reading, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """The findings in runs of words, each after the number of its run."""
+        grams = reading.unread[:, ranges(starts, lengths)].ravel()
+        chances = self.model.probabilities(*self.model.gather(grams, np.tile(owners(lengths), 2), len(lengths)))
+        for at in np.flatnonzero(chances[:, 0] < self.model.max_unknown):
+            for finding in self._families(reading, starts[at], lengths[at]):
                 yield at, *finding
 
-    def _families(self, features: set[int]) -> Iterator[tuple[str, float, float, bool]]:
-        """Name a family; if it is confirmed, take its wording out and look for another."""
-        while features:
-            (chances,) = self.model.probabilities(np.array(sorted(features)), np.array([0, len(features)]))
+    def _families(self, reading: _Reading, start: int, length: int) -> Iterator[tuple[str, float, float, bool]]:
+        """The likeliest family that a template confirms, then the next without its wording, or else the likeliest."""
+        unread = reading.unread[:, start : start + length]
+        while True:
+            features = np.unique(unread[unread >= 0])
+            (chances,) = self.model.probabilities(features, np.array([0, len(features)]))
             if chances[0] >= self.model.max_unknown:
                 return
-            best = 1 + chances[1:].argmax()
-            similarity, wording = self.compare(features, CLASSES[best])
-            confirmed = similarity >= self.min_similarity and similarity > 0
-            yield CLASSES[best], float(chances[best]), similarity, confirmed
-            features = features - wording if confirmed else set()
+            unconfirmed = []
+            for number in 1 + np.argsort(-chances[1:], kind="stable")[:COMPARED_FAMILIES]:
+                family = CLASSES[number]
+                similarity, size, places = self._compare(unread[0], family)
+                ends = start + places + size
+                if similarity >= self.min_similarity and not all(self._is_restricted(reading, e, family) for e in ends):
+                    yield family, float(chances[number]), similarity, True
+                    unread[:, (places[:, None] + np.arange(size)).clip(max=length - 1)] = -1
+                    break
+                unconfirmed.append((family, float(chances[number]), similarity, False))
+            else:
+                yield unconfirmed[0]
+                return
+
+    def _compare(self, words: np.ndarray, family: str) -> tuple[float, int, np.ndarray]:
+        """The similarity and length of the family's closest, and then longest, template, and where it fits so."""
+        fits = ((_similarities(words, template), len(template)) for template in self.templates[family])
+        shares, size = max(fits, key=lambda fit: (fit[0].max(initial=0), fit[1]))
+        best = float(shares.max(initial=0))
+        return best, size, np.flatnonzero((shares == best) & (shares > 0))
+
+    def _is_restricted(self, reading: _Reading, end: int, family: str) -> bool:
+        """Whether a Creative Commons name goes on with a restriction that its family lacks, before any other begins."""
+        if not family.startswith("CC-"):
+            return False
+        ahead = slice(end, end + _RESTRICTION_WORDS)
+        words = reading.words[ahead][reading.text[ahead] == reading.text[:end][-1]]
+        words = words[np.cumsum(np.isin(words, self.commons_openings)) == 0]
+        lacking = [spellings for code, spellings in self.restrictions.items() if code not in family.split("-")]
+        return any((_similarities(words, spelling) == 1).any() for spelling in chain(*lacking))
+
+    def _numbered(self, phrases: list[str]) -> list[np.ndarray]:
+        words = split_terms(pa.array(phrases))
+        return np.split(self.model.vocabulary.get_indexer(words.hashes()), words.offsets[1:-1])

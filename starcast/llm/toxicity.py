@@ -79,7 +79,10 @@ class ToxicityModel:
     bias: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a whole text is toxic; 0 if it is null or has no words."""
+        """The probability that a whole text is toxic; 0 if it is null or has no words.
+
+        It depends on no other row or column. A text is held whole, at up to a hundred bytes per byte.
+        """
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,7 +108,8 @@ def fit_toxicity(
     """Fit the classifier on a bounded sample of the documents that have a ``toxic`` label of 0 or 1.
 
     A document is toxic if any of its labels says so. Both classes weigh the same. Without a toxic
-    example, no text scores as toxic.
+    example, as in an empty table, no text scores as toxic; without a harmless one, all with words do. A
+    repeated document counts again and a repeated label does not. Further columns are ignored.
     """
     classes = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
     sample = sample_texts(docs, classes, settings.max_bytes, settings.seed).toArrow()

@@ -1,14 +1,19 @@
 import random
+import re
 import textwrap
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from starcast.functions.arrays import GOLDEN, mix
 from starcast.llm.license_model import CLASSES
 from starcast.llm.license_templates import NAMES
+from starcast.llm.license_templates import NOTICES as STANDARD_NOTICES
 from starcast.llm.licenses import fit_on_corpus, scan_licenses
-from starcast.llm.toxicity import fit_toxicity
+from starcast.llm.toxicity import fit_toxicity, train
+from starcast.llm.words import ngram_hashes, split_terms
 from tests.llm.support import documents, odd_rows, prose
 
 # Insults and their misspellings, made up for the test.
@@ -32,6 +37,20 @@ NOTICES = {
     "She studied at MIT and lost her driving license.": [],
     "The general public has all the rights that were reserved for it.": [],
     "Er kam mit der Bahn.": [],
+    "Creative Commons Attribution Non-Commercial 4.0": ["CC-BY-NC"],
+    "Creative Commons Attribution-NoDerivs 3.0": ["CC-BY-ND"],
+    "Creative Commons Attribution-Share Alike 3.0": ["CC-BY-SA"],
+    "Creative Commons Attribution 4.0, for non-commercial use only": [],
+    "In no event unless required by applicable law or agreed to in writing will any copyright holder be liable": [],
+    'Software distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY KIND': [],
+    "Unless required by applicable law or agreed to in writing, software distributed under the License": ["Apache"],
+    "The engine was raised to 250 cc by the factory.": [],
+    "color: #cc0;": [],
+    "Server: Apache/2.0 (Unix)": [],
+    "GNU Library General Public License": ["LGPL"],
+    "License: MIT": ["MIT"],
+    "Licensed under the GPL.": ["GPL"],
+    "You may reuse our widgets, as they come with the usual MIT licence.": ["MIT"],
 }
 
 # The usual header, of a library that is made up for the test.
@@ -76,6 +95,31 @@ def test_unseen_misspellings_are_toxic_and_unseen_prose_is_not(spark, toxicity):
     assert max(scores(spark, toxicity, [prose(rng, 40) for _ in range(50)])) < 0.5
 
 
+def test_scores_equal_a_loop_over_every_subword(spark, toxicity):
+    def subwords(word):
+        yield int(split_terms(pa.array([word])).hashes()[0])
+        for start in range(len(word)):
+            state = np.zeros(1, np.uint64)
+            for length, letter in enumerate(f" {word} "[start : start + 5], 1):
+                state = mix(state * GOLDEN + ord(letter))
+                if length >= 3:
+                    yield int(state[0])
+
+    def score(text):
+        buckets = [subword % toxicity.settings.buckets for word in text.split() for subword in subwords(word)]
+        odds = np.exp(sum(table.get(bucket, np.zeros(8)) for bucket in buckets) / len(buckets) @ toxicity.output)
+        return 1 / (1 + odds[0] / odds[1] * np.exp(toxicity.bias[0] - toxicity.bias[1]))
+
+    rng, table = random.Random(12), dict(zip(toxicity.buckets.tolist(), toxicity.embeddings, strict=True))
+    texts = [f"{prose(rng, 30 * n, 300)} été a {word}" for n, word in enumerate([*INSULTS, "snark", "", "日本"], 1)]
+    assert scores(spark, toxicity, texts) == pytest.approx(list(map(score, texts)), abs=1e-4)
+
+
+def test_with_only_toxic_examples_every_text_with_words_is_toxic(spark):
+    model = train(pa.array(INSULTS), np.ones(3, int))
+    assert [score > 0.5 for score in scores(spark, model, [INSULTS[0], "kind words", ""])] == [True, True, False]
+
+
 def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, toxicity):
     harmless, insults = prose(random.Random(9), 400_000, 300), " ".join(INSULTS * 5000)
     first, last = scores(spark, toxicity, [f"{insults} {harmless}", f"{harmless} {insults}"])
@@ -125,6 +169,26 @@ def test_a_name_does_not_run_on_into_the_next_text(spark, licenses):
     assert [row.licenses for row in scanned] == [[], []]
 
 
+def test_classifier_and_comparison_equal_plain_loops(spark, licenses):
+    def terms(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def hashed(*gram):
+        return ngram_hashes(split_terms(pa.array([" ".join(gram)])).hashes(), np.array([0]), len(gram))[-1][-1]
+
+    lines = [notice for notice in NOTICES if "\n" not in notice]
+    for row in scan_licenses(documents(spark, list(enumerate(lines))), licenses).collect():
+        words = terms(row.text)
+        grams = {*map(hashed, words), *map(hashed, words, words[1:])} & set(licenses.vocabulary)
+        odds = np.exp(sum((licenses.weights[licenses.vocabulary.get_loc(gram)] for gram in grams), licenses.bias))
+        assert bool(row.findings) == (odds[0] / odds.sum() < licenses.max_unknown)
+        for _, family, probability, similarity, _ in row.findings[:1]:
+            templates = map(terms, NAMES[family] + STANDARD_NOTICES.get(family, []))
+            shares = [sum(map(eq, words[at:], own)) / len(own) for own in templates for at in range(len(words))]
+            assert probability == pytest.approx(odds[CLASSES.index(family)] / odds.sum(), abs=1e-4)
+            assert similarity == max(shares)
+
+
 def test_prose_and_unlisted_licenses_are_unknown(licenses):
     texts = pa.array([prose(random.Random(11), 50), "", "Released under the Frobnicator License."])
     chances = licenses.probabilities(*licenses.features(texts))
