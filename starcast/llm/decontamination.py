@@ -1,9 +1,10 @@
 """Finding the test items of a benchmark inside training documents.
 
-Questions and answers are indexed apart with BM25. A document's query is those of its words that stand in an
-n-gram of the benchmark, since no others can overlap. A field is retrieved from the lowest score on that a leak
-could give it, so retrieval loses none. A bag of words says nothing about order, so each retrieved item is then
-verified: how much of its question and of its answer is in the document as word n-grams?
+Questions and answers are indexed apart with BM25. Documents are cut into passages that overlap by half, and a
+passage's query is those of its words that stand in an n-gram of the benchmark, since no others can overlap. Each
+field's weights are divided by the lowest score that a leak could give it, so that one threshold prunes as much as it
+can and loses none. A bag of words says nothing about order, so each retrieved item is then verified: how much of its
+question and of its answer is in the passage as word n-grams?
 """
 
 import pickle
@@ -18,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from starcast.functions.arrays import as_lists, list_sums, offsets_of, owners, portions, ranges, run_offsets
+from starcast.functions.arrays import as_lists, list_sums, offsets_of, owners, portions, ranges, run_offsets, starts_run
 from starcast.llm.corpus import ROW_KEY, keyed_rows, row_key, text_bytes
 from starcast.llm.sieve import join_findings
 from starcast.llm.wand import Bm25Index, Searcher
-from starcast.llm.words import by_portions, ngram_hashes, split_terms
+from starcast.llm.words import Words, by_portions, ngram_hashes, split_terms
 from starcast.operators.reports import union_all
 from starcast.sources.tables import Table, store, store_result, stored_briefly
 
@@ -54,15 +55,18 @@ class LeakSettings:
     Attributes:
         min_score: The share of its own BM25 score that a question or answer must reach besides. At 0, only
             the other settings decide.
-        ngram: An item's word overlaps if it is in a run of this many words that the document has too.
+        ngram: An item's word overlaps if it is in a run of this many words that the passage has too.
         min_overlap: The share of the question's words, or of the answer's, that must overlap.
         min_words: How many words of the item must overlap in all. Fewer occur by chance.
+        stride: A passage begins after every so many words, and is twice as long. Of a question or answer with more
+            words than this, only ``min_overlap`` times this many must overlap.
     """
 
     min_score: float = 0.0
     ngram: int = 4
     min_overlap: float = 0.5
     min_words: int = 8
+    stride: int = 256
 
 
 DEFAULT_SETTINGS = LeakSettings()
@@ -76,8 +80,9 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks``, the test items found in each text, and whether it is ``contaminated`` by any.
 
-    Case and punctuation are ignored. A leak holds the ``item_id``, its best ``score``, and its
-    ``question_overlap`` and ``answer_overlap``, each null if that has no words. A null or empty text has
+    Case and punctuation are ignored. A leak holds the ``item_id`` and, from the first passage with most of
+    its words, the ``score``, ``question_overlap`` and ``answer_overlap``, each null if that has no words.
+    Repeated rows get the same leaks. A text is held whole, at some twenty bytes per byte. A null or empty text has
     no leaks, and neither has any text if there are no items. Repeated items count once. Columns with the
     two names are replaced. With a single index, the documents are not shuffled; with several, the leaks
     are joined to them by id and text.
@@ -177,7 +182,7 @@ class _ItemIndex:
     """One shard of items. Field ``2 * n`` is the question of item ``n``, and the next one its answer.
 
     Attributes:
-        postings: An entry for each field by which its item can be retrieved.
+        postings: An entry for each field by which its item can be retrieved, with its floor as the unit.
         field_of_entry: Each entry's field.
         floors: The lowest score at which each entry is retrieved.
         item_ids: Each item's id.
@@ -211,7 +216,7 @@ class _ItemIndex:
         n = np.minimum(words.counts, settings.ngram)[words.text_of_word]
         grams = np.stack(ngram_hashes(hashes, words.offsets, settings.ngram))[n - 1, np.arange(len(n))]
         grams[ranges(1, words.counts) < n] = 0
-        return cls(postings, fields, floors, items["item_id"].combine_chunks(), words.counts, grams)
+        return cls(postings.divided_by(floors), fields, floors, items["item_id"].combine_chunks(), words.counts, grams)
 
     def to_bytes(self) -> bytes:
         return pickle.dumps(vars(self) | {"postings": vars(self.postings)})
@@ -228,7 +233,7 @@ def _needed_words(lengths: np.ndarray, settings: LeakSettings) -> np.ndarray:
     A field too short to be a leak by itself, such as "yes", would retrieve its item for most texts. It
     needs words of the longer field to make up ``min_words``, so the item is retrieved by those.
     """
-    needed = np.floor(lengths * settings.min_overlap).astype(int).clip(1)
+    needed = np.floor(lengths.clip(max=settings.stride) * settings.min_overlap).astype(int).clip(1)
     is_minor = (np.arange(2) == lengths.argmin(axis=1, keepdims=True)) & (lengths < settings.min_words)
     needed = np.where(is_minor[:, ::-1], np.minimum(needed, settings.min_words - lengths[:, ::-1]), needed)
     return needed * (~is_minor & (lengths > 0) & (lengths.sum(axis=1, keepdims=True) >= settings.min_words))
@@ -247,47 +252,58 @@ class _Finder:
         self.retrieves[self.gram_of_word[indexed]] = True
 
     def find(self, texts: pa.Array) -> pa.Array:
-        query, held = self._match(texts)
-        text, item, score = self._retrieve(*query)
+        words = split_terms(texts)
+        # Passage n of a text is its words from n - 1 to n + 1 strides, so each word is in two.
+        n_passages = words.counts // self.settings.stride + 2
+        first = np.repeat(offsets_of(n_passages)[:-1], words.counts) + ranges(0, words.counts) // self.settings.stride
+        query, held = self._match(words, first)
+        passage, item, score = self._retrieve(*query)
         lengths = self.index.lengths.reshape(-1, 2)[item]
         counts = np.zeros_like(lengths)
         for some in portions(lengths.sum(axis=1), _VERIFIED_WORDS):
-            counts[some] = self._n_overlapping(text[some], item[some], held)
-        overlaps = counts / lengths.clip(1)
-        is_wide = ((counts > 0) & (overlaps >= self.settings.min_overlap)).any(axis=1)
-        leak = np.flatnonzero(is_wide & (counts.sum(axis=1) >= self.settings.min_words))
-        shares = [pa.array(overlaps[leak, side], mask=lengths[leak, side] == 0) for side in range(2)]
+            counts[some] = self._n_overlapping(passage[some], item[some], held)
+        is_wide = (counts > 0) & (counts / lengths.clip(1, self.settings.stride) >= self.settings.min_overlap)
+        text, n_words = owners(n_passages)[passage], counts.sum(axis=1)
+        leak = np.flatnonzero(is_wide.any(axis=1) & (n_words >= self.settings.min_words))
+        leak = leak[np.lexsort([-n_words[leak], item[leak], text[leak]])]
+        leak = leak[starts_run(text[leak], item[leak])]
+
+        overlaps = counts[leak] / lengths[leak].clip(1)
+        shares = [pa.array(overlaps[:, side], mask=lengths[leak, side] == 0) for side in range(2)]
         columns = [self.index.item_ids.take(item[leak]), pa.array(score[leak].clip(max=1.0)), *shares]
         return as_lists(pa.StructArray.from_arrays(columns, fields=list(_LEAKS.value_type)), text[leak], len(texts))
 
-    def _match(self, texts: pa.Array) -> tuple[tuple[np.ndarray, np.ndarray], pd.Index]:
-        """The queries as pairs of a text and a term, and ``text << 32 | gram`` for the n-grams that texts hold."""
-        words = split_terms(texts)
-        hashes, text = words.hashes(), words.text_of_word
-        is_asked, held = np.zeros(len(hashes), bool), []
+    def _match(self, words: Words, first: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], pd.Index]:
+        """The queries as pairs of a passage and a term, and ``passage << 32 | gram`` for the passages' n-grams.
+
+        An n-gram belongs to the passages of its last word: that word's ``first`` one, and the next.
+        """
+        hashes, passages, terms, held = words.hashes(), [], [], []
         for n, grams in enumerate(ngram_hashes(hashes, words.offsets, self.settings.ngram), 1):
             if n in self.gram_lengths:
                 gram = self.grams.get_indexer(grams)
                 ends = np.flatnonzero(gram >= 0)
-                held.append(text[ends] << 32 | gram[ends])
-                is_asked[ends[self.retrieves[gram[ends]], None] - np.arange(n)] = True
-        return (text[is_asked], self.searcher.term_numbers(hashes[is_asked])), pd.Index(np.concatenate(held)).unique()
-
-    def _retrieve(self, text: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The pairs of a text and an item that may be leaks, with the better score of the item's fields."""
-        text, entry, score = self.searcher.search(text, term, self.index.floors.min())
-        reached = np.flatnonzero(score >= self.index.floors[entry])
-        reached = reached[np.lexsort([entry[reached], text[reached]])]
-        text, item = text[reached], self.index.field_of_entry[entry[reached]] // 2
-        firsts = run_offsets(text, item)[:-1]
-        return text[firsts], item[firsts], np.maximum.reduceat(score[reached], firsts)
-
-    def _n_overlapping(self, text: np.ndarray, item: np.ndarray, held: pd.Index) -> np.ndarray:
-        """Per pair, how many words of the question and of the answer are in an n-gram that the text has too."""
+                passage, ends = np.append(first[ends], first[ends] + 1), np.tile(ends, 2)
+                held.append(passage << 32 | gram[ends])
+                is_asked = self.retrieves[gram[ends]]
+                passages.append(np.repeat(passage[is_asked], n))
+                terms.append(self.searcher.term_numbers(hashes[ends[is_asked, None] - np.arange(n)].ravel()))
+        return (np.concatenate(passages), np.concatenate(terms)), pd.Index(np.concatenate(held)).unique()
+
+    def _retrieve(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs of a passage and an item that may be leaks, with the better score of the item's fields."""
+        passage, entry, score = self.searcher.search(passage, term, threshold=1)
+        order = np.lexsort([entry, passage])
+        passage, item = passage[order], self.index.field_of_entry[entry[order]] // 2
+        firsts = run_offsets(passage, item)[:-1]
+        return passage[firsts], item[firsts], np.maximum.reduceat((score * self.index.floors[entry])[order], firsts)
+
+    def _n_overlapping(self, passage: np.ndarray, item: np.ndarray, held: pd.Index) -> np.ndarray:
+        """Per pair, how many words of the question and of the answer are in an n-gram that the passage has too."""
         field = (2 * item[:, None] + np.arange(2)).ravel()
         lengths = self.index.lengths[field]
         owner = owners(lengths)
-        wanted = text[owner // 2] << 32 | self.gram_of_word[ranges(self.offsets[field], lengths)]
+        wanted = passage[owner // 2] << 32 | self.gram_of_word[ranges(self.offsets[field], lengths)]
         ends = np.flatnonzero(held.get_indexer(wanted) >= 0)
         n = self.gram_lengths[field[owner[ends]]]
         overlaps = np.zeros(len(wanted), bool)

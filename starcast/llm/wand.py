@@ -7,7 +7,7 @@ first adds up its terms' block maxima and skips each block where they fall short
 cursors from pivot to pivot. The threshold is fixed, so searches are independent and run in lockstep.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -71,6 +71,11 @@ class Bm25Index:
         maxima = np.maximum.reduceat(weights, offsets[:-1])
         return cls(terms[by_use], entry, weights, n_blocks, blocks[offsets[:-1]], offsets, maxima)
 
+    def divided_by(self, units: np.ndarray) -> "Bm25Index":
+        """The index with each entry's weights in a unit of its own, so that one threshold stands for many."""
+        weights = self.weights / units[self.entries]
+        return replace(self, weights=weights, block_maxima=np.maximum.reduceat(weights, self.block_offsets[:-1]))
+
     def lowest_scores(self, hashes: np.ndarray, lengths: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Per entry, as given to :meth:`build`, a score that every query with ``n_words`` of its words reaches."""
         entry = owners(lengths)
@@ -144,7 +149,7 @@ class Searcher:
             lengths = np.diff(offsets)
 
             # The pivot is the first entry at which the maxima of the cursors up to it reach the threshold.
-            reach = np.append(0, np.cumsum(index.block_maxima[place]))
+            reach = np.append(0, np.cumsum(index.block_maxima[place].clip(max=threshold)))
             at = np.maximum(np.searchsorted(reach, reach[offsets[:-1]] + threshold - _MARGIN) - 1, offsets[:-1])
             has_pivot = at < offsets[1:]
             pivot = np.take(entry, at, mode="clip")

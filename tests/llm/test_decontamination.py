@@ -25,18 +25,45 @@ def relative_bm25(entries):
 
 
 def verified_leaks(text, items, settings):
-    """The id and the two overlaps of each leak in a text, from comparing it with every item."""
-    words = text.split()
-    grams = {tuple(words[at : at + n]) for n in range(1, settings.ngram + 1) for at in range(len(words))}
+    """The id and the two overlaps of each leak in a text, from comparing every passage with every item."""
+    words, stride = text.split(), settings.stride
+    passages = [range(max(at - stride, 0) + 1, min(at + stride, len(words)) + 1) for at in range(0, 3000, stride)]
+    lengths = range(1, settings.ngram + 1)
+    held = [{tuple(words[max(end - n, 0) : end]) for n in lengths for end in ends} for ends in passages if ends]
     for item_id, *fields in items:
-        counts, overlaps = [], []
-        for field in map(str.split, fields):
-            n = min(settings.ngram, len(field))
-            starts = [at for at in range(len(field) - n + 1) if tuple(field[at : at + n]) in grams]
-            counts.append(len({at + k for at in starts for k in range(n)}))
-            overlaps.append(counts[-1] / len(field) if field else None)
-        if sum(counts) >= settings.min_words and any(share and share >= settings.min_overlap for share in overlaps):
-            yield item_id, *overlaps
+        found = []
+        for grams in held:
+            counts, overlaps, is_wide = [], [], False
+            for field in map(str.split, fields):
+                n = min(settings.ngram, len(field))
+                starts = [at for at in range(len(field) - n + 1) if tuple(field[at : at + n]) in grams]
+                counts.append(len({at + k for at in starts for k in range(n)}))
+                overlaps.append(counts[-1] / len(field) if field else None)
+                is_wide |= bool(field) and counts[-1] / min(len(field), stride) >= settings.min_overlap
+            found += [(sum(counts), overlaps)] * (sum(counts) >= settings.min_words and is_wide)
+        if found:
+            yield item_id, *max(found, key=lambda leak: leak[0])[1]
+
+
+def test_thresholds_of_their_own_let_wand_skip_most_blocks(monkeypatch):
+    entries = [[0, 1, *range(10 * n + 2, 10 * n + 12)] for n in range(400)]
+    index = Bm25Index.build(np.array(sum(entries, []), np.uint64), np.full(400, 12))
+    floors, wand, searched = np.where(np.arange(400) == 0, 1e-6, 0.4), Searcher._wand, []
+    monkeypatch.setattr(Searcher, "_wand", lambda *given: searched.append(len(given[3])) or wand(*given))
+    for searcher, threshold in (Searcher(index), floors.min()), (Searcher(index.divided_by(floors)), 1):
+        terms = searcher.term_numbers(np.array(entries[200], np.uint64))
+        _, found, _ = searcher.search(np.zeros(12, int), terms, threshold)
+    assert searched == [100, 2] and sorted(found) == [0, 200]
+
+
+def test_fragments_far_apart_are_no_leak_but_a_long_item_is(spark):
+    rng = random.Random(22)
+    short, long = prose(rng, 18).split(), prose(rng, 2000)
+    fragments = [" ".join(short[at : at + 4]) for at in (12, 6, 0)]
+    texts = [f" {prose(rng, 5000)} ".join(fragments), f" {prose(rng, 5)} ".join(fragments), f"{prose(rng, 99)} {long}"]
+    items = spark.createDataFrame([(1, " ".join(short), None), (2, long, None)], ITEMS)
+    found = find_leaks(documents(spark, list(enumerate(texts))), items).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [[], [1], [2]]
 
 
 @pytest.mark.parametrize("threshold", [0.07, 0.3, 0.61, 1.0])
@@ -86,7 +113,7 @@ def test_leaks_are_found_wherever_they_stand_and_look_alikes_are_not(spark, max_
     }
 
 
-@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(ngram=3, min_overlap=0.3, min_words=2)])
+@pytest.mark.parametrize("settings", [LeakSettings(), LeakSettings(ngram=3, min_overlap=0.3, min_words=2, stride=100)])
 def test_retrieval_loses_nothing_that_verifying_every_item_finds(spark, settings):
     rng = random.Random(20)
     items, texts = [], []
