@@ -40,7 +40,7 @@ def assign_shards(docs: DataFrame, n_shards: int, source: str = "source", seed:
     n_parts = shuffle_partitions(docs.sparkSession)
     n_ranges = min(max(RANGES_PER_PARTITION * n_parts, n_rows // ROWS_PER_RANGE), MAX_RANGES)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _HASH_BITS)
-    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name != "text"]
     rows = docs.select(
         group_key(source).alias("stratum"),
         draw.alias("draw"),
@@ -81,6 +81,8 @@ def _positions(cells: DataFrame, n_ranges: int, seed: int) -> DataFrame:
             "sum(n) OVER (PARTITION BY stratum ORDER BY hash_range) AS n_so_far",
             "sum(n) OVER (PARTITION BY stratum) AS n_stratum",
         )
+        # The window has gathered each source's ranges, and they must part again before they become rows.
+        .repartition(shuffle_partitions(cells.sparkSession), "stratum", "hash_range")
         .selectExpr("*", "explode(sequence(n_so_far - n, n_so_far - 1)) AS rank")
         .selectExpr("stratum", "hash_range", f"(rank + {phase}) / n_stratum AS fraction")
         .withColumn("band", F.floor(F.col("fraction") * n_ranges))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.llm.jobs import shard_documents
 from starcast.llm.sharding import assign_shards, write_shards
 from tests.llm.support import bag, documents, odd_rows
 from tests.support import physical_plan
@@ -58,3 +59,16 @@ def test_odd_rows_and_all_columns_reach_the_files(spark, tmp_path, rows, n_shard
     columns = [name for name in docs.columns if name not in ("shard", "attributes")]
     assert bag(written, *columns) == bag(docs, *columns)
     assert_even_and_gapless(written.collect(), n_shards)
+
+
+def test_a_dominant_source_becomes_rows_range_by_range(shuffling_spark):
+    docs = shuffling_spark.range(1000).selectExpr("id AS doc_id", "'' AS text", "id < 900 AS source")
+    plan = assign_shards(docs, 7)._jdf.queryExecution().executedPlan().toString()
+    feeding = re.findall(r"Generate explode\(sequence.*?Exchange (.*?)\n", plan, re.DOTALL)
+    assert feeding and all(re.match(r"hashpartitioning\(stratum#\d+, hash_range", exchange) for exchange in feeding)
+
+
+def test_a_null_text_beside_an_oddly_named_column_is_sharded(spark, tmp_path):
+    docs = spark.sql("SELECT 1L AS doc_id, string(NULL) AS text, 'a' AS source, 2 AS `back``tick.ed`")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(shard_documents(spark, str(tmp_path)), "doc_id", "size", "text_crc32") == {(1, 16, 0): 1}
