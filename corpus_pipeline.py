@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, where it
 finds labels and the benchmark. All but the last return the columns that they were given. Unless the
-session sets a size for the batches that go to Python, the stages set a small one.
+session sets a size for the batches that go to Python, the stages set a small one, and :func:`run` takes it back.
+Every stage turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +13,31 @@ from starcast.llm import jobs, toxicity
 from starcast.llm.corpus import read_corpus_table
 from starcast.llm.decontamination import find_leaks
 from starcast.llm.near_duplicates import drop_near_duplicates
+from starcast.llm.piece_model import PieceModel
 from starcast.llm.pieces import encode_documents
 from starcast.llm.repeats import remove_repeats
-from starcast.session import short_lived_shuffles
+from starcast.session import configured, short_lived_shuffles
 from starcast.sources.tables import publish, release, store
 from starcast.sources.workspace import output_folder
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 3_750_000
+_BATCH_BYTES = "3750000"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier of the folder's labels finds toxic. Null and empty texts stay."""
+    """Drop the documents that a classifier of the folder's labels finds toxic.
+
+    Null and empty texts stay, and repeats of a row stay or go together.
+    """
     _limit_batches(spark)
     return docs.where(jobs.toxicity_model(spark, sf_dir).score() < toxicity.THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near copies. Texts without words all stay."""
+    """Keep the row with the smallest id of each group of near copies. Texts without words all stay.
+
+    Of any other repeated row, one stays.
+    """
     _limit_batches(spark)
     return drop_near_duplicates(docs)
 
@@ -38,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut long repeated strings out of all texts that hold them, and count their ``n_chars`` anew.
 
     A document goes if only white space is left of it. One that loses nothing stays as it is, even if its
-    text is null or empty.
+    text is null or empty. A repeated row repeats all its strings.
     """
     _limit_batches(spark)
     cut = remove_repeats(_beside_whole_row(docs))
@@ -49,16 +57,22 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a test item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold a test item of the folder's benchmark.
+
+    Null and empty texts stay, and repeats of a row stay or go together.
+    """
     _limit_batches(spark)
     found = find_leaks(_beside_whole_row(docs), jobs.benchmark_items(spark, sf_dir))
     return found.where("NOT contaminated").select("row.*")
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's SentencePiece ids and their checks: no ids for an empty text, and null for null."""
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, model: PieceModel | None = None) -> DataFrame:
+    """Add each text's SentencePiece ids and their checks: no ids for an empty text, and null for null.
+
+    All rows stay, repeated ones too.
+    """
     _limit_batches(spark)
-    return encode_documents(docs, jobs.piece_model(spark))
+    return encode_documents(docs, model or jobs.piece_model(spark))
 
 
 STAGES = [
@@ -70,20 +84,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, write the result to ``out_dir`` and return it.
 
     Each stage's output is written to shared storage and read back, so a lost executor costs only part of
-    the running stage. It is removed when the next stage's is complete.
+    the running stage. It is removed when the next stage's is complete. The tokenizer at ``model_path``, or the
+    default one, is loaded first, so that a missing one costs no work.
     """
+    model = jobs.piece_model(spark, model_path)
     docs, spent = read_corpus_table(spark, sf_dir, "documents"), []
     *filters, (_, last) = STAGES
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), configured(spark, {_BATCH_SETTING: spark.conf.get(_BATCH_SETTING, _BATCH_BYTES)}):
         for _, stage in filters:
             kept = store(stage(spark, docs, sf_dir))
             release(*spent)
             docs, spent = kept.df, [kept]
-        corpus = publish(last(spark, docs, sf_dir), f"{output_folder(spark, out_dir, 'corpus_pipeline')}/corpus")
+        corpus = publish(last(spark, docs, sf_dir, model), f"{output_folder(spark, out_dir, 'corpus_pipeline')}/corpus")
     release(*spent)
     return corpus
 
