@@ -66,7 +66,8 @@ def group_similar_vectors(vectors: DataFrame, settings: HashingSettings = DEFAUL
 
     Cosines are taken in double precision. A row links with nothing if its label is null, or its
     ``embedding`` is null or zero or holds a null or non-finite number. Vectors of different lengths never
-    link. Repeated rows link with each other. Other columns than these two and ``vec_id`` are ignored.
+    link. Repeated rows link with each other. Other columns than these two and ``vec_id`` are ignored. An empty
+    table gives no rows.
 
     Returns:
         Per row: ``vec_id``, the number of other rows that it links with ``n_links``, the group's smallest

@@ -50,7 +50,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, threads: int = THREADS)
     ``round_trip`` says that the ids decode to the text, which they cannot if the model's normaliser changes
     it or if it holds the space marker itself. An empty text has no ids, and a null one null in all four
     columns. Columns with these names are replaced. No start or end token is added, and the names of
-    control pieces are ordinary text.
+    control pieces are ordinary text. Each row is encoded by itself, repeated ones too, and an empty table stays
+    empty. A text is held whole, and the parity check needs many times its size.
     """
 
     @F.arrow_udf(_ENCODED)

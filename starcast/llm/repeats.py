@@ -65,7 +65,8 @@ def find_repeats(
     Elsewhere may be the same text or a repeat of the same row, and occurrences may overlap, but no string
     crosses the end of a text. All occurrences are reported, the first too. A span has a ``start`` and an
     ``end`` in UTF-8 bytes from 0, the end excluded. A null, empty or short text has none. A column named
-    ``spans`` is replaced. ``max_bucket`` changes only how the work is divided.
+    ``spans`` is replaced. An empty table stays empty. A text is held whole, several times over. ``max_bucket``
+    changes only how the work is divided.
     """
     if length < 1:
         raise ValueError(f"A repeat must be at least one byte long, not {length}")

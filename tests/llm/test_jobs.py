@@ -13,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 from starcast.llm import jobs, jobs_sql
 from tests.llm.support import bag
 from tests.llm.test_embedding_duplicates import brute_force
+from tests.llm.test_pii import plain_rule_spans
 from tests.llm.test_repeats import repeated_spans
 from tests.llm.test_sharding import assert_even_and_gapless
 
@@ -113,3 +114,14 @@ def test_contaminated_documents_are_those_that_quote_an_item(spark, medium_dir,
 def test_embedding_groups_match_brute_force(spark, medium_dir):
     rows = spark.read.parquet(f"{medium_dir}/embeddings.parquet").select("vec_id", "embedding", "label").collect()
     assert bag(jobs.group_embeddings(spark, medium_dir)) == brute_force(rows)
+
+
+def test_personal_data_includes_all_that_the_plain_patterns_find(spark, medium_dir, texts):
+    rows, added = jobs.report_personal_data(spark, medium_dir).collect(), []
+    assert len(rows) == len(texts)
+    for doc_id, *counts, digest, spans in rows:
+        plain = [f"{kind}:{start}:{end}" for kind, start, end in plain_rule_spans(texts[doc_id])]
+        assert counts == [sum(span.startswith(kind) for span in plain) for kind in ("email", "ip", "card", "phone")]
+        assert digest == hashlib.sha256(",".join(plain).encode()).hexdigest() and spans.startswith(",".join(plain))
+        added += [span.split(":")[0] for span in spans.split(",")[len(plain) :] if span]
+    assert added.count("secret") > 0.9 * len(added)

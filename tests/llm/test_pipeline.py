@@ -43,7 +43,9 @@ def test_each_planted_fault_goes_and_clean_documents_stay(spark, medium_dir, voc
     for name in ("labels", "benchmark"):
         spark.read.parquet(f"{medium_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
 
+    settings = spark.conf.getAll
     corpus = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert spark.conf.getAll == settings
     assert corpus.dtypes[: len(planted.columns)] == planted.dtypes
     assert corpus.count() > 0.7 * samples.count()
     rows = corpus.where("spans = 'mine' AND leaks = 'mine' AND row = 'mine'").collect()
@@ -60,3 +62,9 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, small_dir, name, stage):
     assert name == "sentencepiece" or result.columns == docs.columns
     assert {9001, 9002, 9003} <= {row.doc_id for row in result.collect()}
     assert stage(spark, documents(spark, []), small_dir).collect() == []
+
+
+def test_a_missing_tokenizer_is_noticed_before_any_work(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "nowhere")
