@@ -6,8 +6,11 @@ from datetime import UTC, date, datetime
 import numpy as np
 import pytest
 
+from starcast.models.bias import BiasModel
+from starcast.models.factorization import FactorModel, FactorSettings
 from starcast.operators.distribution import histogram
-from starcast.plans import explore, own_experiment, releases, scoring, sketches, tuning
+from starcast.plans import explore, own_experiment, releases, scoring, sketches, study, tuning
+from starcast.plans.factors import tuned_settings
 from starcast.plans.prepare import Preparation
 from starcast.plans.scoring_sql import HOLDOUT_ERROR
 from starcast.plans.shared_sql import SPLIT
@@ -42,6 +45,24 @@ def test_own_settings_shape_the_split_and_other_jobs_reuse_it(spark, small_dir,
         own_experiment.run_experiment(spark, small_dir, str(tmp_path))
 
 
+def test_other_grids_reuse_the_stored_split_and_can_tune_a_factorization(spark, awkward_dir, tmp_path):
+    own_experiment.run_experiment(spark, awkward_dir, str(tmp_path), se_limits=[0.5], lams=[1])
+    again = own_experiment.run_experiment(spark, "nowhere", str(tmp_path), lams=[2, 3], dims=[2], l2s=[0.1])
+    assert sorted(row.lam for row in again.where("stage = 'lam'").collect()) == [2, 3]
+    assert tuned_settings(spark, f"{tmp_path}/factor_tuning") == FactorSettings(dims=2)
+
+
+def test_the_study_uses_its_own_tuning_and_refuses_to_go_on_with_another(spark, awkward_dir, tmp_path):
+    own = study.Tuning([0.5], [1, 2], lam=3, dims=[2], l2s=[0.05], tuning_passes=1, training_passes=2)
+    assert study.run_full_study(spark, awkward_dir, str(tmp_path), tuning=own).count() == 8
+    curve = spark.read.parquet(f"{tmp_path}/bias_tuning/shrinkage_curve")
+    assert sorted(curve.select("lam", "max_se").collect()) == [(1, 0.5), (2, 0.5)]
+    assert [BiasModel.load(spark, f"{tmp_path}/bias_{side}/model").lam for side in ("test", "holdout")] == [3, 3]
+    assert FactorModel.load(spark, f"{tmp_path}/factorization/model").settings == FactorSettings(2, 0.05, 0.05, 2)
+    with pytest.raises(ValueError, match="other settings"):
+        study.run_full_study(spark, awkward_dir, str(tmp_path), Preparation(after_year=2000), own)
+
+
 def test_a_version_goes_live_only_if_it_does_better(spark, tmp_path):
     def event(month, rating):
         return month, 1, 1, rating, 0, datetime(2009, month, 1, tzinfo=UTC)
