@@ -8,6 +8,7 @@ so its false alarms cost time but change no result.
 import math
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def sift(rows: DataFrame, findings: Table) -> tuple[DataFrame, DataFrame]:
     word, bits = _place(findings.key, n_words)
     sieve = findings.df.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    is_held = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    is_held = reduce(and_, map(F.isnotnull, findings.key), F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
     return probed.where(is_held).drop(*sieve.columns), probed.where(~is_held).drop(*sieve.columns)
 
 
