@@ -22,8 +22,9 @@ from starcast.functions.vectors import vector_of
 from starcast.models.bias import TERM_KEYS, with_day
 from starcast.operators.lookup import fits_broadcast, lookup
 from starcast.operators.reports import constant_rows
-from starcast.operators.skew import cluster_by
+from starcast.operators.skew import cluster_by, find_hot_keys
 from starcast.settings import SHRINKAGE
+from starcast.sources.catalog import store_bucketed
 from starcast.sources.tables import Table, store
 
 # One aggregation takes at most this many sums side by side; more are taken in bands of that width.
@@ -162,7 +163,7 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
             rows, grouped = _by_day_and_label(_attach(rows, sums), fits)
         counted, summed, fits = _add_term(fits, [variant.terms.get(term) for variant in variants])
         if term == "user":
-            rows = _arrange(rows, sums["item"], is_wide=len(counted + summed) > 2 * MAX_LANES)
+            rows = _arrange(rows, sums["item"], max(sizes.values()), is_wide=len(counted + summed) > 2 * MAX_LANES)
         key = TERM_KEYS[term]
         sums[term] = store(_count_and_sum(_attach(rows, sums), [key], counted, summed, grouped), key)
     return BiasGrid(variants, sizes, fits, sums)
@@ -215,16 +216,20 @@ def _add_term(fits: list[_Fit], penalties: list[Penalty | None]) -> tuple[list[_
     return counted, summed, extended
 
 
-def _arrange(rows: DataFrame, items: Table, is_wide: bool) -> DataFrame:
+def _arrange(rows: DataFrame, items: Table, n_rows: int, is_wide: bool) -> DataFrame:
     """Do once the shuffles that all later passes gain from.
 
     The movies' sums are attached for good if they cannot be broadcast. A wide grid also brings each
     user's rows together, which is cheaper than shuffling a long array of partial sums for every task
-    that a user appears in.
+    that a user appears in. Unless a user is hot and must be split, that is their only shuffle by user.
     """
     if not fits_broadcast(items):
         rows = store(lookup(rows, items)).df
-    return store(cluster_by(rows, "user_id")).df if is_wide else rows
+    if not is_wide:
+        return rows
+    if find_hot_keys(rows, ("user_id",)):
+        return store(cluster_by(rows, "user_id")).df
+    return store_bucketed(rows, "user_id", n_rows)
 
 
 def _count_and_sum(

@@ -8,7 +8,6 @@ from starcast.operators.skew import find_hot_keys
 from starcast.plans.prepare import DEFAULT_PREPARATION, Preparation, PreparedRatings
 from starcast.session import configured, shuffle_partitions
 from starcast.sources.catalog import balanced_parts, publish_bucketed
-from starcast.sources.files import qualified
 from starcast.sources.tables import publish
 from starcast.sources.workspace import output_folder, scratch_scope
 
@@ -30,7 +29,7 @@ def publish_user_tables(
     rerun replaces both. Without ``buckets`` there is one per shuffle partition. Writes their files to ``tables``
     and the result of :func:`audit_users` to ``audit``.
     """
-    folder = qualified(spark, output_folder(spark, out_dir, "publish_user_tables"))
+    folder = output_folder(spark, out_dir, "publish_user_tables")
     names = {side: f"{prefix}_{side}" for side in ("train", "test")}
     with scratch_scope(spark):
         rows = PreparedRatings(spark, data_dir, preparation).split.with_sides()

@@ -1,4 +1,4 @@
-"""Named SQL tables whose files are divided by a key, so that Spark can join and group on it without a shuffle."""
+"""Tables whose files are divided by a key, so that Spark can join and group on it without a shuffle."""
 
 from uuid import uuid4
 
@@ -6,9 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import HotKeys
+from starcast.session import shuffle_partitions
+from starcast.sources.files import qualified
+from starcast.sources.workspace import scratch_folder
 
 # The partition column that keeps the rows of hot keys apart from the others.
 IS_HOT = "is_hot_key"
+# A scratch table gets a bucket for this many rows, within the number of cores and that of shuffle partitions.
+ROWS_PER_BUCKET = 250_000
+
+
+def store_bucketed(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Compute about ``n_rows`` rows without a hot ``key`` into a scratch table that Spark knows to be divided by it."""
+    spark, name = df.sparkSession, f"scratch_{uuid4().hex}"
+    limit = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    buckets = min(max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_BUCKET), limit)
+    writer = df.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=qualified(spark, f"{scratch_folder(spark).path}/rows"))
+    try:
+        return spark.table(name)
+    finally:
+        # The DataFrame keeps the layout, so the catalog need not.
+        spark.sql(f"DROP TABLE {name}")
 
 
 def publish_bucketed(df: DataFrame, name: str, folder: str, key: str, buckets: int, hot: HotKeys | None) -> None:
@@ -28,7 +47,7 @@ def publish_bucketed(df: DataFrame, name: str, folder: str, key: str, buckets: i
 
     version = f"{name}_{uuid4().hex}"
     writer = rows.write.partitionBy(IS_HOT).bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(version, format="parquet", path=f"{folder}/{version}")
+    writer.saveAsTable(version, format="parquet", path=qualified(spark, f"{folder}/{version}"))
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
     spark.sql("ALTER TABLE IDENTIFIER(:version) RENAME TO IDENTIFIER(:name)", {"version": version, "name": name})
 

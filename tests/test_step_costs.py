@@ -30,3 +30,13 @@ def test_a_grid_joins_users_once_and_shuffles_no_rating_with_their_sums(shufflin
     of_ratings = [(columns, key) for columns, key in shuffles if "rating#" in columns]
     assert [key for _, key in of_ratings] == ["item_id", "user_id"]
     assert not any("user_id_sums" in columns for columns, _ in of_ratings)
+
+
+def test_a_wide_grid_shuffles_no_rating_by_user_once_they_are_in_buckets(shuffling_spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(bias_grid, "store", lambda df, *key: plans.append(physical_plan(df)) or store(df, *key))
+    rows = store(ratings_frame(shuffling_spark, [(n % 5, n % 3, 1.0 + n % 4, n * 10**5, "Drama") for n in range(30)]))
+    fit_grid(rows.df, [Variant({}, ridge(step / 10)) for step in range(101)])
+    (by_user,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(user_id", "\n".join(plans))
+    assert re.findall(r"(\w+)#", by_user) == ["user_id", "user_id_sums"]
+    assert not [table for table in shuffling_spark.catalog.listTables() if table.name.startswith("scratch")]
