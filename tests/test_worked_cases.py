@@ -3,7 +3,7 @@
 import pytest
 
 from starcast.models.bias import fit_bias
-from starcast.plans import diagnostics, effects, quality
+from starcast.plans import diagnostics, effects, explore, quality, recommend
 from starcast.plans.diagnostics import ModelChoice
 from starcast.plans.prepare import Preparation
 from starcast.sources.inputs import valid_ratings
@@ -123,3 +123,44 @@ def test_errors_by_segment_size_and_predicted_stars(spark, additive_dir, stored)
     assert rows_of(worst, "place", "row_id", "prediction") == [(1, 2, 3), (2, 0, 5)]
     calibration = diagnostics.prediction_calibration(spark, additive_dir, stored)
     assert rows_of(calibration, "half_stars", "mean_rating") == [(6, 1), (7, 4), (9, 4.5), (10, 4)]
+
+
+@pytest.fixture(scope="module")
+def four_ratings_dir(tmp_path_factory):
+    """Four valid ratings with a mean of 3, of which movie 1 has a surplus of 3 stars."""
+    ratings = numbered(
+        (1, 1, 5.0, IN_2001, "A (1990)", "Drama| war"),
+        (2, 1, 4.0, IN_2001, "A (1990) ", "War|Drama"),
+        (1, 2, 1.5, IN_2001, "(1990) B", "Drama"),
+        (1, 2, 1.5, IN_1995, None, "Drama"),
+        (3, 3, float("nan"), IN_2005, "", "Noir"),
+    )
+    liked = [(2, 2, 4.0), (2, 9, 5.0), (1, 1, 5.0), (4, 9, 4.0)]
+    holdout = numbered(*[(*rating, IN_2005, None, "Drama") for rating in liked])
+    movies = [(1, "A", "Drama"), (2, "B", "Drama"), (3, "C", "Noir")]
+    return write_inputs(tmp_path_factory.mktemp("four"), ratings=ratings, holdout_ratings=holdout, movies=movies)
+
+
+def test_the_profile_misses_nan_and_null_but_not_an_empty_text(spark, four_ratings_dir):
+    profile = quality.table_profile(spark, four_ratings_dir).where("source = 'dev' AND n_missing > 0").drop("source")
+    assert rows_of(profile) == [
+        ("rating", "double", 5, 1, 1.5, 5.0, None, None),
+        ("title", "string", 5, 1, None, None, "", "A (1990) "),
+    ]
+
+
+def test_ratings_by_year_single_genre_and_release_year(spark, four_ratings_dir):
+    by_year = [(1995, 1.5, 1, 1, 1.0), *[(2001, stars, 1, 1, 1 / 3) for stars in (1.5, 4.0, 5.0)]]
+    by_genre = [("drama", False, 2, 1, 4.5), ("drama", True, 1, 1, 1.5), ("war", False, 2, 1, 4.5)]
+    by_release = [(0, 2, 1, 1.5, -3 / 7), (1990, 2, 1, 4.5, 3 / 7)]
+    assert rows_of(explore.rating_scale_by_year(spark, four_ratings_dir)) == by_year
+    assert rows_of(explore.genre_alone_or_combined(spark, four_ratings_dir)) == by_genre
+    assert rows_of(explore.release_year_effect(spark, four_ratings_dir)) == by_release
+
+
+def test_best_movies_and_the_hits_of_their_lists(spark, four_ratings_dir):
+    best = [("Drama", 1, 1, "A", 2, 3 + 3 / 7), ("Drama", 2, 2, "B", 2, 3 - 3 / 7)]
+    assert rows_of(recommend.top_movies_by_genre(spark, four_ratings_dir)) == best
+    # User 2 finds one of two liked movies, user 4 none, and user 1 likes only what they have rated.
+    hits = [(strategy, 2, 1, 0.5, 0.25) for strategy in ("effect", "popularity")]
+    assert rows_of(recommend.recommendation_hit_rate(spark, four_ratings_dir)) == hits
