@@ -6,7 +6,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import backoff, decontamination, embedding_duplicates, near_duplicates, pii, quality, toxicity
+from starcast.llm import (
+    backoff,
+    conversations,
+    decontamination,
+    embedding_duplicates,
+    near_duplicates,
+    pii,
+    quality,
+    spelling,
+    toxicity,
+)
 from starcast.llm.corpus import read_corpus_table, text_bytes
 from starcast.llm.licenses import MAX_BACKGROUND_BYTES, MIN_SIMILARITY, fit_on_corpus, scan_licenses
 from starcast.llm.piece_model import PieceModel
@@ -14,6 +24,7 @@ from starcast.llm.pieces import encode_documents, load_piece_model
 from starcast.llm.pii_patterns import RULE_KINDS
 from starcast.llm.repeats import MIN_REPEAT_BYTES, bytes_outside, find_repeats
 from starcast.llm.sharding import assign_shards, write_shards
+from starcast.sources.tables import publish
 from starcast.sources.workspace import output_folder
 
 N_SHARDS = 40
@@ -141,6 +152,48 @@ def report_personal_data(spark: SparkSession, data_dir: str, max_examples: int =
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
 
 
+def redact_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_examples: int = pii.MAX_EXAMPLES
+) -> DataFrame:
+    """Write the ``documents`` with tags in place of their personal data, and return them.
+
+    ``n_chars`` is counted anew, and ``n_redacted`` says how many spans a text had. Nothing else of them is written.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    redacted = pii.redact(pii.find_personal_data(docs, pii.fit_span_classifier(docs, max_examples=max_examples)))
+    counted = redacted.withColumns({"n_chars": F.length("text").cast("bigint"), "n_redacted": F.size("spans")})
+    return publish(counted.drop("spans"), f"{output_folder(spark, out_dir, 'redact_documents')}/documents")
+
+
+def mend_conversations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    costs: conversations.EditCosts = conversations.DEFAULT_COSTS,
+) -> DataFrame:
+    """Write the cheapest ``edits`` that make roles alternate and the ``conversations`` that they leave.
+
+    Returns a report with a row per conversation, also for one of which nothing is left.
+    """
+    folder = output_folder(spark, out_dir, "mend_conversations")
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    edits = publish(conversations.repair_conversations(turns, costs), f"{folder}/edits")
+    publish(conversations.repaired_turns(edits), f"{folder}/conversations")
+    return conversations.summarize_repairs(edits.repartition("conv_id").sortWithinPartitions("conv_id", "step"))
+
+
+def group_word_spellings(
+    spark: SparkSession,
+    data_dir: str,
+    min_letters: int = spelling.MIN_WORD_LETTERS,
+    min_count: int = spelling.MIN_WORD_COUNT,
+    min_ratio: float = spelling.MIN_FREQUENCY_RATIO,
+) -> DataFrame:
+    """Count the words of all documents, and lead each to the far more frequent word that it probably misspells."""
+    words = spelling.word_occurrences(read_corpus_table(spark, data_dir, "documents"), min_letters)
+    return spelling.group_spellings(spelling.count_words(words, min_letters, min_count), min_ratio)
+
+
 def toxicity_model(
     spark: SparkSession, folder: str, settings: toxicity.ToxicitySettings = toxicity.DEFAULT_SETTINGS
 ) -> toxicity.ToxicityModel:

@@ -125,3 +125,49 @@ def test_personal_data_includes_all_that_the_plain_patterns_find(spark, medium_d
         assert digest == hashlib.sha256(",".join(plain).encode()).hexdigest() and spans.startswith(",".join(plain))
         added += [span.split(":")[0] for span in spans.split(",")[len(plain) :] if span]
     assert added.count("secret") > 0.9 * len(added)
+
+
+def test_redacted_documents_are_written_without_their_personal_data(spark, medium_dir, texts, tmp_path):
+    jobs.redact_documents(spark, medium_dir, str(tmp_path))
+    rows = pq.read_table(tmp_path / "documents").to_pylist()
+    assert len(rows) == len(texts) and any(row["n_redacted"] for row in rows) and "spans" not in rows[0]
+    for row in rows:
+        assert not plain_rule_spans(row["text"]) and row["n_chars"] == len(row["text"])
+        assert (row["text"] != texts[row["doc_id"]]) == (row["n_redacted"] > 0)
+
+
+def test_mended_conversations_are_written_as_their_report_says(spark, tmp_path):
+    # These chats are made up for the test.
+    turns = [
+        (1, 0, "user", "Hello?"),
+        (1, 0, "user", "Hello?"),
+        (1, 3, "assistant", "Yes."),
+        (2, None, "assistant", "Alone."),
+        (3, 0, "user", None),
+    ]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    table.write.parquet(f"{tmp_path}/conversations.parquet")
+    report = sorted(jobs.mend_conversations(spark, str(tmp_path), f"{tmp_path}/out").collect())
+    assert [(row.conv_id, row.audit, row.cost, row.gaps) for row in report] == [
+        (1, "KDK", 4, 2),
+        (2, "IK", 3, 0),
+        (3, "D", 4, 0),
+    ]
+    assert report[1].repaired_sha256 == hashlib.sha256(b"user:\nassistant:Alone.").hexdigest()
+    assert sorted(spark.read.parquet(f"{tmp_path}/out/conversations").collect()) == [
+        (1, 0, "user", "Hello?"),
+        (1, 1, "assistant", "Yes."),
+        (2, 0, "user", ""),
+        (2, 1, "assistant", "Alone."),
+    ]
+
+
+def test_misspellings_in_documents_lead_to_their_root(spark, tmp_path):
+    # The misspellings are made up for the test.
+    docs = [(1, "Garden, " * 8 + "tree"), (2, "gardn " * 4 + "gardnx gardnx lonely"), (3, None)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(jobs.group_word_spellings(spark, str(tmp_path), min_count=2).collect()) == [
+        ("garden", None, "garden", 8, 1, None),
+        ("gardn", "garden", "garden", 4, 2, 8),
+        ("gardnx", "gardn", "garden", 2, 1, 4),
+    ]
