@@ -30,7 +30,7 @@ def backoff_scores(
     corpus: DataFrame | None = None,
     order: int = ORDER,
     backoff: float = BACKOFF,
-    as_rows: bool = False,
+    as_rows: bool = True,
 ) -> DataFrame:
     """Score each document by how usual its wording is.
 
@@ -43,7 +43,7 @@ def backoff_scores(
             rows of ``docs``, its repeats and copies among them.
         order: The length of the longest n-grams.
         backoff: The factor for each word of context given up.
-        as_rows: Shuffle a row per n-gram even where the corpus is small enough for cheaper parcels of them.
+        as_rows: Shuffle a row per n-gram. Otherwise they travel in parcels while the corpus is small enough.
 
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_matched`` (words with their whole context known),
