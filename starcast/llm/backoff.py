@@ -23,6 +23,7 @@ ORDER = 3
 BACKOFF = 0.4
 
 _BYTES_PER_WORD = 6
+_ROW_TO_PARCEL_SIZE = 2
 
 
 def backoff_scores(
@@ -59,8 +60,8 @@ def backoff_scores(
         partial(_explode, order),
         partial(_score, order, backoff),
         "doc_id bigint, n_words bigint, n_matched bigint, n_unknown bigint, log10_score double",
-        # The n-grams of each length above one take about as much room as the corpus itself.
-        passes=max(order - 1, 1),
+        # In parcels, the n-grams of each length above one take about as much room as the corpus itself.
+        passes=max(order - 1, 1) * (_ROW_TO_PARCEL_SIZE if as_rows else 1),
     )
     n_keys = F.floor(text_bytes() * order / _BYTES_PER_WORD)
     scored = join_counts(rows, n_keys, counting, exchange_rows if as_rows else exchange_parcels)

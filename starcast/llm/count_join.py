@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +26,10 @@ from starcast.sources.tables import Table, store, store_result
 
 # About this many keys are in a Python worker's memory at once.
 KEYS_PER_GROUP = 800_000
-# Up to this many rows per partition, the count table is hashed for the join. Beyond, it is sorted, which can spill.
-MAX_HASHED_KEYS = 2_000_000
+# A partition of the count table is made of this many keys, so that it can be hashed for the join.
+KEYS_PER_PARTITION = 600_000
+# Where that would take more partitions than these, they are sorted instead, which can spill.
+MAX_PARTITIONS = 2**17
 
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 Finish = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
@@ -57,20 +60,24 @@ def exchange_rows(blocks: Table, counting: Counting) -> DataFrame:
     """The results of all blocks, with their keys counted and joined as rows."""
     counters = [f"n_{number}" for number in range(counting.n_counters)]
     exploded = ", ".join(["key bigint, block bigint, place int", *[f"{name} bigint" for name in counters]])
-    partitions = shuffle_partitions(blocks.df.sparkSession) * counting.passes
-    strategy = "shuffle_hash" if (blocks.metrics["n_keys"] or 0) <= MAX_HASHED_KEYS * partitions else "merge"
+    listed = ", ".join(["block bigint, place array<int>", *[f"{name} array<bigint>" for name in counters]])
+    needed = (blocks.metrics["n_keys"] or 0) // (counting.passes * KEYS_PER_PARTITION)
+    partitions = max(shuffle_partitions(blocks.df.sparkSession), min(needed, MAX_PARTITIONS))
+    strategy = "shuffle_hash" if needed <= partitions else "merge"
 
     def counted_elsewhere(hash_range: int) -> DataFrame:
-        keys = blocks.df.mapInArrow(partial(_explode, counting, hash_range), exploded).repartition("key")
+        keys = blocks.df.mapInArrow(partial(_explode, counting, hash_range), exploded).repartition(partitions, "key")
         # With every column in use on both sides of the join, Spark shuffles the keys once for the two.
         sums = F.expr("count(block, place) AS n_blocks"), *[F.sum(name).alias(f"all_{name}") for name in counters]
         count_table = keys.groupBy("key").agg(*sums).where("n_blocks > 1")
         joined = keys.join(count_table.hint(strategy), "key")
-        return store(joined.selectExpr("block", "place", *[f"all_{name} - {name} AS {name}" for name in counters])).df
+        others = joined.selectExpr("block", "place", *[f"all_{name} - {name} AS {name}" for name in counters])
+        return store(others.mapInArrow(_listed_by_block, listed)).df
 
     def receive(block: pa.Table, shared: pa.Table) -> pa.Table:
         batch = unpack_block(block["rows"][0])
-        result = counting.finish(batch, _totals(*counting.keys_of(batch), shared["place"], shared.select(counters)))
+        places, *elsewhere = (np.asarray(pc.list_flatten(shared[name])) for name in ("place", *counters))
+        result = counting.finish(batch, _totals(*counting.keys_of(batch), places, np.column_stack(elsewhere)))
         return_freed_memory()
         return pa.Table.from_batches([result])
 
@@ -126,10 +133,18 @@ def _explode(counting: Counting, hash_range: int, batches: Iterator[pa.RecordBat
     return_freed_memory()
 
 
-def _totals(keys: np.ndarray, counts: np.ndarray, places: pa.ChunkedArray, elsewhere: pa.Table) -> np.ndarray:
+def _listed_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of one block as one row of lists, which costs less to shuffle and sort."""
+    for batch in batches:
+        runs = run_offsets(np.asarray(batch["block"])).astype(np.int32)
+        lists = [pa.ListArray.from_arrays(runs, column) for column in batch.columns[1:]]
+        yield pa.record_batch([batch["block"].take(runs[:-1]), *lists], batch.schema.names)
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray, places: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
     """For each of a block's keys, in the order in which they came, its own counts plus those found elsewhere."""
     totals = counts.astype(np.int64)
-    totals[np.asarray(places)] += np.column_stack(elsewhere.columns)
+    totals[places] += elsewhere
     order = stable_order(keys)
     runs = run_offsets(keys[order])
     totals[order] = np.repeat(list_sums(totals[order], runs), np.diff(runs), axis=0)
