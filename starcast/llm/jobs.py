@@ -97,9 +97,9 @@ def find_licenses(
     return scan_licenses(docs, model, min_similarity).select("doc_id", "licenses", "findings")
 
 
-def score_wording(spark: SparkSession, data_dir: str, order: int = backoff.ORDER) -> DataFrame:
+def score_wording(spark: SparkSession, data_dir: str, order: int = backoff.ORDER, as_rows: bool = False) -> DataFrame:
     """Score each document with a stupid-backoff model of all the other documents."""
-    return backoff.backoff_scores(read_corpus_table(spark, data_dir, "documents"), order=order)
+    return backoff.backoff_scores(read_corpus_table(spark, data_dir, "documents"), order=order, as_rows=as_rows)
 
 
 def cut_repeats(spark: SparkSession, data_dir: str, length: int = MIN_REPEAT_BYTES) -> DataFrame:
