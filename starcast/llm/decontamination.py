@@ -1,10 +1,10 @@
 """Finding the test items of a benchmark inside training documents.
 
-Questions and answers are indexed apart with BM25. Documents are cut into passages that overlap by half, and a
-passage's query is those of its words that stand in an n-gram of the benchmark, since no others can overlap. Each
-field's weights are divided by the lowest score that a leak could give it, so that one threshold prunes as much as it
-can and loses none. A bag of words says nothing about order, so each retrieved item is then verified: how much of its
-question and of its answer is in the passage as word n-grams?
+Questions and answers are indexed apart with BM25. Documents are cut into passages that overlap by half, and every
+passage is a query with all its terms. A term is a pair of neighbouring words, because any passage holds so many of an
+item's single words that these rule out little. Each field's weights are divided by the lowest score that a leak could
+give it, so that one threshold prunes as much as it can and loses none. A bag of terms says little about order, so each
+retrieved item is then verified: how much of its question and of its answer is in the passage as word n-grams?
 """
 
 import pickle
@@ -32,6 +32,7 @@ from starcast.sources.tables import Table, store, store_result, stored_briefly
 MAX_INDEX_BYTES = 8_000_000
 
 _ITEM_BYTES = 64
+_TERM_WORDS = 2
 # Retrieved items are verified about this many words at a time.
 _VERIFIED_WORDS = 2**19
 # Keeps rounding from losing a field that has exactly its lowest score.
@@ -207,15 +208,19 @@ class _ItemIndex:
         fields = np.flatnonzero(needed)
         if not len(fields):
             return None
-        hashes, lengths = words.hashes(), words.counts[fields]
-        terms = hashes[ranges(words.offsets[fields], lengths)]
-        postings = Bm25Index.build(terms, lengths)
-        floors = postings.lowest_scores(terms, lengths, needed[fields]).clip(settings.min_score) * (1 - _ROUNDING)
-
         # A field that is shorter than an n-gram must be there whole.
-        n = np.minimum(words.counts, settings.ngram)[words.text_of_word]
-        grams = np.stack(ngram_hashes(hashes, words.offsets, settings.ngram))[n - 1, np.arange(len(n))]
+        gram_words = np.minimum(words.counts, settings.ngram)
+        hashes = np.stack(ngram_hashes(words.hashes(), words.offsets, settings.ngram))
+        n = gram_words[words.text_of_word]
+        grams = hashes[n - 1, np.arange(len(n))]
         grams[ranges(1, words.counts) < n] = 0
+
+        lead = np.minimum(gram_words[fields], _TERM_WORDS) - 1
+        lengths = words.counts[fields] - lead
+        terms = hashes[np.repeat(lead, lengths), ranges(words.offsets[fields] + lead, lengths)]
+        postings = Bm25Index.build(terms, lengths)
+        lowest = postings.lowest_scores(terms, lengths, _needed_terms(needed[fields], gram_words[fields]))
+        floors = lowest.clip(settings.min_score) * (1 - _ROUNDING)
         return cls(postings.divided_by(floors), fields, floors, items["item_id"].combine_chunks(), words.counts, grams)
 
     def to_bytes(self) -> bytes:
@@ -239,6 +244,15 @@ def _needed_words(lengths: np.ndarray, settings: LeakSettings) -> np.ndarray:
     return needed * (~is_minor & (lengths > 0) & (lengths.sum(axis=1, keepdims=True) >= settings.min_words))
 
 
+def _needed_terms(n_words: np.ndarray, gram_words: np.ndarray) -> np.ndarray:
+    """The fewest of a field's terms that a passage has if at least ``n_words`` of its words overlap.
+
+    Words overlap in runs that are no shorter than an n-gram, and only the first word of a run ends no pair.
+    """
+    n_words = np.maximum(n_words, gram_words)
+    return n_words - n_words // gram_words * (np.minimum(gram_words, _TERM_WORDS) - 1)
+
+
 class _Finder:
     """Retrieves and verifies the items of one index."""
 
@@ -247,17 +261,16 @@ class _Finder:
         self.offsets, self.gram_lengths = offsets_of(index.lengths), np.minimum(index.lengths, settings.ngram)
         self.gram_of_word, distinct = pd.factorize(index.grams)
         self.grams = pd.Index(distinct)
-        self.retrieves = np.zeros(len(distinct), bool)
-        indexed = ranges(self.offsets[index.field_of_entry], index.lengths[index.field_of_entry])
-        self.retrieves[self.gram_of_word[indexed]] = True
+        self.term_lengths = np.unique(self.gram_lengths[index.field_of_entry].clip(max=_TERM_WORDS))
 
     def find(self, texts: pa.Array) -> pa.Array:
         words = split_terms(texts)
         # Passage n of a text is its words from n - 1 to n + 1 strides, so each word is in two.
         n_passages = words.counts // self.settings.stride + 2
         first = np.repeat(offsets_of(n_passages)[:-1], words.counts) + ranges(0, words.counts) // self.settings.stride
-        query, held = self._match(words, first)
-        passage, item, score = self._retrieve(*query)
+        hashes = ngram_hashes(words.hashes(), words.offsets, self.settings.ngram)
+        passage, item, score = self._retrieve(*self._queries(words, hashes, first))
+        held = self._grams_held(hashes, first, np.bincount(passage, minlength=n_passages.sum()) > 0)
         lengths = self.index.lengths.reshape(-1, 2)[item]
         counts = np.zeros_like(lengths)
         for some in portions(lengths.sum(axis=1), _VERIFIED_WORDS):
@@ -273,22 +286,30 @@ class _Finder:
         columns = [self.index.item_ids.take(item[leak]), pa.array(score[leak].clip(max=1.0)), *shares]
         return as_lists(pa.StructArray.from_arrays(columns, fields=list(_LEAKS.value_type)), text[leak], len(texts))
 
-    def _match(self, words: Words, first: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], pd.Index]:
-        """The queries as pairs of a passage and a term, and ``passage << 32 | gram`` for the passages' n-grams.
+    def _queries(self, words: Words, hashes: list[np.ndarray], first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a passage and each of its terms that the index knows.
 
-        An n-gram belongs to the passages of its last word: that word's ``first`` one, and the next.
+        An n-gram belongs to the passages of its last word: that word's ``first`` one, and the next. So a passage
+        also has the terms of the n-grams that begin just before it.
         """
-        hashes, passages, terms, held = words.hashes(), [], [], []
-        for n, grams in enumerate(ngram_hashes(hashes, words.offsets, self.settings.ngram), 1):
-            if n in self.gram_lengths:
-                gram = self.grams.get_indexer(grams)
-                ends = np.flatnonzero(gram >= 0)
-                passage, ends = np.append(first[ends], first[ends] + 1), np.tile(ends, 2)
-                held.append(passage << 32 | gram[ends])
-                is_asked = self.retrieves[gram[ends]]
-                passages.append(np.repeat(passage[is_asked], n))
-                terms.append(self.searcher.term_numbers(hashes[ends[is_asked, None] - np.arange(n)].ravel()))
-        return (np.concatenate(passages), np.concatenate(terms)), pd.Index(np.concatenate(held)).unique()
+        passages, terms = [], []
+        for n in self.term_lengths:
+            term = self.searcher.term_numbers(hashes[n - 1])
+            ends = np.flatnonzero(term >= 0)
+            last_of_text = words.offsets[np.searchsorted(words.offsets, ends, "right")] - 1
+            n_passages = first[np.minimum(ends + self.settings.ngram - n, last_of_text)] - first[ends] + 2
+            passages.append(ranges(first[ends], n_passages))
+            terms.append(np.repeat(term[ends], n_passages))
+        return np.concatenate(passages), np.concatenate(terms)
+
+    def _grams_held(self, hashes: list[np.ndarray], first: np.ndarray, is_suspect: np.ndarray) -> pd.Index:
+        """``passage << 32 | gram`` for the benchmark's n-grams in the passages that retrieved an item."""
+        ends, held = np.flatnonzero(is_suspect[first] | is_suspect[first + 1]), []
+        for n in np.setdiff1d(self.gram_lengths, 0):
+            gram = self.grams.get_indexer(hashes[n - 1][ends])
+            passage, gram = first[ends[gram >= 0]], gram[gram >= 0]
+            held += [passage << 32 | gram, (passage + 1) << 32 | gram]
+        return pd.Index(np.concatenate(held)).unique()
 
     def _retrieve(self, passage: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs of a passage and an item that may be leaks, with the better score of the item's fields."""

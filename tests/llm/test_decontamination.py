@@ -3,11 +3,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import Broadcast, SparkContext
 
-from starcast.llm.decontamination import LeakSettings, find_leaks, split_off_answers
-from starcast.llm.wand import Bm25Index, Searcher
+from starcast.llm.decontamination import LeakSettings, _Finder, _ItemIndex, find_leaks, split_off_answers
+from starcast.llm.wand import BLOCK_ENTRIES, Bm25Index, Searcher
 from tests.llm.support import documents, odd_rows, prose, reworded
 
 ITEMS = "item_id bigint, question string, answer string"
@@ -45,6 +46,45 @@ def verified_leaks(text, items, settings):
             yield item_id, *max(found, key=lambda leak: leak[0])[1]
 
 
+def finder_of(items, settings):
+    """What a task searches its texts with."""
+    table = pa.table(list(map(list, zip(*items, strict=True))), ["item_id", "question", "answer"])
+    return _Finder(_ItemIndex.build(table, settings), settings)
+
+
+def test_every_passage_is_a_query_and_the_index_rules_out_the_clean_ones(monkeypatch):
+    rng, stride, seen = random.Random(23), 64, {}
+    search, wand = Searcher.search, Searcher._wand
+    monkeypatch.setattr(Searcher, "search", lambda *given, **kw: seen.update(asked=given[1]) or search(*given, **kw))
+    monkeypatch.setattr(Searcher, "_wand", lambda *given: seen.update(blocks=given[3]) or wand(*given))
+    # Every item and every passage has one stock phrase, so each query has postings in all blocks.
+    items = [(n, f"{prose(rng, 12)} of the {prose(rng, 12)}", "") for n in range(200)]
+    texts = [" ".join(f"of the {prose(rng, 8)}" for _ in range(50)) for _ in range(30)] + [items[7][1]]
+
+    leaks = finder_of(items, LeakSettings(stride=stride)).find(pa.array(texts)).to_pylist()
+    n_passages = sum(len(text.split()) // stride + 2 for text in texts)
+    assert set(seen["asked"]) == set(range(n_passages))
+    assert len(seen["blocks"]) < 0.01 * n_passages * len(items) / BLOCK_ENTRIES
+    assert not any(leaks[:-1])
+    assert [(leak["item_id"], leak["score"]) for leak in leaks[-1]] == [(7, pytest.approx(1))]
+
+
+@pytest.mark.parametrize("ngram, stride, min_words", [(1, 5, 2), (2, 3, 4), (3, 8, 2), (4, 16, 8), (6, 2, 5)])
+def test_quotes_across_the_edges_of_passages_are_retrieved(ngram, stride, min_words):
+    rng, settings = random.Random(ngram), LeakSettings(ngram=ngram, stride=stride, min_words=min_words)
+    items = [(n, prose(rng, 1 + n % 19, 40), prose(rng, n % 4, 40)) for n in range(38)]
+    texts = [""]
+    for _, question, answer in items * 3:
+        words = question.split()
+        quote = " ".join(words[rng.randint(0, len(words) // 2) :])
+        texts.append(f"{prose(rng, rng.randint(0, 20), 40)} {quote} {prose(rng, rng.randint(0, 2), 40)} {answer}")
+
+    found = finder_of(items, settings).find(pa.array(texts)).to_pylist()
+    expected = [list(verified_leaks(text, items, settings)) for text in texts]
+    assert sum(map(bool, expected)) > 30
+    assert [[(k["item_id"], k["question_overlap"], k["answer_overlap"]) for k in leaks] for leaks in found] == expected
+
+
 def test_thresholds_of_their_own_let_wand_skip_most_blocks(monkeypatch):
     entries = [[0, 1, *range(10 * n + 2, 10 * n + 12)] for n in range(400)]
     index = Bm25Index.build(np.array(sum(entries, []), np.uint64), np.full(400, 12))
