@@ -20,7 +20,7 @@ from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.inputs import SCHEMAS, declared_schema
 from starcast.sources.workspace import output_folder
 from starcast.streaming.feed import IS_LATE, LATE_AFTER_SECONDS, RECEIVED_BY
-from starcast.streaming.runner import CATCH_UP, Pace, read_stream, run_batches, thinned_out
+from starcast.streaming.runner import Pace, read_stream, run_batches, thinned_out
 from starcast.streaming.serving import OUTCOME_WAIT_SECONDS
 
 # A watermark starts at 1970 and drops what lies before. So times are cut off this many seconds to either side,
@@ -33,9 +33,12 @@ _FOLLOWING = f"{4 * _REACH} seconds"
 _LEADING = f"{LATE_AFTER_SECONDS} seconds 500 milliseconds"
 _ALL_FILES = 2**31 - 1
 
+# The watermark moves only between batches, so within one the order of files and rows does not matter.
+WHOLE_BACKLOG = Pace(files_per_batch=_ALL_FILES)
+
 
 def stream_unanswered_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = WHOLE_BACKLOG
 ) -> DataFrame:
     """Report, once each, the requests that no rating followed within a week, appending to ``unanswered``.
 
@@ -43,8 +46,9 @@ def stream_unanswered_requests(
     ``late_events``. A request is therefore closed once the feed has received anything over two weeks after it. The
     stream then forgets it, and a rating a week after it was made. Requests with a null field are ignored.
 
-    Files must be delivered in order of arrival, which for a request is its ``ts``. A row whose file comes over a
-    week behind the feed cannot be assessed any more; the stream's progress counts it as dropped by the watermark.
+    By default all waiting files are one batch, however many they are, so they may be in any order. From batch to batch,
+    files must come in order of arrival, which for a request is its ``ts``. A row whose batch comes over a week behind
+    the feed cannot be assessed any more; the stream's progress counts it as dropped by the watermark.
     """
     folder = output_folder(spark, out_dir, "stream_unanswered_requests")
     unanswered = IncrementalTable(spark, f"{folder}/unanswered", declared_schema("score_requests"))

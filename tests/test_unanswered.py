@@ -2,13 +2,15 @@
 
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast.streaming.runner import CATCH_UP
 from starcast.streaming.unanswered import late_event_count, stream_unanswered_requests
 from starcast.streaming.unanswered_sql import LATE_EVENT_COUNT, UNANSWERED_REQUESTS
 from tests.awkward import WEEK, YEAR_2009, awkward_tables
-from tests.support import add_file, assert_same_rows, run_sql
+from tests.support import add_file, as_table, assert_same_rows, run_sql
 from tests.test_streaming import FILE_BY_FILE, stop_after_commits
 
 # Two days before the clocks go forward in the tests' time zone.
@@ -59,6 +61,15 @@ def test_a_request_closes_just_after_two_weeks_and_is_forgotten(shuffling_spark,
     assert late_event_count(shuffling_spark, str(tmp_path)).read().collect() == [(2,)]
 
 
+def test_a_backlog_of_very_many_files_may_be_in_any_order(shuffling_spark, tmp_path):
+    add_file(tmp_path, "score_requests", [(user, user, 1, ASKED) for user in (1, 2)])
+    add_file(tmp_path, "rating_feed", [event(1, 3, ASKED + 9 * WEEK, ASKED + 9 * WEEK)])
+    for number in range(CATCH_UP.files_per_batch):
+        pq.write_table(as_table("rating_feed", []), tmp_path / "rating_feed.parquet" / f"quiet-{number}.parquet")
+    add_file(tmp_path, "rating_feed", [event(2, 1, ASKED, ASKED)])
+    assert [row.user_id for row in stream_unanswered_requests(shuffling_spark, str(tmp_path)).collect()] == [2]
+
+
 def test_batch_ends_and_a_stop_change_nothing(shuffling_spark, tmp_path, monkeypatch):
     tables, folder = awkward_tables(), str(tmp_path)
 
