@@ -7,6 +7,8 @@ from starcast.errors import NotConvergedError
 # A vector is finished once a sweep moves none of its numbers further than this.
 TOLERANCE = 1e-6
 MAX_SWEEPS = 100_000
+# A vector whose signs have not settled after this many exchanges is left to coordinate descent.
+MAX_EXCHANGES = 12
 
 
 def soft_threshold(values: np.ndarray, limits: np.ndarray | float) -> np.ndarray:
@@ -17,9 +19,9 @@ def soft_threshold(values: np.ndarray, limits: np.ndarray | float) -> np.ndarray
 def solve_penalised(grams: np.ndarray, targets: np.ndarray, l1: np.ndarray) -> np.ndarray:
     """Per problem, the ``x`` that minimises ``x @ gram @ x - 2 * target @ x + l1 * sum(abs(x))``.
 
-    Without a penalty that is a linear system. With one, each number in turn moves to its best value while
-    the others are held (Friedman, Hastie and Tibshirani, "Regularization Paths for Generalized Linear Models
-    via Coordinate Descent"). Numbers that are not worth their penalty come out as exactly 0.
+    Without a penalty that is a linear system, and with one it is too, once the signs of ``x`` are known. A few
+    exchanges of signs nearly always find them, and coordinate descent finishes the problems where they do not.
+    Numbers that are not worth their penalty come out as exactly 0.
 
     Args:
         grams: A positive definite matrix per problem.
@@ -29,9 +31,47 @@ def solve_penalised(grams: np.ndarray, targets: np.ndarray, l1: np.ndarray) -> n
     if not l1.any():
         return np.linalg.solve(grams, targets[..., None])[..., 0]
 
+    # A dimension that nothing pulls on, directly or through another, stays zero. In a sparse model that is most.
+    live = np.flatnonzero(targets.any(axis=0) | (grams.any(axis=0).sum(axis=0) > 1))
+    solved, grams, targets = np.zeros(targets.shape), grams[:, live[:, None], live], targets[:, live]
+    vectors, unsettled = _exchange_signs(grams, targets, l1 / 2)
+    if len(unsettled):
+        vectors[unsettled] = _descend(grams[unsettled], targets[unsettled], l1[unsettled] / 2)
+    solved[:, live] = vectors
+    return solved
+
+
+def _exchange_signs(grams: np.ndarray, targets: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solve for guessed signs, and correct all wrong ones at once. Returns the vectors and which did not settle.
+
+    A number that has crossed zero is set to it, and a zero that is pulled on harder than its limit is set free. Signs
+    that need neither prove the optimum (Kim and Park, "Fast Active-set-type Algorithms for L1-regularized Linear
+    Regression"). They may also go round in a circle.
+    """
+    vectors, unsettled, limits = np.zeros(targets.shape), np.arange(len(targets)), limits[:, None]
+    signs = np.sign(soft_threshold(targets, limits))
+    for _ in range(MAX_EXCHANGES):
+        is_free = signs != 0
+        system = np.where(is_free[:, :, None] & is_free[:, None], grams, np.eye(targets.shape[1]))
+        guess = np.linalg.solve(system, np.where(is_free, targets - limits * signs, 0)[..., None])[..., 0]
+        excess = soft_threshold(targets - np.matvec(grams, guess), limits)
+        corrected = np.where(is_free, signs * (guess * signs > 0), np.sign(excess))
+        vectors[unsettled], is_wrong = guess, (corrected != signs).any(axis=1)
+        state = grams, targets, limits, corrected, unsettled
+        grams, targets, limits, signs, unsettled = (part[is_wrong] for part in state)
+        if not len(unsettled):
+            break
+    return vectors, unsettled
+
+
+def _descend(grams: np.ndarray, targets: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Move each number in turn to its best value while the others are held, until none moves.
+
+    See Friedman, Hastie and Tibshirani, "Regularization Paths for Generalized Linear Models via Coordinate Descent".
+    """
     solved, unfinished = np.zeros(targets.shape), np.arange(len(targets))
     # With the problems along the last axis, one coordinate of all of them lies side by side in memory.
-    grams, pulls, limits = np.moveaxis(grams, 0, -1).copy(), targets.T.copy(), l1 / 2
+    grams, pulls = np.moveaxis(grams, 0, -1).copy(), targets.T.copy()
     vectors = np.zeros(pulls.shape)
     for _ in range(MAX_SWEEPS):
         is_moving = _sweep(grams, pulls, limits, vectors) > TOLERANCE

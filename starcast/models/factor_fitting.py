@@ -4,7 +4,7 @@ Users and movies are hashed into blocks by their 64-bit ids, and the ratings are
 Half a pass is then one shuffle, in which a vector goes once to each block that needs it. The ratings of a
 hot id stay with its partners, whose blocks send it partial normal equations; these are added up and solved
 once. So neither the blocks nor what counts as hot changes a vector beyond rounding. Under a lasso penalty,
-the same equations are solved by coordinate descent.
+the same equations go to :mod:`starcast.functions.lasso`.
 """
 
 import math
