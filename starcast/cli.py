@@ -106,10 +106,11 @@ def _options(function: Callable) -> list[tuple[str, Any, Any]]:
     return [(p.name, hints[p.name], p.default) for p in parameters if p.default is not p.empty]
 
 
-def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
-    for name, kind, default in _options(function):
+def _add_options(command: argparse.ArgumentParser, function: Callable, preset: Any = None) -> None:
+    for name, kind, declared in _options(function):
+        default = getattr(preset, name, declared)
         if dataclasses.is_dataclass(kind):
-            _add_options(command, kind)
+            _add_options(command, kind, default)
         else:
             parse = (get_args(kind) or [kind])[0]
             flag = f"--{name.replace('_', '-')}"

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starcast import cli
 from starcast.streaming.runner import CATCH_UP
-from starcast.streaming.unanswered import late_event_count, stream_unanswered_requests
+from starcast.streaming.unanswered import WHOLE_BACKLOG, late_event_count, stream_unanswered_requests
 from starcast.streaming.unanswered_sql import LATE_EVENT_COUNT, UNANSWERED_REQUESTS
 from tests.awkward import WEEK, YEAR_2009, awkward_tables
 from tests.support import add_file, as_table, assert_same_rows, run_sql
@@ -70,6 +71,11 @@ def test_a_backlog_of_very_many_files_may_be_in_any_order(shuffling_spark, tmp_p
     assert [row.user_id for row in stream_unanswered_requests(shuffling_spark, str(tmp_path)).collect()] == [2]
 
 
+@pytest.mark.parametrize("job, pace", [("stream_unanswered_requests", WHOLE_BACKLOG), ("stream_item_means", CATCH_UP)])
+def test_the_command_line_keeps_each_jobs_own_pace(job, pace):
+    assert cli._parser().parse_args([job, "tables"]).files_per_batch == pace.files_per_batch
+
+
 def test_batch_ends_and_a_stop_change_nothing(shuffling_spark, tmp_path, monkeypatch):
     tables, folder = awkward_tables(), str(tmp_path)
 
