@@ -61,7 +61,7 @@ def rank_quality(
     spark: SparkSession,
     data_dir: str,
     keep_quantile: float = quality.KEEP_QUANTILE,
-    max_trusted_bytes: int = quality.MAX_TRUSTED_BYTES,
+    max_trusted_bytes: int | None = None,
 ) -> DataFrame:
     """Give each document its perplexity under a model of other, well-rated text, and keep each language's best."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -9,10 +9,8 @@ from starcast.llm.corpus import group_key, sample_texts
 from starcast.llm.kneser_ney import ORDER, KneserNey, fit_kneser_ney
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import union_all
-from starcast.sources.tables import Table, store, stored_briefly
+from starcast.sources.tables import Table, store
 
-# The model is fitted on at most this much of the text that is labelled as good.
-MAX_TRUSTED_BYTES = 16_000_000
 KEEP_QUANTILE = 0.9
 # Perplexities whose logarithms fall into the same step are tied, which bounds a language's histogram.
 STEPS_PER_NAT = 1000
@@ -36,12 +34,15 @@ class CrossFitted:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_bytes: int = MAX_TRUSTED_BYTES, order: int = ORDER
+    docs: DataFrame, labels: DataFrame, max_bytes: int | None = None, order: int = ORDER
 ) -> CrossFitted:
-    """Fit Kneser-Ney models on up to ``max_bytes``, in all, of the documents whose ``quality`` labels are all 1."""
+    """Fit Kneser-Ney models on every document whose ``quality`` labels are all 1.
+
+    For a quick trial, ``max_bytes`` asks for a sample of at most that much of their text instead.
+    """
     trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("label")).where("label = 1")
-    with stored_briefly(sample_texts(docs, trusted, max_bytes)) as sample:
-        return CrossFitted(tuple(fit_kneser_ney(sample.where(_half() == half), order) for half in range(2)))
+    texts = docs.join(trusted, "doc_id", "semi") if max_bytes is None else sample_texts(docs, trusted, max_bytes)
+    return CrossFitted(tuple(fit_kneser_ney(texts.where(_half() == half), order) for half in range(2)))
 
 
 def rank_by_perplexity(

@@ -99,6 +99,14 @@ def test_no_document_is_scored_by_counts_that_include_it(spark):
     assert scores[:200] == pytest.approx([others[halves[text]].perplexity(text) for text in texts], rel=1e-5)
 
 
+def test_every_trusted_text_is_counted_however_much_there_is(spark):
+    # The texts are made up: two words, and blanks that bring them to 20 MB in all.
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('word', id, ' shared', space(100000)) AS text")
+    model = fit_quality_model(docs, docs.selectExpr("doc_id", "1 AS quality"), order=1)
+    # The empty context occurs once for each word and each end of a text.
+    assert sum(half.weights.df.agg({"occurrences": "max"}).first()[0] for half in model.by_half) == 3 * 200
+
+
 def test_without_trusted_text_every_text_with_words_is_kept(spark):
     docs = documents(spark, odd_rows())
     model = fit_quality_model(docs, spark.range(9000, 9010).selectExpr("id AS doc_id", "nullif(id % 2, 1) AS quality"))
