@@ -73,6 +73,12 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables."""
     with duckdb.connect() as connection:

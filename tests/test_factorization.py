@@ -1,12 +1,15 @@
+from contextlib import ExitStack
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.functions.arrays import offsets_of
 from starcast.functions.statistics import rmse
 from starcast.models import factor_fitting
 from starcast.models.combined import HybridModel
+from starcast.models.factor_blocks import Cells
 from starcast.models.factor_fitting import RatingMatrix, fit_factors
 from starcast.models.factor_tuning import cross_validate_factors
 from starcast.models.factor_updates import UpdatableFactors
@@ -15,10 +18,11 @@ from starcast.plans import factors
 from starcast.plans.scoring_sql import TEST_PREDICTIONS
 from starcast.plans.shared_sql import DEV, FEED, HOLDOUT, PREPARED, PREPARED_HOLDOUT, SPLIT
 from starcast.plans.tuning_sql import LADDER_ERRORS
+from starcast.session import SHUFFLE_CLEANUP, short_lived_shuffles
 from starcast.settings import TARGET_RMSE
 from starcast.sources.inputs import valid_ratings
 from tests.awkward import awkward_tables
-from tests.support import ratings_frame, root_mean_square, run_sql, sql_frame, to_pandas
+from tests.support import ratings_frame, root_mean_square, run_sql, shuffle_files, sql_frame, to_pandas
 
 
 def vectors_of(model, kind):
@@ -191,3 +195,28 @@ def test_requests_are_answered_with_the_updated_vectors(spark, awkward_dir, tmp_
     for _, user, item, is_cold, prediction in answers:
         assert is_cold == (user not in users or item not in items)
         assert prediction == pytest.approx(model.mu if is_cold else users[user] @ items[item], abs=1e-5)
+
+
+def test_a_fit_leaves_no_shuffle_files_behind(spark):
+    rows = ratings_frame(spark, [(n % 50, n % 7, 1.0 + n % 4, 0, "Drama") for n in range(300)])
+    before = shuffle_files(spark)
+    fit_factors(rows, FactorSettings(dims=2, passes=3))
+    assert shuffle_files(spark) <= before
+
+
+def test_overlapping_fits_keep_their_shuffles_short_lived_until_the_last_ends(spark):
+    first, second = short_lived_shuffles(spark), short_lived_shuffles(spark)
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
+
+
+def test_design_matrices_are_padded_by_at_most_a_quarter():
+    sizes = np.arange(1, 70)
+    ones = np.ones((sizes.sum(), 1))
+    cells = Cells(offsets_of(sizes), np.zeros(len(ones), int), ones, ones)
+    for batch, design, _ in cells.designs(np.ones((1, 1, 2), np.float32), 0, np.arange(len(sizes))):
+        assert design.shape[1] <= 1.25 * sizes[batch].min()
+        assert design[..., 0].sum(axis=1).tolist() == sizes[batch].tolist()
