@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from starcast.models import factor_fitting
 from starcast.session import build_session
 from tests.awkward import awkward_tables
 from tests.planted import planted_tables
@@ -61,3 +62,21 @@ def planted_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def overlapping_fits(monkeypatch):
+    """Makes every matrix count as large, and lists how many fits were under way once each had begun."""
+    fit, running, counts = factor_fitting.RatingMatrix.fit, [], []
+
+    def counted(matrix, settings):
+        running.append(settings)
+        counts.append(len(running))
+        vectors = fit(matrix, settings)
+        running.remove(settings)
+        return vectors
+
+    monkeypatch.setattr(factor_fitting, "CELLS_AT_ONCE", 1)
+    monkeypatch.setattr(factor_fitting, "LARGE_CELLS", 1)
+    monkeypatch.setattr(factor_fitting.RatingMatrix, "fit", counted)
+    return counts

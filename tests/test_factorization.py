@@ -220,3 +220,9 @@ def test_design_matrices_are_padded_by_at_most_a_quarter():
     for batch, design, _ in cells.designs(np.ones((1, 1, 2), np.float32), 0, np.arange(len(sizes))):
         assert design.shape[1] <= 1.25 * sizes[batch].min()
         assert design[..., 0].sum(axis=1).tolist() == sizes[batch].tolist()
+
+
+def test_tuning_on_a_large_matrix_fits_one_setting_at_a_time(spark, overlapping_fits):
+    rows = ratings_frame(spark, [(n % 50, n % 7, 1.0 + n % 4, 0, "Drama") for n in range(300)])
+    cross_validate_factors(rows, [FactorSettings(dims, passes=1) for dims in (2, 3)], folds=2)
+    assert overlapping_fits == [1, 1]
