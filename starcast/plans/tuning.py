@@ -22,6 +22,7 @@ from starcast.operators.split import Split, fitting_rows, fold
 from starcast.plans.prepare import DEFAULT_PREPARATION, Preparation, PreparedRatings
 from starcast.session import concurrently
 from starcast.settings import FOLDS, SE_LIMIT_GRID, SHRINKAGE, SHRINKAGE_GRID
+from starcast.sources.catalog import store_clustered
 from starcast.sources.tables import store
 
 WHOLE_SHRINKAGES = range(11)
@@ -120,7 +121,9 @@ def backfit_bias_curve(
     ``objective`` is the squared training error plus ``lam`` times the squared effects, and never
     rises from one pass to the next.
     """
-    split = PreparedRatings(spark, data_dir, preparation).split
+    rows = PreparedRatings(spark, data_dir, preparation).split.rows
+    # Every pass meets the users' effects four times, so the rows are brought together by user once for all.
+    split = Split(store_clustered(rows, "user_id", rows.count()))
     model = fit_bias(split.train, lam)
     scores = {}
     for number in range(1, passes):

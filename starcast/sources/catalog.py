@@ -5,9 +5,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.skew import HotKeys
+from starcast.operators.skew import HotKeys, cluster_by, find_hot_keys
 from starcast.session import shuffle_partitions
 from starcast.sources.files import qualified
+from starcast.sources.tables import store
 from starcast.sources.workspace import scratch_folder
 
 # The partition column that keeps the rows of hot keys apart from the others.
@@ -30,6 +31,14 @@ def store_bucketed(df: DataFrame, key: str, n_rows: int) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
+def store_clustered(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Store about ``n_rows`` rows with those of each ``key`` together.
+
+    Unless a key is hot and must be split, no later join or grouping on it shuffles them again.
+    """
+    return store(cluster_by(df, key)).df if find_hot_keys(df, (key,)) else store_bucketed(df, key, n_rows)
+
+
 def publish_bucketed(df: DataFrame, name: str, folder: str, key: str, buckets: int, hot: HotKeys | None) -> None:
     """Make ``df`` the catalog table ``name``, bucketed and sorted by ``key``, in place of an earlier one.
 

@@ -2,8 +2,12 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from starcast.models import bias_grid
 from starcast.models.bias_grid import Variant, fit_grid, ridge
+from starcast.plans.tuning import backfit_bias_curve
 from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.tables import store
 from tests.support import physical_plan, ratings_frame
@@ -11,6 +15,20 @@ from tests.support import physical_plan, ratings_frame
 COUNTS = "key bigint, n bigint"
 
 
+@pytest.fixture
+def shuffled_by_user(monkeypatch):
+    """Lists the columns of every shuffle by user in the plans of the tables written so far."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def noted(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    pattern = r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(user_id"
+    return lambda: [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(pattern, "\n".join(plans))]
+
+
 def test_a_batch_rewrites_nothing_that_came_before_it(spark, tmp_path):
     table, seen = IncrementalTable(spark, str(tmp_path), COUNTS, add_up("key")), set()
     for number in range(5):
@@ -40,3 +58,8 @@ def test_a_wide_grid_shuffles_no_rating_by_user_once_they_are_in_buckets(shuffli
     (by_user,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(user_id", "\n".join(plans))
     assert re.findall(r"(\w+)#", by_user) == ["user_id", "user_id_sums"]
     assert not [table for table in shuffling_spark.catalog.listTables() if table.name.startswith("scratch")]
+
+
+def test_backfitting_shuffles_no_rating_by_user_in_its_passes(shuffling_spark, awkward_dir, shuffled_by_user):
+    backfit_bias_curve(shuffling_spark, awkward_dir, passes=2)
+    assert shuffled_by_user() and not any("day" in columns for columns in shuffled_by_user())
