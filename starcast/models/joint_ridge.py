@@ -3,7 +3,8 @@
 Given the movie effects, the best user effects have a closed form. Substituting it leaves a positive
 definite system in the movie effects alone, which conjugate gradients solve in a handful of steps;
 simply alternating between movies and users needs several times as many. A step takes two passes over
-the ratings. All vectors stay in tables, and their inner products are taken while those are written.
+the ratings, which are brought together by user once for all steps. All vectors stay in tables, and their
+inner products are taken while those are written.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from starcast.functions.statistics import double
 from starcast.models.bias import BiasModel, fit_bias
 from starcast.operators.lookup import lookup
 from starcast.settings import SHRINKAGE
+from starcast.sources.catalog import store_clustered
 from starcast.sources.tables import Table, release, store
 
 
@@ -26,7 +28,7 @@ def fit_joint_ridge(
         NotConvergedError: If after ``max_steps`` some effect is still more than ``tolerance`` from
             its best value given the other effects.
     """
-    rows = store(rows.select("row_id", "user_id", "item_id", "rating")).df
+    rows = store_clustered(rows.select("row_id", "user_id", "item_id", "rating"), "user_id", rows.count())
     start = fit_bias(rows, lam, through="user")
     divisor = f"(n + {double(lam)})"
     # A movie's ``gap`` is the residual sum that its effect has yet to absorb.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starcast.models import bias_grid
 from starcast.models.bias_grid import Variant, fit_grid, ridge
+from starcast.models.joint_ridge import fit_joint_ridge
 from starcast.plans.tuning import backfit_bias_curve
 from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.tables import store
@@ -63,3 +64,8 @@ def test_a_wide_grid_shuffles_no_rating_by_user_once_they_are_in_buckets(shuffli
 def test_backfitting_shuffles_no_rating_by_user_in_its_passes(shuffling_spark, awkward_dir, shuffled_by_user):
     backfit_bias_curve(shuffling_spark, awkward_dir, passes=2)
     assert shuffled_by_user() and not any("day" in columns for columns in shuffled_by_user())
+
+
+def test_a_joint_ridge_shuffles_no_rating_by_user_in_its_steps(shuffling_spark, shuffled_by_user):
+    fit_joint_ridge(ratings_frame(shuffling_spark, [(n % 5, n % 3, 1.0 + n % 4, 0, "Drama") for n in range(28)]))
+    assert shuffled_by_user() and not any("item_id" in columns for columns in shuffled_by_user())
