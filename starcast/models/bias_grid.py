@@ -1,7 +1,7 @@
 """Many bias models fitted and scored at once.
 
 Sweeps compare variants that differ in their shrinkage, their terms or the rows they are fitted on.
-All of them share three passes over the ratings. A term's table holds, per key, one array with
+All of them share four passes over the ratings. A term's table holds, per key, one array with
 the row counts and residual sums that the variants need, and an effect is a sum over a count. Ratings
 are therefore joined once however large the grid is, and what variants have in common is summed once:
 101 shrinkages need only two numbers per movie.
@@ -22,9 +22,8 @@ from starcast.functions.vectors import vector_of
 from starcast.models.bias import TERM_KEYS, with_day
 from starcast.operators.lookup import fits_broadcast, lookup
 from starcast.operators.reports import constant_rows
-from starcast.operators.skew import cluster_by, find_hot_keys
 from starcast.settings import SHRINKAGE
-from starcast.sources.catalog import store_bucketed
+from starcast.sources.catalog import store_clustered
 from starcast.sources.tables import Table, store
 
 # One aggregation takes at most this many sums side by side; more are taken in bands of that width.
@@ -160,7 +159,9 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
     grouped = None
     for term in _terms_to_fit(variants):
         if term == "day":
-            rows, grouped = _by_day_and_label(_attach(rows, sums), fits)
+            groups, grouped = _by_day_and_label(rows, sums, fits)
+        if grouped:
+            rows = groups[term]
         counted, summed, fits = _add_term(fits, [variant.terms.get(term) for variant in variants])
         if term == "user":
             rows = _arrange(rows, sums["item"], max(sizes.values()), is_wide=len(counted + summed) > 2 * MAX_LANES)
@@ -175,14 +176,25 @@ def _attach(rows: DataFrame, sums: Mapping[str, Table]) -> DataFrame:
     return lookup(rows, *[table for key, table in keyed.items() if f"{key}_sums" not in rows.columns])
 
 
-def _by_day_and_label(rows: DataFrame, fits: list[_Fit]) -> tuple[DataFrame, dict[_Fit, int]]:
-    """Reduce ratings to ``group_sums`` per day and label, and say where each fit's residual sum is in them.
+def _by_day_and_label(
+    rows: DataFrame, sums: Mapping[str, Table], fits: list[_Fit]
+) -> tuple[dict[str, DataFrame], dict[_Fit, int]]:
+    """Reduce ratings to ``group_sums`` for each of the last two terms, and say where a fit's residual sum is in them.
 
-    The later terms need no more than that, so the ratings meet the users' sums only once.
+    Residuals are summed per day and per label in one pass, so the ratings meet the users' sums only once. Pairs of
+    day and label are nearly as many as a task's ratings. They are only counted, to take the days' effects off.
     """
     counted, summed, _ = _add_term(fits, [Penalty()] * len(fits))
-    groups = _count_and_sum(rows, ["day", "genres"], counted, summed).toDF("day", "genres", "group_sums")
-    return store(groups, ["day", "genres"]).df, {fit: at for at, fit in enumerate(summed, len(counted))}
+    keys = {"day": F.expr("if(is_day, day, NULL)"), "genres": F.expr("if(is_day, NULL, genres)")}
+    twice = _attach(rows, sums).withColumn("is_day", F.explode(F.lit([True, False]))).withColumns(keys)
+    totals = store(_count_and_sum(twice, [*keys, "is_day"], counted, summed).toDF(*keys, "is_day", "group_sums")).df
+
+    only_sums = F.expr(f"transform(group_sums, (value, place) -> if(place < {len(counted)}, value * 0, value))")
+    counts = [f"if({_is_fitted([fit], '0')}, double(count), NULL)" for fit in counted]
+    only_counts = vector_of([*counts, *["0D"] * len(summed)]).alias("group_sums")
+    pairs = store(rows.groupBy(*keys, "subsets").count()).df.select(*keys, only_counts)
+    groups = {"day": totals.where("is_day"), "genres": pairs.union(totals.where("NOT is_day").select(*keys, only_sums))}
+    return groups, {fit: at for at, fit in enumerate(summed, len(counted))}
 
 
 def _sizes_and_means(rows: DataFrame, subsets: list[str]) -> tuple[dict[str, int], dict[str, float | None]]:
@@ -225,11 +237,7 @@ def _arrange(rows: DataFrame, items: Table, n_rows: int, is_wide: bool) -> DataF
     """
     if not fits_broadcast(items):
         rows = store(lookup(rows, items)).df
-    if not is_wide:
-        return rows
-    if find_hot_keys(rows, ("user_id",)):
-        return store(cluster_by(rows, "user_id")).df
-    return store_bucketed(rows, "user_id", n_rows)
+    return store_clustered(rows, "user_id", n_rows) if is_wide else rows
 
 
 def _count_and_sum(

@@ -69,3 +69,11 @@ def test_backfitting_shuffles_no_rating_by_user_in_its_passes(shuffling_spark, a
 def test_a_joint_ridge_shuffles_no_rating_by_user_in_its_steps(shuffling_spark, shuffled_by_user):
     fit_joint_ridge(ratings_frame(shuffling_spark, [(n % 5, n % 3, 1.0 + n % 4, 0, "Drama") for n in range(28)]))
     assert shuffled_by_user() and not any("item_id" in columns for columns in shuffled_by_user())
+
+
+def test_a_grid_keeps_no_sums_per_pair_of_day_and_label(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(bias_grid, "store", lambda df, *key: tables.append(store(df, *key)) or tables[-1])
+    rows = ratings_frame(spark, [(n % 4, n % 3, 1.0 + n % 4, n % 7 * 10**5, f"Label {n % 5}") for n in range(35)])
+    fit_grid(rows, [Variant({}, ridge(lam)) for lam in (0, 1, 5)])
+    assert [table.n_rows for table in tables if "group_sums" in table.df.columns] == [7 + 5]
