@@ -143,11 +143,29 @@ def _fit_after_items(model: BiasModel, groups: DataFrame) -> BiasModel:
             groups = reused.enter_context(stored_briefly(groups))
         model = _with_effect(model, "user", _net_of(groups, model, "day", "genres"))
 
-        groups = _net_of(groups, model, "user")
-        if not fits_broadcast(model.effects["user"]):
-            groups = reused.enter_context(stored_briefly(_sum_by(groups, "day", "genres")))
-        model = _with_effect(model, "day", _net_of(groups, model, "genres"))
-        return _with_effect(model, "genres", _net_of(groups, model, "day"))
+        shares = None
+        if fits_broadcast(model.effects["user"]):
+            groups = _net_of(groups, model, "user")
+        else:
+            groups = groups.withColumn("residual", F.expr("if(user_id IS NULL, NULL, residual)"))
+            shares = reused.enter_context(stored_briefly(_user_shares(groups, model.effects["user"])))
+        for term, other in (("day", "genres"), ("genres", "day")):
+            net = _net_of(groups, model, other).select(term, *_SUMS)
+            if shares is not None:
+                own = shares.where(F.col("term") == term).select(term, "residual")
+                net = net.unionByName(own, allowMissingColumns=True)
+            model = _with_effect(model, term, net)
+        return model
+
+
+def _user_shares(groups: DataFrame, users: Table) -> DataFrame:
+    """What the users' effects change in the ``residual`` of each day and of each label, told apart by ``term``.
+
+    Only the keys of the ratings are shuffled for this, and no sum is kept per pair of day and label.
+    """
+    keys = groups.where("residual IS NOT NULL").select("row_id", "user_id", "day", "genres")
+    totals = lookup(keys, users.select("effect")).groupingSets([["day"], ["genres"]], "day", "genres")
+    return totals.agg(F.expr("if(grouping(day) = 0, 'day', 'genres') AS term"), F.expr("-sum(effect) AS residual"))
 
 
 def _centred(rows: DataFrame, mu: float | None) -> DataFrame:

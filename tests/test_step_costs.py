@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starcast.models import bias_grid
+from starcast.models.bias import fit_bias
 from starcast.models.bias_grid import Variant, fit_grid, ridge
 from starcast.models.joint_ridge import fit_joint_ridge
 from starcast.plans.tuning import backfit_bias_curve
@@ -77,3 +78,8 @@ def test_a_grid_keeps_no_sums_per_pair_of_day_and_label(spark, monkeypatch):
     rows = ratings_frame(spark, [(n % 4, n % 3, 1.0 + n % 4, n % 7 * 10**5, f"Label {n % 5}") for n in range(35)])
     fit_grid(rows, [Variant({}, ridge(lam)) for lam in (0, 1, 5)])
     assert [table.n_rows for table in tables if "group_sums" in table.df.columns] == [7 + 5]
+
+
+def test_a_bias_fit_shuffles_only_keys_to_meet_the_users_effects(shuffling_spark, shuffled_by_user):
+    fit_bias(ratings_frame(shuffling_spark, [(n % 5, n % 3, 1.0 + n % 4, n * 10**5, "Drama") for n in range(30)]))
+    assert [columns for columns in shuffled_by_user() if "day" in columns] == [{"user_id", "day", "genres"}]
