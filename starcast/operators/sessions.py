@@ -12,6 +12,7 @@ from starcast.functions.calendar import period
 from starcast.operators import as_of
 from starcast.operators.lookup import lookup
 from starcast.operators.skew import find_hot_keys
+from starcast.session import sort_partitions
 from starcast.sources.tables import store
 
 
@@ -29,18 +30,18 @@ def user_sessions(ratings: DataFrame, gap_seconds: int) -> DataFrame:
     if gap_seconds < 1:
         raise ValueError(f"The gap must be at least one second, not {gap_seconds}")
     rows = ratings.select("user_id", "item_id", "rating", "ts")
-    hot = find_hot_keys(rows, ("user_id",))
+    hot, partitions = find_hot_keys(rows, ("user_id",)), sort_partitions(rows.sparkSession, rows.count())
     if hot is None:
-        sessions = _user_by_user(rows, gap_seconds)
+        sessions = _user_by_user(rows, gap_seconds, partitions)
     else:
         busy, others = hot.divide(rows)
-        sessions = _user_by_user(others, gap_seconds).unionByName(_slice_by_slice(busy, gap_seconds))
+        sessions = _user_by_user(others, gap_seconds, partitions).unionByName(_slice_by_slice(busy, gap_seconds))
     figures = ["first_ts", "last_ts", "n", "n_movies", "total / n AS mean_rating", "total / n - usual AS deviation"]
     return sessions.selectExpr("user_id", "int(session_no) AS session_no", *figures)
 
 
-def _user_by_user(rows: DataFrame, gap_seconds: int) -> DataFrame:
-    grouped = rows.repartition("user_id").groupBy("user_id", _session_window(gap_seconds))
+def _user_by_user(rows: DataFrame, gap_seconds: int, partitions: int) -> DataFrame:
+    grouped = rows.repartition(partitions, "user_id").groupBy("user_id", _session_window(gap_seconds))
     sessions = grouped.agg(*_figures(), F.size(F.collect_set("item_id")).cast("bigint").alias("n_movies"))
     own = Window.partitionBy("user_id")
     in_context = {

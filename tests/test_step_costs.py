@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starcast import session
 from starcast.models import bias_grid
 from starcast.models.bias import fit_bias
 from starcast.models.bias_grid import Variant, fit_grid, ridge
 from starcast.models.joint_ridge import fit_joint_ridge
+from starcast.operators.sessions import user_sessions
 from starcast.plans.tuning import backfit_bias_curve
 from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.tables import store
@@ -83,3 +85,9 @@ def test_a_grid_keeps_no_sums_per_pair_of_day_and_label(spark, monkeypatch):
 def test_a_bias_fit_shuffles_only_keys_to_meet_the_users_effects(shuffling_spark, shuffled_by_user):
     fit_bias(ratings_frame(shuffling_spark, [(n % 5, n % 3, 1.0 + n % 4, n * 10**5, "Drama") for n in range(30)]))
     assert [columns for columns in shuffled_by_user() if "day" in columns] == [{"user_id", "day", "genres"}]
+
+
+def test_sessions_are_sorted_by_as_many_tasks_as_the_ratings_need(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_SORT", 10)
+    sessions = user_sessions(ratings_frame(spark, [(n % 50, n, 3.0, n, "Drama") for n in range(200)]), 60)
+    assert sessions.rdd.getNumPartitions() == 20 and sessions.count() == 50
