@@ -15,6 +15,8 @@ from starcast.functions.statistics import double
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import constant_rows
 from starcast.operators.selection import PAIR
+from starcast.operators.skew import find_hot_keys
+from starcast.session import sort_partitions
 from starcast.settings import SHRINKAGE
 from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.inputs import declared_schema, valid_events, valid_ratings
@@ -51,7 +53,7 @@ def merge_rating_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     def versions(rows: DataFrame, id_column: str, is_event: bool) -> DataFrame:
         version = [f"{is_event} AS is_event", f"{id_column} AS version_id"]
         rated = rows.selectExpr(*PAIR, "ts", *version, "rating", f"{not is_event} AS is_in_file")
-        return _standing_versions(rated)
+        return _latest(rated) if is_event else _standing_versions(rated)
 
     table.merge(_FILE_BATCH, versions(valid_ratings(spark, data_dir), "row_id", is_event=False))
     for batch in pending_batches(valid_events(spark, data_dir), table, folder):
@@ -155,6 +157,19 @@ def pending_batches(events: DataFrame, table: IncrementalTable, folder: str) ->
 
 
 def _standing_versions(versions: DataFrame) -> DataFrame:
+    """:func:`_latest` for a whole table.
+
+    That sorts its rows, and pairs rarely repeat. So they are first dealt to as many tasks as their number
+    needs, and only those of hot pairs are reduced where they are read.
+    """
+    partitions, hot = sort_partitions(versions.sparkSession, versions.count()), find_hot_keys(versions, tuple(PAIR))
+    if hot is None:
+        return _latest(versions.repartition(partitions, *PAIR))
+    busy, others = hot.divide(versions)
+    return _latest(others.repartition(partitions, *PAIR)).union(_latest(busy))
+
+
+def _latest(versions: DataFrame) -> DataFrame:
     winner = F.max(F.struct("ts", "is_event", "version_id", "rating")).alias("winner")
     standing = versions.groupBy(*PAIR).agg(winner, F.bool_or("is_in_file").alias("is_in_file"))
     return standing.select(*PAIR, "winner.*", "is_in_file")

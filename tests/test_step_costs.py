@@ -10,11 +10,13 @@ from starcast.models import bias_grid
 from starcast.models.bias import fit_bias
 from starcast.models.bias_grid import Variant, fit_grid, ridge
 from starcast.models.joint_ridge import fit_joint_ridge
+from starcast.operators import skew
 from starcast.operators.sessions import user_sessions
+from starcast.plans.maintenance import merge_rating_feed
 from starcast.plans.tuning import backfit_bias_curve
 from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.tables import store
-from tests.support import physical_plan, ratings_frame
+from tests.support import physical_plan, ratings_frame, write_inputs
 
 COUNTS = "key bigint, n bigint"
 
@@ -91,3 +93,14 @@ def test_sessions_are_sorted_by_as_many_tasks_as_the_ratings_need(spark, monkeyp
     monkeypatch.setattr(session, "ROWS_PER_SORT", 10)
     sessions = user_sessions(ratings_frame(spark, [(n % 50, n, 3.0, n, "Drama") for n in range(200)]), 60)
     assert sessions.rdd.getNumPartitions() == 20 and sessions.count() == 50
+
+
+@pytest.mark.parametrize("repeats", [0, 100])
+def test_a_merge_is_sorted_by_as_many_tasks_as_the_ratings_need(spark, monkeypatch, tmp_path, repeats):
+    monkeypatch.setattr(session, "ROWS_PER_SORT", 20)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 10)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    rows = [(n, min(n, 399), 7, 3.0, n, "Title", "Drama") for n in range(400 + repeats)]
+    merged = merge_rating_feed(spark, write_inputs(tmp_path, ratings=rows))
+    assert len(merged.inputFiles()) >= 20
+    assert sorted(row.ts for row in merged.collect()) == [*range(399), 399 + repeats]
