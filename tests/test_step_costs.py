@@ -10,7 +10,7 @@ from starcast.models import bias_grid
 from starcast.models.bias import fit_bias
 from starcast.models.bias_grid import Variant, fit_grid, ridge
 from starcast.models.joint_ridge import fit_joint_ridge
-from starcast.operators import skew
+from starcast.operators import lookup, skew
 from starcast.operators.sessions import user_sessions
 from starcast.plans.maintenance import merge_rating_feed
 from starcast.plans.tuning import backfit_bias_curve
@@ -66,7 +66,11 @@ def test_a_wide_grid_shuffles_no_rating_by_user_once_they_are_in_buckets(shuffli
     assert not [table for table in shuffling_spark.catalog.listTables() if table.name.startswith("scratch")]
 
 
-def test_backfitting_shuffles_no_rating_by_user_in_its_passes(shuffling_spark, awkward_dir, shuffled_by_user):
+def test_backfitting_shuffles_no_rating_by_user_in_its_passes(
+    shuffling_spark, awkward_dir, shuffled_by_user, monkeypatch
+):
+    # Only the users are too many to broadcast. A shuffle by movie would undo the buckets.
+    monkeypatch.setattr(lookup, "_hash_table_limit", lambda table: -1 if table.key == ("user_id",) else 10**9)
     backfit_bias_curve(shuffling_spark, awkward_dir, passes=2)
     assert shuffled_by_user() and not any("day" in columns for columns in shuffled_by_user())
 
