@@ -1,3 +1,4 @@
+import re
 from contextlib import ExitStack
 from dataclasses import replace
 
@@ -21,8 +22,9 @@ from starcast.plans.tuning_sql import LADDER_ERRORS
 from starcast.session import SHUFFLE_CLEANUP, short_lived_shuffles
 from starcast.settings import TARGET_RMSE
 from starcast.sources.inputs import valid_ratings
+from starcast.sources.tables import store
 from tests.awkward import awkward_tables
-from tests.support import ratings_frame, root_mean_square, run_sql, shuffle_files, sql_frame, to_pandas
+from tests.support import physical_plan, ratings_frame, root_mean_square, run_sql, shuffle_files, sql_frame, to_pandas
 
 
 def vectors_of(model, kind):
@@ -204,6 +206,25 @@ def test_a_fit_leaves_no_shuffle_files_behind(spark):
     assert shuffle_files(spark) <= before
 
 
+def test_a_large_fit_shuffles_no_layout_and_stores_no_copies_of_vectors(spark, monkeypatch):
+    rows = ratings_frame(spark, [(n % 41, n % 50, 1.0 + n % 4, 0, "Drama") for n in range(2000)])
+    monkeypatch.setattr(factor_fitting, "MAX_BLOCK_CELLS", 300)
+    monkeypatch.setattr(factor_fitting, "LARGE_CELLS", 1)
+    matrix, plans, sizes = RatingMatrix.of(rows), [], []
+
+    def noted(df, *key):
+        plans.append(physical_plan(df))
+        table = store(df, *key)
+        sizes.extend([table.n_bytes] * ("sender" in df.columns))
+        return table
+
+    monkeypatch.setattr(factor_fitting, "store", noted)
+    matrix.fit(FactorSettings(dims=60, passes=3))
+    shuffles = [re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\n", plan) for plan in plans]
+    assert max(map(len, shuffles)) == 2 and "layout" not in str(shuffles)
+    assert max(sizes) < 3 * 50 * 60 * np.float32().nbytes
+
+
 def test_overlapping_fits_keep_their_shuffles_short_lived_until_the_last_ends(spark):
     first, second = short_lived_shuffles(spark), short_lived_shuffles(spark)
     with ExitStack() as later:
