@@ -5,6 +5,9 @@ All of them share four passes over the ratings. A term's table holds, per key, o
 the row counts and residual sums that the variants need, and an effect is a sum over a count. Ratings
 are therefore joined once however large the grid is, and what variants have in common is summed once:
 101 shrinkages need only two numbers per movie.
+
+The users' table would outweigh many ratings. Their sums are then added up again in each pass, beside the
+ratings that need them; see :mod:`starcast.operators.block_totals`.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from starcast.functions.statistics import double
 from starcast.functions.vectors import vector_of
 from starcast.models.bias import TERM_KEYS, with_day
+from starcast.operators.block_totals import BlockTotals, blocks_for
 from starcast.operators.lookup import fits_broadcast, lookup
 from starcast.operators.reports import constant_rows
 from starcast.settings import SHRINKAGE
@@ -31,6 +36,8 @@ from starcast.sources.tables import Table, store
 MAX_LANES = 16
 # Whether a row belongs to each fitting subset is held in the bits of one integer.
 MAX_SUBSETS = 63
+# Up to this many ratings, the users' sums are stored like those of the other terms.
+FEW_RATINGS = 1_000_000
 
 _LABEL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 
@@ -90,7 +97,7 @@ class BiasGrid:
     variants: Sequence[Variant]
     subset_sizes: Mapping[str, int]
     fits: Sequence[_Fit]
-    sums: Mapping[str, Table]
+    sums: Mapping[str, Table | BlockTotals]
 
     def score(self, rows: DataFrame, variants: Column | None = None) -> DataFrame:
         """One row per input row and ``variant``, to be aggregated by :meth:`report`.
@@ -99,7 +106,7 @@ class BiasGrid:
         ``is_fitted`` if the row meets the variant's ``fits_on``. ``variants`` may list the only ones
         that a row needs.
         """
-        attached = lookup(with_day(rows), *self.sums.values())
+        attached = _attach(with_day(rows), self.sums)
         unseen = [f"{_count(self.fits, 'variant', term)} IS NULL" for term in ("item", "user")]
         return self._per_variant(_with_subsets(attached, list(self.subset_sizes)), variants).selectExpr(
             "*",
@@ -155,29 +162,35 @@ def fit_grid(rows: DataFrame, variants: Sequence[Variant]) -> BiasGrid:
     fits = [_Fit(subsets.index(variant.fits_on), means[variant.fits_on]) for variant in variants]
 
     rows = _with_subsets(with_day(rows), subsets).select("row_id", *TERM_KEYS.values(), "rating", "subsets")
-    sums: dict[str, Table] = {}
-    grouped = None
+    sums: dict[str, Table | BlockTotals] = {}
+    n_rows, grouped = max(sizes.values()), None
     for term in _terms_to_fit(variants):
         if term == "day":
             groups, grouped = _by_day_and_label(rows, sums, fits)
         if grouped:
             rows = groups[term]
         counted, summed, fits = _add_term(fits, [variant.terms.get(term) for variant in variants])
+        key, width = TERM_KEYS[term], len(counted + summed)
+        if term == "user" and n_rows > FEW_RATINGS:
+            total = partial(_count_and_sum, counted=counted, summed=summed)
+            sums[term] = BlockTotals(rows, key, sums["item"], total, blocks_for(rows, key, width))
+            continue
         if term == "user":
-            rows = _arrange(rows, sums["item"], max(sizes.values()), is_wide=len(counted + summed) > 2 * MAX_LANES)
-        key = TERM_KEYS[term]
+            rows = _arrange(rows, sums["item"], n_rows, is_wide=width > 2 * MAX_LANES)
         sums[term] = store(_count_and_sum(_attach(rows, sums), [key], counted, summed, grouped), key)
     return BiasGrid(variants, sizes, fits, sums)
 
 
-def _attach(rows: DataFrame, sums: Mapping[str, Table]) -> DataFrame:
+def _attach(rows: DataFrame, sums: Mapping[str, Table | BlockTotals]) -> DataFrame:
     """Look up the sums of those terms whose key the rows still have, unless they have them already."""
     keyed = {TERM_KEYS[term]: table for term, table in sums.items() if TERM_KEYS[term] in rows.columns}
-    return lookup(rows, *[table for key, table in keyed.items() if f"{key}_sums" not in rows.columns])
+    due = {key: table for key, table in keyed.items() if f"{key}_sums" not in rows.columns}
+    join = due.pop("user_id").attach if isinstance(due.get("user_id"), BlockTotals) else lookup
+    return join(rows, *due.values())
 
 
 def _by_day_and_label(
-    rows: DataFrame, sums: Mapping[str, Table], fits: list[_Fit]
+    rows: DataFrame, sums: Mapping[str, Table | BlockTotals], fits: list[_Fit]
 ) -> tuple[dict[str, DataFrame], dict[_Fit, int]]:
     """Reduce ratings to ``group_sums`` for each of the last two terms, and say where a fit's residual sum is in them.
 
@@ -259,7 +272,8 @@ def _count_and_sum(
             at = _pick([grouped[fit._replace(effects=fit.effects[:2])] for fit in fits], "band")
             day = f"coalesce({_effect(fits, 'band', 'day')}, 0D)" if len(fits[0].effects) > 2 else "0D"
             return f"sum(if({_pick(is_count, 'band')}, {n}, get(group_sums, {at}) - {n} * {day}))"
-        value = f"if({_pick(is_count, 'band')}, 1D, rating - ({_prediction(fits, 'band')}))"
+        residual = f"rating - ({_prediction(fits, 'band')})" if fits[0].effects else "rating"
+        value = f"if({_pick(is_count, 'band')}, 1D, {residual})"
         return f"sum(if({_is_fitted(fits, 'band')}, {value}, NULL))"
 
     name = f"{key[0]}_sums"
@@ -300,6 +314,9 @@ def _count(fits: Sequence[_Fit], by: str, term: str) -> str:
 def _effect(fits: Sequence[_Fit], by: str, term: str) -> str:
     effects = _effects_of(fits, term)
     total = f"get({TERM_KEYS[term]}_sums, {_pick([effect.sum_at for effect in effects], by)})"
+    if term == "item":
+        # Movies keep sums of plain stars, which compress far better than sums of residuals.
+        total = f"({total} - {_count(fits, by, term)} * {_pick([double(fit.mu) for fit in fits], by)})"
     if any(effect.penalty.l1 for effect in effects):
         l1 = _pick([double(effect.penalty.l1) for effect in effects], by)
         total = f"sign({total}) * greatest(abs({total}) - {l1}, 0D)"
