@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.calendar import epoch_day
 from starcast.functions.statistics import comparable, double, standard_error_of_sums
-from starcast.operators.lookup import fits_broadcast, lookup, narrow_to
+from starcast.operators.lookup import broadcast_part, fits_broadcast, lookup, narrow_to
 from starcast.settings import SHRINKAGE
 from starcast.sources.model_folder import load_model, save_model
 from starcast.sources.tables import Table, store, stored_briefly
@@ -137,6 +137,7 @@ def attach_effects(rows: DataFrame, effects: Effects) -> DataFrame:
 
 def _fit_after_items(model: BiasModel, groups: DataFrame) -> BiasModel:
     """Fit users, days and labels. A lookup that needs a shuffle is done once and its result reused."""
+    is_refit = "user" in model.effects
     with ExitStack() as reused:
         groups = _net_of(groups, model, "item").select("row_id", "user_id", "day", "genres", *_SUMS)
         if not fits_broadcast(model.effects["item"]):
@@ -148,7 +149,9 @@ def _fit_after_items(model: BiasModel, groups: DataFrame) -> BiasModel:
             groups = _net_of(groups, model, "user")
         else:
             groups = groups.withColumn("residual", F.expr("if(user_id IS NULL, NULL, residual)"))
-            shares = reused.enter_context(stored_briefly(_user_shares(groups, model.effects["user"])))
+            # Rows that are fitted again and again are better bucketed by user once.
+            active = None if is_refit else broadcast_part(model.effects["user"], "n")
+            shares = reused.enter_context(stored_briefly(_user_shares(groups, model.effects["user"], active)))
         for term, other in (("day", "genres"), ("genres", "day")):
             net = _net_of(groups, model, other).select(term, *_SUMS)
             if shares is not None:
@@ -158,13 +161,18 @@ def _fit_after_items(model: BiasModel, groups: DataFrame) -> BiasModel:
         return model
 
 
-def _user_shares(groups: DataFrame, users: Table) -> DataFrame:
+def _user_shares(groups: DataFrame, users: Table, active: Table | None) -> DataFrame:
     """What the users' effects change in the ``residual`` of each day and of each label, told apart by ``term``.
 
-    Only the keys of the ratings are shuffled for this, and no sum is kept per pair of day and label.
+    Only the keys of the ratings are shuffled for this, and no sum is kept per pair of day and label. The
+    ratings of the ``active`` users, who are few enough to broadcast, are not shuffled at all.
     """
     keys = groups.where("residual IS NOT NULL").select("row_id", "user_id", "day", "genres")
-    totals = lookup(keys, users.select("effect")).groupingSets([["day"], ["genres"]], "day", "genres")
+    met = lookup(keys, (active or users).select("effect"))
+    if active:
+        # The other users' ratings have no effect yet, and add nothing to the sums until they come again with one.
+        met = met.unionByName(lookup(met.where("effect IS NULL").drop("effect"), users.select("effect")))
+    totals = met.groupingSets([["day"], ["genres"]], "day", "genres")
     return totals.agg(F.expr("if(grouping(day) = 0, 'day', 'genres') AS term"), F.expr("-sum(effect) AS residual"))
 
 

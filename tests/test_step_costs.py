@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starcast import session
-from starcast.models import bias_grid
+from starcast.models import bias, bias_grid
 from starcast.models.bias import fit_bias
 from starcast.models.bias_grid import Variant, fit_grid, ridge
 from starcast.models.joint_ridge import fit_joint_ridge
@@ -16,7 +16,7 @@ from starcast.plans.maintenance import merge_rating_feed
 from starcast.plans.tuning import backfit_bias_curve
 from starcast.sources.incremental import IncrementalTable, add_up
 from starcast.sources.tables import store
-from tests.support import physical_plan, ratings_frame, write_inputs
+from tests.support import assert_same_rows, physical_plan, ratings_frame, write_inputs
 
 COUNTS = "key bigint, n bigint"
 
@@ -93,6 +93,19 @@ def test_a_bias_fit_shuffles_only_keys_to_meet_the_users_effects(shuffling_spark
     assert [columns for columns in shuffled_by_user() if "day" in columns] == [{"user_id", "day", "genres"}]
 
 
+def test_a_bias_fit_shuffles_no_rating_of_the_most_active_users(spark, monkeypatch):
+    rated = [(n % 3 if n < 90 else n, n % 4, 1.0 + n % 5, n % 7 * 10**5, f"Label {n % 2}") for n in range(110)]
+    rows = ratings_frame(spark, [*rated, (None, 1, 2.0, 0, "Label 0")])
+    expected = fit_bias(rows)
+    join, n_shuffled = lookup._shuffle_join, []
+    monkeypatch.setattr(lookup, "_shuffle_join", lambda df, *rest: n_shuffled.append(df.count()) or join(df, *rest))
+    monkeypatch.setattr(lookup, "_hash_table_limit", lambda table: 100 if table.key == ("user_id",) else 10**9)
+    model = fit_bias(rows)
+    assert n_shuffled == [20]
+    for term in bias.TERM_KEYS:
+        assert_same_rows(model.effects[term].df.toArrow(), expected.effects[term].df.toArrow())
+
+
 def test_sessions_are_sorted_by_as_many_tasks_as_the_ratings_need(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_SORT", 10)
     sessions = user_sessions(ratings_frame(spark, [(n % 50, n, 3.0, n, "Drama") for n in range(200)]), 60)
