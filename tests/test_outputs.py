@@ -19,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     root_mean_square,
     run_sql,
+    shuffle_files,
     sql_frame,
     to_pandas,
     write_inputs,
@@ -186,3 +187,14 @@ def test_one_command_runs_the_whole_study(spark, small_dir, tmp_path, capsys, wr
 def test_job_parameters_are_command_line_options(spark, small_dir, tmp_path, written):
     cli.main(["user_mean_histogram", small_dir, "--bins", "4", "--save", str(tmp_path / "result")])
     assert written("result").count() == 4
+
+
+def test_a_step_of_the_study_leaves_no_shuffle_files_behind(spark, empty_dir, tmp_path):
+    counts = spark.range(100).groupBy("id").count()
+
+    def count() -> None:
+        counts.collect()
+
+    before = shuffle_files(spark)
+    study.Study(spark, empty_dir, str(tmp_path), prepare.DEFAULT_PREPARATION, study.DEFAULT_TUNING).run(count)
+    assert shuffle_files(spark) <= before
