@@ -1,9 +1,11 @@
 import re
 from contextlib import ExitStack
 from dataclasses import replace
+from threading import Lock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starcast.functions.arrays import offsets_of
@@ -225,6 +227,24 @@ def test_a_large_fit_shuffles_no_layout_and_stores_no_copies_of_vectors(spark, m
     assert max(sizes) < 3 * 50 * 60 * np.float32().nbytes
 
 
+def test_the_layout_shuffles_no_row_per_rating_and_still_counts_repeats(spark, monkeypatch):
+    rows = ratings_frame(spark, [(n % 5, n % 3 * (n < 60), 1.0 + n % 4, 0, "Drama") for n in range(1500)])
+    write, plans, printing = DataFrameWriter.parquet, [], Lock()
+
+    def noted(writer, path):
+        with printing:
+            plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    model = fit_factors(rows, FactorSettings(dims=2, passes=1))
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\n", "\n".join(plans))
+    assert shuffles and not any("partner#" in s or "user_id#" in s and "item_id#" in s for s in shuffles)
+    users, items = vectors_of(model, "user"), vectors_of(model, "item")
+    for user, rated in to_pandas(rows).groupby("user_id"):
+        np.testing.assert_allclose(users[user], best_vector(items[rated.item_id], rated.rating, 0.1), atol=1e-5)
+
+
 def test_overlapping_fits_keep_their_shuffles_short_lived_until_the_last_ends(spark):
     first, second = short_lived_shuffles(spark), short_lived_shuffles(spark)
     with ExitStack() as later:
