@@ -189,6 +189,19 @@ def test_new_users_get_their_exact_vector_once(spark, awkward_dir, tmp_path):
     np.testing.assert_array_equal(np.stack(after[before.index]), np.stack(before))
 
 
+def test_folding_in_fetches_no_vector_of_a_trained_user(spark, awkward_dir, tmp_path, monkeypatch):
+    model = fit_factors(valid_ratings(spark, awkward_dir), FactorSettings(dims=2, passes=1)).save(f"{tmp_path}/model")
+    for_batch, fetched = FactorModel.for_batch, set()
+
+    def noted(whole, rows):
+        fetched.update(to_pandas(rows).user_id)
+        return for_batch(whole, rows)
+
+    monkeypatch.setattr(FactorModel, "for_batch", noted)
+    factors.mf_fold_in_users(spark, awkward_dir, str(tmp_path))
+    assert fetched and fetched.isdisjoint(vectors_of(model, "user").index)
+
+
 def test_requests_are_answered_with_the_updated_vectors(spark, awkward_dir, tmp_path):
     factors.mf_fold_in_users(spark, awkward_dir, str(tmp_path))
     model_dir = str(tmp_path / "model")
