@@ -65,7 +65,8 @@ def rank_quality(
 ) -> DataFrame:
     """Give each document its perplexity under a model of other, well-rated text, and keep each language's best."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = quality.fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels"), max_trusted_bytes)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = quality.fit_quality_model(docs, labels, max_trusted_bytes, keep=False)
     return quality.rank_by_perplexity(docs, model, keep_quantile)
 
 

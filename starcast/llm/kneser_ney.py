@@ -10,38 +10,41 @@ recursion ends in a uniform choice among the known words and one unknown word.
 The logarithm of that is a sum: log g for each known context, a gain for each known n-gram, and a constant.
 So each n-gram gets one weight, and a text's log probability is the sum of the weights of its n-grams of
 all lengths. Scoring is then a single inner join on the n-gram's hash and a sum per document.
+
+There are several n-grams per word, and a row for each would take many times the disk of the text. So they are
+shuffled and stored in parcels, a few for each range of hashes; see :mod:`starcast.llm.gram_shards`.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.arrays import as_lists, list_sums, offsets_of, owners
-from starcast.llm.words import by_portions, in_portions, ngram_hashes, preceding, split_words, start_marker
+from starcast.llm import gram_shards
+from starcast.llm.gram_shards import Smoothing
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import union_all
 from starcast.session import short_lived_shuffles
-from starcast.sources.tables import Table, release, store, store_result
+from starcast.sources.tables import Table, measure, release, store, store_result
 
 ORDER = 3
 # The discounts for counts of 1, 2 and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# The most frequent n-grams would be the join's hot keys. Up to this many are copied to every task instead.
+# The most frequent n-grams would be the join's hot keys. Up to about this many are copied to every task instead.
 MAX_REPLICATED = 500_000
-# A Bloom filter of this many 64-bit words keeps most unknown n-grams out of the join.
-FILTER_WORDS = 2**20
+# A task counts, or looks up, the n-grams of about this much training text.
+BYTES_PER_RANGE = 4_000_000
+# The ranges are worked off in this many waves, and only one wave's shuffle is on disk at a time.
+WAVES = 4
 
-# Weights are whole multiples of this many nats, so that their sums do not depend on the order of adding.
-_UNIT = 2**-24
-_END_OF_TEXT = 1
-_FILTER_SHIFTS = (40, 46, 52, 58)
+_PARCELS = "hash_range int, parcel binary"
+# A magnitude of occurrences that no n-gram reaches.
+_BEYOND_ALL = 4 * 62
 
 
 @dataclass(frozen=True)
@@ -50,73 +53,96 @@ class KneserNey:
 
     Attributes:
         order: The length of the longest n-grams.
-        weights: Per hashed ``gram``, its ``occurrences`` in the training text and its ``weight``. The
-            empty context and the runs of start markers are among them.
+        parts: Tables with parcels of weights. An n-gram may have one as a context and another for itself.
+        n_ranges: Among how many ranges of hashes the parcels are divided, a multiple of the waves.
     """
 
     order: int
-    weights: Table
+    parts: tuple[Table, ...]
+    n_ranges: int
+
+    @property
+    def weights(self) -> Table:
+        """Per hashed ``gram``, its ``occurrences`` in the training text and its ``weight``.
+
+        The empty context and the runs of start markers are among them.
+        """
+        return measure(_per_gram(self._terms(least=1)), "gram")
 
     def perplexities(self, docs: DataFrame, *carried: Column | str) -> Table:
         """Per document, the columns ``carried``, its ``n_words`` and its ``perplexity``.
 
         The end of the text is predicted as one more word. A text without words, or a null one, has a null
-        perplexity, as has every text if the model was fitted on none.
+        perplexity, as has every text if the model was fitted on none. Each wave reads ``docs`` again, so they
+        should be a scan or a stored table.
         """
-        spark = docs.sparkSession
+        spark, text_id = docs.sparkSession, F.xxhash64("text").alias("text_id")
 
         def build() -> DataFrame:
-            started = docs.select(F.struct(*carried).alias("carried"), self._start_scoring().alias("start"))
-            rows = store(started.select(F.monotonically_increasing_id().alias("row_id"), "carried", "start.*")).df
-            pending = rows.select("row_id", F.explode("pending").alias("gram"))
-            joined = lookup(pending, self.weights.select("weight"), how="inner")
-            sums = joined.groupBy("row_id").agg(F.sum("weight").alias("joined"))
-            log_probability = (F.col("replicated") + F.coalesce("joined", F.lit(0))) * _UNIT
-            is_defined = (F.col("n_words") > 0) & F.lit(self.weights.n_rows > 0)
-            perplexity = F.when(is_defined, F.exp(-log_probability / (F.col("n_words") + 1)))
-            return rows.join(sums, "row_id", "left").select("carried.*", "n_words", perplexity.alias("perplexity"))
+            weigh = partial(self._weigh, docs.select(text_id, "text"), spark.sparkContext.broadcast(self._replicated()))
+            waves = union_all(store(weigh(served), "text_id").df for served in _waves(self.n_ranges))
+            sums = waves.groupBy("text_id").agg(F.max("n_words").alias("n_words"), F.sum("weight").alias("weight"))
+            rows = store(docs.select(text_id, F.struct(*carried).alias("carried"))).df
+            is_defined = (F.col("n_words") > 0) & F.lit(any(part.n_rows for part in self.parts))
+            perplexity = F.when(is_defined, F.exp(-(F.col("weight") * gram_shards.UNIT) / (F.col("n_words") + 1)))
+            return lookup(rows, store(sums, "text_id")).select("carried.*", "n_words", perplexity.alias("perplexity"))
 
         with short_lived_shuffles(spark):
             return store_result(spark, build)
 
-    def _start_scoring(self) -> Column:
-        """Per text, the sum of the replicated weights and the other n-grams that may have one."""
-        order = self.order
-        shared = self.weights.df.sparkSession.sparkContext.broadcast((*self._replicated(), self._filter()))
-
-        @F.arrow_udf("struct<n_words: bigint, replicated: bigint, pending: array<bigint>>")
-        def start(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            grams, weights, bloom = shared.value
-            score = partial(_score_locally, order, pd.Index(grams), np.append(weights, 0), bloom)
-            return (by_portions(score, texts) for texts in batches)
-
-        return start("text")
+    @property
+    def _parcels(self) -> DataFrame:
+        return union_all(part.df for part in self.parts)
+
+    def _terms(self, least: int) -> DataFrame:
+        parcels = self._parcels.coalesce(self.n_ranges // WAVES)
+        return parcels.mapInArrow(partial(gram_shards.list_weights, least), "gram long, occurrences long, weight long")
+
+    def _weigh(self, texts: DataFrame, replicated: Broadcast, served: range) -> DataFrame:
+        """Per distinct text, its ``n_words`` and the ``weight`` of its n-grams in some ranges."""
+        ask = partial(gram_shards.ask_weights, self.order, self.n_ranges, served, replicated)
+        known = self._parcels.where(_is_in("hash_range", served)).withColumn("role", F.lit(gram_shards.WEIGHTS))
+        parcels = known.coalesce(len(served)).unionByName(texts.mapInArrow(ask, f"{_PARCELS}, role int"))
+        met = parcels.repartitionById(len(served), "hash_range").sortWithinPartitions("role")
+        sums = met.mapInArrow(gram_shards.add_weights, "text_id long, weight long, n_words long, copies long")
+        # Every copy of a text has added the same.
+        weight = F.expr("sum(cast(weight AS decimal(19))) div sum(copies) AS weight")
+        return sums.groupBy("text_id").agg(F.max("n_words").alias("n_words"), weight)
 
     def _replicated(self) -> tuple[np.ndarray, np.ndarray]:
+        """The most frequent n-grams in ascending order of hash, and their weights."""
         magnitude = F.floor(F.log2("occurrences") * 4)
-        n_taken, lowest = 0, math.inf
-        for level, n in sorted(self.weights.df.groupBy(magnitude).count().collect(), reverse=True):
-            n_taken += n
-            # What occurred only once cannot be a hot key.
-            if n_taken <= MAX_REPLICATED and level > 0:
+        n_taken, lowest = 0, _BEYOND_ALL
+        # What occurred only once cannot be a hot key.
+        for level, n_weights in sorted(self._terms(least=2).groupBy(magnitude).count().collect(), reverse=True):
+            # An n-gram has two weights unless it ends a text.
+            n_taken += n_weights / 2
+            if n_taken <= MAX_REPLICATED:
                 lowest = level
-        frequent = self.weights.df.where(magnitude >= lowest).select("gram", "weight").toArrow()
-        return np.asarray(frequent["gram"]).view(np.uint64), np.asarray(frequent["weight"])
-
-    def _filter(self) -> np.ndarray:
-        bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(gram, {at}) & 63))" for at in _FILTER_SHIFTS)
-        filled = self.weights.df.groupBy(F.pmod("gram", F.lit(FILTER_WORDS))).agg(F.bit_or(F.expr(bits)))
-        at, words = map(np.asarray, filled.toArrow().columns)
-        bloom = np.zeros(FILTER_WORDS, np.int64)
-        bloom[at] = words
-        return bloom.view(np.uint64)
+        frequent = _per_gram(self._terms(least=math.ceil(2 ** (lowest / 4)))).select("gram", "weight").toArrow()
+        grams = np.asarray(frequent["gram"]).view(np.uint64)
+        order = np.argsort(grams)
+        return grams[order], np.asarray(frequent["weight"])[order]
 
 
 def fit_kneser_ney(texts: DataFrame, order: int = ORDER) -> KneserNey:
     """Fit the model on a ``text`` column of any size, split at white space with A to Z in lower case."""
     spark = texts.sparkSession
     with short_lived_shuffles(spark):
-        return KneserNey(order, store_result(spark, partial(_weights, texts, order), "gram"))
+        stored = store(texts.select("text").hint("rebalance"))
+        per_wave = math.ceil(stored.n_bytes / BYTES_PER_RANGE / WAVES)
+        n_ranges = WAVES * max(per_wave, spark.sparkContext.defaultParallelism)
+        dealt = stored.df.mapInArrow(partial(gram_shards.deal_grams, order, n_ranges), _PARCELS)
+        by_shard = dealt.repartitionById(n_ranges, "hash_range").groupBy("hash_range")
+        counted = by_shard.applyInArrow(gram_shards.count_shard, "shard int, parcel binary, tally array<long>")
+        shards = store(counted, "shard", **_tallies(4 * (order - 1), "true"))
+        release(stored)
+
+        asked = shards.df.mapInArrow(partial(gram_shards.ask_totals, n_ranges), f"{_PARCELS}, n int, shard int")
+        by_range = asked.repartitionById(n_ranges, "hash_range").groupBy("hash_range", "n")
+        schema = "hash_range int, n int, shard int, parcel binary, tally array<long>"
+        totals = store(by_range.applyInArrow(gram_shards.add_totals, schema), "shard", **_tallies(7, "n = 1"))
+        return KneserNey(order, _weights(shards, totals, n_ranges), n_ranges)
 
 
 def estimate_discounts(n_with_count: dict[int, int]) -> tuple[float, ...]:
@@ -129,94 +155,43 @@ def estimate_discounts(n_with_count: dict[int, int]) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def _weights(texts: DataFrame, order: int) -> DataFrame:
-    tables = _count_tables(store(texts.select("text").hint("rebalance")).df, order)
-    uniform = 1 / (tables[0].n_rows + 1)
-    terms, shorter = [], None
-    for n, counts in enumerate(tables, 1):
-        discounts = estimate_discounts({k: counts.metrics[f"with_{k}"] for k in range(1, 5)})
-        discount = F.element_at(F.lit(list(discounts)), F.least("count", F.lit(3)).cast("int"))
-        totals = F.sum("count").alias("total"), F.sum(discount).alias("freed"), F.sum("occurrences").alias("uses")
-        contexts = store(counts.df.groupBy("context").agg(*totals), "context")
-        grams = lookup(counts.df, contexts.select("total", "freed"), *[shorter] if shorter else [])
-        own, backed_off = F.col("count") - discount, F.col("freed") * (F.col("shorter") if shorter else uniform)
-        # Nothing backs off to the longest n-grams, so their probabilities are not needed.
-        probability = F.when(F.lit(n < order), (own + backed_off) / F.col("total")).alias("probability")
-        gain = _in_units(F.log1p(own / backed_off)).alias("weight")
-        level = store(grams.select(F.col("gram").alias("suffix"), "occurrences", gain, probability), "suffix")
-        release(counts)
-        shorter = level.select(F.col("probability").alias("shorter"))
-        toll = _in_units(F.log(F.col("freed") / F.col("total") * (uniform if n == 1 else 1)))
-        terms += [level.df.drop("probability"), contexts.df.select("context", "uses", toll)]
-    stacked = union_all(term.toDF("gram", "occurrences", "weight") for term in terms)
-    return stacked.groupBy("gram").agg(F.max("occurrences").alias("occurrences"), F.sum("weight").alias("weight"))
-
-
-def _count_tables(texts: DataFrame, order: int) -> list[Table]:
-    """Per length, shortest first: each ``gram``, its ``context``, ``suffix``, ``occurrences`` and ``count``."""
-    how_often = {f"with_{k}": F.count_if(F.col("count") == k) for k in range(1, 5)}
-    tables = []
-    for n in range(order, 0, -1):
-        seen = texts.mapInArrow(partial(_occurrences, n), "gram long, context long, suffix long, occurrences long")
-        if tables:
-            extensions = tables[0].df.selectExpr("suffix AS gram", "1L AS count")
-            rows = seen.unionByName(extensions, allowMissingColumns=True)
-        else:
-            rows = seen.withColumn("count", F.col("occurrences"))
-        parts = [F.max(name).alias(name) for name in ("context", "suffix")]
-        sums = [F.sum(name).alias(name) for name in ("occurrences", "count")]
-        tables.insert(0, store(rows.groupBy("gram").agg(*parts, *sums), **how_often))
-    return tables
-
-
-def _in_units(nats: Column) -> Column:
-    return F.rint(nats / _UNIT).cast("bigint")
-
-
-def _grams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The n-grams of each length, an end marker counting as a last word, and their offsets by text."""
-    words = split_words(texts)
-    has_words = words.counts > 0
-    offsets = offsets_of(words.counts + has_words)
-    tokens = np.insert(words.hashes(), words.offsets[1:][has_words], _END_OF_TEXT)
-    return ngram_hashes(tokens, offsets, order), offsets
-
-
-def _occurrences(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches):
-        grams, offsets = _grams(batch["text"], n)
-        suffixes = grams[-2] if n > 1 else np.full(offsets[-1], start_marker(0), np.uint64)
-        contexts = preceding(suffixes, offsets, start_marker(n - 1))
-        _, first, occurrences = np.unique(grams[-1], return_index=True, return_counts=True)
-        hashes = [column[first].view(np.int64) for column in (grams[-1], contexts, suffixes)]
-        yield pa.record_batch([*hashes, occurrences], ["gram", "context", "suffix", "occurrences"])
-
-
-def _score_locally(
-    order: int, frequent: pd.Index, weights: np.ndarray, bloom: np.ndarray, texts: pa.Array
-) -> pa.StructArray:
-    grams, offsets = _grams(texts, order)
-    n_tokens = np.diff(offsets)
-    # Every word pays for the empty context, and the first one for each run of start markers.
-    lists = [(hashes, n_tokens) for hashes in [np.full(offsets[-1], start_marker(0), np.uint64), *grams]]
-    once = np.minimum(n_tokens, 1)
-    lists += [(np.full(once.sum(), start_marker(n), np.uint64), once) for n in range(1, order)]
-
-    replicated, pending, pending_text = 0, [], []
-    for hashes, lengths in lists:
-        found = frequent.get_indexer(hashes)
-        replicated += list_sums(weights[found], offsets_of(lengths))
-        rare = np.flatnonzero(found < 0)
-        rare = rare[_may_be_known(hashes[rare], bloom)]
-        pending.append(hashes[rare].view(np.int64))
-        pending_text.append(owners(lengths)[rare])
-    others = as_lists(np.concatenate(pending), np.concatenate(pending_text), len(texts))
-    return pa.StructArray.from_arrays([n_tokens - once, replicated, others], ["n_words", "replicated", "pending"])
-
-
-def _may_be_known(hashes: np.ndarray, bloom: np.ndarray) -> np.ndarray:
-    words = bloom[(hashes & (len(bloom) - 1)).view(np.int64)]
-    is_set = np.ones(len(hashes), np.uint64)
-    for at in _FILTER_SHIFTS:
-        is_set &= words >> (hashes >> at & 63)
-    return is_set > 0
+def _weights(shards: Table, totals: Table, n_ranges: int) -> tuple[Table, ...]:
+    """The parts of the model. Either table of counts is released as soon as it has been used."""
+    longer, single = ([table.metrics[str(at)] or 0 for at in range(len(table.metrics))] for table in (shards, totals))
+    once, twice, _, _, n_words, total, occurrences = single
+    tallies = np.reshape(single[:4] + longer, (-1, 4)).tolist()
+    discounts = np.array([estimate_discounts(dict(enumerate(tally, 1))) for tally in tallies])
+    smoothing = Smoothing(discounts, 1 / (n_words + 1), total, discounts[0] @ [once, twice, n_words - once - twice])
+
+    def gains(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        return smoothing.of_shard(n_ranges, shard, answers)
+
+    def gains_in(served: range) -> DataFrame:
+        due = (table.df.drop("tally").where(_is_in("shard", served)) for table in (shards, totals))
+        own, answers = (rows.repartitionById(len(served), "shard").groupBy("shard") for rows in due)
+        return own.cogroup(answers).applyInArrow(gains, _PARCELS)
+
+    others = totals.df.where("shard IS NULL").mapInArrow(partial(smoothing.of_totals, n_ranges), _PARCELS)
+    if n_words:
+        others = others.union(others.sparkSession.createDataFrame(smoothing.of_empty_context(n_ranges, occurrences)))
+    parts = [store(gains_in(served), "hash_range") for served in _waves(n_ranges) if longer]
+    release(shards)
+    parts.append(store(others, "hash_range"))
+    release(totals)
+    return tuple(parts)
+
+
+def _tallies(length: int, where: str) -> dict[str, Column]:
+    return {str(at): F.expr(f"sum(if({where}, tally[{at}], NULL))") for at in range(length)}
+
+
+def _waves(n_ranges: int) -> list[range]:
+    return [range(n_ranges * wave // WAVES, n_ranges * (wave + 1) // WAVES) for wave in range(WAVES)]
+
+
+def _is_in(column: str, served: range) -> Column:
+    return F.col(column).between(served[0], served[-1])
+
+
+def _per_gram(terms: DataFrame) -> DataFrame:
+    return terms.groupBy("gram").agg(F.max("occurrences").alias("occurrences"), F.sum("weight").alias("weight"))

@@ -7,15 +7,32 @@ from pyspark.sql import functions as F
 
 from starcast.llm.corpus import group_key, sample_texts
 from starcast.llm.kneser_ney import ORDER, KneserNey, fit_kneser_ney
+from starcast.llm.sieve import join_findings
 from starcast.operators.lookup import lookup
 from starcast.operators.reports import union_all
-from starcast.sources.tables import Table, store
+from starcast.sources.tables import Table, release, store
 
 KEEP_QUANTILE = 0.9
 # Perplexities whose logarithms fall into the same step are tied, which bounds a language's histogram.
 STEPS_PER_NAT = 1000
 
 
+@dataclass(frozen=True)
+class FittedOnUse:
+    """A model of ``texts`` that is on disk only while it scores, and is fitted anew for each use."""
+
+    texts: DataFrame
+    order: int
+
+    def perplexities(self, docs: DataFrame, *carried: Column | str) -> Table:
+        """As :meth:`KneserNey.perplexities`."""
+        model = fit_kneser_ney(self.texts, self.order)
+        try:
+            return model.perplexities(docs, *carried)
+        finally:
+            release(*model.parts)
+
+
 @dataclass(frozen=True)
 class CrossFitted:
     """Two models, each fitted on one half of the trusted text, which score the documents of the other half.
@@ -24,7 +41,7 @@ class CrossFitted:
     trusted or not, and neither it nor any exact copy of it is among the counts that score it.
     """
 
-    by_half: tuple[KneserNey, KneserNey]
+    by_half: tuple[KneserNey, KneserNey] | tuple[FittedOnUse, FittedOnUse]
 
     def perplexities(self, docs: DataFrame, *carried: Column | str) -> Table:
         """As :meth:`KneserNey.perplexities`."""
@@ -34,15 +51,21 @@ class CrossFitted:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_bytes: int | None = None, order: int = ORDER
+    docs: DataFrame, labels: DataFrame, max_bytes: int | None = None, order: int = ORDER, keep: bool = True
 ) -> CrossFitted:
     """Fit Kneser-Ney models on every document whose ``quality`` labels are all 1.
 
-    For a quick trial, ``max_bytes`` asks for a sample of at most that much of their text instead.
+    For a quick trial, ``max_bytes`` asks for a sample of at most that much of their text instead. To score a
+    single table, there is no need to ``keep`` the models: each is then fitted in its turn, which halves the disk.
     """
     trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("label")).where("label = 1")
-    texts = docs.join(trusted, "doc_id", "semi") if max_bytes is None else sample_texts(docs, trusted, max_bytes)
-    return CrossFitted(tuple(fit_kneser_ney(texts.where(_half() == half), order) for half in range(2)))
+    if max_bytes is None:
+        ids = trusted.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType).alias("doc_id"))
+        texts = join_findings(docs, store(ids, "doc_id"), "semi")
+    else:
+        texts = sample_texts(docs, trusted, max_bytes)
+    fit = fit_kneser_ney if keep else FittedOnUse
+    return CrossFitted(tuple(fit(texts.where(_half() == half), order) for half in range(2)))
 
 
 def rank_by_perplexity(

@@ -6,9 +6,10 @@ from statistics import median
 
 import pytest
 
-from starcast.llm import count_join, count_parcels, kneser_ney
+from starcast.llm import count_join, count_parcels, kneser_ney, quality
 from starcast.llm.backoff import backoff_scores
 from starcast.llm.quality import fit_quality_model, rank_by_perplexity
+from starcast.sources.files import exists
 from tests.llm.support import documents, odd_rows, prose
 
 
@@ -107,6 +108,28 @@ def test_every_trusted_text_is_counted_however_much_there_is(spark):
     assert sum(half.weights.df.agg({"occurrences": "max"}).first()[0] for half in model.by_half) == 3 * 200
 
 
+def test_models_that_are_not_kept_are_on_disk_one_at_a_time(spark, monkeypatch):
+    folders = []
+
+    def fit_alone(texts, order):
+        assert not any(exists(spark, folder) for folder in folders)
+        model = kneser_ney.fit_kneser_ney(texts, order)
+        folders.extend(part.folder.path for part in model.parts)
+        return model
+
+    monkeypatch.setattr(quality, "fit_kneser_ney", fit_alone)
+    rng = random.Random(7)
+    texts = [skewed_prose(rng, 30) for _ in range(40)]
+    docs = documents(spark, list(enumerate(texts * 3)))
+    model = fit_quality_model(docs, spark.range(30).selectExpr("id AS doc_id", "1 AS quality"), order=4, keep=False)
+    scores = [row.perplexity for row in sorted(rank_by_perplexity(docs, model).collect())]
+    assert folders and not any(exists(spark, folder) for folder in folders)
+
+    halves = dict(docs.selectExpr("text", "pmod(xxhash64(text), 2)").collect())
+    others = [TextbookKneserNey([text for text in texts[:30] if halves[text] != half], 4) for half in range(2)]
+    assert scores == pytest.approx([others[halves[text]].perplexity(text) for text in texts] * 3, rel=1e-5)
+
+
 def test_without_trusted_text_every_text_with_words_is_kept(spark):
     docs = documents(spark, odd_rows())
     model = fit_quality_model(docs, spark.range(9000, 9010).selectExpr("id AS doc_id", "nullif(id % 2, 1) AS quality"))
