@@ -6,6 +6,7 @@ probabilities. Embeddings and softmax are learned together. A misspelling that w
 of its n-grams, and so most of its vector, with the word that it imitates.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.arrays import GOLDEN, list_sums, mix, offsets_of, owners, ranges
 from starcast.llm.corpus import sample_texts
-from starcast.llm.words import Words, by_portions, in_portions, split_terms
+from starcast.llm.words import Words, by_portions, in_portions, return_freed_memory, split_terms
 
 THRESHOLD = 0.5
 
@@ -110,11 +111,24 @@ def fit_toxicity(
     A document is toxic if any of its labels says so. Both classes weigh the same. Without a toxic
     example, as in an empty table, no text scores as toxic; without a harmless one, all with words do. A
     repeated document counts again and a repeated label does not. Further columns are ignored.
+
+    Training takes some twenty times the sample's size, so a task does it, and the driver gets only the model.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.Table.from_batches(received).sort_by([("text", "ascending"), ("label", "ascending")])
+            model = train(rows["text"].combine_chunks(), np.asarray(rows["label"]), settings)
+            return_freed_memory()
+            weights = model.buckets, model.embeddings, model.output, model.bias
+            yield pa.record_batch({"weights": [pickle.dumps(weights)]})
+
     classes = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    sample = sample_texts(docs, classes, settings.max_bytes, settings.seed).toArrow()
-    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
-    return train(sample["text"].combine_chunks(), np.asarray(sample["label"]), settings)
+    sample = sample_texts(docs, classes, settings.max_bytes, settings.seed)
+    fitted = sample.repartition(1).mapInArrow(fit, "weights binary").collect()
+    if not fitted:
+        return train(pa.array([], pa.string()), np.empty(0, int), settings)
+    return ToxicityModel(settings, *pickle.loads(fitted[0].weights))
 
 
 def train(texts: pa.Array, is_toxic: np.ndarray, settings: ToxicitySettings = DEFAULT_SETTINGS) -> ToxicityModel:

@@ -1,6 +1,7 @@
 import random
 import re
 import textwrap
+import tracemalloc
 from operator import eq
 
 import numpy as np
@@ -115,6 +116,24 @@ def test_scores_equal_a_loop_over_every_subword(spark, toxicity):
     assert scores(spark, toxicity, texts) == pytest.approx(list(map(score, texts)), abs=1e-4)
 
 
+def test_fitting_takes_none_of_the_drivers_memory(spark):
+    rng = random.Random(13)
+    texts = [f"{prose(rng, 300)} {INSULTS[0] * (number % 2)}" for number in range(400)]
+    docs = documents(spark, list(enumerate(texts)))
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    tracemalloc.start()
+    try:
+        model = fit_toxicity(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3_000_000
+    ordered = sorted((text, number % 2) for number, text in enumerate(texts))
+    expected = train(pa.array([text for text, _ in ordered]), np.array([label for _, label in ordered]))
+    np.testing.assert_array_equal(model.buckets, expected.buckets)
+    np.testing.assert_allclose(model.embeddings, expected.embeddings, atol=1e-4)
+
+
 def test_with_only_toxic_examples_every_text_with_words_is_toxic(spark):
     model = train(pa.array(INSULTS), np.ones(3, int))
     assert [score > 0.5 for score in scores(spark, model, [INSULTS[0], "kind words", ""])] == [True, True, False]
