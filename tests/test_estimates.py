@@ -1,16 +1,21 @@
 """Decompositions, sketches and the bootstrap against their exact counterparts."""
 
+import re
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from starcast.operators import row_blocks
 from starcast.operators.decomposition import truncated_svd
 from starcast.operators.reports import constant_rows
 from starcast.plans.diagnostics import bootstrap_rmse_interval
 from starcast.plans.patterns import genre_taste_pca, residual_svd
 from starcast.plans.shared_sql import DEV, HOLDOUT, PREPARED, bias_model
 from starcast.plans.sketches import approx_audience_counts, approx_mean_quantiles, approx_residual_quartiles
-from tests.support import sql_frame, to_pandas
+from tests.support import physical_plan, sql_frame, to_pandas
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -47,6 +52,24 @@ def test_a_matrix_of_low_rank_has_fewer_components(spark, rank):
     np.testing.assert_allclose(found, np.linalg.svdvals(matrix)[:rank])
 
 
+@pytest.mark.parametrize("strongest", [12.0, 3000.0])
+def test_blocks_give_the_singular_values_and_shuffle_the_cells_once(shuffling_spark, monkeypatch, strongest):
+    rng, values = np.random.default_rng(1), [strongest, 9.0, 7.0, *np.linspace(0.5, 0.1, 37)]
+    left, right = (np.linalg.qr(rng.normal(size=(n, 40)))[0] for n in (60, 40))
+    matrix = left * values @ right.T
+    rows, columns = np.indices(matrix.shape).reshape(2, -1)
+    cells = shuffling_spark.createDataFrame(pa.table({"r": rows, "c": columns, "x": matrix.ravel()}))
+    write, plans = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, at: plans.append(physical_plan(w._df)) or write(w, at))
+    monkeypatch.setattr(row_blocks, "MIN_BLOCK_CELLS", 800)
+    found = to_pandas(truncated_svd(cells, "r", "c", "x", k=3))
+    vectors = found.pivot(index="c", columns="component", values="loading").to_numpy()
+    np.testing.assert_allclose(found.groupby("component").singular_value.first(), values[:3], rtol=1e-4)
+    np.testing.assert_allclose(abs(right[:, :3].T @ vectors), np.eye(3), atol=1e-3)
+    shuffled = set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(plans)))))
+    assert "vector" in shuffled and not shuffled & {"r", "x", "row", "value", "layout"}
+
+
 def test_principal_components_match_the_dense_covariance(spark, data_dir):
     rows = sql_frame(PREPARED, "prepared", data_dir)
     means = rows.pivot_table("rating", "user_id", "genres")
